@@ -1,0 +1,23 @@
+"""Strict reading of JSON text."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def json_members(text: Column) -> Column:
+    """The members of a text that is exactly one standard JSON object, else null.
+
+    The result is a ``map<string, variant>``. Spark's parser ignores whatever follows the first
+    value, so the text is parsed as the first element of an array whose second is the text's own
+    hash. That hash is in second place only if the text was one value and nothing more.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    is_one_value = F.try_variant_get(sealed, "$[1]", "bigint") == seal
+    return F.when(is_one_value, F.try_variant_get(sealed, "$[0]", "map<string,variant>"))
+
+
+def string_member(members: Column | str, name: str) -> Column:
+    """The decoded member ``name`` if it is a JSON string, else null."""
+    value = F.try_element_at(members, F.lit(name))
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
