@@ -13,10 +13,10 @@ def floor_div(number: Column, divisor: int) -> Column:
     return F.call_function("div", number - F.pmod(number, step), step)
 
 
-def parse_counter(text: Column | str) -> Column:
+def parse_counter(column: str) -> Column:
     """A tweet's id as a number, or null if it is garbled."""
-    digits = F.regexp_extract(text, COUNTER_PATTERN, 0)
-    return digits.try_cast("bigint")
+    text = F.col(column)
+    return F.when(text.rlike(COUNTER_PATTERN), text.try_cast("bigint"))
 
 
 def batch_of(position: Column, size: int) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Words and hashtags are runs of Unicode letters, decimal digits and underscores.
-RUN = r"[\p{L}\p{Nd}_]+"
+RUN = r"[\p{javaLetterOrDigit}_]++"
 
 # Padding is every character up to U+0020: the space and the control characters.
 PADDING = "".join(map(chr, range(0x21)))
@@ -33,25 +33,24 @@ def with_hashtag(sentence: Column | str, subject: Column | str) -> Column:
     return F.concat(strip_padding(sentence), F.lit(" #"), subject)
 
 
-def _lowered_matches(text: Column | str, pattern: str) -> Column:
-    # Lowering the joined matches keeps the expression in generated code; a lambda would not.
-    joined = F.array_join(F.regexp_extract_all(text, F.lit(pattern), 1), " ")
-    return F.array_remove(F.split(lowercase(joined), " "), "")
+def _matches(text: Column | str, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 
 def hashtags(text: Column | str) -> Column:
     """The distinct hashtags of a text, in lower case and without ``#``."""
-    return F.array_distinct(_lowered_matches(text, f"#({RUN})"))
+    return F.array_distinct(F.transform(_matches(text, f"#({RUN})"), lowercase))
 
 
 def last_hashtag(text: Column | str) -> Column:
     """The hashtag that comes last in a text, in lower case, or null."""
-    return F.try_element_at(_lowered_matches(text, f"#({RUN})"), F.lit(-1))
+    return lowercase(F.try_element_at(_matches(text, f"#({RUN})"), F.lit(-1)))
 
 
 def words(text: Column | str) -> Column:
     """Every word of a text that isn't a hashtag, in lower case, repeats included."""
-    return _lowered_matches(text, f"#{RUN}|({RUN})")
+    # A hashtag matches the first alternative, which leaves the group empty.
+    return F.transform(F.array_remove(_matches(text, f"#{RUN}|({RUN})"), ""), lowercase)
 
 
 def folder_name(name: Column) -> Column:

@@ -10,39 +10,45 @@ from feedmill.functions.numbers import floor_div
 HOUR = 3600
 DAY = 24 * HOUR
 
-# The feed's date text, such as "2024-02-26 05:54:35 AM": its format and its exact shape.
-DATE_FORMAT = "yyyy-MM-dd hh:mm:ss a"
-DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M\z"
+# The exact shape of the feed's date text, yyyy-MM-dd hh:mm:ss a, as in "2024-02-26 05:54:35 AM".
+DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
 
 # Epoch milliseconds outside the years 1900 to 9999 are taken for mistakes.
 FIRST_MILLISECOND = -2_208_988_800_000
 LAST_MILLISECOND = 253_402_300_799_999
 
+EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-def parse_date(date: Column | str) -> Column:
+
+def parse_date(column: str) -> Column:
     """The instant that a date text names in UTC, or null unless it is exact and real."""
-    parsed = F.try_to_timestamp(F.concat(date, F.lit("Z")), F.lit(DATE_FORMAT + "X"))
-    return F.when(F.regexp_like(date, F.lit(DATE_SHAPE)), parsed)
+    text = F.col(column)
+    day = F.unix_date(text.substr(1, 10).try_cast("date")).cast("bigint")
+    hour, minute, second = (text.substr(start, 2).try_cast("int") for start in (12, 15, 18))
+    hour = hour % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
+    instant = F.timestamp_seconds(day * DAY + hour * HOUR + minute * 60 + second)
+    return F.when(text.rlike(DATE_SHAPE), instant)
 
 
 def date_text(epoch_ms: Column) -> Column:
     """Epoch milliseconds as the feed's date text in UTC, or null if they are out of range."""
-    second = F.pmod(floor_div(epoch_ms, 1000), F.lit(DAY))
-    text = F.format_string(
-        "%s %02d:%02d:%02d %s",
-        F.date_from_unix_date(floor_div(epoch_ms, DAY * 1000).cast("int")).cast("string"),
-        (F.floor(second / HOUR) + 11) % 12 + 1,
-        F.floor(second / 60) % 60,
-        second % 60,
-        F.when(second < 12 * HOUR, "AM").otherwise("PM"),
-    )
-    return F.when(epoch_ms.between(FIRST_MILLISECOND, LAST_MILLISECOND), text)
+    in_range = F.when(epoch_ms.between(FIRST_MILLISECOND, LAST_MILLISECOND), epoch_ms)
+    second = F.floor(in_range / 1000)
+    of_day, noon = F.pmod(second, F.lit(DAY)), 12 * HOUR
+    # Moved to the hours 01 to 12 of the same day, a time prints as the 12-hour clock shows it.
+    shift = F.when(of_day < HOUR, noon).when(of_day >= noon + HOUR, -noon).otherwise(0)
+    half = F.when(of_day < noon, " AM").otherwise(" PM")
+    return F.concat(clock_at(second + shift).cast("string"), half)
+
+
+def clock_at(epoch_second: Column) -> Column:
+    """What a UTC clock shows so many seconds after the start of 1970, as a TIMESTAMP_NTZ."""
+    return F.expr(EPOCH_CLOCK) + epoch_second.cast("interval second")
 
 
 def as_instant(clock: str) -> Column:
     """Read a TIMESTAMP_NTZ column as UTC. A plain cast would use the session's time zone."""
-    since_epoch = F.col(clock) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
+    return F.timestamp_seconds((F.col(clock) - F.expr(EPOCH_CLOCK)).cast("decimal(18,6)"))
 
 
 def is_before(clock: str, moment: datetime) -> Column:

@@ -1,10 +1,10 @@
 """Audiences: k-means clusters of actors whose subject vectors point the same way."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedmill.models.profiles import Profiles
 from feedmill.storage import materialize, materialize_measured
@@ -21,20 +21,19 @@ def _map_of(key: str, value: str) -> Column:
     return F.map_from_entries(F.sort_array(F.collect_list(F.struct(key, value))))
 
 
-def _clustered(vectors: DataFrame, width: int, clusters: int, seed: int) -> DataFrame:
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda place: F.zeroifnull(F.get("values", F.array_position("places", place) - 1)),
-    )
-    sized = array_to_vector(dense).alias("dense", metadata={"ml_attr": {"num_attrs": width}})
-    # The assembler stores mostly empty vectors sparsely, which keeps k-means' cache small.
-    points = VectorAssembler(inputCols=["dense"], outputCol="features").transform(
-        vectors.select("*", sized)
-    )
+def _sparse_vector(width: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but reads one from its JSON form."""
+    fields = {"type": F.lit(0), "size": F.lit(width), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items()))
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), schema)["vector"]
+
+
+def _clustered(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:
     model = KMeans(
         k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, predictionCol="cluster"
-    ).fit(points)
-    return materialize(model.transform(points).select(*vectors.columns, "cluster"), "clusters")
+    ).fit(vectors)
+    return materialize(model.transform(vectors).drop("features"), "clusters")
 
 
 def find_audiences(
@@ -53,10 +52,11 @@ def find_audiences(
         .withColumn("length", F.sqrt(_sum(F.transform("values", lambda value: value * value))))
         .withColumn("values", F.transform("values", lambda value: value / F.col("length")))
         .select("actor", "uses", "places", "values")
+        .withColumn("features", _sparse_vector(profiles.width, F.col("places"), F.col("values")))
     )
     vectors, measured = materialize_measured(active, "vectors", count=F.count("*"))
     if measured["count"] and clusters > 1:
-        members = _clustered(vectors, profiles.width, clusters, seed)
+        members = _clustered(vectors, clusters, seed)
     else:
         members = vectors.withColumn("cluster", F.lit(0))
 

@@ -20,6 +20,11 @@ from feedmill.storage import materialize_measured
 MIN_EVIDENCE = 12.0
 SMOOTHING = 0.1
 
+# With enough data the faintest link is significant, so a kept pair must also be strong: occur
+# more often than chance by this factor, and make up this share of the feature's examples.
+MIN_LIFT = 1.5
+MIN_SHARE = 0.02
+
 # Logarithms are stored as whole millionths, so that a score is the same in any order of addition.
 LOG_SCALE = 1_000_000
 
@@ -64,7 +69,9 @@ class Classifier:
         weight = _scaled_log((count + SMOOTHING) / (expected + SMOOTHING)).alias("weight")
         prior = _scaled_log(F.col("share")).alias("prior")
         telling = lookup(seen, shares, "label", how="inner").where(
-            (count > expected) & (evidence >= MIN_EVIDENCE)
+            (evidence >= MIN_EVIDENCE)
+            & (count >= MIN_LIFT * expected)
+            & (count >= MIN_SHARE * F.col("total"))
         )
         return cls(telling.select("feature", "label", weight, prior), shares.select("label", prior))
 

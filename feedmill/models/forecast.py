@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.storage import materialize_measured
-
 HOURS = 24
 
 # Older days count for less, so that the forecast follows a feed that grows or shrinks.
@@ -17,36 +15,33 @@ PRIOR_ROWS = 12
 def forecast_next_day(history: DataFrame, key: str, first_hour: int) -> DataFrame:
     """A ``forecast`` for every key and each ``hour`` of the 24 from ``first_hour``.
 
-    ``history`` holds a ``count`` per key and epoch ``hour``; hours from ``first_hour`` on are
-    ignored. The forecast is the key's daily volume, shared out by its smoothed daily rhythm.
+    ``history`` holds a ``count`` per key and epoch ``hour`` and is read three times; hours from
+    ``first_hour`` on are ignored. The forecast is the key's daily volume, shared out by its
+    smoothed daily rhythm. Days on which the whole feed was silent are taken for outages.
     """
-    ahead, fade = F.col("hour") - first_hour, 0.5 ** (1 / HALF_LIFE_DAYS)
-    weighted = F.col("count") * F.pow(fade, -F.floor(ahead / HOURS) - 1)
-    slots, feed = materialize_measured(
-        history.where(ahead < 0)
-        .groupBy(key, F.pmod(ahead, F.lit(HOURS)).cast("int").alias("slot"))
-        .agg(F.sum(weighted).alias("volume"), F.min(ahead).alias("earliest")),
-        "rhythms",
-        earliest=F.min("earliest"),
-        volume=F.sum("volume"),
+    ahead = F.col("hour") - first_hour
+    past = history.where(ahead < 0).withColumns(
+        {
+            "slot": F.pmod(ahead, F.lit(HOURS)).cast("int"),
+            "weight": F.pow(0.5, (-F.floor(ahead / HOURS) - 1) / HALF_LIFE_DAYS),
+        }
     )
-    days = max(-(feed["earliest"] or 0) / HOURS, 1)
-    weighted_days = (1 - fade**days) / (1 - fade)
-    overall = dict(slots.groupBy("slot").sum("volume").collect())
-    usual = F.lit([overall.get(slot, 0.0) / (feed["volume"] or 1) for slot in range(HOURS)])
+    volume = F.sum(F.col("count") * F.col("weight")).alias("volume")
+    weighted_days = past.agg(F.sum_distinct("weight")).first()[0] or 1
+    overall = dict(past.groupBy("slot").agg(volume).collect())
+    usual = F.lit([overall.get(slot, 0.0) / (sum(overall.values()) or 1) for slot in range(HOURS)])
 
     def own(slot: Column) -> Column:
         return F.zeroifnull(F.try_element_at("rhythm", F.pmod(slot, F.lit(HOURS))))
 
     def forecast(slot: Column) -> Column:
-        smoothed, volume = (own(slot - 1) + 2 * own(slot) + own(slot + 1)) / 4, F.col("volume")
-        share = (smoothed + PRIOR_ROWS * usual[slot]) / (volume + PRIOR_ROWS)
-        return volume / weighted_days * share
+        smoothed, total = (own(slot - 1) + 2 * own(slot) + own(slot + 1)) / 4, F.col("total")
+        share = (smoothed + PRIOR_ROWS * usual[slot]) / (total + PRIOR_ROWS)
+        return total / weighted_days * share
 
-    rhythms = slots.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "volume"))).alias("rhythm"),
-        F.sum("volume").alias("volume"),
-    )
+    rhythm = F.map_from_entries(F.collect_list(F.struct("slot", "volume"))).alias("rhythm")
+    slots = past.groupBy(key, "slot").agg(volume)
+    rhythms = slots.groupBy(key).agg(rhythm, F.sum("volume").alias("total"))
     forecasts = F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), forecast)
     listed = rhythms.select(key, F.posexplode(forecasts).alias("slot", "forecast"))
     hour = F.col("slot").cast("bigint") + first_hour

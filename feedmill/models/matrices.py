@@ -1,0 +1,46 @@
+"""Adding up a matrix of fixed size over any number of rows."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedmill.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+ROWS_PER_BLOCK = 2500
+
+
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into blocks small enough to hold as dense matrices."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_PER_BLOCK):
+            yield batch.slice(start, ROWS_PER_BLOCK)
+
+
+def sum_matrix(
+    rows: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, pa.RecordBatch], None]
+) -> np.ndarray:
+    """The matrix to which ``add(matrix, block)`` has added every block of ``rows``.
+
+    Each task fills a matrix of its own, and those are summed line by line across the cluster.
+    """
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(shape)
+        for block in blocks(batches):
+            add(own, block)
+        if len(used := np.flatnonzero(own.any(axis=1))):
+            yield pa.record_batch({"line": used, "sums": list(own[used])})
+
+    parts = rows.mapInArrow(fill, "line bigint, sums array<double>")
+    lines = parts.groupBy("line").agg(Summarizer.sum(array_to_vector(F.col("sums"))))
+    matrix = np.zeros(shape)
+    for line, sums in lines.collect():
+        matrix[line] = sums.toArray()
+    return matrix

@@ -1,56 +1,39 @@
 """Recommendations by a short walk: from an actor's subjects, via who else used them, to theirs.
 
 The walk's middle step is a subject-by-subject matrix. Tasks add up their own actors' part of it
-with one matrix product, so no pair of actors or subjects ever becomes a row.
+with matrix products, so no pair of actors or subjects ever becomes a row.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.models.matrices import blocks, sum_matrix
 from feedmill.models.profiles import Profiles
 from feedmill.shipping import ship_with_tasks
 from feedmill.storage import materialize
 
 ship_with_tasks(__name__)
 
-ACTORS_PER_BLOCK = 2000
-
 # Where the walk says nothing, a subject's popularity decides.
 POPULARITY_WEIGHT = 1e-6
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Actors with their damped counts, scaled so that a busy actor weighs as much as any other."""
-    for batch in batches:
-        for start in range(0, len(batch), ACTORS_PER_BLOCK):
-            block = batch.slice(start, ACTORS_PER_BLOCK)
-            places, counts = block.column("places"), block.column("counts")
-            rows = np.repeat(np.arange(len(block)), places.value_lengths().to_numpy())
-            matrix = np.zeros((len(block), width))
-            matrix[rows, places.flatten().to_numpy()] = np.log1p(counts.flatten().to_numpy())
-            yield block.column("actor"), matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
+def _tastes(block: pa.RecordBatch, width: int) -> np.ndarray:
+    """Each actor's damped counts, scaled so that a busy actor weighs as much as any other."""
+    places, counts = block.column("places"), block.column("counts")
+    actors = np.repeat(np.arange(len(block)), places.value_lengths().to_numpy())
+    tastes = np.zeros((len(block), width))
+    tastes[actors, places.flatten().to_numpy()] = np.log1p(counts.flatten().to_numpy())
+    return tastes / np.linalg.norm(tastes, axis=1, keepdims=True)
 
-def _affinities(rows: DataFrame, width: int) -> np.ndarray:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for _, matrix in _blocks(batches, width):
-            total += matrix.T @ matrix
-        if len(used := np.flatnonzero(total.diagonal())):
-            yield pa.record_batch({"place": used, "sums": list(total[used])})
 
-    parts = rows.mapInArrow(add_up, "place bigint, sums array<double>")
-    sums = parts.groupBy("place").agg(Summarizer.sum(array_to_vector(F.col("sums"))))
-    affinities = np.zeros((width, width))
-    for place, vector in sums.collect():
-        affinities[place] = vector.toArray()
-    return affinities
+def _add_affinities(affinities: np.ndarray, block: pa.RecordBatch) -> None:
+    tastes = _tastes(block, len(affinities))
+    affinities += tastes.T @ tastes
 
 
 def recommend(profiles: Profiles, n: int) -> DataFrame:
@@ -58,20 +41,22 @@ def recommend(profiles: Profiles, n: int) -> DataFrame:
     if n < 0:
         raise ValueError(f"n must not be negative, not {n}")
     rows, width = materialize(profiles.rows, "profiles"), profiles.width
-    shared = rows.sparkSession.sparkContext.broadcast(_affinities(rows, width))
+    affinities = sum_matrix(rows, (width, width), _add_affinities)
+    shared = rows.sparkSession.sparkContext.broadcast(affinities)
 
     def rank_subjects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         popularity = shared.value.diagonal()
         steps = shared.value - np.diag(popularity)
         steps /= steps.sum(axis=1, keepdims=True) + 1
-        for actors, matrix in _blocks(batches, width):
-            scores = matrix @ steps + POPULARITY_WEIGHT * popularity / popularity.sum()
-            scores[matrix > 0] = 0
+        for block in blocks(batches):
+            tastes = _tastes(block, width)
+            scores = tastes @ steps + POPULARITY_WEIGHT * popularity / popularity.sum()
+            scores[tastes > 0] = 0
             best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
             actor, rank = np.nonzero(np.take_along_axis(scores, best, axis=1))
             yield pa.record_batch(
                 {
-                    "actor": actors.take(actor),
+                    "actor": block.column("actor").take(actor),
                     "rank": (rank + 1).astype(np.int32),
                     "place": best[actor, rank].astype(np.int32),
                 }

@@ -19,10 +19,14 @@ def _bit(number: str) -> Column:
     return F.col(number).bitwiseAND(WORD_SIZE - 1).cast("int")
 
 
+def _shifted(pattern: int, places: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(pattern).cast("bigint"), places)
+
+
 def pack(rows: DataFrame, keys: Sequence[str], number: str, *measures: Column) -> DataFrame:
     """Each group's set of numbers, as ``bits`` for every stretch (``word``) that has any."""
-    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), _bit(number))
-    return rows.groupBy(*keys, _word(number)).agg(F.bit_or(flag).alias("bits"), *measures)
+    bits = F.bit_or(_shifted(1, _bit(number))).alias("bits")
+    return rows.groupBy(*keys, _word(number)).agg(bits, *measures)
 
 
 def not_in(rows: DataFrame, packed: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
@@ -36,21 +40,19 @@ def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFra
     packed = pack(rows.where(F.col(number) > 0), keys, number, F.max(number).alias("highest"))
     words = with_earlier(packed, keys, ["word"], before=earlier_max("highest"))
 
-    base, before = F.col("word") * WORD_SIZE, F.zeroifnull("before")
-    is_unbroken = (F.bit_count("bits") == WORD_SIZE) & (before == base - 1)
-    set_bits = F.filter(
-        F.sequence(F.lit(0), F.lit(WORD_SIZE - 1)), lambda bit: F.getbit("bits", bit) == 1
-    )
-    present = F.array_prepend(F.transform(set_bits, lambda bit: base + bit), before)
-    listed = words.where(~is_unbroken).select(*keys, present.alias("present"))
-
-    holes = F.zip_with(
-        "present",
-        F.slice("present", 2, WORD_SIZE),
-        lambda low, high: F.struct(
-            (low + 1).alias("first_missing"),
-            (high - 1).alias("last_missing"),
-            (high - low - 1).alias("missing"),
-        ),
+    # A range can end only just below a set bit whose lower neighbour in the word is clear.
+    bits, bit, base = F.col("bits"), F.col("bit"), F.col("word") * WORD_SIZE
+    run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    lower_bits = bits.bitwiseAND(F.bitwise_not(_shifted(-1, bit)))
+    previous = F.when(lower_bits != 0, base + F.length(F.bin(lower_bits)) - 1)
+    first, last = F.coalesce(previous, "before", F.lit(0)) + 1, base + bit - 1
+    return (
+        words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_SIZE - 1))))
+        .where((F.getbit(run_starts, bit) == 1) & (first <= last))
+        .select(
+            *keys,
+            first.alias("first_missing"),
+            last.alias("last_missing"),
+            (last - first + 1).alias("missing"),
+        )
     )
-    return listed.select(*keys, F.inline(holes)).where(F.col("missing") > 0)

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from feedmill.operators.joins import lookup
 from feedmill.storage import materialize
 
-# A long set is cut into strips of this many items, which different tasks pair with the rest.
+# A set of up to this many items has only a few pairs per item.
+SHORT_SET = 8
+
+# What is left of a long set is cut into strips of this many items, for different tasks to pair.
 STRIP_WIDTH = 32
 
 
@@ -24,35 +27,77 @@ def set_members(rows: DataFrame, items: Column) -> DataFrame:
     return materialize(members, "members")
 
 
-def item_counts(members: DataFrame) -> DataFrame:
-    """Each item's number of rows."""
-    return members.groupBy("item").agg(F.sum("weight").alias("count"))
+def _strips(sets: DataFrame, at_least: int, partners: int) -> DataFrame:
+    """Units of work: pair each of the first ``width`` of ``items`` with all that follow it."""
+    is_long, weight = F.col("set_size") > SHORT_SET, F.col("weight")
+    recurring = F.filter(
+        "items", lambda item: ~is_long | (item["longest"]["set_id"] != F.col("set_id"))
+    )
+
+    def strip(items: Column, width: int, adds: Column) -> Column:
+        return F.struct(items.alias("items"), F.lit(width).alias("width"), adds.alias("weight"))
+
+    size = F.size("recurring")
+    counting = F.transform(
+        F.sequence(F.lit(0), size, F.lit(STRIP_WIDTH)),
+        lambda start: strip(F.slice("recurring", start + 1, size), STRIP_WIDTH, weight),
+    )
+    proposing = strip(F.col("items"), partners + 1, weight * 0)
+    strips = F.array_append(counting, F.when(is_long & (weight >= at_least), proposing))
+    return (
+        sets.withColumn("recurring", recurring)
+        .select("set_id", F.posexplode(strips).alias("number", "strip"))
+        .where(F.size("strip.items") > 1)
+        .repartition("set_id", "number")
+        .select("strip.*")
+    )
+
+
+def strong_pairs(members: DataFrame, at_least: int, partners: int) -> DataFrame:
+    """Pairs of ``item`` and ``other`` with their exact rows ``together`` and with ``either``.
 
+    Of the pairs together in ``at_least`` rows, the result has, once each, all that share several
+    sets and all that include one of their set's ``partners + 1`` rarest items. A pair left out is
+    less similar than each of its items is to those rarest ones, so the result holds every item's
+    closest ``partners`` and connects the same items at any threshold of similarity.
 
-def pair_counts(members: DataFrame, at_least: int) -> DataFrame:
-    """Pairs ``item < other`` that are ``together`` in at least so many rows, with ``either``."""
-    common = item_counts(members).where(F.col("count") >= at_least)
+    This keeps long sets from being paired out in full. An item sits out the longest set that it
+    is in: a pair that shares several sets still meets in a shorter one, and one lookup per pair
+    then settles the set that was skipped.
+    """
+    items = members.groupBy("item").agg(
+        F.sum("weight").alias("count"), F.max(F.struct("set_size", "set_id")).alias("longest")
+    )
+    common = items.where(F.col("count") >= at_least)
     sets = (
         lookup(members.where(F.col("set_size") > 1), common, "item", how="inner")
-        .groupBy("set_id", "weight")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "count"))).alias("items"))
-    )
-    size = F.size("items")
-    strips = (
-        sets.withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(STRIP_WIDTH))))
-        .withColumn("items", F.slice("items", F.col("start"), size))
-        .repartition("set_id", "start")
-    )
-    pairs = strips.select(
-        "weight", "items", F.posexplode(F.slice("items", 1, STRIP_WIDTH)).alias("place", "left")
-    ).withColumn("right", F.explode(F.slice("items", F.col("place") + 2, size)))
+        .groupBy("set_id", "set_size", "weight")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "item", "longest"))).alias("items"))
+    )
+    left, right = F.col("left"), F.col("right")
+    pairs = (
+        _strips(sets, at_least, partners)
+        .select("*", F.posexplode(F.slice("items", 1, F.col("width"))).alias("place", "left"))
+        .withColumn("right", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))))
+        .groupBy(left, right)
+        .agg(F.sum("weight").alias("counted"))
+    )
+
+    # Only the shorter of the two items' longest sets can hold both and have been skipped.
+    skipped = {
+        "set_id": F.least(left["longest"], right["longest"])["set_id"],
+        "item": F.when(left["longest"] < right["longest"], right["item"]).otherwise(left["item"]),
+    }
+    in_long_sets = members.where(F.col("set_size") > SHORT_SET)
+    together = F.col("counted") + F.zeroifnull("weight")
     return (
-        pairs.groupBy(
-            F.col("left.item").alias("item"),
-            F.col("right.item").alias("other"),
-            (F.col("left.count") + F.col("right.count")).alias("both"),
+        pairs.withColumns(skipped)
+        .join(in_long_sets, list(skipped), "left")
+        .where(together >= at_least)
+        .select(
+            left["item"].alias("item"),
+            right["item"].alias("other"),
+            together.alias("together"),
+            (left["count"] + right["count"] - together).alias("either"),
         )
-        .agg(F.sum("weight").alias("together"))
-        .where(F.col("together") >= at_least)
-        .select("item", "other", "together", (F.col("both") - F.col("together")).alias("either"))
     )

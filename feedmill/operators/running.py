@@ -5,7 +5,7 @@ along the sort order, each slice is handled on its own, and a small table carrie
 earlier slices into later ones.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.partitioning import place_in_partition
 from feedmill.operators.rows import require_unused
-from feedmill.storage import materialize
+from feedmill.storage import materialize_measured
 
 
 @dataclass(frozen=True)
@@ -40,49 +40,55 @@ def _before(partition: Sequence[Column | str], order: Sequence[Column | str]):
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _frozen_slices(ranged: DataFrame) -> DataFrame:
+def _frozen_slices(ranged: DataFrame) -> tuple[DataFrame, int]:
     # Range boundaries are sampled, so the slices are stored for every reader to see the same.
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
+    slices, measured = materialize_measured(
+        ranged.withColumn("_slice", F.spark_partition_id()), "slices", last=F.max("_slice")
+    )
+    return slices, (measured["last"] or 0) + 1
 
 
-def with_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Earlier
-) -> DataFrame:
-    """Add aggregates over the rows that come earlier in each row's group.
+def _carries(slices: DataFrame, keys: Sequence[str], measures: Mapping[str, Earlier]) -> DataFrame:
+    """What each group brings into a slice from earlier ones, as one struct ``_carry``.
 
-    ``order`` must tell the rows of a group apart. Null keys form a group like any other.
+    Only a slice's first group can have begun earlier, so there is at most one row per slice.
     """
-    require_unused(rows.columns, measures)
-    slices = _frozen_slices(rows.repartitionByRange(*keys, *order))
-    piece = ["_slice", *keys]
-
-    totals = slices.groupBy(*piece).agg(
+    totals = slices.groupBy("_slice", *keys).agg(
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
     )
-    earlier_slices = _before(keys, ["_slice"])
-    carried = [
-        measure.aggregate(name).over(earlier_slices).alias(name)
-        for name, measure in measures.items()
-    ]
-    # Only a slice's first group can have begun earlier, which leaves at most one row per slice.
-    carries = (
-        totals.withColumn("_continues", F.count("*").over(earlier_slices) > 0)
-        .withColumn("_carry", F.struct(*piece, *carried))
+    earlier = _before(keys, ["_slice"])
+    carried = (each.aggregate(name).over(earlier).alias(name) for name, each in measures.items())
+    return (
+        totals.withColumn("_continues", F.count("*").over(earlier) > 0)
+        .withColumn("_carry", F.struct("_slice", *keys, *carried))
         .where("_continues")
         .select("_carry")
     )
 
-    same_piece = [F.col(name).eqNullSafe(F.col("_carry")[name]) for name in piece]
+
+def with_earlier(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Earlier
+) -> DataFrame:
+    """Add aggregates over the rows that come earlier in each row's group.
+
+    ``order`` must tell the rows of a group apart. Null keys form a group like any other.
+    """
+    require_unused(rows.columns, measures)
+    slices, count = _frozen_slices(rows.repartitionByRange(*keys, *order))
+    piece, carry = ["_slice", *keys], F.col("_carry")
     within = {
         name: measure.aggregate(measure.value).over(_before(piece, order))
         for name, measure in measures.items()
     }
-    results = [
-        measure.combine(F.col("_carry")[name], F.col(name)).alias(name)
+    result = slices.repartitionById(count, "_slice").withColumns(within)
+    if count > 1:
+        same_piece = [F.col(name).eqNullSafe(carry[name]) for name in piece]
+        result = result.join(F.broadcast(_carries(slices, keys, measures)), same_piece, "left")
+    combined = (
+        measure.combine(F.col(name), carry[name] if count > 1 else F.lit(None)).alias(name)
         for name, measure in measures.items()
-    ]
-    joined = slices.withColumns(within).join(F.broadcast(carries), same_piece, "left")
-    return joined.select(*rows.columns, *results)
+    )
+    return result.select(*rows.columns, *combined)
 
 
 def number_rows(
@@ -96,10 +102,10 @@ def number_rows(
     # Without groups a sorted slice numbers itself, which saves the window and its shuffle.
     require_unused(rows.columns, [name])
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    slices = _frozen_slices(ranged.withColumn("_place", place_in_partition()))
-    sizes = slices.groupBy("_slice").count()
-    offset = F.zeroifnull(F.sum("count").over(_before([], ["_slice"])))
-    offsets = sizes.select("_slice", offset.alias("_offset"))
-    return slices.join(F.broadcast(offsets), "_slice").select(
-        *rows.columns, (F.col("_offset") + F.col("_place") + 1).alias(name)
-    )
+    slices, count = _frozen_slices(ranged.withColumn("_place", place_in_partition()))
+    number = F.col("_place") + 1
+    if count > 1:
+        offsets = _carries(slices, [], {"_offset": earlier_sum(F.lit(1))}).select("_carry.*")
+        slices = slices.join(F.broadcast(offsets), "_slice", "left")
+        number += F.zeroifnull("_offset")
+    return slices.select(*rows.columns, number.alias(name))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import hashtags
+from feedmill.functions.times import parse_date
 
 # The feed's busiest author, whom the filter jobs follow unless told otherwise.
 FOLLOWED_ACTOR = "vrolquin"
@@ -16,6 +17,13 @@ def hashtag_uses(tweets: DataFrame, *columns: Column | str) -> DataFrame:
     return tweets.select(*columns, F.explode(hashtags("text")).alias("hashtag"))
 
 
+def dated(tweets: DataFrame) -> DataFrame:
+    """The tweets with a valid date, and that date as ``event_time``."""
+    # Behind a generator the date is parsed once; a plain column is parsed again for the filter.
+    event_time = F.explode(F.array(parse_date("date")))
+    return tweets.withColumn("event_time", event_time).where(F.isnotnull("event_time"))
+
+
 def current_roster(actors: DataFrame) -> DataFrame:
     """Each handle's latest registration: its ``actor_idx`` and ``home`` location."""
     return actors.groupBy("actor").agg(

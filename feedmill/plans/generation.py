@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.operators.batching import SMALL_BATCH
 from feedmill.operators.sampling import WeightedChoice, with_random_shares
 from feedmill.plans.common import DEFAULT_SEED, unpadded_sql
+from feedmill.sources.feeds import counter_feed
 from feedmill.sources.lines import read_sentences, write_lines
 from feedmill.sources.synthetic import (
     Population,
@@ -12,10 +14,12 @@ from feedmill.sources.synthetic import (
     sentence_choice,
     summed_interests,
 )
-from feedmill.sources.tables import TWEET_FIELDS, read_table, read_tables
+from feedmill.sources.tables import SCHEMAS, TWEET_FIELDS, read_table, read_tables
 from feedmill.storage import save, scratch_folder
+from feedmill.streaming.outputs import DeliveryLog, JobOutput
 
 TWEETS_PER_ACTOR = 20
+TWEETS_PER_TASK = 2_000_000
 
 
 def text_line_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,14 +111,23 @@ WITH pool AS (
 SELECT draw_id, line_no, line FROM picks LEFT JOIN pool USING (number)"""
 
 
+def _generator(population: Population, seed: int, reweigh: bool) -> TweetGenerator:
+    return TweetGenerator(population.with_random_weights(seed) if reweigh else population, seed)
+
+
 def write_synthetic_feed(
-    population: Population, output: str, rows: int, seed: int = DEFAULT_SEED
+    population: Population, output: str, rows: int, seed: int = DEFAULT_SEED, reweigh: bool = False
 ) -> DataFrame:
-    """Write a repeatable synthetic feed to a new folder, from which any job can stream it."""
+    """Write a repeatable synthetic feed to a new folder, from which any job can stream it.
+
+    With ``reweigh``, the population's weights are drawn at random too.
+    """
     if rows < 0:
         raise ValueError(f"the number of rows must not be negative, not {rows}")
-    numbers = population.actors.sparkSession.range(1, rows + 1).toDF("seq")
-    return save(TweetGenerator(population, seed).tweets(numbers), output)
+    spark = population.actors.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, rows // TWEETS_PER_TASK)
+    numbers = spark.range(1, rows + 1, numPartitions=tasks).toDF("seq")
+    return save(_generator(population, seed, reweigh).tweets(numbers), output)
 
 
 def generate_tweets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,3 +136,31 @@ def generate_tweets(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = TWEETS_PER_ACTOR * population.actors.count()
     written = write_synthetic_feed(population, scratch_folder(spark, "generate_tweets"), rows)
     return written.select(*TWEET_FIELDS, "actor_idx", "subject_idx", "line_no")
+
+
+def emit_synthetic_feed(
+    population: Population,
+    output: str,
+    batch_size: int = SMALL_BATCH,
+    every: str | None = None,
+    seed: int = DEFAULT_SEED,
+    reweigh: bool = False,
+) -> DataFrame:
+    """Run a live source that adds one batch of synthetic tweets to a folder at every interval.
+
+    Without ``every`` it adds the next batch and stops. The tweets are the same as those of
+    ``write_synthetic_feed``.
+    """
+    spark = population.actors.sparkSession
+    settings = {"batch_size": batch_size, "seed": seed, "reweigh": reweigh}
+    job = JobOutput(spark, output, "emit_synthetic_feed", **settings)
+    log = DeliveryLog(spark, job.path, SCHEMAS["tweets"])
+    generator, feed = _generator(population, seed, reweigh), counter_feed(spark, batch_size, every)
+
+    def emit(numbers: DataFrame, number: int) -> None:
+        # A job downstream would take the files of a batch written again for new tweets.
+        if not log.has_delivery(number):
+            log.write(generator.tweets(numbers), number)
+
+    feed.run(job.each_delivery(feed.rows, emit))
+    return log.read()

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.json_text import json_members, string_member
 from feedmill.functions.numbers import parse_counter
 from feedmill.functions.times import as_instant, parse_date, utc_day
 from feedmill.operators.rows import append_columns
 from feedmill.plans.common import COUNTER_SQL, EVENT_TIME_SQL
 from feedmill.sources.feeds import Feed, table_feed
+from feedmill.sources.json_lines import with_string_members
 from feedmill.sources.tables import TWEET_FIELDS
 from feedmill.storage import scratch_folder
 from feedmill.streaming.branching import Branch, write_branches
@@ -18,15 +18,14 @@ from feedmill.streaming.outputs import DeliveryLog, JobOutput
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Append the five fields of each JSON ``line`` and a ``status`` that says if it is a tweet."""
-    fields = {name: string_member("_members", name) for name in TWEET_FIELDS}
     status = (
-        F.when(F.isnull("_members"), "malformed")
+        F.when(~F.col("is_object"), "malformed")
         .when(F.greatest(*map(F.isnull, TWEET_FIELDS)), "bad_field")
         .when(F.isnull(parse_date("date")), "bad_date")
         .otherwise("ok")
     )
-    parsed = append_columns(lines.withColumn("_members", json_members(F.col("line"))), **fields)
-    return append_columns(parsed, status=status).drop("_members")
+    parsed = with_string_members(lines, "line", TWEET_FIELDS)
+    return append_columns(parsed, status=status).drop("is_object")
 
 
 def ingest_lines(feed: Feed, output: str, quarantine: str) -> DataFrame:

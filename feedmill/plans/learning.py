@@ -12,6 +12,7 @@ from feedmill.models.classifier import Classifier
 from feedmill.models.forecast import forecast_next_day
 from feedmill.models.profiles import Profiles, build_profiles
 from feedmill.models.recommender import recommend
+from feedmill.models.topics import TopicModel
 from feedmill.operators.joins import lookup
 from feedmill.plans.common import DEFAULT_SEED, hashtag_uses
 from feedmill.sources.tables import read_table, read_tables
@@ -127,3 +128,20 @@ def forecast_volumes(tweets: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
 def location_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The forecast and the actual volume of each location in every hour of the last day."""
     return forecast_volumes(read_table(spark, sf_dir, "tweets"))
+
+
+def model_topics(
+    tweets: DataFrame, model: str, topics: int = 20, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Discover topics from the tweets' words, hashtags aside, and give every tweet its mix."""
+    distinct_words = F.array_distinct(words("text")).alias("words")
+    documents = tweets.select("seq", "text").distinct().select("seq", distinct_words)
+    documents = materialize(documents, "words")
+    trained = TopicModel.train(documents, topics, seed)
+    save(trained.word_table(tweets.sparkSession), model)
+    return trained.describe(documents)
+
+
+def tweet_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every tweet's mix of 20 topics, its strongest one and that topic's leading words."""
+    return model_topics(read_table(spark, sf_dir, "tweets"), scratch_folder(spark, "tweet_topics"))

@@ -1,6 +1,6 @@
 """Streaming jobs whose state reaches across deliveries: totals, windows, marks and sessions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import HOUR, as_instant, epoch_hour, hour_start, parse_date, utc_day
@@ -12,6 +12,7 @@ from feedmill.plans.common import (
     EVENT_TIME_SQL,
     HASHTAG_USES_SQL,
     current_roster,
+    dated,
     hashtag_uses,
 )
 from feedmill.sources.feeds import Feed, table_feed
@@ -117,9 +118,12 @@ def count_hashtag_windows(
         "slide_minutes": slide_minutes,
         "tolerance_seconds": tolerance_seconds,
     }
-    delay = F.unix_micros(as_instant("received_at")) - F.unix_micros(parse_date("date"))
-    is_timely = F.coalesce(F.abs(delay) <= tolerance_seconds * 1_000_000, F.lit(False))
-    timely = feed.rows.where(is_timely).select("text", parse_date("date").alias("event_time"))
+
+    def is_timely(event_time: Column) -> Column:
+        delay = F.unix_micros(as_instant("received_at")) - F.unix_micros(event_time)
+        return F.coalesce(F.abs(delay) <= tolerance_seconds * 1_000_000, F.lit(False))
+
+    timely = dated(feed.rows).where(is_timely(F.col("event_time"))).select("text", "event_time")
 
     # One timely tweet can be early and the next late, so the watermark waits for both.
     watched = timely.withWatermark("event_time", f"{2 * tolerance_seconds + 1} seconds")
@@ -142,7 +146,7 @@ def count_hashtag_windows(
     )
     feed.run(
         windows.each_delivery(counts, lambda changed, _: table.write(changed)),
-        set_aside.append(feed.rows.where(~is_timely)),
+        set_aside.append(feed.rows.where(~is_timely(parse_date("date")))),
     )
     return table.read()
 
@@ -188,7 +192,7 @@ def find_late_tweets(feed: Feed, output: str, tolerance_seconds: int = 600) -> D
         # The marks move last, so a delivery that was cut off is judged by the same marks again.
         if marks.has_applied(number):
             return
-        with cached(delivery.dropna(subset="event_time").distinct()) as events:
+        with cached(delivery.distinct()) as events:
             ordered = with_earlier(events, ["source_id"], ["seq"], ahead=earlier_max("event_time"))
             behind = F.unix_seconds(F.greatest("mark", "ahead")) - F.unix_seconds("event_time")
             is_new = F.isnull("last_seq") | (F.col("seq") > F.col("last_seq"))
@@ -197,8 +201,7 @@ def find_late_tweets(feed: Feed, output: str, tolerance_seconds: int = 600) -> D
             reached = [F.max("event_time").alias("mark"), F.max("seq").alias("last_seq")]
             marks.write(events.groupBy("source_id").agg(*reached), number)
 
-    dated = feed.rows.select("seq", "source_id", parse_date("date").alias("event_time"))
-    feed.run(job.each_delivery(dated, judge))
+    feed.run(job.each_delivery(dated(feed.rows).select("seq", "source_id", "event_time"), judge))
     return late.read().drop("delivery")
 
 
@@ -251,10 +254,9 @@ def keep_sessions(feed: Feed, output: str, gap_seconds: int = 1800) -> DataFrame
     )
 
     def add(events: DataFrame, number: int) -> None:
-        table.write(find_sessions(events.dropna(), "actor", "event_time", gap_seconds), number)
+        table.write(find_sessions(events, "actor", "event_time", gap_seconds), number)
 
-    dated = feed.rows.select("actor", parse_date("date").alias("event_time"))
-    feed.run(job.each_delivery(dated, add))
+    feed.run(job.each_delivery(dated(feed.rows).select("actor", "event_time").dropna(), add))
     return table.read()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import hashtags
-from feedmill.operators.cooccurrence import pair_counts, set_members
+from feedmill.operators.cooccurrence import set_members, strong_pairs
 from feedmill.operators.graphs import connected_components, hubs_and_authorities, pagerank
 from feedmill.operators.joins import lookup
 from feedmill.operators.ranking import top_n
@@ -26,7 +26,7 @@ pairs AS MATERIALIZED (
 
 def relate_hashtags(tweets: DataFrame, n: int = 5, min_together: int = 2) -> DataFrame:
     """For every hashtag, rank the ``n`` others that share the greatest part of its tweets."""
-    pairs = pair_counts(set_members(tweets, hashtags("text")), min_together)
+    pairs = strong_pairs(set_members(tweets, hashtags("text")), min_together, partners=n)
     both_ways = F.array(
         F.struct(F.col("item").alias("hashtag"), F.col("other").alias("related")),
         F.struct(F.col("other").alias("hashtag"), F.col("item").alias("related")),
@@ -58,7 +58,8 @@ def group_hashtags(tweets: DataFrame, min_together: int = 2, one_in: int = 10) -
     ``one_in`` of the tweets with either. A community is named after its first hashtag.
     """
     members = set_members(tweets, hashtags("text"))
-    links = pair_counts(members, min_together).where(F.col("together") * one_in >= F.col("either"))
+    pairs = strong_pairs(members, min_together, partners=0)
+    links = pairs.where(F.col("together") * one_in >= F.col("either"))
     leaders = connected_components(links, "item", "other").toDF("hashtag", "leader")
     everyone = members.select(F.col("item").alias("hashtag")).distinct()
     led = everyone.join(leaders, "hashtag", "left")

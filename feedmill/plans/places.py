@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.numbers import floor_div
 from feedmill.functions.text import words
-from feedmill.functions.times import as_instant, parse_date, utc_day
+from feedmill.functions.times import as_instant, utc_day
 from feedmill.operators.ranking import top_counts
 from feedmill.plans.common import (
     EVENT_TIME_SQL,
     HASHTAG_USES_SQL,
     RUN_SQL,
+    dated,
     hashtag_uses,
     lowercase_sql,
 )
@@ -41,11 +42,9 @@ FROM (
 
 def rank_daily_hashtags(tweets: DataFrame, n: int = 5) -> DataFrame:
     """Rank the ``n`` most used hashtags of each day of writing and location, with their actors."""
-    uses = hashtag_uses(tweets, utc_day(parse_date("date")).alias("day"), "location", "actor")
-    counts = (
-        uses.dropna(subset="day")
-        .groupBy("day", "location", "hashtag")
-        .agg(F.count("*").alias("count"), F.count_distinct("actor").alias("actors"))
+    uses = hashtag_uses(dated(tweets), utc_day("event_time").alias("day"), "location", "actor")
+    counts = uses.groupBy("day", "location", "hashtag").agg(
+        F.count("*").alias("count"), F.count_distinct("actor").alias("actors")
     )
     return top_counts(counts, n, "hashtag", ["day", "location"])
 

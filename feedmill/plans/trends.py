@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import hashtags
-from feedmill.functions.times import HOUR, as_instant, epoch_hour, hour_start, parse_date
+from feedmill.functions.times import HOUR, as_instant, epoch_hour, hour_start
 from feedmill.operators.fading import fading_scores, merge_scores, score_at
 from feedmill.operators.ranking import top_n
-from feedmill.plans.common import EVENT_TIME_SQL, HASHTAG_USES_SQL, hashtag_uses
+from feedmill.plans.common import EVENT_TIME_SQL, HASHTAG_USES_SQL, dated, hashtag_uses
 from feedmill.sources.feeds import Feed, replay, table_feed
 from feedmill.sources.tables import read_table
 from feedmill.storage import scratch_folder
@@ -22,12 +22,11 @@ def rank_hourly_trends(
     tweets: DataFrame, n: int = 5, baseline_hours: int = 24, min_count: int = 3
 ) -> DataFrame:
     """Rank each hour's hashtags by their count against one plus their recent hourly average."""
-    uses = hashtag_uses(tweets, epoch_hour(parse_date("date")).alias("hour"))
+    uses = hashtag_uses(dated(tweets), epoch_hour("event_time").alias("hour"))
     before = Window.partitionBy("hashtag").orderBy("hour").rangeBetween(-baseline_hours, -1)
     count = F.col("count")
     scored = (
-        uses.dropna(subset="hour")
-        .groupBy("hashtag", "hour")
+        uses.groupBy("hashtag", "hour")
         .count()
         .withColumn("baseline", F.zeroifnull(F.sum("count").over(before)))
         .where(count >= min_count)

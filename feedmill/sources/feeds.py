@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedmill import storage
 from feedmill.sources.tables import SCHEMAS, table_path
@@ -49,6 +50,11 @@ class Feed:
                 queries = [query for query in queries if not query.awaitTermination(1)]
 
 
+def _is_partitioned_by(spark: SparkSession, folder: str, columns: Sequence[str]) -> bool:
+    visible = (name for name in storage.child_names(spark, folder) if name[0] not in "._")
+    return next(visible, "").startswith(tuple(f"{column}=" for column in columns))
+
+
 def file_feed(
     spark: SparkSession,
     path: str,
@@ -56,15 +62,18 @@ def file_feed(
     files_per_delivery: int | None = None,
     every: str | None = None,
 ) -> Feed:
-    """A feed of the Parquet files at ``path``, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """A feed of the Parquet files at or below ``path``, with the declared schema of ``table``."""
+    schema = StructType.fromDDL(SCHEMAS[table])
+    reader = spark.readStream.schema(schema)
     if files_per_delivery is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
     if storage.is_file(spark, path):
         # Spark streams folders and patterns only, so one file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return Feed(reader.parquet(path), every)
+    elif not _is_partitioned_by(spark, path, schema.names):
+        reader = reader.option("recursiveFileLookup", True)
+    return Feed(reader.parquet(path).select(*schema.names), every)
 
 
 def table_feed(spark: SparkSession, folder: str, table: str = "tweets") -> Feed:
@@ -72,6 +81,15 @@ def table_feed(spark: SparkSession, folder: str, table: str = "tweets") -> Feed:
     return file_feed(spark, table_path(folder, table), table)
 
 
+def counter_feed(spark: SparkSession, batch_size: int, every: str | None = None) -> Feed:
+    """An endless feed of ``seq`` from 1, in which every delivery is exactly one batch.
+
+    Without ``every``, each run of a job takes the next batch and returns.
+    """
+    numbers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", batch_size).load()
+    return Feed(numbers.select((F.col("value") + 1).alias("seq")), every)
+
+
 @dataclass(frozen=True, kw_only=True)
 class _Replay(Feed):
     folder: str

@@ -1,21 +1,25 @@
 """A synthetic feed for load tests. Each tweet depends only on the seed and its own number."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.randomness import uniform
+from feedmill.functions.randomness import exponential, uniform
 from feedmill.functions.text import with_hashtag
-from feedmill.functions.times import date_text, in_utc
+from feedmill.functions.times import clock_at, date_text, in_utc
 from feedmill.operators.joins import lookup
 from feedmill.operators.sampling import UniformChoice, WeightedChoice
 from feedmill.sources.tables import read_tables
+from feedmill.storage import materialize
 
 FEED_START = datetime(2024, 3, 4, tzinfo=UTC)
 
+# Weights are whole numbers, so random ones are drawn in millionths.
+WEIGHT_SCALE = 1_000_000
+
 
 def summed_interests(interests: DataFrame) -> DataFrame:
     """One row per actor and subject, with the sum of its positive weights."""
@@ -43,6 +47,22 @@ class Population:
         """The population in a folder of tables."""
         return cls(*read_tables(spark, folder, "actors", "interests", "subjects", "sentences"))
 
+    def with_random_weights(self, seed: int) -> Self:
+        """The same actors and interests, with weights drawn afresh instead of the stored ones.
+
+        Exponential weights make every division of activity, and of interest, equally likely.
+        """
+
+        def weight(*identity: str) -> Column:
+            return F.ceil(exponential(seed, "weight", *identity) * WEIGHT_SCALE)
+
+        followed = self.interests.select("actor_idx", "subject_idx").distinct()
+        return replace(
+            self,
+            actors=self.actors.withColumn("activity", weight("actor_idx")),
+            interests=followed.withColumn("weight", weight(*followed.columns)),
+        )
+
 
 class TweetGenerator:
     """Draws an actor by activity, a subject by that actor's interests and a sentence uniformly.
@@ -54,6 +74,7 @@ class TweetGenerator:
         self._seed, self._start_second = seed, int(in_utc(start).timestamp())
         weights = summed_interests(population.interests)
         usable = lookup(weights, population.subjects, "subject_idx", how="inner")
+        usable = materialize(usable, "interests")
         authors = population.actors.join(
             usable.select("actor_idx").distinct(), "actor_idx", "left_semi"
         )
@@ -75,7 +96,6 @@ class TweetGenerator:
         ):
             drawn = choice.pick(drawn, uniform(self._seed, purpose, "seq"))
         second = F.col("seq") + self._start_second
-        epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
         return drawn.dropna(subset=["subject_idx", "line_no"]).select(
             "seq",
             F.lit(source_id).cast("bigint").alias("source_id"),
@@ -84,7 +104,7 @@ class TweetGenerator:
             "actor",
             "location",
             date_text(second * 1000).alias("date"),
-            (epoch + F.expr("INTERVAL 1 SECOND") * second).alias("received_at"),
+            clock_at(second).alias("received_at"),
             "actor_idx",
             "subject_idx",
             "line_no",

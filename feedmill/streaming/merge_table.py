@@ -102,7 +102,8 @@ class MergeTable:
 
     def read_reached(self, changes: DataFrame) -> DataFrame:
         """The stored rows in the folders that ``changes`` would reach."""
-        return self._read(map(self._folder, [] if self._is_new() else self._reached(changes)))
+        reached = [] if self._is_new() else self._reached(self._changed(changes))
+        return self._read(map(self._folder, reached))
 
     def has_applied(self, change: int | str) -> bool:
         """Whether a change is in the table, after finishing any that was interrupted."""
@@ -128,7 +129,9 @@ class MergeTable:
 
         staged = storage.OwnFolder(self._spark, self._staging, "change")
         with storage.cached(changes):
-            reached = self._reached(changes)
+            if not (changed := self._changed(changes)):
+                return
+            reached = self._reached(changed)
             merged = self._combine(self._read(map(self._folder, reached)), changes)
             self._filed(merged).write.partitionBy(self._layout.name).parquet(staged.path)
         note = {"change": change, "reached": reached}
@@ -163,9 +166,12 @@ class MergeTable:
         names = storage.child_names(self._spark, table)
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
-    def _reached(self, changes: DataFrame) -> list[str]:
-        folders = changes.select(self._layout.value.cast("string")).distinct().collect()
-        return sorted(self._layout.reached(self._values(self._path), {row[0] for row in folders}))
+    def _changed(self, changes: DataFrame) -> set[str]:
+        folders = changes.select(self._layout.value.cast("string")).distinct()
+        return {row[0] for row in folders.collect()}
+
+    def _reached(self, changed: set[str]) -> list[str]:
+        return sorted(self._layout.reached(self._values(self._path), changed))
 
     def _read(self, paths: Iterable[str]) -> DataFrame:
         return storage.read_folders(self._spark, self.schema, paths)

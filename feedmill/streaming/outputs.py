@@ -88,8 +88,11 @@ class DeliveryLog:
         schema = StructType([*self._schema]).add("delivery", "long")
         return self._spark.read.schema(schema).parquet(self._path).select(*schema.names)
 
+    def has_delivery(self, number: int) -> bool:
+        """Whether a delivery has rows here. For logs without ``folders``."""
+        return storage.exists(self._spark, f"{self._path}/delivery={number}")
+
     def read_delivery(self, number: int) -> DataFrame:
         """One delivery's rows, found without listing the others. For logs without ``folders``."""
-        folder = f"{self._path}/delivery={number}"
-        paths = [folder] if storage.exists(self._spark, folder) else []
+        paths = [f"{self._path}/delivery={number}"] if self.has_delivery(number) else []
         return storage.read_folders(self._spark, self._schema, paths)

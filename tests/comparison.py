@@ -44,7 +44,7 @@ def run_sql(sql: str, folder: str | Path, **tables: DataFrame) -> pa.Table:
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         for name, table in tables.items():
             connection.register(name, table.toArrow())
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _same(left, right) -> bool:
