@@ -112,6 +112,7 @@ JOBS: tuple[Job, ...] = (
     drafts.date_drafts,
     drafts.number_drafts,
     drafts.resolve_indexes,
+    drafts.assemble_tweets,
     generation.draw_weights,
     generation.choose_actors_and_subjects,
     generation.choose_sentences,
@@ -120,6 +121,7 @@ JOBS: tuple[Job, ...] = (
     user_code.keep_short_placed_tweets,
     user_code.split_words,
     user_code.find_longest_runs,
+    user_code.find_runs_per_partition,
     user_code.tag_subjects,
 )
 
@@ -134,7 +136,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         return
     if kind is Feed:
         command.add_argument("--input", required=True, help="Parquet file or folder to stream")
-        command.add_argument("--files-per-delivery", type=int, help="default: all that are waiting")
+        limit = command.add_mutually_exclusive_group()
+        limit.add_argument("--files-per-delivery", type=int, help="default: all that are waiting")
+        limit.add_argument("--bytes-per-delivery", type=int, help="the same limit, by size")
         command.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
     elif kind is Population:
         command.add_argument(flag, required=True, help="folder of tables to draw tweets from")
@@ -176,8 +180,14 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     if parameter.annotation is SparkSession:
         return spark
     if parameter.annotation is Feed:
-        table = FEED_TABLES.get(options.job, "tweets")
-        return file_feed(spark, options.input, table, options.files_per_delivery, options.every)
+        return file_feed(
+            spark,
+            options.input,
+            FEED_TABLES.get(options.job, "tweets"),
+            files_per_delivery=options.files_per_delivery,
+            bytes_per_delivery=options.bytes_per_delivery,
+            every=options.every,
+        )
     value = getattr(options, parameter.name)
     if parameter.annotation is Population:
         return Population.read(spark, value)

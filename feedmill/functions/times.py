@@ -5,8 +5,6 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedmill.functions.numbers import floor_div
-
 HOUR = 3600
 DAY = 24 * HOUR
 

@@ -63,6 +63,7 @@ def find_audiences(
     coordinates = members.select(
         "cluster", F.inline(F.arrays_zip("places", "values")).alias("place", "x")
     )
+    # The sizes and the means have one row per cluster.
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
     means = (
         coordinates.groupBy("cluster", "place")

@@ -107,10 +107,19 @@ class TopicModel:
             counts = _improved(encoded, counts)
         return cls(vocabulary, counts)
 
-    def word_table(self, spark: SparkSession) -> DataFrame:
-        """The model as one row per ``word``, with its expected ``counts`` by topic."""
-        counts = pa.array(list(self.counts.T), pa.list_(pa.float64()))
-        return spark.createDataFrame(pa.table({"word": self.vocabulary, "counts": counts}))
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as one row per topic."""
+        table = {
+            "topic": pa.array(range(len(self.counts)), pa.int32()),
+            "words": pa.array([self.vocabulary] * len(self.counts), pa.list_(pa.string())),
+            "counts": pa.array(list(self.counts), pa.list_(pa.float64())),
+        }
+        spark.createDataFrame(pa.table(table)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        table = spark.read.parquet(path).toArrow().sort_by("topic")
+        return cls(table["words"][0].values, np.stack(table["counts"].to_numpy()))
 
     def describe(self, documents: DataFrame) -> DataFrame:
         """Replace ``words`` by the strongest ``topic``, its ``topic_words`` and the whole ``mix``.

@@ -35,8 +35,9 @@ def pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -> Data
     scores = nodes.where(F.col("strength") > 0).withColumn("score", F.lit(floor))
     paid = F.col("score") / F.col("strength")
     received = F.col("weight") * (F.sum(paid).over(Window.partitionBy("set_id")) - paid)
-    with cached(members.where(F.col("set_size") > 1).repartition("set_id")) as linked:
-        by_item = Lookup(linked, ["item"], like=nodes)
+    linked = members.where(F.col("set_size") > 1)
+    with cached(linked.repartition("set_id").sortWithinPartitions("set_id")) as by_set:
+        by_item = Lookup(by_set, ["item"], like=nodes)
         for iteration in range(1, iterations + 1):
             floor = (1 - damping + damping * measured["isolated"] * floor) / count
             flows = by_item.join(scores, "inner").withColumn("received", received)

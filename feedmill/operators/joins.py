@@ -57,9 +57,8 @@ class Lookup:
             return rows.join(F.broadcast(table), keys, how)
         if self._pieces is None:
             return rows.join(table, keys, how)
-        # The salt survives a retry unchanged, and parts identical rows by where they were read.
-        content = [name for name, kind in rows.dtypes if "map<" not in kind]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *content), self._pieces)
+        # Unlike a random salt, this one survives a retry; unlike a hash, it parts identical rows.
+        salt = F.spark_partition_id() % self._pieces
         # Both sides must hash the same types to agree on which keys are hot.
         table = table.withColumns(
             {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}

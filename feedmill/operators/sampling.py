@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.randomness import exponential, random_bits
@@ -109,10 +109,17 @@ def sample_per_group(
 ) -> DataFrame:
     """Draw ``n`` rows per group without replacement, numbered by ``slot``.
 
-    Rows with the same ``identity`` must be copies, and have one chance between them. Only keys
-    and identities are shuffled; the other columns are fetched for the rows drawn.
+    Rows with the same ``identity`` must be copies, and have one chance between them. Every task
+    passes on only its best tickets, and the other columns are fetched for the rows drawn.
     """
-    tickets = rows.select(*keys, identity).distinct()
     order = [random_bits(seed, "sample", identity), identity]
+    in_task = Window.partitionBy(*keys, "_task").orderBy(*order)
+    tickets = (
+        rows.select(*keys, identity, F.spark_partition_id().alias("_task"))
+        .withColumn("_place", F.dense_rank().over(in_task))
+        .where(F.col("_place") <= n)
+        .select(*keys, identity)
+        .distinct()
+    )
     drawn = materialize(top_n(tickets, n, order, keys, "slot").select(identity, "slot"), "sample")
     return lookup(rows, drawn, identity, how="inner").distinct()

@@ -20,8 +20,8 @@ from feedmill.storage import materialize
 
 ship_with_tasks(__name__)
 
-BLOCK_SIZE = 500
-HASHES_PER_ORDER = 3
+BLOCK_SIZE = 100
+HASHES_PER_ORDER = 4
 
 # The search sees a set as a bottom-k sketch of this size, which is the set itself if it fits.
 SKETCH_SIZE = 256
@@ -63,6 +63,7 @@ def _likely_neighbours(sets: DataFrame, orders: int) -> DataFrame:
         return F.array_min(F.transform("sketch", lambda item: F.hash(salt, item)))
 
     keys = {f"key_{index}": min_hash(index) for index in range(HASHES_PER_ORDER)}
+    keys["key_whole"] = F.hash("sketch")
     place = ["order", *keys, "owner"]
     kind = sets.schema["owner"].dataType.simpleString()
     candidates = (
@@ -93,7 +94,7 @@ def nearest_sets(
     sketches = (
         top_n(hashed, SKETCH_SIZE, ["hash"], ["owner"])
         .groupBy("owner")
-        .agg(F.collect_list("hash").alias("sketch"))
+        .agg(F.sort_array(F.collect_list("hash")).alias("sketch"))
     )
     sets = materialize(sizes.where(F.col("size") >= min_size).join(sketches, "owner"), "sets")
     chosen = materialize(_likely_neighbours(sets, orders), "neighbours")

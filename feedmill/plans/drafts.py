@@ -8,7 +8,7 @@ from feedmill.functions.times import date_text
 from feedmill.operators.joins import lookup
 from feedmill.operators.running import number_rows
 from feedmill.plans.common import unpadded_sql
-from feedmill.sources.tables import read_table, read_tables
+from feedmill.sources.tables import TWEET_FIELDS, read_table, read_tables
 
 
 def compose_texts(drafts: DataFrame, sentences: DataFrame, subjects: DataFrame) -> DataFrame:
@@ -81,3 +81,27 @@ def actor_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
 ACTOR_LOOKUP_SQL = """
 SELECT draft_id, actor, location, subject
 FROM drafts LEFT JOIN actors USING (actor_idx) LEFT JOIN subjects USING (subject_idx)"""
+
+
+def assemble_tweets(
+    drafts: DataFrame, actors: DataFrame, sentences: DataFrame, subjects: DataFrame
+) -> DataFrame:
+    """Turn every draft into the five fields that its source will send."""
+    numbered = date_drafts(number_drafts(drafts))
+    resolved = resolve_indexes(numbered, actors, subjects)
+    worded = lookup(resolved, sentences, "line_no", costly=True)
+    tweets = worded.withColumn("text", with_hashtag("line", "subject"))
+    return tweets.select("draft_id", "source_id", *TWEET_FIELDS)
+
+
+def assembled_tweets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every draft as a whole tweet."""
+    return assemble_tweets(*read_tables(spark, sf_dir, "drafts", "actors", "sentences", "subjects"))
+
+
+ASSEMBLED_TWEETS_SQL = f"""
+SELECT draft_id, source_id, id, text, actor, location, date
+FROM ({SEQUENCE_ID_SQL})
+JOIN ({APPEND_HASHTAG_SQL}) USING (draft_id)
+JOIN ({ACTOR_LOOKUP_SQL}) USING (draft_id)
+JOIN ({FORMAT_DATE_SQL}) USING (draft_id)"""

@@ -130,14 +130,23 @@ def write_synthetic_feed(
     return save(_generator(population, seed, reweigh).tweets(numbers), output)
 
 
-def generate_tweets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A synthetic feed of 20 tweets per registered actor, with the indexes drawn for each."""
-    population = Population.read(spark, sf_dir)
+def _standard_feed(spark: SparkSession, folder: str, reweigh: bool) -> DataFrame:
+    population, output = Population.read(spark, folder), scratch_folder(spark, "synthetic_feed")
     rows = TWEETS_PER_ACTOR * population.actors.count()
-    written = write_synthetic_feed(population, scratch_folder(spark, "generate_tweets"), rows)
+    written = write_synthetic_feed(population, output, rows, reweigh=reweigh)
     return written.select(*TWEET_FIELDS, "actor_idx", "subject_idx", "line_no")
 
 
+def generate_tweets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A synthetic feed of 20 tweets per registered actor, with the indexes drawn for each."""
+    return _standard_feed(spark, sf_dir, reweigh=False)
+
+
+def generate_reweighted_tweets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A feed of the same size in which activity and interest weights are drawn at random too."""
+    return _standard_feed(spark, sf_dir, reweigh=True)
+
+
 def emit_synthetic_feed(
     population: Population,
     output: str,

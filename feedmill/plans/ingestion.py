@@ -72,15 +72,15 @@ INGEST_FEED_LINES_SQL = f"""
 WITH documents AS (
     SELECT DISTINCT line_id, source_id, CASE WHEN json_valid(line) THEN line END AS doc
     FROM feed_lines
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
                    WHEN (id || text || actor || location || date) IS NULL THEN 'bad_field'
                    WHEN ({EVENT_TIME_SQL}) IS NULL THEN 'bad_date'
                    ELSE 'ok' END AS status
     FROM (SELECT *, {_MEMBERS_SQL} FROM documents)
 )
-SELECT line_id, source_id, status, id, text, actor, location, date FROM judged WHERE status = 'ok'
-UNION ALL BY NAME SELECT line_id, source_id, status FROM judged WHERE status <> 'ok'"""
+SELECT line_id, source_id, status, id, text, actor, location, date FROM checked WHERE status = 'ok'
+UNION ALL BY NAME SELECT line_id, source_id, status FROM checked WHERE status <> 'ok'"""
 
 
 def drop_redeliveries(feed: Feed, output: str) -> DataFrame:
@@ -104,7 +104,7 @@ def drop_redeliveries(feed: Feed, output: str) -> DataFrame:
 def stream_drop_redeliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed without replays and without tweets that were sent again."""
     output = scratch_folder(spark, "stream_drop_redeliveries")
-    return drop_redeliveries(table_feed(spark, sf_dir), output)
+    return drop_redeliveries(table_feed(spark, sf_dir, in_order=True), output)
 
 
 STREAM_DROP_REDELIVERIES_SQL = f"""

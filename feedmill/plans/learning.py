@@ -137,9 +137,8 @@ def model_topics(
     distinct_words = F.array_distinct(words("text")).alias("words")
     documents = tweets.select("seq", "text").distinct().select("seq", distinct_words)
     documents = materialize(documents, "words")
-    trained = TopicModel.train(documents, topics, seed)
-    save(trained.word_table(tweets.sparkSession), model)
-    return trained.describe(documents)
+    TopicModel.train(documents, topics, seed).save(tweets.sparkSession, model)
+    return TopicModel.load(tweets.sparkSession, model).describe(documents)
 
 
 def tweet_topics(spark: SparkSession, sf_dir: str) -> DataFrame:

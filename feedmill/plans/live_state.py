@@ -144,17 +144,20 @@ def count_hashtag_windows(
         by_day("window_start"),
         replacing("window_start", "hashtag"),
     )
-    feed.run(
+    counting, _ = feed.run(
         windows.each_delivery(counts, lambda changed, _: table.write(changed)),
         set_aside.append(feed.rows.where(~is_timely(parse_date("date")))),
     )
+    states = (state for progress in counting.recentProgress for state in progress.stateOperators)
+    if any(state.numRowsDroppedByWatermark for state in states):
+        raise ValueError("some tweets were not counted: the feed is not in order of arrival")
     return table.read()
 
 
 def stream_hashtag_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hashtag counts over the last hour, every quarter of an hour."""
     output = scratch_folder(spark, "stream_hashtag_windows")
-    return count_hashtag_windows(table_feed(spark, sf_dir), output)
+    return count_hashtag_windows(table_feed(spark, sf_dir, in_order=True), output)
 
 
 STREAM_HASHTAG_WINDOWS_SQL = f"""
@@ -188,26 +191,27 @@ def find_late_tweets(feed: Feed, output: str, tolerance_seconds: int = 600) -> D
         aggregating("source_id", mark=F.max, last_seq=F.max),
     )
 
-    def judge(delivery: DataFrame, number: int) -> None:
-        # The marks move last, so a delivery that was cut off is judged by the same marks again.
+    def check(delivery: DataFrame, number: int) -> None:
+        # The marks move last, so a delivery that was cut off is held against the same marks again.
         if marks.has_applied(number):
             return
         with cached(delivery.distinct()) as events:
             ordered = with_earlier(events, ["source_id"], ["seq"], ahead=earlier_max("event_time"))
             behind = F.unix_seconds(F.greatest("mark", "ahead")) - F.unix_seconds("event_time")
             is_new = F.isnull("last_seq") | (F.col("seq") > F.col("last_seq"))
-            judged = lookup(ordered, marks.read(), "source_id").withColumn("seconds_behind", behind)
-            late.write(judged.where(is_new & (behind > tolerance_seconds)), number)
+            marked = lookup(ordered, marks.read(), "source_id").withColumn("seconds_behind", behind)
+            late.write(marked.where(is_new & (behind > tolerance_seconds)), number)
             reached = [F.max("event_time").alias("mark"), F.max("seq").alias("last_seq")]
             marks.write(events.groupBy("source_id").agg(*reached), number)
 
-    feed.run(job.each_delivery(dated(feed.rows).select("seq", "source_id", "event_time"), judge))
+    feed.run(job.each_delivery(dated(feed.rows).select("seq", "source_id", "event_time"), check))
     return late.read().drop("delivery")
 
 
 def stream_late_tweets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tweets more than ten minutes behind their source."""
-    return find_late_tweets(table_feed(spark, sf_dir), scratch_folder(spark, "stream_late_tweets"))
+    output = scratch_folder(spark, "stream_late_tweets")
+    return find_late_tweets(table_feed(spark, sf_dir, in_order=True), output)
 
 
 STREAM_LATE_TWEETS_SQL = f"""

@@ -35,8 +35,8 @@ def with_problems(tweets: DataFrame, actors: DataFrame, subjects: DataFrame) ->
         "wrong_location": (F.size("_homes") > 0) & ~F.array_contains("_homes", F.col("location")),
         "no_subject": text.isNotNull() & ~has_subject,
     }
-    broken = F.array_compact(F.array(*(F.when(rule, name) for name, rule in rules.items())))
-    return joined.select(*tweets.columns, broken.alias("problems"))
+    verdicts = F.array(*(F.when(broken, name).otherwise("") for name, broken in rules.items()))
+    return joined.select(*tweets.columns, F.array_remove(verdicts, "").alias("problems"))
 
 
 def quarantine_tweets(
@@ -48,10 +48,10 @@ def quarantine_tweets(
     the number of tweets per problem. The result is each quarantined tweet's problems.
     """
     verdict = F.when(F.size("problems") == 0, "valid").otherwise("quarantined")
-    judged = with_problems(tweets, actors, subjects).withColumn("verdict", verdict)
-    judged.write.partitionBy("verdict").parquet(f"{output}/tweets")
+    checked = with_problems(tweets, actors, subjects).withColumn("verdict", verdict)
+    checked.write.partitionBy("verdict").parquet(f"{output}/tweets")
 
-    stored = tweets.sparkSession.read.schema(judged.schema).parquet(f"{output}/tweets")
+    stored = tweets.sparkSession.read.schema(checked.schema).parquet(f"{output}/tweets")
     faulty = stored.where(F.col("verdict") == "quarantined").select("seq", "problems").distinct()
     per_problem = faulty.select(F.explode("problems").alias("problem")).groupBy("problem")
     save(per_problem.agg(F.count("*").alias("tweets")), f"{output}/report")

@@ -1,6 +1,6 @@
 """Jobs that change what is already stored: corrected batches, all-time totals and the roster."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import as_instant
@@ -17,23 +17,26 @@ from feedmill.sources.feeds import Feed, table_feed
 from feedmill.sources.tables import read_table, read_tables
 from feedmill.storage import cached, scratch_folder
 from feedmill.streaming.batch_tables import batch_layout
-from feedmill.streaming.merge_table import (
-    DEFAULT_BUCKETS,
-    MergeTable,
-    aggregating,
-    by_hash,
-    replacing,
-)
+from feedmill.streaming.merge_table import DEFAULT_BUCKETS, MergeTable, aggregating, by_hash
 from feedmill.streaming.outputs import JobOutput
 
 
+def _highest_revisions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each batch's rows of the highest revision; of two equal revisions, the new one."""
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(
+        changes.withColumn("is_new", F.lit(True))
+    )
+    seniority = Window.partitionBy("batch_id").orderBy(F.desc("revision"), F.desc("is_new"))
+    return both.withColumn("place", F.rank().over(seniority)).where(F.col("place") == 1)
+
+
 def correct_replayed_batches(
     tweets: DataFrame, output: str, batch_size: int = LARGE_BATCH
 ) -> DataFrame:
     """Store every batch's location counts, then replace the batches that counted a replay.
 
     The first counts have revision 1. A batch in which a ``seq`` occurs twice is stored again with
-    revision 2, counting each once. Either write is made only once, however often the job runs.
+    revision 2, counting each once. Stored batches that ``tweets`` has no rows of are left alone.
     """
     copies = tweets.groupBy("seq", "location").agg(F.count("*").alias("copies"))
     counts = aggregate_batches(
@@ -45,18 +48,13 @@ def correct_replayed_batches(
         job.path,
         "batch_id bigint, location string, count bigint, revision int",
         batch_layout(batch_size),
-        replacing("batch_id"),
+        _highest_revisions,
     )
-
-    def store(batches: DataFrame, count: str, revision: int) -> None:
-        stamp = F.lit(revision).alias("revision")
-        rows = batches.select("batch_id", "location", F.col(count).alias("count"), stamp)
-        table.write(rows, f"revision-{revision}")
-
     with cached(counts):
-        store(counts, "rows", revision=1)
+        table.write(counts.withColumns({"count": F.col("rows"), "revision": F.lit(1)}))
         replayed = counts.where(F.col("rows") > F.col("tweets")).select("batch_id")
-        store(counts.join(replayed, "batch_id", "left_semi"), "tweets", revision=2)
+        corrected = counts.join(replayed, "batch_id", "left_semi")
+        table.write(corrected.withColumns({"count": F.col("tweets"), "revision": F.lit(2)}))
     return table.read()
 
 

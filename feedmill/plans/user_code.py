@@ -15,6 +15,7 @@ from feedmill.operators.custom import (
     PartitionCode,
     emit_rows,
     fold_batches,
+    fold_partitions,
     keep_if,
     with_partition_code,
 )
@@ -140,6 +141,17 @@ FROM (SELECT batch_id, CAST(sum(n) AS BIGINT) AS row_count FROM copies GROUP BY
 LEFT JOIN runs USING (batch_id)"""
 
 
+def find_runs_per_partition(tweets: DataFrame, batch_size: int = LARGE_BATCH) -> DataFrame:
+    """Find the longest run in each partition's share of each batch, without moving any row."""
+    batched = with_batch(tweets, batch_size)
+    return fold_partitions(batched, LONGEST_RUN, ["seq", "location"], ["seq"])
+
+
+def custom_partition_fold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The longest run of one location among the rows of a batch of 100 that one task read."""
+    return find_runs_per_partition(read_table(spark, sf_dir, "tweets"))
+
+
 @dataclass
 class SubjectTagger:
     """One partition's context: its index, the subjects it knows and its own row counter."""

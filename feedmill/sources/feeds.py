@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from feedmill import storage
 from feedmill.sources.tables import SCHEMAS, table_path
 
+BYTES_PER_PARTITION = 128 * 2**20
+
 
 @contextmanager
 def _started(writers: Sequence[DataStreamWriter]) -> Iterator[list[StreamingQuery]]:
@@ -42,12 +44,14 @@ class Feed:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
-    def run(self, *writers: DataStreamWriter) -> None:
+    def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
         """Run streams made from this feed side by side. If one fails, all are stopped."""
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         with _started([writer.trigger(**pace) for writer in writers]) as queries:
-            while queries:
-                queries = [query for query in queries if not query.awaitTermination(1)]
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        return queries
 
 
 def _is_partitioned_by(spark: SparkSession, folder: str, columns: Sequence[str]) -> bool:
@@ -59,14 +63,21 @@ def file_feed(
     spark: SparkSession,
     path: str,
     table: str = "tweets",
+    *,
     files_per_delivery: int | None = None,
+    bytes_per_delivery: int | None = None,
     every: str | None = None,
 ) -> Feed:
-    """A feed of the Parquet files at or below ``path``, with the declared schema of ``table``."""
+    """A feed of the Parquet files at or below ``path``, with the declared schema of ``table``.
+
+    Files come oldest first. A delivery takes all that are waiting, unless one limit is given.
+    """
     schema = StructType.fromDDL(SCHEMAS[table])
     reader = spark.readStream.schema(schema)
     if files_per_delivery is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
+    if bytes_per_delivery is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_delivery)
     if storage.is_file(spark, path):
         # Spark streams folders and patterns only, so one file is named by a pattern.
         folder, slash, name = path.rpartition("/")
@@ -76,9 +87,17 @@ def file_feed(
     return Feed(reader.parquet(path).select(*schema.names), every)
 
 
-def table_feed(spark: SparkSession, folder: str, table: str = "tweets") -> Feed:
-    """One of a folder's tables as a feed, read in place."""
-    return file_feed(spark, table_path(folder, table), table)
+def table_feed(
+    spark: SparkSession, folder: str, table: str = "tweets", in_order: bool = False
+) -> Feed:
+    """One of a folder's tables as a feed, read in place in deliveries that suit the session.
+
+    A table's files can hold its rows in any order. For a job that needs them ``in_order``, they
+    therefore all come in one delivery.
+    """
+    size = int(spark.conf.get("spark.sql.shuffle.partitions")) * BYTES_PER_PARTITION
+    path = table_path(folder, table)
+    return file_feed(spark, path, table, bytes_per_delivery=None if in_order else size)
 
 
 def counter_feed(spark: SparkSession, batch_size: int, every: str | None = None) -> Feed:
@@ -94,7 +113,7 @@ def counter_feed(spark: SparkSession, batch_size: int, every: str | None = None)
 class _Replay(Feed):
     folder: str
 
-    def run(self, *writers: DataStreamWriter) -> None:
+    def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
         waiting = f"{self.folder}/waiting"
         names = storage.child_names(self.spark, waiting)
         parts = sorted(int(name.removeprefix("part=")) for name in names if "=" in name)
@@ -103,6 +122,7 @@ class _Replay(Feed):
                 storage.rename(self.spark, f"{waiting}/part={part}", f"{self.folder}/inbox/{part}")
                 for query in queries:
                     query.processAllAvailable()
+        return queries
 
 
 def replay(log: DataFrame, deliveries: int, position: str = "seq") -> Feed:

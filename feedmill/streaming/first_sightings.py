@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedmill.operators.bitsets import not_in, pack
 from feedmill.operators.ranking import top_n
+from feedmill.storage import cached
 from feedmill.streaming.merge_table import MergeTable, aggregating, by_range
 from feedmill.streaming.outputs import JobOutput
 
@@ -40,9 +41,9 @@ def each_first_sighting(
     def sift(delivery: DataFrame, delivery_number: int) -> None:
         if seen.has_applied(delivery_number):
             return
-        arrived = pack(delivery, keys, number)
         firsts = top_n(delivery, 1, order, [*keys, number], "_copy").drop("_copy")
-        handle(not_in(firsts, seen.read_reached(arrived), keys, number), delivery_number)
-        seen.write(arrived, delivery_number)
+        with cached(pack(delivery, keys, number)) as arrived:
+            handle(not_in(firsts, seen.read_reached(arrived), keys, number), delivery_number)
+            seen.write(arrived, delivery_number)
 
     return output.each_delivery(rows, sift)

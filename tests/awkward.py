@@ -102,6 +102,7 @@ def _entries(*pairs: tuple) -> list[dict]:
 
 def _extra_rows() -> dict[str, list]:
     stuck = _entries(("glimvorax", 2**31 - 1), ("glimvorax", 2**31 - 1), ("Glimvorax", 1))
+    moments = [None, -1, 0, 0, 2**63 - 1, -(2**63), -2208988800000, 253402300799999, 1678588200000]
     return {
         "tweets": _tweets(),
         "feed_lines": _feed_lines(),
@@ -111,9 +112,7 @@ def _extra_rows() -> dict[str, list]:
         "sentences": list(enumerate(["a\rb\r\nc\n", "\x00 x\xa0\r", "", None, '"#,\\'], FAR)),
         "drafts": [
             (FAR + place, 77, FAR, FAR + place, FAR, epoch_ms)
-            for place, epoch_ms in enumerate(
-                [None, -1, 0, 0, 2**63 - 1, -(2**63), -2208988800000, 253402300799999, 1678588200000]
-            )
+            for place, epoch_ms in enumerate(moments)
         ],
         "draws": [
             (FAR + place, u, u, u)

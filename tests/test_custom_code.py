@@ -128,3 +128,9 @@ def test_subjects_are_tagged_and_rows_counted(spark, awkward, monkeypatch, as_if
     for index, position in rows_of(tagged.select("partition_idx", F.col("position"))):
         positions[index].append(position)
     assert all(seen == list(range(1, len(seen) + 1)) for seen in positions.values())
+
+
+def test_partition_folds_cover_every_row_once(spark, awkward):
+    shares = user_code.custom_partition_fold(spark, awkward)
+    sizes = run_sql(f"SELECT batch_id, row_count FROM ({user_code.CUSTOM_BATCH_FOLD_SQL})", awkward)
+    assert rows_of(shares.groupBy("batch_id").sum("row_count")) == rows_of(sizes)

@@ -110,8 +110,8 @@ def population(spark):
 
 def test_a_seed_gives_the_same_valid_feed_under_any_plan(population, tmp_path, request):
     first = generation.write_synthetic_feed(population, f"{tmp_path}/a", 300)
-    judged = quality.with_problems(first, population.actors, population.subjects)
-    assert rows_of(judged.select("actor", "subject_idx", "problems").distinct()) == [
+    checked = quality.with_problems(first, population.actors, population.subjects)
+    assert rows_of(checked.select("actor", "subject_idx", "problems").distinct()) == [
         ("ana", 1, ()),
         ("ana", 2, ()),
         ("bo", 2, ()),
@@ -127,6 +127,13 @@ def test_weights_can_be_drawn_afresh(population, tmp_path):
     assert redrawn.count() == 50
 
 
+def test_a_reweighted_feed_keeps_to_the_stated_interests(spark, small):
+    made = generation.generate_reweighted_tweets(spark, small)
+    actors, interests = read_tables(spark, small, "actors", "interests")
+    assert made.select("id").distinct().count() == made.count() == 20 * actors.count()
+    assert made.join(interests, ["actor_idx", "subject_idx"], "left_anti").count() == 0
+
+
 def test_the_live_source_adds_one_whole_batch_per_run(spark, population, tmp_path):
     for _ in range(2):
         emitted = generation.emit_synthetic_feed(population, f"{tmp_path}/feed", batch_size=5)

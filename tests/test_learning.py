@@ -5,7 +5,6 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from feedmill.functions.text import last_hashtag
 from feedmill.models import profiles
@@ -18,7 +17,8 @@ from tests.comparison import assert_same_rows, rows_of, run_sql
 LAST_DAY = datetime(2024, 3, 3)
 IS_PAST = "received_at < TIMESTAMP '2024-03-03'"
 SUBJECT_USES_SQL = f"""
-    FROM ({HASHTAG_USES_SQL}) WHERE actor IS NOT NULL AND hashtag IN (SELECT subject FROM subjects)"""
+    FROM ({HASHTAG_USES_SQL})
+    WHERE actor IS NOT NULL AND hashtag IN (SELECT subject FROM subjects)"""
 
 
 @pytest.mark.parametrize("query", [learning.hashtag_prediction, learning.location_prediction])
@@ -76,8 +76,8 @@ def test_audiences_are_tight_and_their_distances_exact(spark, medium, tmp_path):
 def test_equal_proportions_share_an_audience(spark, tmp_path):
     posts = [("a", "#x #y")] * 3 + [("b", "#x #y")] * 7 + [("c", "#z")] * 5 + [("quiet", "#z")]
     rows = [tweet(seq, actor=actor, text=text) for seq, (actor, text) in enumerate(posts)]
-    subjects = frame(spark, "subjects", enumerate("xyz"))
-    a, b, c = rows_of(learning.cluster_actors(frame(spark, "tweets", rows), subjects, f"{tmp_path}/m"))
+    tables = frame(spark, "tweets", rows), frame(spark, "subjects", enumerate("xyz"))
+    a, b, c = rows_of(learning.cluster_actors(*tables, f"{tmp_path}/means"))
     assert a[2] == b[2] != c[2]
     assert [row[3] for row in (a, b, c)] == pytest.approx([0, 0, 0])
 
@@ -146,8 +146,8 @@ def test_a_steady_feed_is_forecast_to_stay_steady(spark):
     hours = [LAST_DAY - timedelta(hours=back) for back in range(1, 73)]
     rows = [tweet(seq, written) for seq, written in enumerate(hours * 3)]
     rows.append(tweet(999, datetime(2001, 1, 1)))
-    forecasts = [row.forecast for row in learning.forecast_volumes(frame(spark, "tweets", rows)).collect()]
-    assert forecasts == pytest.approx([3] * 24)
+    forecasts = learning.forecast_volumes(frame(spark, "tweets", rows))
+    assert [row.forecast for row in forecasts.collect()] == pytest.approx([3] * 24)
 
 
 def test_topics_agree_with_the_hashtags_they_never_saw(spark, medium):
@@ -166,7 +166,6 @@ def test_topics_agree_with_the_hashtags_they_never_saw(spark, medium):
 
 
 def test_texts_without_known_words_have_no_topic(spark, tmp_path):
-    tweets = frame(spark, "tweets", [tweet(1, text=None), tweet(2, text="once"), tweet(2, text="once")])
+    tweets = frame(spark, "tweets", [tweet(1, text=None), tweet(2, text="once")] * 2)
     described = learning.model_topics(tweets, f"{tmp_path}/model", topics=2)
     assert rows_of(described) == [(seq, None, None, (0.5, 0.5)) for seq in (1, 2)]
-    assert described.where(F.isnotnull("topic")).count() == 0

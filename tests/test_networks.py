@@ -45,8 +45,9 @@ def test_a_huge_repeated_list_gives_linearly_many_pairs(spark):
 def test_components_follow_long_chains(spark):
     chain = random.Random(2).sample(range(200), 200)
     edges = [*zip(chain, chain[1:], strict=False), (300, 301), (301, 300), (302, 301), (400, 400)]
+    leaders = connected_components(frame(spark, "a int, b int", edges), "a", "b")
     components = defaultdict(list)
-    for node, leader in rows_of(connected_components(frame(spark, "a int, b int", edges), "a", "b")):
+    for node, leader in rows_of(leaders):
         components[leader].append(node)
     assert sorted(components.values()) == [list(range(200)), [300, 301, 302]]
 
@@ -75,4 +76,8 @@ def test_sets_beyond_the_sketch_get_their_exact_similarity(spark):
     sets = {"a": range(2000), "b": range(500, 2500), "c": range(1990, 2010), "alone": [-1, -2]}
     rows = [(owner, item) for owner, items in sets.items() for item in items] + [(None, 1)]
     found = similarity.nearest_sets(frame(spark, "name string, tag int", rows), "name", "tag")
-    assert rows_of(found)[:3] == [("a", 2000, "b", 0.6), ("alone", 2, None, 0), ("b", 2000, "a", 0.6)]
+    assert rows_of(found)[:3] == [
+        ("a", 2000, "b", 0.6),
+        ("alone", 2, None, 0),
+        ("b", 2000, "a", 0.6),
+    ]

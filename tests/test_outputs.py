@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill import storage
-from feedmill.plans import stores
+from feedmill.plans import quality, stores
 from feedmill.sources.tables import read_tables
 from feedmill.streaming import merge_table
 from feedmill.streaming.merge_table import MergeTable, aggregating, by_range, replacing
@@ -117,7 +117,23 @@ def test_older_tweets_leave_the_roster_as_it_is(spark, awkward, tmp_path):
     assert_same_rows(roster, run_sql(stores.UPSERT_ACTOR_LOCATIONS_SQL, awkward))
 
 
-def test_correcting_batches_again_changes_nothing(spark, awkward, tmp_path):
-    for _ in range(2):
-        store = stores.correct_replayed_batches(*read_tables(spark, awkward, "tweets"), str(tmp_path))
+def test_batches_written_again_replace_themselves_and_no_others(spark, awkward, tmp_path):
+    (tweets,) = read_tables(spark, awkward, "tweets")
+    for part in (tweets.where("seq <= 750"), tweets.where("seq > 300")):
+        store = stores.correct_replayed_batches(part, str(tmp_path))
     assert_same_rows(store, run_sql(stores.REWRITE_REPLAYED_BATCHES_SQL, awkward))
+
+
+def test_validation_files_every_tweet_and_reports_each_problem(spark, awkward, tmp_path):
+    tables = read_tables(spark, awkward, "tweets", "actors", "subjects")
+    quality.quarantine_tweets(*tables, str(tmp_path))
+    faulty = f"({quality.VALIDATE_TWEETS_SQL})"
+    expected = {
+        "tweets/verdict=valid": f"""SELECT *, [] AS problems
+                                    FROM tweets ANTI JOIN {faulty} USING (seq)""",
+        "tweets/verdict=quarantined": f"FROM tweets JOIN {faulty} USING (seq)",
+        "report": f"""SELECT problem, count(*) AS tweets
+                      FROM (SELECT unnest(problems) AS problem FROM {faulty}) GROUP BY problem""",
+    }
+    for folder, sql in expected.items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{folder}"), run_sql(sql, awkward))

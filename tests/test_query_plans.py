@@ -31,7 +31,7 @@ def plan_of(capsys):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_reports_read_and_shuffle_no_more_than_needed(spark, small, plan_of, query, columns, shuffles):
+def test_reports_read_and_shuffle_little(spark, small, plan_of, query, columns, shuffles):
     plan = plan_of(query(spark, small))
     (schema,) = re.findall(r"ReadSchema: (.*)", plan)
     assert re.findall(r"(\w+):", schema) == columns.split()
@@ -49,4 +49,5 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(spark, small, plan_of):
 
 
 def test_python_is_called_once_and_only_with_the_chosen_field(spark, small, plan_of):
-    assert re.findall(r"emissions\((\w+)#\d+\)", plan_of(custom_word_split(spark, small))) == ["text"]
+    plan = plan_of(custom_word_split(spark, small))
+    assert re.findall(r"emissions\((\w+)#\d+\)", plan) == ["text"]
