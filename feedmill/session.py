@@ -1,4 +1,4 @@
-"""The Spark session used by the command line."""
+"""Starting a Spark session with settings that suit the library."""
 
 from collections.abc import Mapping
 
@@ -14,6 +14,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On a local disk, Spark's usual checkpoint writer starts several shell commands for every file.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Results never depend on the default settings; speed does."""

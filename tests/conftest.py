@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from feedmill.session import build_session
+from feedmill.session import LOCAL_DISK_SETTINGS, build_session
 from tests.awkward import write_awkward_tables
 
 
@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "feedmill tests",
         {
+            **LOCAL_DISK_SETTINGS,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # The tests' data is too small for the JVM's optimising compiler to pay off.
