@@ -78,6 +78,7 @@ JOBS: tuple[Job, ...] = (
     batch_reports.rank_batch_locations,
     batch_reports.accumulate_locations,
     diagnostics.follow_with_taps,
+    diagnostics.watch_feed,
     diagnostics.export_location_totals,
     diagnostics.profile_partitions,
     tallies.trim_reports,

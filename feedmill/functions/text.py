@@ -37,9 +37,14 @@ def _matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 
+def _lowered(runs: Column) -> Column:
+    """The non-empty runs in lower case. A lambda would take the stage out of generated code."""
+    return F.array_remove(F.split(lowercase(F.array_join(runs, " ")), " "), "")
+
+
 def hashtags(text: Column | str) -> Column:
     """The distinct hashtags of a text, in lower case and without ``#``."""
-    return F.array_distinct(F.transform(_matches(text, f"#({RUN})"), lowercase))
+    return F.array_distinct(_lowered(_matches(text, f"#({RUN})")))
 
 
 def last_hashtag(text: Column | str) -> Column:
@@ -50,7 +55,7 @@ def last_hashtag(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """Every word of a text that isn't a hashtag, in lower case, repeats included."""
     # A hashtag matches the first alternative, which leaves the group empty.
-    return F.transform(F.array_remove(_matches(text, f"#{RUN}|({RUN})"), ""), lowercase)
+    return _lowered(_matches(text, f"#{RUN}|({RUN})"))
 
 
 def folder_name(name: Column) -> Column:

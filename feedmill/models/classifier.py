@@ -82,6 +82,7 @@ class Classifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a saved model."""
         return cls(
             spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{path}/weights"),
             spark.read.schema(PRIORS_SCHEMA).parquet(f"{path}/priors"),

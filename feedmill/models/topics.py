@@ -118,6 +118,7 @@ class TopicModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a saved model."""
         table = spark.read.parquet(path).toArrow().sort_by("topic")
         return cls(table["words"][0].values, np.stack(table["counts"].to_numpy()))
 

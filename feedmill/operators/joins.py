@@ -41,7 +41,8 @@ class Lookup:
 
     Small tables are broadcast. Otherwise both sides are shuffled, the rows of hot keys are salted
     into pieces and the table's rows for those keys are repeated once per piece. Finding the hot
-    keys reads ``rows`` one more time; pass ``costly`` to have them stored first.
+    keys reads ``rows`` one more time; pass ``costly`` to have them stored first. On a stream,
+    use it delivery by delivery.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], like: DataFrame, costly: bool = False):

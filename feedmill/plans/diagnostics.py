@@ -9,8 +9,10 @@ from feedmill.operators.partitioning import gather, key_placement, with_partitio
 from feedmill.operators.rows import keep_equal
 from feedmill.operators.taps import Tap, preview, tap_report
 from feedmill.plans.common import FOLLOWED_ACTOR
+from feedmill.sources.feeds import Feed, table_feed
 from feedmill.sources.tables import TWEET_FIELDS, read_table
 from feedmill.storage import save, scratch_folder
+from feedmill.streaming.outputs import DeliveryLog, JobOutput
 
 
 def follow_with_taps(
@@ -41,6 +43,35 @@ FROM tweets WHERE {passes}"""
 )
 
 
+def watch_feed(feed: Feed, output: str, fields: Sequence[str] = TWEET_FIELDS) -> DataFrame:
+    """Print the first tweets of every delivery, and store each delivery's figures per field."""
+    job = JobOutput(feed.spark, output, "watch_feed")
+    schema = "field string, rows_seen bigint, nulls bigint, max_length int"
+    log = DeliveryLog(feed.spark, job.path, schema)
+
+    def watch(delivery: DataFrame, number: int) -> None:
+        preview(delivery, fields)
+        tap = Tap("feed", fields)
+        tap(delivery).write.format("noop").mode("append").save()
+        log.write(tap_report(feed.spark, tap), number)
+
+    feed.run(job.each_delivery(feed.rows.select(*fields), watch))
+    return log.read()
+
+
+def stream_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows, nulls and greatest lengths of the five fields, as seen by watching the whole feed."""
+    figures = watch_feed(table_feed(spark, sf_dir), scratch_folder(spark, "stream_field_profile"))
+    return figures.groupBy("field").agg(
+        F.sum("rows_seen").alias("rows_seen"),
+        F.sum("nulls").alias("nulls"),
+        F.max("max_length").alias("max_length"),
+    )
+
+
+STREAM_FIELD_PROFILE_SQL = f"SELECT * EXCLUDE (tap) FROM ({DEBUG_TAP_SQL}) WHERE tap = 'before'"
+
+
 def export_location_totals(tweets: DataFrame, output: str) -> DataFrame:
     """Write the overall counts per location as one file, busiest first."""
     totals = tweets.groupBy("location").count()

@@ -89,13 +89,12 @@ def drop_redeliveries(feed: Feed, output: str) -> DataFrame:
     A tweet is known by its source and that source's counter, or by its ``seq`` if the counter is
     garbled.
     """
-    tweets = feed.rows.select("seq", "source_id", *TWEET_FIELDS)
     counter = parse_counter("id")
-    identified = tweets.withColumns(
+    identified = feed.rows.withColumns(
         {"by_counter": counter.isNotNull(), "number": F.coalesce(counter, "seq")}
     )
     job = JobOutput(feed.spark, output, "drop_redeliveries")
-    log = DeliveryLog(feed.spark, job.path, tweets.schema)
+    log = DeliveryLog(feed.spark, job.path, feed.rows.schema)
     keys = ["source_id", "by_counter"]
     feed.run(each_first_sighting(job, identified, keys, "number", ["seq"], log.write))
     return log.read().drop("delivery")
@@ -104,7 +103,7 @@ def drop_redeliveries(feed: Feed, output: str) -> DataFrame:
 def stream_drop_redeliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed without replays and without tweets that were sent again."""
     output = scratch_folder(spark, "stream_drop_redeliveries")
-    return drop_redeliveries(table_feed(spark, sf_dir, in_order=True), output)
+    return drop_redeliveries(table_feed(spark, sf_dir, in_order=True), output).drop("received_at")
 
 
 STREAM_DROP_REDELIVERIES_SQL = f"""

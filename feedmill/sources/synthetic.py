@@ -82,7 +82,7 @@ class TweetGenerator:
         self._subjects = WeightedChoice(usable, "subject_idx", "weight", keys=["actor_idx"])
         self._sentences = sentence_choice(population.sentences)
 
-    def tweets(self, numbers: DataFrame, source_id: int = 1) -> DataFrame:
+    def tweets(self, numbers: DataFrame) -> DataFrame:
         """The tweet for each ``seq`` in ``numbers``, written one second after the one before.
 
         The result has the columns of the tweets table and the three indexes drawn. It is empty
@@ -98,7 +98,7 @@ class TweetGenerator:
         second = F.col("seq") + self._start_second
         return drawn.dropna(subset=["subject_idx", "line_no"]).select(
             "seq",
-            F.lit(source_id).cast("bigint").alias("source_id"),
+            F.lit(1).cast("bigint").alias("source_id"),
             F.col("seq").cast("string").alias("id"),
             with_hashtag("line", "subject").alias("text"),
             "actor",

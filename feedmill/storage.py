@@ -25,11 +25,13 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     files, location = _locate(spark, path)
     return files.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a single file at ``path``."""
     files, location = _locate(spark, path)
     return files.isFile(location)
 
@@ -44,11 +46,13 @@ def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
     files, location = _locate(spark, path)
     files.mkdirs(location)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that isn't in use."""
     files, location = _locate(spark, source)
     if not files.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")

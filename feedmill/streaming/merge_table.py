@@ -25,6 +25,9 @@ DEFAULT_BUCKETS = 8
 # The tasks that share the writing of one folder, until Spark finds it large enough for more.
 WRITERS_PER_FOLDER = 8
 
+# The name that Spark gives the folder of a null partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -52,7 +55,7 @@ def by_day(column: str) -> Layout:
 
 
 def by_hash(column: str, buckets: int) -> Layout:
-    """File rows by the hash of a key that has no useful order."""
+    """File rows by the hash of a key that has no useful order. A large change reaches them all."""
     if buckets < 1:
         raise ValueError(f"the number of buckets must be at least 1, not {buckets}")
     return Layout("bucket", F.pmod(F.xxhash64(column), F.lit(buckets)))
@@ -168,7 +171,7 @@ class MergeTable:
 
     def _changed(self, changes: DataFrame) -> set[str]:
         folders = changes.select(self._layout.value.cast("string")).distinct()
-        return {row[0] for row in folders.collect()}
+        return {value or NULL_FOLDER for (value,) in folders.collect()}
 
     def _reached(self, changed: set[str]) -> list[str]:
         return sorted(self._layout.reached(self._values(self._path), changed))

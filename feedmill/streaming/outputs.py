@@ -81,10 +81,12 @@ class DeliveryLog:
         storage.make_folder(spark, path)
 
     def write(self, rows: DataFrame, number: int) -> None:
+        """Store the log's columns of ``rows`` as the delivery ``number``."""
         numbered = rows.select(*self._schema.names, F.lit(number).alias("delivery"))
         replace_folders(numbered, self._path, *self._folders, "delivery")
 
     def read(self) -> DataFrame:
+        """All stored rows, each with its ``delivery``."""
         schema = StructType([*self._schema]).add("delivery", "long")
         return self._spark.read.schema(schema).parquet(self._path).select(*schema.names)
 

@@ -5,6 +5,7 @@ import pytest
 
 from feedmill.session import LOCAL_DISK_SETTINGS, build_session
 from tests.awkward import write_awkward_tables
+from tests.settings import AS_IF_LARGE, FAR_FROM_UTC
 
 
 @pytest.fixture(scope="session")
@@ -64,13 +65,11 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Makes small data take the paths of large data: nothing is small enough to broadcast, and
-    shuffles keep all their partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture
 def far_from_utc(configure):
-    """A time zone with summer time and an offset that isn't a whole hour."""
-    configure("spark.sql.session.timeZone", "America/St_Johns")
+    for key, value in FAR_FROM_UTC.items():
+        configure(key, value)

@@ -74,9 +74,15 @@ def test_a_stop_while_staging_leaves_the_table_as_it_was(open_table, counts, mon
 
 def test_new_rows_replace_all_stored_rows_of_their_key(open_table, counts):
     table = open_table(replacing("key"))
-    for rows in ([], [(1, 1), (1, 2), (2, 1)], [], [(1, 9)]):
+    for rows in ([], [(1, 1), (1, 2), (2, 1), (None, 1)], [], [(1, 9), (None, 9)]):
         table.write(counts(*rows))
-    assert rows_of(table.read()) == [(1, 9), (2, 1)]
+    assert rows_of(table.read()) == [(None, 9), (1, 9), (2, 1)]
+
+
+def test_rows_without_a_key_add_up_too(open_table, counts):
+    for number in range(2):
+        open_table().write(counts((None, 1)), number)
+    assert rows_of(open_table().read()) == [(None, 2)]
 
 
 def test_a_folder_can_be_left_without_rows(open_table, counts):

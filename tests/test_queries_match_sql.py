@@ -1,21 +1,39 @@
-"""Every query that has SQL beside it returns what DuckDB makes of that SQL."""
+"""Every query that has SQL beside it returns what DuckDB makes of that SQL.
+
+Each runs on ordinary tables, and on awkward ones as if they were large and in another time zone.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.catalogue import all_queries
 from tests.comparison import assert_same_rows, run_sql
+from tests.settings import AS_IF_LARGE, FAR_FROM_UTC
 
-pytestmark = pytest.mark.parametrize(
-    ("query", "sql"),
-    [pytest.param(query, sql, id=query.__name__) for query, sql in all_queries() if sql],
-)
+SQL = {query: sql for query, sql in all_queries() if sql}
 
 
-def test_on_ordinary_tables(spark, medium, query, sql):
-    expected = run_sql(sql, medium)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, medium), expected)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases' results. Small queries leave cores idle, so several run at once."""
+    sessions = {"medium": spark, "awkward": spark.newSession()}
+    for key, value in {**AS_IF_LARGE, **FAR_FROM_UTC}.items():
+        sessions["awkward"].conf.set(key, value)
+    folders = {tables: request.getfixturevalue(tables) for tables in sessions}
 
+    def run(query, tables):
+        return query(sessions[tables], folders[tables]).toArrow()
 
-def test_on_awkward_tables_as_if_large(spark, awkward, as_if_large, far_from_utc, query, sql):
-    assert_same_rows(query(spark, awkward), run_sql(sql, awkward))
+    selected = [item for item in request.session.items if item.module is request.module]
+    threads = ThreadPoolExecutor(4)
+    yield {item.name: threads.submit(run, **item.callspec.params) for item in selected}
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["medium", "awkward"])
+@pytest.mark.parametrize("query", SQL)
+def test_query_matches_sql(request, results, query, tables):
+    expected = run_sql(SQL[query], request.getfixturevalue(tables))
+    assert expected.num_rows > 0
+    assert_same_rows(results[request.node.name].result(), expected)

@@ -3,7 +3,7 @@
 import pytest
 
 from feedmill.operators.taps import tap_stream
-from feedmill.plans import batch_counts, branches, filters
+from feedmill.plans import batch_counts, branches, filters, ingestion
 from feedmill.sources.feeds import file_feed, replay, table_feed
 from feedmill.sources.lines import BYTE_ORDER_MARK, read_sentences, write_lines
 from feedmill.sources.tables import read_table
@@ -24,6 +24,13 @@ def test_a_feed_without_files_gives_no_rows(spark, tmp_path, job):
     assert job(file_feed(spark, f"{tmp_path}/in"), f"{tmp_path}/out").count() == 0
 
 
+def test_one_jobs_output_is_the_next_ones_feed(spark, small, tmp_path):
+    once = ingestion.drop_redeliveries(table_feed(spark, small), f"{tmp_path}/once")
+    ingestion.archive_tweets(file_feed(spark, f"{tmp_path}/once"), f"{tmp_path}/archive")
+    archive = file_feed(spark, f"{tmp_path}/archive")
+    assert_same_rows(ingestion.drop_redeliveries(archive, f"{tmp_path}/again"), once)
+
+
 def test_a_replay_keeps_order_and_fills_every_delivery(spark, tmp_path):
     log = [tweet(9, location="c")] * 50 + [tweet(5, location="b"), tweet(1, location="a")]
     counts = batch_counts.count_deliveries(replay(frame(spark, "tweets", log), 3), str(tmp_path))
