@@ -20,15 +20,14 @@ def forecast_next_day(history: DataFrame, key: str, first_hour: int) -> DataFram
     smoothed daily rhythm. Days on which the whole feed was silent are taken for outages.
     """
     ahead = F.col("hour") - first_hour
+    weight = F.pow(0.5, (-F.floor(ahead / HOURS) - 1) / HALF_LIFE_DAYS)
+    # Decimal weights add up to exactly the same in any order.
     past = history.where(ahead < 0).withColumns(
-        {
-            "slot": F.pmod(ahead, F.lit(HOURS)).cast("int"),
-            "weight": F.pow(0.5, (-F.floor(ahead / HOURS) - 1) / HALF_LIFE_DAYS),
-        }
+        {"slot": F.pmod(ahead, F.lit(HOURS)).cast("int"), "weight": weight.cast("decimal(10,9)")}
     )
-    volume = F.sum(F.col("count") * F.col("weight")).alias("volume")
-    weighted_days = past.agg(F.sum_distinct("weight")).first()[0] or 1
-    overall = dict(past.groupBy("slot").agg(volume).collect())
+    volume = F.sum(F.col("count") * F.col("weight"))
+    weighted_days = float(past.agg(F.sum_distinct("weight")).first()[0] or 1)
+    overall = dict(sorted(past.groupBy("slot").agg(volume.cast("double")).collect()))
     usual = F.lit([overall.get(slot, 0.0) / (sum(overall.values()) or 1) for slot in range(HOURS)])
 
     def own(slot: Column) -> Column:
@@ -39,9 +38,12 @@ def forecast_next_day(history: DataFrame, key: str, first_hour: int) -> DataFram
         share = (smoothed + PRIOR_ROWS * usual[slot]) / (total + PRIOR_ROWS)
         return total / weighted_days * share
 
-    rhythm = F.map_from_entries(F.collect_list(F.struct("slot", "volume"))).alias("rhythm")
-    slots = past.groupBy(key, "slot").agg(volume)
-    rhythms = slots.groupBy(key).agg(rhythm, F.sum("volume").alias("total"))
+    rhythm = F.map_from_entries(F.collect_list(F.struct("slot", "volume")))
+    slots = past.groupBy(key, "slot").agg(volume.alias("volume"))
+    rhythms = slots.groupBy(key).agg(
+        rhythm.cast("map<int,double>").alias("rhythm"),
+        F.sum("volume").cast("double").alias("total"),
+    )
     forecasts = F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), forecast)
     listed = rhythms.select(key, F.posexplode(forecasts).alias("slot", "forecast"))
     hour = F.col("slot").cast("bigint") + first_hour

@@ -6,8 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Models hold a few numbers for every subject, or for every two, on each executor.
-MAX_SUBJECTS = 4096
+# Every executor holds the catalogue, and a few numbers for each of its subjects.
+MAX_SUBJECTS = 200_000
 
 
 @dataclass(frozen=True)

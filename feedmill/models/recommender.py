@@ -18,38 +18,52 @@ from feedmill.storage import materialize
 
 ship_with_tasks(__name__)
 
+# Every executor holds one number for each two subjects in use: 128 MB at this limit.
+MAX_SUBJECTS_IN_USE = 4096
+
 # Where the walk says nothing, a subject's popularity decides.
 POPULARITY_WEIGHT = 1e-6
 
 
-def _tastes(block: pa.RecordBatch, width: int) -> np.ndarray:
+def _places_in_use(rows: DataFrame) -> np.ndarray:
+    places = sorted(place for (place,) in rows.select(F.explode("places")).distinct().collect())
+    if len(places) > MAX_SUBJECTS_IN_USE:
+        raise ValueError(f"cannot recommend among more than {MAX_SUBJECTS_IN_USE} subjects")
+    return np.array(places, np.int32)
+
+
+def _tastes(block: pa.RecordBatch, in_use: np.ndarray) -> np.ndarray:
     """Each actor's damped counts, scaled so that a busy actor weighs as much as any other."""
     places, counts = block.column("places"), block.column("counts")
     actors = np.repeat(np.arange(len(block)), places.value_lengths().to_numpy())
-    tastes = np.zeros((len(block), width))
-    tastes[actors, places.flatten().to_numpy()] = np.log1p(counts.flatten().to_numpy())
+    subjects = np.searchsorted(in_use, places.flatten().to_numpy())
+    tastes = np.zeros((len(block), len(in_use)))
+    tastes[actors, subjects] = np.log1p(counts.flatten().to_numpy())
     return tastes / np.linalg.norm(tastes, axis=1, keepdims=True)
 
 
-def _add_affinities(affinities: np.ndarray, block: pa.RecordBatch) -> None:
-    tastes = _tastes(block, len(affinities))
-    affinities += tastes.T @ tastes
+def _affinities(rows: DataFrame, in_use: np.ndarray) -> np.ndarray:
+    def add(affinities: np.ndarray, block: pa.RecordBatch) -> None:
+        tastes = _tastes(block, in_use)
+        affinities += tastes.T @ tastes
+
+    return sum_matrix(rows, (len(in_use), len(in_use)), add)
 
 
 def recommend(profiles: Profiles, n: int) -> DataFrame:
     """Each actor's ``n`` best subjects among those that only others have used, by ``rank``."""
     if n < 0:
         raise ValueError(f"n must not be negative, not {n}")
-    rows, width = materialize(profiles.rows, "profiles"), profiles.width
-    affinities = sum_matrix(rows, (width, width), _add_affinities)
-    shared = rows.sparkSession.sparkContext.broadcast(affinities)
+    rows = materialize(profiles.rows, "profiles")
+    in_use = _places_in_use(rows)
+    shared = rows.sparkSession.sparkContext.broadcast(_affinities(rows, in_use))
 
     def rank_subjects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         popularity = shared.value.diagonal()
         steps = shared.value - np.diag(popularity)
         steps /= steps.sum(axis=1, keepdims=True) + 1
         for block in blocks(batches):
-            tastes = _tastes(block, width)
+            tastes = _tastes(block, in_use)
             scores = tastes @ steps + POPULARITY_WEIGHT * popularity / popularity.sum()
             scores[tastes > 0] = 0
             best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
@@ -58,7 +72,7 @@ def recommend(profiles: Profiles, n: int) -> DataFrame:
                 {
                     "actor": block.column("actor").take(actor),
                     "rank": (rank + 1).astype(np.int32),
-                    "place": best[actor, rank].astype(np.int32),
+                    "place": in_use[best[actor, rank]],
                 }
             )
 

@@ -27,6 +27,9 @@ VOCABULARY_SIZE = 2**15
 MIN_DOCUMENTS = 3
 MAX_DOCUMENT_SHARE = 0.05
 
+# The share is taken of at least this many documents, or a small corpus would have no words left.
+SMALL_CORPUS = 1000
+
 # A longer text weighs as much as this many words, so that no single text pins a topic down.
 EVIDENCE_WORDS = 4
 SMOOTHING = 0.1
@@ -75,7 +78,8 @@ def _improved(encoded: DataFrame, counts: np.ndarray) -> np.ndarray:
 
 
 def _vocabulary(documents: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    usable = F.col("count").between(MIN_DOCUMENTS, MAX_DOCUMENT_SHARE * documents.count())
+    most = MAX_DOCUMENT_SHARE * max(documents.count(), SMALL_CORPUS)
+    usable = F.col("count").between(MIN_DOCUMENTS, most)
     counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
     table = counts.where(usable).orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).toArrow()
     return table["word"].combine_chunks(), table["count"].to_numpy()

@@ -20,8 +20,12 @@ def aggregate_batches(rows: DataFrame, /, *keys: str, **measures: Column) -> Dat
 
 
 def aggregate_partitions(rows: DataFrame, /, *keys: str, **measures: Column) -> DataFrame:
-    """Aggregate each partition's share of each batch, and leave the shares unmerged."""
-    return aggregate_batches(with_partition_index(rows), "partition_idx", *keys, **measures)
+    """Aggregate each partition's share of each batch, and leave the shares unmerged.
+
+    Rows that don't have a ``partition_idx`` yet get that of the partition they are in.
+    """
+    placed = rows if "partition_idx" in rows.columns else with_partition_index(rows)
+    return aggregate_batches(placed, "partition_idx", *keys, **measures)
 
 
 def count_per_batch(rows: DataFrame, *keys: str) -> DataFrame:

@@ -9,6 +9,7 @@ retried runs its code again.
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, chain, groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -27,8 +28,16 @@ ship_with_tasks(__name__)
 RESULTS_PER_BATCH = 10_000
 
 
+def _values(column: pa.Array) -> list:
+    # NumPy converts many times faster, but exactly only for text and for integers without nulls.
+    is_whole = pa.types.is_integer(column.type) and not column.null_count
+    if is_whole or pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def _tuples(columns: Iterable[pa.Array]) -> Iterator[tuple]:
-    return zip(*(column.to_pylist() for column in columns), strict=True)
+    return zip(*map(_values, columns), strict=True)
 
 
 def _arrays(tuples: Sequence[tuple], schema: pa.Schema) -> list[pa.Array]:
@@ -102,16 +111,17 @@ class Fold:
     output: str
     repeat: Callable[..., Any] | None = None
 
-    def run(self, key: tuple, rows: Iterable[tuple]) -> tuple:
-        """Fold one group, given as tuples of a number of copies followed by the fields."""
-        state = self.start(*key)
-        for copies, *fields in rows:
-            if copies > 1 and self.repeat:
-                state = self.repeat(state, copies, *fields)
-            else:
-                for _ in range(copies):
-                    state = self.step(state, *fields)
-        return self.finish(state)
+    def run(self, rows: Iterable[tuple[tuple, int, tuple]]) -> Iterator[tuple]:
+        """Fold rows of ``(key, copies, fields)``, sorted by key, into each key and its output."""
+        for key, group in groupby(rows, itemgetter(0)):
+            state = self.start(*key)
+            for _, copies, fields in group:
+                if copies > 1 and self.repeat:
+                    state = self.repeat(state, copies, *fields)
+                else:
+                    for _ in range(copies):
+                        state = self.step(state, *fields)
+            yield *key, *self.finish(state)
 
 
 def _fold_in_place(
@@ -120,12 +130,12 @@ def _fold_in_place(
     schema = StructType([*rows.select(*keys).schema, *_declared(fold.output, keys)])
     arrow_schema, width = to_arrow_schema(schema), len(keys)
 
+    def unpack(batch: pa.RecordBatch) -> Iterator[tuple[tuple, int, tuple]]:
+        key, (copies, *shown) = batch.columns[:width], batch.columns[width:]
+        return zip(_tuples(key), _values(copies), _tuples(shown), strict=True)
+
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = chain.from_iterable(_tuples(batch.columns) for batch in batches)
-        results = (
-            (*key, *fold.run(key, (row[width:] for row in group)))
-            for key, group in groupby(stream, lambda row: row[:width])
-        )
+        results = fold.run(chain.from_iterable(map(unpack, batches)))
         for chunk in batched(results, RESULTS_PER_BATCH):
             yield pa.record_batch(_arrays(chunk, arrow_schema), schema=arrow_schema)
 

@@ -44,6 +44,17 @@ def place_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(PLACE_MASK)
 
 
+def deal(rows: DataFrame, partitions: int) -> DataFrame:
+    """Spread a table evenly and record ``partition_idx``, such that Spark knows the two agree.
+
+    Grouping by that column then needs no further shuffle. Each task sorts its rows before dealing
+    them, so that a retried task deals them the same way.
+    """
+    turn = (place_in_partition() + F.spark_partition_id()) % _checked(partitions)
+    dealt = append_columns(rows.sortWithinPartitions(*rows.columns), partition_idx=turn.cast("int"))
+    return dealt.repartitionById(partitions, "partition_idx")
+
+
 def gather(
     rows: DataFrame, order: Sequence[Column | str], max_rows: int = MAX_GATHERED_ROWS
 ) -> DataFrame:

@@ -22,6 +22,12 @@ def distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), DISTINCT_SKETCH_BITS)
 
 
+def distinct_estimate(sketch: Column | str) -> Column:
+    """A sketch's number of distinct values, which depends on nothing but the set of values."""
+    # A sketch that was never merged estimates from the order of its input; a merged one doesn't.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def heavy_hitters(rows: DataFrame, item: str, share: float, error: float) -> DataFrame:
     """The items that hold at least ``share`` of the rows, with ``estimate`` and ``total``.
 

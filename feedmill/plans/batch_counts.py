@@ -15,7 +15,7 @@ from feedmill.operators.counting import (
     count_map_per_partition,
     count_per_batch,
 )
-from feedmill.operators.partitioning import spread_evenly
+from feedmill.operators.partitioning import deal
 from feedmill.plans.common import HASHTAG_USES_SQL, batch_sql, hashtag_uses
 from feedmill.sources.feeds import Feed, replay, table_feed
 from feedmill.sources.tables import read_table
@@ -126,7 +126,7 @@ SMALL_BATCH_LOCATION_MAP_SQL = _listed_maps_sql(
 
 def partial_maps(batched: DataFrame, partitions: int) -> DataFrame:
     """Deal batched tweets out to partitions and count locations in each one's share."""
-    dealt = spread_evenly(batched.select("batch_id", "location"), partitions)
+    dealt = deal(batched.select("batch_id", "location"), partitions)
     return count_map_per_partition(dealt, "location", "aggregated_result")
 
 

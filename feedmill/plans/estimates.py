@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.operators.sampling import sample_per_group
-from feedmill.operators.sketches import CountMin, distinct_sketch, heavy_hitters
+from feedmill.operators.sketches import CountMin, distinct_estimate, distinct_sketch, heavy_hitters
 from feedmill.plans.common import DEFAULT_SEED, hashtag_uses
 from feedmill.plans.quality import type_tweets
 from feedmill.sources.tables import read_table, read_tables
@@ -15,7 +15,7 @@ DELAY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 def estimate_reach(tweets: DataFrame) -> DataFrame:
     """Estimate how many different actors used each hashtag."""
-    reach = F.hll_sketch_estimate(distinct_sketch("actor")).alias("reach")
+    reach = distinct_estimate(distinct_sketch("actor")).alias("reach")
     return hashtag_uses(tweets, "actor").groupBy("hashtag").agg(F.count("*").alias("count"), reach)
 
 
@@ -39,8 +39,8 @@ def estimate_active_actors(tweets: DataFrame, output: str, days: int = 3) -> Dat
         "location",
         "day",
         "count",
-        F.hll_sketch_estimate("actors").alias("actors_1d"),
-        F.hll_sketch_estimate(F.hll_union_agg("actors").over(span)).alias(f"actors_{days}d"),
+        distinct_estimate("actors").alias("actors_1d"),
+        distinct_estimate(F.hll_union_agg("actors").over(span)).alias(f"actors_{days}d"),
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.concurrency import side_by_side
 from feedmill.operators.batching import SMALL_BATCH
 from feedmill.operators.sampling import WeightedChoice, with_random_shares
 from feedmill.plans.common import DEFAULT_SEED, unpadded_sql
@@ -54,8 +55,11 @@ def choose_actors_and_subjects(
     draws: DataFrame, actors: DataFrame, interests: DataFrame
 ) -> DataFrame:
     """For each recorded draw, choose an actor by activity and a subject by their interests."""
-    actor = WeightedChoice(actors.select("actor_idx", "activity"), "actor_idx", "activity")
-    subject = WeightedChoice(summed_interests(interests), "subject_idx", "weight", ["actor_idx"])
+    actor, subject = side_by_side(
+        draws.sparkSession,
+        lambda: WeightedChoice(actors.select("actor_idx", "activity"), "actor_idx", "activity"),
+        lambda: WeightedChoice(summed_interests(interests), "subject_idx", "weight", ["actor_idx"]),
+    )
     with_actor = actor.pick(draws.select("draw_id", "u_actor", "u_subject"), F.col("u_actor"))
     return subject.pick(with_actor.drop("u_actor"), F.col("u_subject")).drop("u_subject")
 

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.concurrency import side_by_side
 from feedmill.functions.randomness import exponential, uniform
 from feedmill.functions.text import with_hashtag
 from feedmill.functions.times import clock_at, date_text, in_utc
@@ -78,9 +79,12 @@ class TweetGenerator:
         authors = population.actors.join(
             usable.select("actor_idx").distinct(), "actor_idx", "left_semi"
         )
-        self._actors = WeightedChoice(authors, "actor_idx", "activity")
-        self._subjects = WeightedChoice(usable, "subject_idx", "weight", keys=["actor_idx"])
-        self._sentences = sentence_choice(population.sentences)
+        self._actors, self._subjects, self._sentences = side_by_side(
+            usable.sparkSession,
+            lambda: WeightedChoice(authors, "actor_idx", "activity"),
+            lambda: WeightedChoice(usable, "subject_idx", "weight", keys=["actor_idx"]),
+            lambda: sentence_choice(population.sentences),
+        )
 
     def tweets(self, numbers: DataFrame) -> DataFrame:
         """The tweet for each ``seq`` in ``numbers``, written one second after the one before.

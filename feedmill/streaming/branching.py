@@ -1,13 +1,13 @@
 """Feeding several outputs from one reading of a stream."""
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedmill.concurrency import side_by_side
 from feedmill.storage import cached
 from feedmill.streaming.merge_table import MergeTable
 from feedmill.streaming.outputs import DeliveryLog, JobOutput
@@ -27,17 +27,9 @@ def write_branches(delivery: DataFrame, number: int, branches: Sequence[Branch])
     Each sink takes a delivery at most once, so after a stop between two of them the whole
     delivery can simply be written again.
     """
-    with cached(delivery), ThreadPoolExecutor(len(branches)) as threads:
-        writes = [
-            threads.submit(
-                inheritable_thread_target(delivery.sparkSession)(branch.sink.write),
-                branch.compute(delivery),
-                number,
-            )
-            for branch in branches
-        ]
-        for write in writes:
-            write.result()
+    with cached(delivery):
+        writes = [partial(each.sink.write, each.compute(delivery), number) for each in branches]
+        side_by_side(delivery.sparkSession, *writes)
 
 
 def to_branches(output: JobOutput, rows: DataFrame, branches: Sequence[Branch]) -> DataStreamWriter:

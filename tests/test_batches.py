@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.maps import count_of
 from feedmill.operators import counting
 from feedmill.operators.batching import cut_into_batches, with_batch
+from feedmill.operators.partitioning import deal
 from feedmill.operators.ranking import top_counts, top_n
 from feedmill.operators.rows import append_columns, keep_equal
 from tests.awkward import frame
@@ -60,6 +61,11 @@ def test_partial_maps_merge_into_the_map_of_the_batch(batched):
     assert rows_of(counting.merge_count_maps(partial, ["batch_id"], "counts")) == rows_of(whole)
 
 
+def test_five_rows_dealt_to_six_partitions_give_five_shares(batched):
+    shares = counting.aggregate_partitions(deal(batched.coalesce(1), 6), rows=F.count("*"))
+    assert rows_of(shares.where("batch_id = 0")) == [(0, index, 1) for index in range(5)]
+
+
 def test_ties_go_to_the_lower_item(batched):
     counts = counting.count_per_batch(batched, "location")
     assert rows_of(top_counts(counts, 1, "location", ["batch_id"])) == [

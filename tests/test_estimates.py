@@ -38,9 +38,11 @@ def test_an_empty_handle_is_an_actor_and_null_is_not(spark):
     assert rows_of(reach) == [("a", 2, 1), ("b", 2, 0)]
 
 
-def test_the_reach_of_a_very_popular_hashtag(spark):
-    crowd = spark.range(300_000).select(F.hex("id").alias("actor"), F.lit("#all").alias("text"))
-    assert estimates.estimate_reach(crowd).first().reach == pytest.approx(300_000, rel=0.03)
+def test_a_wide_reach_is_close_and_ignores_repeats_and_layout(spark):
+    crowd = spark.range(60_000).select(F.hex("id").alias("actor"), F.lit("#all").alias("text"))
+    layouts = [crowd, crowd.coalesce(1), crowd.union(crowd).repartition(1).sortWithinPartitions(1)]
+    (reach,) = {estimates.estimate_reach(tweets).first().reach for tweets in layouts}
+    assert reach == pytest.approx(60_000, rel=0.03)
 
 
 def test_rolling_actors(spark, tables, far_from_utc):

@@ -1,12 +1,14 @@
 """Merge tables, job outputs and scratch folders."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from feedmill import storage
+from feedmill.concurrency import side_by_side
 from feedmill.plans import quality, stores
 from feedmill.sources.tables import read_tables
 from feedmill.streaming import merge_table
@@ -111,11 +113,20 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     outer = storage.materialize(spark.range(3), "outer")
     with storage.scratch_scope():
         storage.materialize(spark.range(3), "inner")
-        assert any(root.glob("inner-*"))
+        side_by_side(spark, lambda: storage.materialize(spark.range(3), "inner"))
+        assert len(list(root.glob("inner-*"))) == 2
     assert not any(root.glob("inner-*"))
     assert outer.count() == 3
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        storage.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert storage.shared_root(named) == "hdfs:///shared"
+
+
 def test_older_tweets_leave_the_roster_as_it_is(spark, awkward, tmp_path):
     tweets, actors = read_tables(spark, awkward, "tweets", "actors")
     for part in (tweets.where("seq > 700"), tweets, tweets.where("seq < 300")):

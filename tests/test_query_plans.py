@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from feedmill.operators.batching import with_batch
 from feedmill.plans import actors, batch_reports, drafts, filters, places, quality, tallies, trends
+from feedmill.plans.batch_counts import partial_maps
 from feedmill.plans.user_code import custom_word_split
 from feedmill.sources.tables import read_table
 
@@ -48,6 +50,11 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(spark, small, plan_of):
     assert "row_number(), 10, Partial" in plan_of(places.top_words_per_location(spark, small))
 
 
+def test_partial_maps_need_no_shuffle_after_the_deal(spark, small, plan_of):
+    plan = plan_of(partial_maps(with_batch(read_table(spark, small, "tweets"), 5), 6))
+    assert re.findall(r"^\(\d+\) (Sort|Exchange)$", plan, re.MULTILINE) == ["Sort", "Exchange"]
+
+
 def test_python_is_called_once_and_only_with_the_chosen_field(spark, small, plan_of):
     plan = plan_of(custom_word_split(spark, small))
     assert re.findall(r"emissions\((\w+)#\d+\)", plan) == ["text"]
