@@ -11,6 +11,8 @@ from feedmill.operators.ranking import top_n
 from feedmill.operators.running import earlier_sum, number_rows, with_earlier
 from feedmill.storage import materialize, materialize_measured
 
+MAX_PER_CELL = 64
+
 
 def _clamped(u: Column, scale: Column, lowest: float, highest: Column) -> Column:
     """``u * scale`` held between two limits; null if ``u`` is null or NaN."""
@@ -33,63 +35,89 @@ class UniformChoice:
         return lookup(numbered, self._pool, "_number", costly=True).drop("_number")
 
 
+def _cell(point: str) -> Column:
+    return F.floor(F.col(point) / F.pow(2.0, "_scale"))
+
+
+def _refined(rows: DataFrame) -> DataFrame:
+    """Move rows in a crowded cell to the finer scale at which it has been cut up."""
+    return rows.withColumn("_scale", F.col("_scale") - F.zeroifnull("_halvings"))
+
+
 class WeightedChoice:
     """Picks candidates in proportion to whole-number weights, from one list or one per group.
 
     Each candidate owns a stretch of its list's running total. To find the stretch that holds a
-    draw with an equi-join, the total is cut into as many equal cells as there are candidates and
-    each candidate is filed under the cells it overlaps. That takes at most two rows per candidate
-    however uneven the weights are (the guide table of Chen and Asau, 1974).
+    draw with an equi-join, the total is cut into about as many equal cells as there are candidates,
+    and each candidate is filed under the cells it overlaps (the guide table of Chen and Asau,
+    1974). Where a few giant weights squeeze the others into one cell, that cell is cut again, so
+    no draw is ever compared with more than a few candidates.
     """
 
     def __init__(self, candidates: DataFrame, index: str, weight: str, keys: Sequence[str] = ()):
-        self._keys = list(keys)
+        self._keys, self._address = list(keys), [*keys, "_scale", "_cell"]
         self._chosen = [name for name in candidates.columns if name not in (*keys, weight)]
         usable = candidates.where(F.col(weight) > 0).select(
             *keys, *self._chosen, F.col(weight).cast("decimal(28,0)").alias("_weight")
         )
-        sizes = [F.sum("_weight").cast("double").alias("_total"), F.count("*").alias("_cells")]
+        total = F.sum("_weight").cast("double")
+        sizes = [total.alias("_total"), F.ceil(F.log2(total / F.count("*"))).alias("_scale")]
         if keys:
             self._sizes = materialize(usable.groupBy(*keys).agg(*sizes), "weights")
         else:
             self._sizes = usable.agg(*sizes).first()
 
-        stretches = with_earlier(usable, keys, [index], _low=earlier_sum("_weight")).withColumns(
-            {
-                "_low": F.col("_low").cast("double"),
-                "_high": (F.col("_low") + F.col("_weight")).cast("double"),
-            }
-        )
-        overlapped = F.sequence(self._cell(F.col("_low")), self._cell(F.col("_high")))
-        filed = self._with_sizes(stretches).select(
-            *keys, *self._chosen, "_low", "_high", F.explode(overlapped).alias("_cell")
+        stretches = with_earlier(usable, keys, [index], _low=earlier_sum("_weight")).select(
+            *keys,
+            *self._chosen,
+            F.col("_low").cast("double").alias("_low"),
+            (F.col("_low") + F.col("_weight")).cast("double").alias("_high"),
         )
-        self._guide = materialize(filed, "guide")
+        overlapped = F.explode(F.sequence(_cell("_low"), _cell("_high")))
+        reachable = self._with_sizes(stretches.where(F.col("_low") < F.col("_high")))
+        self._guide = materialize(reachable.withColumn("_cell", overlapped), "guide")
+        self._cuts: list[DataFrame] = []
+        self._cut_crowded_cells()
 
     def _with_sizes(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``_total`` and the ``_scale`` of its cells, which are 2**scale wide."""
         if self._keys:
             return lookup(rows, self._sizes, *self._keys, costly=True)
-        total, cells = self._sizes
-        return rows.withColumns({"_total": F.lit(total).cast("double"), "_cells": F.lit(cells)})
-
-    @staticmethod
-    def _cell(point: Column) -> Column:
-        return F.floor(point / F.col("_total") * F.col("_cells"))
+        total, scale = map(F.lit, self._sizes)
+        return rows.withColumns({"_total": total.cast("double"), "_scale": scale.cast("bigint")})
+
+    def _cut_crowded_cells(self) -> None:
+        halvings = F.ceil(F.log2("count")).alias("_halvings")
+        parts = F.pow(2.0, F.zeroifnull("_halvings")).cast("bigint")
+        first = F.greatest(_cell("_low"), F.col("_cell") * parts)
+        last = F.least(_cell("_high"), (F.col("_cell") + 1) * parts - 1)
+        while True:
+            cells = self._guide.groupBy(*self._address).count()
+            crowded = cells.where(F.col("count") > MAX_PER_CELL).select(*self._address, halvings)
+            if crowded.isEmpty():
+                return
+            self._cuts.append(materialize(crowded, "cuts"))
+            finer = _refined(lookup(self._guide, self._cuts[-1], *self._address))
+            refiled = finer.withColumn("_cell", F.explode(F.sequence(first, last)))
+            self._guide = materialize(refiled.drop("_halvings"), "guide")
 
     def pick(self, draws: DataFrame, u: Column) -> DataFrame:
         """Add to each draw the first candidate whose running total reaches ``u`` times the total.
 
         A draw gets nulls if ``u`` is null or NaN, or if its group has no candidates.
         """
-        total, target = F.col("_total"), F.col("_target")
+        total, target, costly = F.col("_total"), F.col("_target"), bool(self._keys or self._cuts)
         aimed = (
             self._with_sizes(draws)
             .withColumn("_target", _clamped(u, total, 1.0, total))
-            .withColumn("_cell", self._cell(target))
+            .withColumn("_cell", _cell("_target"))
         )
+        for cut in self._cuts:
+            finer = _refined(lookup(aimed, cut, *self._address, costly=costly))
+            aimed = finer.withColumn("_cell", _cell("_target")).drop("_halvings")
         is_hit = (F.col("_low") < target) & (target <= F.col("_high"))
         return (
-            lookup(aimed, self._guide, *self._keys, "_cell", costly=bool(self._keys))
+            lookup(aimed, self._guide, *self._address, costly=costly)
             .where(F.col("_cell").isNull() | is_hit)
             .select(*draws.columns, *self._chosen)
         )

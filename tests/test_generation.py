@@ -1,8 +1,10 @@
 """Random weights and choices, and the synthetic feed."""
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from dataclasses import replace
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +39,27 @@ def test_the_first_candidate_to_reach_the_draw_is_chosen(spark, weights, numbers
     assert picks(spark, WeightedChoice(candidates, "index", "weight"), numbers) == chosen
 
 
+def test_choices_stay_exact_where_giant_weights_crowd_the_others(spark):
+    weights = {"a": [1] * 300 + [10**7] + [2] * 300 + [10**13, 3], "b": [5, 1]}
+    running = {group: list(accumulate(own)) for group, own in weights.items()}
+    candidates = [(group, *pair) for group, own in weights.items() for pair in enumerate(own)]
+    choice = WeightedChoice(
+        frame(spark, "group string, index int, weight bigint", candidates),
+        "index",
+        "weight",
+        keys=["group"],
+    )
+    draws = [
+        (group, (edge + nudge) / edges[-1])
+        for group, edges in running.items()
+        for edge in edges
+        for nudge in (-0.5, 0)
+    ]
+    expected = [(g, u, bisect_left(running[g], u * running[g][-1])) for g, u in draws]
+    chosen = choice.pick(frame(spark, "group string, u double", draws), F.col("u"))
+    assert rows_of(chosen) == sorted(expected)
+
+
 def test_an_empty_pool_gives_nulls(spark):
     empty = UniformChoice(frame(spark, "index int", []), ["index"])
     assert picks(spark, empty, [0, 0.5, math.inf]) == [None] * 3
