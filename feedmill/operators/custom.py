@@ -40,6 +40,10 @@ def _tuples(columns: Iterable[pa.Array]) -> Iterator[tuple]:
     return zip(*map(_values, columns), strict=True)
 
 
+def _rows(batch: pa.RecordBatch, names: Sequence[str]) -> Iterable[tuple]:
+    return _tuples(map(batch.column, names)) if names else [()] * len(batch)
+
+
 def _arrays(tuples: Sequence[tuple], schema: pa.Schema) -> list[pa.Array]:
     columns = zip(*tuples, strict=True) if tuples else [()] * len(schema)
     return [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
@@ -128,19 +132,19 @@ def _fold_in_place(
     rows: DataFrame, fold: Fold, fields: Sequence[str], keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     schema = StructType([*rows.select(*keys).schema, *_declared(fold.output, keys)])
-    arrow_schema, width = to_arrow_schema(schema), len(keys)
+    arrow_schema = to_arrow_schema(schema)
 
     def unpack(batch: pa.RecordBatch) -> Iterator[tuple[tuple, int, tuple]]:
-        key, (copies, *shown) = batch.columns[:width], batch.columns[width:]
-        return zip(_tuples(key), _values(copies), _tuples(shown), strict=True)
+        copies = _values(batch.column("_copies"))
+        return zip(_rows(batch, keys), copies, _rows(batch, fields), strict=True)
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = fold.run(chain.from_iterable(map(unpack, batches)))
         for chunk in batched(results, RESULTS_PER_BATCH):
             yield pa.record_batch(_arrays(chunk, arrow_schema), schema=arrow_schema)
 
-    shown = [F.col(field).alias(f"_field_{place}") for place, field in enumerate(fields)]
-    ordered = rows.sortWithinPartitions(*keys, *order).select(*keys, "_copies", *shown)
+    needed = dict.fromkeys([*keys, "_copies", *fields])
+    ordered = rows.sortWithinPartitions(*keys, *order).select(*needed)
     return ordered.mapInArrow(fold_partition, schema)
 
 
@@ -193,7 +197,7 @@ def with_partition_code(rows: DataFrame, code: PartitionCode, fields: Sequence[s
         context = code.setup(TaskContext.get().partitionId())
         try:
             for batch in batches:
-                inputs = _tuples(batch.column(field) for field in fields)
+                inputs = _rows(batch, fields)
                 outputs = _arrays([code.row(context, *row) for row in inputs], arrow_schema)
                 names = batch.schema.names + arrow_schema.names
                 yield pa.record_batch(batch.columns + outputs, names=names)

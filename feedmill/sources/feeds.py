@@ -136,7 +136,7 @@ def replay(log: DataFrame, deliveries: int, position: str = "seq") -> Feed:
     spark = log.sparkSession
     shares = [part / deliveries for part in range(1, deliveries + 1)]
     ends = log.select(position).distinct().agg(F.percentile_approx(position, shares)).first()[0]
-    part = sum(((F.col(position) > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    part = F.size(F.filter(F.lit((ends or [])[:-1]), lambda end: end < F.col(position)))
     folder = storage.scratch_folder(spark, "replay")
     log.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/waiting")
     storage.make_folder(spark, f"{folder}/inbox")

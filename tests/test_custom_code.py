@@ -73,6 +73,12 @@ def test_a_fold_sees_every_copy_in_order_across_transfers(spark, configure):
     ]
 
 
+def test_a_fold_starts_from_its_key_and_needs_no_fields(spark):
+    counting = custom.Fold(lambda batch: 100 * batch, lambda n: n + 1, lambda n: (n,), "n bigint")
+    batched = with_batch(spark.range(1, 8).toDF("seq"), 5)
+    assert rows_of(custom.fold_batches(batched, counting, [], [])) == [(0, 5), (1, 102)]
+
+
 def test_partitions_fold_their_own_share_of_each_batch(spark):
     batched = with_batch(spark.range(1, 7, numPartitions=2).toDF("seq"), 4)
     assert rows_of(custom.fold_partitions(batched, LISTING, ["seq"], ["seq"])) == [

@@ -4,6 +4,7 @@ import pytest
 
 from feedmill.operators.taps import tap_stream
 from feedmill.plans import batch_counts, branches, filters, ingestion
+from feedmill.sources import feeds
 from feedmill.sources.feeds import file_feed, replay, table_feed
 from feedmill.sources.lines import BYTE_ORDER_MARK, read_sentences, write_lines
 from feedmill.sources.tables import read_table
@@ -31,10 +32,21 @@ def test_one_jobs_output_is_the_next_ones_feed(spark, small, tmp_path):
     assert_same_rows(ingestion.drop_redeliveries(archive, f"{tmp_path}/again"), once)
 
 
-def test_a_replay_keeps_order_and_fills_every_delivery(spark, tmp_path):
+@pytest.mark.parametrize(("parts", "numbers"), [(1, [0, 0, 0]), (3, [0, 1, 2]), (9, [0, 1, 2])])
+def test_a_replay_keeps_order_and_fills_every_delivery(spark, tmp_path, parts, numbers):
     log = [tweet(9, location="c")] * 50 + [tweet(5, location="b"), tweet(1, location="a")]
-    counts = batch_counts.count_deliveries(replay(frame(spark, "tweets", log), 3), str(tmp_path))
-    assert rows_of(counts) == [("a", 1, 0), ("b", 1, 1), ("c", 50, 2)]
+    feed = replay(frame(spark, "tweets", log), parts)
+    counts = batch_counts.count_deliveries(feed, str(tmp_path))
+    assert rows_of(counts) == list(zip("abc", [1, 1, 50], numbers, strict=True))
+
+
+def test_a_large_table_comes_in_bounded_deliveries(spark, small, tmp_path, monkeypatch):
+    read_table(spark, small, "tweets").repartition(3).write.parquet(f"{tmp_path}/tweets.parquet")
+    monkeypatch.setattr(feeds, "BYTES_PER_PARTITION", 1)
+    for in_order, deliveries in ((False, 3), (True, 1)):
+        feed = table_feed(spark, str(tmp_path), in_order=in_order)
+        counts = batch_counts.count_deliveries(feed, f"{tmp_path}/{in_order}")
+        assert counts.select("delivery").distinct().count() == deliveries
 
 
 def test_counts_per_delivery_add_up_to_the_totals(spark, awkward):
