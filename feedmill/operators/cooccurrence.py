@@ -28,28 +28,28 @@ def set_members(rows: DataFrame, items: Column) -> DataFrame:
 
 
 def _strips(sets: DataFrame, at_least: int, partners: int) -> DataFrame:
-    """Units of work: pair each of the first ``width`` of ``items`` with all that follow it."""
-    is_long, weight = F.col("set_size") > SHORT_SET, F.col("weight")
-    recurring = F.filter(
-        "items", lambda item: ~is_long | (item["longest"]["set_id"] != F.col("set_id"))
-    )
-
-    def strip(items: Column, width: int, adds: Column) -> Column:
-        return F.struct(items.alias("items"), F.lit(width).alias("width"), adds.alias("weight"))
+    """Units of work: pair each of the first ``width`` of ``items`` with all that follow it.
 
-    size = F.size("recurring")
-    counting = F.transform(
-        F.sequence(F.lit(0), size, F.lit(STRIP_WIDTH)),
-        lambda start: strip(F.slice("recurring", start + 1, size), STRIP_WIDTH, weight),
+    A set's items that don't sit it out are cut into strips that count. One more strip, with a
+    negative start and no weight, only proposes the pairs with a long set's rarest items.
+    """
+    is_long, weight, start = F.col("set_size") > SHORT_SET, F.col("weight"), F.col("start")
+    playing = F.filter(
+        "items", lambda item: ~is_long | (item["longest"]["set_id"] != F.col("set_id"))
     )
-    proposing = strip(F.col("items"), partners + 1, weight * 0)
-    strips = F.array_append(counting, F.when(is_long & (weight >= at_least), proposing))
+    first = F.when(is_long & (weight >= at_least), -STRIP_WIDTH).otherwise(0)
+    size, counts = F.size("playing"), start >= 0
+    strip = {
+        "items": F.when(counts, F.slice("playing", start + 1, size)).otherwise(F.col("items")),
+        "width": F.when(counts, STRIP_WIDTH).otherwise(partners + 1),
+        "weight": F.when(counts, weight).otherwise(0),
+    }
     return (
-        sets.withColumn("recurring", recurring)
-        .select("set_id", F.posexplode(strips).alias("number", "strip"))
-        .where(F.size("strip.items") > 1)
-        .repartition("set_id", "number")
-        .select("strip.*")
+        sets.withColumn("playing", playing)
+        .withColumn("start", F.explode(F.sequence(first, size, F.lit(STRIP_WIDTH))))
+        .withColumns(strip)
+        .repartition("set_id", "start")
+        .select(*strip)
     )
 
 

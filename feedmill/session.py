@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every delivery runs the same plans again, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without this, a small delivery that is cached keeps a task and a file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # On a local disk, Spark's usual checkpoint writer starts several shell commands for every file.

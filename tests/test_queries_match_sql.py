@@ -26,9 +26,8 @@ def results(request, spark):
         return query(sessions[tables], folders[tables]).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
-    threads = ThreadPoolExecutor(4)
-    yield {item.name: threads.submit(run, **item.callspec.params) for item in selected}
-    threads.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(4) as threads:
+        return {item.name: threads.submit(run, **item.callspec.params) for item in selected}
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward"])
