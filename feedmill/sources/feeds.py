@@ -7,6 +7,7 @@ stretch of log positions. One delivery can hold many batches, and one batch can
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,20 +60,19 @@ def _is_partitioned_by(spark: SparkSession, folder: str, columns: Sequence[str])
     return next(visible, "").startswith(tuple(f"{column}=" for column in columns))
 
 
-def file_feed(
+def parquet_feed(
     spark: SparkSession,
     path: str,
-    table: str = "tweets",
+    schema: StructType,
     *,
     files_per_delivery: int | None = None,
     bytes_per_delivery: int | None = None,
     every: str | None = None,
 ) -> Feed:
-    """A feed of the Parquet files at or below ``path``, with the declared schema of ``table``.
+    """A feed of the columns ``schema`` of the Parquet files at or below ``path``.
 
     Files come oldest first. A delivery takes all that are waiting, unless one limit is given.
     """
-    schema = StructType.fromDDL(SCHEMAS[table])
     reader = spark.readStream.schema(schema)
     if files_per_delivery is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
@@ -87,6 +87,16 @@ def file_feed(
     return Feed(reader.parquet(path).select(*schema.names), every)
 
 
+def file_feed(spark: SparkSession, path: str, table: str = "tweets", **pace: Any) -> Feed:
+    """A `parquet_feed` with the declared schema of ``table``."""
+    return parquet_feed(spark, path, StructType.fromDDL(SCHEMAS[table]), **pace)
+
+
+def delivery_bytes(spark: SparkSession) -> int:
+    """As many bytes of files as fill the session's shuffle partitions once."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions")) * BYTES_PER_PARTITION
+
+
 def table_feed(
     spark: SparkSession, folder: str, table: str = "tweets", in_order: bool = False
 ) -> Feed:
@@ -95,7 +105,7 @@ def table_feed(
     A table's files can hold its rows in any order. For a job that needs them ``in_order``, they
     therefore all come in one delivery.
     """
-    size = int(spark.conf.get("spark.sql.shuffle.partitions")) * BYTES_PER_PARTITION
+    size = delivery_bytes(spark)
     path = table_path(folder, table)
     return file_feed(spark, path, table, bytes_per_delivery=None if in_order else size)
 

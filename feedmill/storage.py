@@ -24,6 +24,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelled out, for readers other than Spark's."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     files, location = _locate(spark, path)
@@ -138,15 +144,15 @@ def read_folders(spark: SparkSession, schema: StructType, paths: Iterable[str])
     return spark.range(0).limit(0).select(*nulls)
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a new Parquet table, refusing a path in use, and return the stored copy."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
-    return save(rows, scratch_folder(rows.sparkSession, label))
+    return save(rows, scratch_folder(rows.sparkSession, label), compression)
 
 
 def materialize_measured(
