@@ -1,0 +1,62 @@
+"""Connected components of a graph with 64-bit nodes, without gathering it anywhere."""
+
+import math
+from itertools import count
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedmill.operators.joins import lookup
+from feedmill.storage import materialize, materialize_measured
+
+EDGES_PER_TASK = 100_000
+
+
+def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest edges that connect what the given ones do: each node to its component's least."""
+    nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
+    root = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while ((above := root[root]) != root).any():
+            root = above
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    moved = root != np.arange(len(nodes))
+    return nodes[moved], nodes[root[moved]]
+
+
+def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace each value of ``column`` by its label, if it has one."""
+    names = labels.select(F.col("node").alias(column), F.col("label").alias("renamed"))
+    return lookup(rows, names, column).withColumn(column, F.coalesce("renamed", column)).drop("renamed")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give every ``node`` of the edges (``left``, ``right``) a ``label``: one node of its component.
+
+    In each pass, every node takes the name of the neighbour, itself included, that hashes lowest,
+    and edges within one name vanish. The graph shrinks by a constant factor whatever its shape
+    (Bögeholz, Brand and Todor 2020). Every pass is stored, and a hub's edges are reduced or salted.
+    """
+    pairs = [("left", "right"), ("right", "left"), ("left", "left"), ("right", "right")]
+    neighbours = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in pairs))
+    passes = []
+    for number in count():
+        edges, measured = materialize_measured(edges, "edges", count=F.count("*"))
+        if not measured["count"]:
+            break
+        tasks = math.ceil(measured["count"] / EDGES_PER_TASK)
+        lowest = F.min_by("other", F.xxhash64("other", F.lit(number))).alias("label")
+        names = edges.select(F.inline(neighbours)).groupBy("node").agg(lowest)
+        passes.append(materialize(names.coalesce(tasks), "names"))
+        edges = _renamed(_renamed(edges, "left", passes[-1]), "right", passes[-1])
+        edges = edges.where(F.col("left") != F.col("right")).select(
+            F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
+        )
+        edges = edges.distinct().coalesce(tasks)
+    labels = passes.pop() if passes else edges.toDF("node", "label")
+    for names in reversed(passes):
+        labels = materialize(_renamed(names, "label", labels), "labels")
+    return labels.select("node", "label")
