@@ -6,21 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmill.models.profiles import Profiles
+from feedmill.operators.joins import lookup
+from feedmill.operators.running import number_rows
 from feedmill.storage import materialize, materialize_measured
 
 MAX_ITERATIONS = 50
 CENTRE_TOLERANCE = 0.005
 
+# Spark's k-means holds dense centres, so it sees subjects dealt in turn, most used first, onto
+# this many axes. Means and distances are computed over the subjects themselves.
+SEARCH_AXES = 1024
+
 
 def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _map_of(key: str, value: str) -> Column:
-    return F.map_from_entries(F.sort_array(F.collect_list(F.struct(key, value))))
-
-
 def _sparse_vector(width: int, indices: Column, values: Column) -> Column:
     """Spark has no function that builds a sparse vector, but reads one from its JSON form."""
     fields = {"type": F.lit(0), "size": F.lit(width), "indices": indices, "values": values}
@@ -29,61 +30,68 @@ def _sparse_vector(width: int, indices: Column, values: Column) -> Column:
     return F.from_json(F.to_json(F.struct(vector.alias("vector"))), schema)["vector"]
 
 
-def _clustered(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:
-    model = KMeans(
-        k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, predictionCol="cluster"
-    ).fit(vectors)
-    return materialize(model.transform(vectors).drop("features"), "clusters")
+def _search_vectors(profiles: DataFrame, min_uses: int) -> DataFrame:
+    totals = profiles.groupBy("subject").agg(F.sum("count").alias("total"))
+    places = number_rows(totals, [F.desc("total"), "subject"], "place")
+    axes = places.select("subject", (F.col("place") % SEARCH_AXES).cast("int").alias("axis"))
+    entries = F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("entries")
+    # Dividing by the uses first gives actors with equal proportions exactly equal vectors.
+    shares = F.transform("entries.count", lambda count: count / F.col("uses"))
+    unit = F.transform("shares", lambda share: share / F.col("length"))
+    return (
+        lookup(profiles, materialize(axes, "axes"), "subject", how="inner")
+        .groupBy("actor", "axis")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("actor")
+        .agg(F.sum("count").alias("uses"), entries)
+        .where(F.col("uses") >= min_uses)
+        .withColumn("shares", shares)
+        .withColumn("length", F.sqrt(_sum(F.transform("shares", lambda share: share * share))))
+        .withColumn("features", _sparse_vector(SEARCH_AXES, F.col("entries.axis"), unit))
+        .select("actor", "uses", "features")
+    )
+
+
+def _members(profiles: DataFrame, clusters: int, min_uses: int, seed: int) -> DataFrame:
+    """The active actors with their ``uses``, their ``cluster`` and their vector's ``length``."""
+    vectors, measured = materialize_measured(
+        _search_vectors(profiles, min_uses), "vectors", count=F.count("*")
+    )
+    if measured["count"] and clusters > 1:
+        search = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE)
+        # Spark's other solver fails where there are fewer distinct vectors than clusters.
+        model = search.setSolver("row").setPredictionCol("cluster").fit(vectors)
+        members = model.transform(vectors)
+    else:
+        members = vectors.withColumn("cluster", F.lit(0))
+    lengths = profiles.groupBy("actor").agg(F.sqrt(F.sum(F.pow("count", 2))).alias("length"))
+    return materialize(members.drop("features").join(lengths, "actor"), "clusters")
 
 
 def find_audiences(
-    profiles: Profiles, clusters: int, min_uses: int, seed: int
+    profiles: DataFrame, clusters: int, min_uses: int, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster the actors with at least ``min_uses`` uses; return the members and the clusters.
 
     A member has its ``cluster`` and its squared ``distance`` from that cluster's mean. A cluster
-    has its ``size`` and its ``mean`` as a map from subject to coordinate.
+    has one row for each ``subject`` of its members, with its ``size`` and that ``mean`` coordinate.
     """
-    # Dividing by the uses first gives actors with equal proportions exactly equal vectors.
-    shares = F.transform("counts", lambda count: count / F.col("uses"))
-    active = (
-        profiles.rows.where(F.col("uses") >= min_uses)
-        .withColumn("values", shares)
-        .withColumn("length", F.sqrt(_sum(F.transform("values", lambda value: value * value))))
-        .withColumn("values", F.transform("values", lambda value: value / F.col("length")))
-        .select("actor", "uses", "places", "values")
-        .withColumn("features", _sparse_vector(profiles.width, F.col("places"), F.col("values")))
-    )
-    vectors, measured = materialize_measured(active, "vectors", count=F.count("*"))
-    if measured["count"] and clusters > 1:
-        members = _clustered(vectors, clusters, seed)
-    else:
-        members = vectors.withColumn("cluster", F.lit(0))
+    members, x = _members(profiles, clusters, min_uses, seed), F.col("count") / F.col("length")
+    coordinates = lookup(profiles, members, "actor", how="inner")
 
-    coordinates = members.select(
-        "cluster", F.inline(F.arrays_zip("places", "values")).alias("place", "x")
-    )
-    # The sizes and the means have one row per cluster.
+    # Both broadcast tables have one row per cluster.
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
-    means = (
-        coordinates.groupBy("cluster", "place")
-        .agg(F.sum("x").alias("x"))
-        .join(F.broadcast(sizes), "cluster")
-        .join(F.broadcast(profiles.catalogue), "place")
-        .withColumn("x", F.col("x") / F.col("size"))
-        .groupBy("cluster", "size")
-        .agg(
-            _map_of("subject", "x").alias("mean"),
-            _map_of("place", "x").alias("by_place"),
-            F.sum(F.col("x") * F.col("x")).alias("squared_length"),
-        )
-    )
+    sums = coordinates.groupBy("cluster", "subject").agg(F.sum(x).alias("sum"))
+    mean = (F.col("sum") / F.col("size")).alias("mean")
+    means = sums.join(F.broadcast(sizes), "cluster").select("cluster", "size", "subject", mean)
     means = materialize(means, "means")
-
-    product = _sum(F.zip_with("places", "values", lambda place, x: x * F.col("by_place")[place]))
-    distance = F.greatest(1 - 2 * product + F.col("squared_length"), F.lit(0.0))
-    placed = members.join(F.broadcast(means), "cluster")
-    return (
-        placed.select("actor", "uses", "cluster", distance.alias("distance")),
-        means.select("cluster", "size", "mean"),
+    squares = means.groupBy("cluster").agg(F.sum(F.pow("mean", 2)).alias("square"))
+
+    distance = F.greatest(1 - 2 * F.col("product") + F.col("square"), F.lit(0.0))
+    placed = (
+        lookup(coordinates, means, "cluster", "subject", how="inner", costly=True)
+        .groupBy("actor", "uses", "cluster")
+        .agg(F.sum(x * F.col("mean")).alias("product"))
+        .join(F.broadcast(squares), "cluster")
     )
+    return placed.select("actor", "uses", "cluster", distance.alias("distance")), means

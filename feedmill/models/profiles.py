@@ -1,47 +1,13 @@
-"""How often each actor used each subject, as one short vector per actor."""
+"""How often each actor used each subject."""
 
-from dataclasses import dataclass
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Every executor holds the catalogue, and a few numbers for each of its subjects.
-MAX_SUBJECTS = 200_000
-
-
-@dataclass(frozen=True)
-class Profiles:
-    """Sparse vectors over a catalogue of subjects.
-
-    ``catalogue`` gives each of the ``width`` subjects a ``place``. ``rows`` holds each ``actor``
-    with the ascending ``places`` used, their ``counts``, and the sum of those, ``uses``.
-    """
-
-    rows: DataFrame
-    catalogue: DataFrame
-    width: int
 
+from feedmill.operators.joins import lookup
+from feedmill.storage import materialize
 
-def build_profiles(uses: DataFrame, subjects: DataFrame) -> Profiles:
-    """Count rows of ``actor`` and ``subject``, leaving out null actors and unknown subjects."""
-    listed = subjects.select("subject").distinct().limit(MAX_SUBJECTS + 1).collect()
-    if len(listed) > MAX_SUBJECTS:
-        raise ValueError(f"profiles support a catalogue of at most {MAX_SUBJECTS} subjects")
-    names = pa.array(sorted(row.subject for row in listed), pa.string())
-    places = pa.array(range(len(names)), pa.int32())
-    catalogue = uses.sparkSession.createDataFrame(pa.table({"subject": names, "place": places}))
 
-    known = uses.where(F.isnotnull("actor")).join(F.broadcast(catalogue), "subject")
-    entries = F.sort_array(F.collect_list(F.struct("place", "count")))
-    rows = (
-        known.groupBy("actor", "place")
-        .count()
-        .groupBy("actor")
-        .agg(
-            F.sum("count").alias("uses"),
-            entries["place"].alias("places"),
-            entries["count"].alias("counts"),
-        )
-    )
-    return Profiles(rows, catalogue, len(names))
+def build_profiles(uses: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The stored ``count`` of each ``actor`` that is not null with each known ``subject``."""
+    counts = uses.dropna(subset="actor").groupBy("actor", "subject").count()
+    known = lookup(counts, subjects.select("subject"), "subject", how="semi", costly=True)
+    return materialize(known.select("actor", "subject", "count"), "profiles")

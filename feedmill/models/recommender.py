@@ -1,80 +1,49 @@
-"""Recommendations by a short walk: from an actor's subjects, via who else used them, to theirs.
+"""Recommendations from shared tastes: groups of subjects that the same actors tend to use.
 
-The walk's middle step is a subject-by-subject matrix. Tasks add up their own actors' part of it
-with matrix products, so no pair of actors or subjects ever becomes a row.
+The tastes are the topics of `feedmill.models.topics`, with actors as documents and subjects as
+words. All steps are joins and sums over tables, and none pairs up actors or subjects.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.models.matrices import blocks, sum_matrix
-from feedmill.models.profiles import Profiles
-from feedmill.shipping import ship_with_tasks
+from feedmill.models.topics import TopicModel
+from feedmill.operators.joins import lookup
+from feedmill.operators.ranking import top_n
+from feedmill.operators.running import number_rows
 from feedmill.storage import materialize
 
-ship_with_tasks(__name__)
-
-# Every executor holds one number for each two subjects in use: 128 MB at this limit.
-MAX_SUBJECTS_IN_USE = 4096
-
-# Where the walk says nothing, a subject's popularity decides.
-POPULARITY_WEIGHT = 1e-6
-
-
-def _places_in_use(rows: DataFrame) -> np.ndarray:
-    places = sorted(place for (place,) in rows.select(F.explode("places")).distinct().collect())
-    if len(places) > MAX_SUBJECTS_IN_USE:
-        raise ValueError(f"cannot recommend among more than {MAX_SUBJECTS_IN_USE} subjects")
-    return np.array(places, np.int32)
+TASTES = 32
 
+# Candidates come from this many of an actor's strongest tastes.
+TASTES_PER_ACTOR = 3
 
-def _tastes(block: pa.RecordBatch, in_use: np.ndarray) -> np.ndarray:
-    """Each actor's damped counts, scaled so that a busy actor weighs as much as any other."""
-    places, counts = block.column("places"), block.column("counts")
-    actors = np.repeat(np.arange(len(block)), places.value_lengths().to_numpy())
-    subjects = np.searchsorted(in_use, places.flatten().to_numpy())
-    tastes = np.zeros((len(block), len(in_use)))
-    tastes[actors, subjects] = np.log1p(counts.flatten().to_numpy())
-    return tastes / np.linalg.norm(tastes, axis=1, keepdims=True)
 
+def recommend(profiles: DataFrame, n: int, seed: int) -> DataFrame:
+    """Each actor's ``n`` best subjects among those that only others have used, by ``rank``.
 
-def _affinities(rows: DataFrame, in_use: np.ndarray) -> np.ndarray:
-    def add(affinities: np.ndarray, block: pa.RecordBatch) -> None:
-        tastes = _tastes(block, in_use)
-        affinities += tastes.T @ tastes
-
-    return sum_matrix(rows, (len(in_use), len(in_use)), add)
-
-
-def recommend(profiles: Profiles, n: int) -> DataFrame:
-    """Each actor's ``n`` best subjects among those that only others have used, by ``rank``."""
+    A taste offers ``n`` more subjects than the actor has used, so ``n`` are new if any are left.
+    """
     if n < 0:
         raise ValueError(f"n must not be negative, not {n}")
-    rows = materialize(profiles.rows, "profiles")
-    in_use = _places_in_use(rows)
-    shared = rows.sparkSession.sparkContext.broadcast(_affinities(rows, in_use))
-
-    def rank_subjects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        popularity = shared.value.diagonal()
-        steps = shared.value - np.diag(popularity)
-        steps /= steps.sum(axis=1, keepdims=True) + 1
-        for block in blocks(batches):
-            tastes = _tastes(block, in_use)
-            scores = tastes @ steps + POPULARITY_WEIGHT * popularity / popularity.sum()
-            scores[tastes > 0] = 0
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-            actor, rank = np.nonzero(np.take_along_axis(scores, best, axis=1))
-            yield pa.record_batch(
-                {
-                    "actor": block.column("actor").take(actor),
-                    "rank": (rank + 1).astype(np.int32),
-                    "place": in_use[best[actor, rank]],
-                }
-            )
-
-    ranked = rows.mapInArrow(rank_subjects, "actor string, rank int, place int")
-    return ranked.join(F.broadcast(profiles.catalogue), "place").select("actor", "rank", "subject")
+    used = profiles.select("actor", "subject").toDF("document", "word")
+    model = TopicModel.train(used, TASTES, seed)
+    offers = number_rows(model.chances(), [F.desc("chance"), "word"], "place", keys=["topic"])
+    offers = materialize(offers, "offers")
+
+    tastes = F.transform("mix", lambda share, at: F.struct(share.alias("share"), at.alias("topic")))
+    strongest = F.inline(F.slice(F.sort_array(tastes, asc=False), 1, TASTES_PER_ACTOR))
+    wishes = (
+        model.mixes(used)
+        .join(used.groupBy("document").count(), "document")
+        .select("document", "count", strongest)
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + n)))
+    )
+    scores = (
+        lookup(wishes, offers, "topic", "place", how="inner", costly=True)
+        .groupBy("document", "word")
+        .agg(F.sum(F.col("share") * F.col("chance")).alias("score"))
+        .join(used, ["document", "word"], "left_anti")
+    )
+    ranked = top_n(scores, n, [F.desc("score"), "word"], ["document"])
+    return ranked.select("document", "rank", "word").toDF("actor", "rank", "subject")

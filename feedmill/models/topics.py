@@ -1,34 +1,28 @@
 """Topics behind the words of short texts: a mixture of unigrams, fitted by tempered EM.
 
 A text of ten words is mostly about one thing, which this model assumes (Nigam et al., 2000) and
-latent Dirichlet allocation doesn't. Every pass reads all documents and shuffles only word counts.
+latent Dirichlet allocation doesn't. The model is a table with one row per word. Every pass joins
+it to the documents' words and sums, so the vocabulary may be of any size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.models.matrices import sum_matrix
-from feedmill.shipping import ship_with_tasks
-from feedmill.storage import materialize
+from feedmill.functions.randomness import uniform
+from feedmill.operators.joins import Lookup, lookup
+from feedmill.operators.ranking import top_n
+from feedmill.storage import cached, materialize, materialize_measured
 
-ship_with_tasks(__name__)
-
-# Every executor holds one number per topic and word of the vocabulary.
-VOCABULARY_SIZE = 2**15
-
-# Words in fewer documents show no pattern; words in a greater share belong to every topic.
+# Words in fewer documents show no pattern.
 MIN_DOCUMENTS = 3
-MAX_DOCUMENT_SHARE = 0.05
 
-# The share is taken of at least this many documents, or a small corpus would have no words left.
-SMALL_CORPUS = 1000
+# Words in a greater share of the documents, beyond a margin for chance, belong to every topic.
+MAX_DOCUMENT_SHARE = 0.05
+CHANCE_DOCUMENTS = 50
 
 # A longer text weighs as much as this many words, so that no single text pins a topic down.
 EVIDENCE_WORDS = 4
@@ -37,116 +31,102 @@ PASSES = 10
 LEADING_WORDS = 5
 
 
-def _encode(words: pa.ListArray, vocabulary: pa.Array) -> pa.ListArray:
-    """Each document's known words, as places in the vocabulary."""
-    places = pc.index_in(words.flatten(), vocabulary)
-    lengths = words.value_lengths().fill_null(0).to_numpy()
-    known_before = np.r_[0, np.cumsum(places.is_valid().to_numpy(zero_copy_only=False))]
-    offsets = known_before[np.r_[0, np.cumsum(lengths)]].astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, places.drop_null())
-
-
-def _log_chances(counts: np.ndarray) -> np.ndarray:
-    smoothed = counts + SMOOTHING
-    return np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).T.copy()
+def telling_words(postings: DataFrame, documents: int) -> DataFrame:
+    """The rows of ``document`` and ``word`` whose word is neither too rare nor too common."""
+    most = MAX_DOCUMENT_SHARE * documents + CHANCE_DOCUMENTS
+    usable = postings.groupBy("word").count().where(F.col("count").between(MIN_DOCUMENTS, most))
+    return lookup(postings, materialize(usable.select("word"), "words"), "word", how="semi")
 
 
-def _mixes(documents: pa.ListArray, log_chances: np.ndarray) -> np.ndarray:
-    """Each document's probability of every topic; even for an empty document."""
-    lengths, places = documents.value_lengths().to_numpy(), documents.flatten().to_numpy()
-    scores, filled = np.zeros((len(documents), log_chances.shape[1])), lengths > 0
-    scores[filled] = np.add.reduceat(log_chances[places], (np.cumsum(lengths) - lengths)[filled])
-    scores *= (EVIDENCE_WORDS / np.maximum(lengths, EVIDENCE_WORDS))[:, None]
-    weights = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return weights / weights.sum(axis=1, keepdims=True)
+def _each(topics: Iterable[str], template: str) -> list[Column]:
+    """One column per topic, from SQL in which ``{0}`` stands for that topic's present column."""
+    return [F.expr(f"{template.format(topic)} AS {topic}") for topic in topics]
 
 
-def _improved(encoded: DataFrame, counts: np.ndarray) -> np.ndarray:
-    """One pass: share each document's words out among the topics by its current mix."""
-    shared = encoded.sparkSession.sparkContext.broadcast(_log_chances(counts))
+def _mixes(weighed: DataFrame, topics: list[str]) -> DataFrame:
+    """Each document's probability of every topic, given its words with their log chances."""
+    tempered = f"sum({{0}}) * {EVIDENCE_WORDS} / greatest(count(*), {EVIDENCE_WORDS})"
+    return (
+        weighed.groupBy("document")
+        .agg(*_each(topics, tempered))
+        .withColumn("best", F.array_max(F.array(topics)))
+        .select("document", *_each(topics, "exp({0} - best)"))
+        .withColumn("total", F.expr(" + ".join(topics)))
+        .select("document", *_each(topics, "{0} / total"))
+    )
 
-    def add(totals: np.ndarray, block: pa.RecordBatch) -> None:
-        documents = block.column("places")
-        lengths, places = documents.value_lengths().to_numpy(), documents.flatten().to_numpy()
-        for total, shares in zip(totals, _mixes(documents, shared.value).T, strict=True):
-            total += np.bincount(places, np.repeat(shares, lengths), len(total))
 
-    try:
-        return sum_matrix(encoded, counts.shape, add)
-    finally:
-        shared.unpersist()
-
-
-def _vocabulary(documents: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    most = MAX_DOCUMENT_SHARE * max(documents.count(), SMALL_CORPUS)
-    usable = F.col("count").between(MIN_DOCUMENTS, most)
-    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    table = counts.where(usable).orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).toArrow()
-    return table["word"].combine_chunks(), table["count"].to_numpy()
+def _log_chances(counts: DataFrame, topics: list[str]) -> DataFrame:
+    totals = {topic: F.expr(f"sum({topic} + {SMOOTHING}D)") for topic in topics}
+    stored, totals = materialize_measured(counts, "topics", **totals)
+    # In an array the totals are data, so every pass runs the same compiled code.
+    stored = stored.withColumn("totals", F.lit([totals[topic] or 1.0 for topic in topics]))
+    shares = (f"ln(({t} + {SMOOTHING}D) / totals[{at}]) AS {t}" for at, t in enumerate(topics))
+    return stored.selectExpr("word", *shares)
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The expected ``counts`` of each word of the ``vocabulary``, with one line per topic."""
+    """For each ``word``, the logarithm of its chance in ``topic_0``, ``topic_1`` and so on."""
+
+    log_chances: DataFrame
 
-    vocabulary: pa.Array
-    counts: np.ndarray
+    @property
+    def _topics(self) -> list[str]:
+        return self.log_chances.columns[1:]
 
     @classmethod
-    def train(cls, documents: DataFrame, topics: int, seed: int) -> Self:
-        """Learn from the distinct ``words`` of each document. They are read several times."""
+    def train(cls, postings: DataFrame, topics: int, seed: int) -> Self:
+        """Learn from distinct rows of ``document`` and ``word``."""
         if topics < 1:
             raise ValueError(f"at least one topic is needed, not {topics}")
-        vocabulary, frequencies = _vocabulary(documents)
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch({"places": _encode(batch.column("words"), vocabulary)})
-
-        encoded = documents.select("words").mapInArrow(encode, "places array<int>")
-        encoded = materialize(encoded, "documents")
-        noise = np.random.default_rng(seed).uniform(0.25, 1.75, (topics, len(vocabulary)))
-        counts = noise * frequencies / topics
-        for _ in range(PASSES if len(vocabulary) else 0):
-            counts = _improved(encoded, counts)
-        return cls(vocabulary, counts)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder, as one row per topic."""
-        table = {
-            "topic": pa.array(range(len(self.counts)), pa.int32()),
-            "words": pa.array([self.vocabulary] * len(self.counts), pa.list_(pa.string())),
-            "counts": pa.array(list(self.counts), pa.list_(pa.float64())),
-        }
-        spark.createDataFrame(pa.table(table)).write.parquet(path)
+        names = [f"topic_{topic}" for topic in range(topics)]
+        partitions = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        together = postings.select("document", "word").repartition(partitions, "document")
+        with cached(together.sortWithinPartitions("document")) as by_document:
+            noise = {name: (0.25 + 1.5 * uniform(seed, name, "word")) / topics for name in names}
+            guess = ((F.count("*") * share).alias(name) for name, share in noise.items())
+            model = _log_chances(by_document.groupBy("word").agg(*guess), names)
+            with Lookup(by_document, ["word"], like=model).pinned() as by_word:
+                for _ in range(PASSES):
+                    mixes = _mixes(by_word.join(model, "inner"), names)
+                    shared_out = by_document.hint("merge").join(mixes, "document")
+                    counts = shared_out.groupBy("word").agg(*_each(names, "sum({0})"))
+                    model = _log_chances(counts, names)
+        return cls(model)
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.log_chances.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a saved model."""
-        table = spark.read.parquet(path).toArrow().sort_by("topic")
-        return cls(table["words"][0].values, np.stack(table["counts"].to_numpy()))
+        return cls(spark.read.parquet(path))
+
+    def chances(self) -> DataFrame:
+        """One row per ``word`` and ``topic``, with the word's ``chance`` in that topic."""
+        chances = F.array(_each(self._topics, "exp({0})"))
+        return self.log_chances.select("word", F.posexplode(chances).alias("topic", "chance"))
+
+    def mixes(self, postings: DataFrame) -> DataFrame:
+        """The ``mix`` of every ``document`` that has a known word: one probability per topic."""
+        weighed = lookup(postings.select("document", "word"), self.log_chances, "word", how="inner")
+        return _mixes(weighed, self._topics).select("document", F.array(self._topics).alias("mix"))
 
-    def describe(self, documents: DataFrame) -> DataFrame:
-        """Replace ``words`` by the strongest ``topic``, its ``topic_words`` and the whole ``mix``.
+    def describe(self, documents: DataFrame, postings: DataFrame) -> DataFrame:
+        """Add each ``document``'s strongest ``topic``, its ``topic_words`` and the whole ``mix``.
 
         A document without a known word has an even mix and no topic.
         """
-        context = documents.sparkSession.sparkContext
-        shared = context.broadcast((self.vocabulary, _log_chances(self.counts)))
-        places = np.argsort(-self.counts, axis=1, kind="stable")[:, :LEADING_WORDS]
-        leading = [self.vocabulary.take(row).to_pylist() for row in places]
-
-        @F.arrow_udf("topic int, topic_words array<string>, mix array<double>")
-        def description(words: pa.Array) -> pa.Array:
-            vocabulary, log_chances = shared.value
-            encoded = _encode(words, vocabulary)
-            mixes, is_empty = _mixes(encoded, log_chances), encoded.value_lengths().to_numpy() == 0
-            topic = pa.array(mixes.argmax(axis=1), pa.int32(), mask=is_empty)
-            topic_words = pa.array(leading, pa.list_(pa.string())).take(topic)
-            offsets = np.arange(0, mixes.size + 1, mixes.shape[1], dtype=np.int32)
-            mix = pa.ListArray.from_arrays(offsets, mixes.ravel())
-            names = ["topic", "topic_words", "mix"]
-            return pa.StructArray.from_arrays([topic, topic_words, mix], names)
-
-        described = documents.withColumn("words", description("words"))
-        return described.select("*", "words.*").drop("words")
+        leading = top_n(self.chances(), LEADING_WORDS, [F.desc("chance"), "word"], ["topic"])
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+        one_row_per_topic = leading.groupBy("topic").agg(in_order.alias("topic_words"))
+        strongest = F.array_position("mix", F.array_max("mix")).cast("int") - 1
+        mix = F.coalesce("mix", F.array_repeat(F.lit(1 / len(self._topics)), len(self._topics)))
+        return (
+            documents.join(self.mixes(postings), "document", "left")
+            .withColumn("topic", strongest)
+            .join(F.broadcast(one_row_per_topic), "topic", "left")
+            .select(*documents.columns, "topic", "topic_words", mix.alias("mix"))
+        )

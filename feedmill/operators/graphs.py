@@ -1,15 +1,16 @@
 """Iterative graph measures, as joins and aggregations.
 
 Sums are reduced before every shuffle and joins go through `Lookup`, so a node may have any
-number of neighbours. Progress is stored every few iterations, which bounds the work that a lost
-executor can undo.
+number of neighbours. The links are partitioned once for each side that is joined, and after that
+only scores and partial sums move. Progress is stored every few iterations, which bounds the work
+that a lost executor can undo.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.joins import Lookup, lookup
-from feedmill.storage import cached, materialize, materialize_measured
+from feedmill.storage import materialize, materialize_measured
 
 JOINS_PER_CUT = 4
 
@@ -21,9 +22,12 @@ def pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -> Data
     items pay into their sets and take out what the others paid, which gives the same sums in
     time linear in the size of the sets.
     """
-    link_weight = F.col("weight") * (F.col("set_size") - 1)
+    weight, others = F.col("weight"), F.col("set_size") - 1
     nodes, measured = materialize_measured(
-        members.groupBy("item").agg(F.sum(link_weight).alias("strength")),
+        members.groupBy("item").agg(
+            F.sum(weight * others).alias("strength"),
+            F.sum(F.when(others > 0, weight)).alias("rows"),
+        ),
         "nodes",
         count=F.count("*"),
         isolated=F.count_if(F.col("strength") == 0),
@@ -34,21 +38,28 @@ def pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -> Data
     floor = 1 / count
     scores = nodes.where(F.col("strength") > 0).withColumn("score", F.lit(floor))
     paid = F.col("score") / F.col("strength")
-    received = F.col("weight") * (F.sum(paid).over(Window.partitionBy("set_id")) - paid)
-    linked = members.where(F.col("set_size") > 1)
-    with cached(linked.repartition("set_id").sortWithinPartitions("set_id")) as by_set:
-        by_item = Lookup(by_set, ["item"], like=nodes)
+    linked = members.where(others > 0).select("item", "set_id", "weight")
+    with (
+        Lookup(linked.drop("weight"), ["item"], like=nodes).pinned() as by_item,
+        Lookup(linked, ["set_id"], like=linked).pinned() as by_set,
+    ):
         for iteration in range(1, iterations + 1):
             floor = (1 - damping + damping * measured["isolated"] * floor) / count
-            flows = by_item.join(scores, "inner").withColumn("received", received)
-            scores = flows.groupBy("item").agg(
-                F.sum(link_weight).alias("strength"),
-                (floor + damping * F.sum("received")).alias("score"),
+            pots = by_item.join(scores, "inner").groupBy("set_id").agg(F.sum(paid).alias("pot"))
+            taken = by_set.join(pots, "inner").select("item", (weight * F.col("pot")).alias("flow"))
+            own = scores.select("item", "strength", "rows", (-F.col("rows") * paid).alias("flow"))
+            scores = (
+                own.unionByName(taken, allowMissingColumns=True)
+                .groupBy("item")
+                .agg(
+                    *(F.max(name).alias(name) for name in ("strength", "rows")),
+                    (floor + damping * F.sum("flow")).alias("score"),
+                )
             )
-            if iteration % JOINS_PER_CUT == 0 or iteration == iterations:
+            if (2 * iteration) % JOINS_PER_CUT == 0 or iteration == iterations:
                 scores = materialize(scores, "ranks")
     isolated = nodes.where(F.col("strength") == 0).withColumn("score", F.lit(floor))
-    return scores.unionByName(isolated).drop("strength")
+    return scores.unionByName(isolated).drop("strength", "rows")
 
 
 def _stored_shares(scores: DataFrame) -> DataFrame:
@@ -70,14 +81,17 @@ def hubs_and_authorities(
         materialize(links.select(side).distinct().withColumn("score", F.lit(1.0)), "nodes")
         for side in (hub, authority)
     )
-    by_hub, by_authority = Lookup(links, [hub], hubs), Lookup(links, [authority], authorities)
     total = F.sum("score").alias("score")
-    for iteration in range(1, iterations + 1):
-        authorities = by_hub.join(hubs, "inner").groupBy(authority).agg(total)
-        if (2 * iteration) % JOINS_PER_CUT == 0 or iteration == iterations:
-            authorities = _stored_shares(authorities)
-        hubs = by_authority.join(authorities, "inner").groupBy(hub).agg(total)
-    return _stored_shares(hubs), authorities
+    with (
+        Lookup(links, [hub], like=hubs).pinned() as by_hub,
+        Lookup(links, [authority], like=authorities).pinned() as by_authority,
+    ):
+        for iteration in range(1, iterations + 1):
+            authorities = by_hub.join(hubs, "inner").groupBy(authority).agg(total)
+            if (2 * iteration) % JOINS_PER_CUT == 0 or iteration == iterations:
+                authorities = _stored_shares(authorities)
+            hubs = by_authority.join(authorities, "inner").groupBy(hub).agg(total)
+        return _stored_shares(hubs), authorities
 
 
 def _stored_edges(edges: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:

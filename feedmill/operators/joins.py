@@ -1,21 +1,28 @@
 """Joins from many rows to a table, where a single key may own a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.storage import materialize
+from feedmill.storage import cached, materialize
 
 SKEW_SAMPLE_FRACTION = 0.01
 BUCKETS_PER_PARTITION = 16
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size; for stored rows, that of their files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -50,6 +57,27 @@ class Lookup:
         self._is_small = fits_broadcast(like)
         self._rows = materialize(rows, "lookup") if costly and not self._is_small else rows
         self._pieces = None if self._is_small else _pieces_per_key(self._rows, keys)
+        if self._pieces is not None:
+            # Unlike a random salt, this one survives a retry; unlike a hash, it parts equal rows.
+            self._rows = self._rows.withColumn("_salt", F.spark_partition_id() % self._pieces)
+
+    @property
+    def _join_keys(self) -> list[str]:
+        return self._keys if self._pieces is None else [*self._keys, "_salt"]
+
+    @contextmanager
+    def pinned(self) -> Iterator[Self]:
+        """Keep the rows partitioned and sorted for the block, so that joins move only tables."""
+        loose, keys = self._rows, self._join_keys
+        if self._is_small:
+            yield self
+            return
+        partitions = int(loose.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        with cached(loose.repartition(partitions, *keys).sortWithinPartitions(*keys)) as self._rows:
+            # Spark relies on a cache's partitioning only once the cache is filled.
+            self._rows.count()
+            yield self
+        self._rows = loose
 
     def join(self, table: DataFrame, how: str = "left") -> DataFrame:
         """A left, inner, semi or anti join of the rows with ``table``."""
@@ -58,14 +86,12 @@ class Lookup:
             return rows.join(F.broadcast(table), keys, how)
         if self._pieces is None:
             return rows.join(table, keys, how)
-        # Unlike a random salt, this one survives a retry; unlike a hash, it parts identical rows.
-        salt = F.spark_partition_id() % self._pieces
         # Both sides must hash the same types to agree on which keys are hot.
         table = table.withColumns(
             {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
         )
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
-        return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+        return rows.join(repeated, self._join_keys, how).drop("_salt")
 
 
 def lookup(

@@ -3,7 +3,8 @@
 Sorting sets by a few min-hashes puts similar ones next to each other (the idea of the LSH forest;
 Bawa, Condie and Ganesan, 2005). Each of several such orders is cut into blocks of equal size and
 sets are compared within their block only. Unlike hash buckets, blocks don't grow when very many
-sets are alike.
+sets are alike. Every set, of any size, is searched by a signature of min-hashes over all of its
+items, and its likeliest neighbours are then compared with it exactly.
 """
 
 from collections.abc import Iterator
@@ -22,26 +23,13 @@ ship_with_tasks(__name__)
 
 BLOCK_SIZE = 100
 HASHES_PER_ORDER = 4
-
-# The search sees a set as a bottom-k sketch of this size, which is the set itself if it fits.
-SKETCH_SIZE = 256
+SIGNATURE_SIZE = 96
+CANDIDATES = 4
 
 
 def _best_in_block(block: pa.RecordBatch) -> pa.RecordBatch:
-    sketches, sizes = block.column("sketch"), block.column("size").to_numpy().astype(np.float32)
-    lengths = sketches.value_lengths().to_numpy()
-    _, item, holders = np.unique(
-        sketches.flatten().to_numpy(), return_inverse=True, return_counts=True
-    )
-    is_shared = holders > 1
-    row, column = np.repeat(np.arange(len(block)), lengths), np.cumsum(is_shared)[item] - 1
-    matrix = np.zeros((len(block), is_shared.sum()), np.float32)
-    matrix[row[is_shared[item]], column[is_shared[item]]] = 1
-
-    coverage = (lengths / sizes).astype(np.float32)
-    common = matrix @ matrix.T / np.minimum.outer(coverage, coverage)
-    common = np.minimum(common, np.minimum.outer(sizes, sizes))
-    similarity = common / (np.add.outer(sizes, sizes) - common)
+    signatures = block.column("signature").flatten().to_numpy().reshape(len(block), -1)
+    similarity = (signatures[:, None] == signatures).mean(axis=2, dtype=np.float32)
     np.fill_diagonal(similarity, 0)
 
     owners, estimate = block.column("owner"), similarity.max(axis=1)
@@ -59,11 +47,11 @@ def _best_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _likely_neighbours(sets: DataFrame, orders: int) -> DataFrame:
     def min_hash(index: int) -> Column:
-        salt = F.col("order") * HASHES_PER_ORDER + index
-        return F.array_min(F.transform("sketch", lambda item: F.hash(salt, item)))
+        place = F.pmod(F.hash("order", F.lit(index)), F.lit(SIGNATURE_SIZE))
+        return F.col("signature")[place if index else F.col("order") % SIGNATURE_SIZE]
 
     keys = {f"key_{index}": min_hash(index) for index in range(HASHES_PER_ORDER)}
-    keys["key_whole"] = F.hash("sketch")
+    keys["key_whole"] = F.hash("signature")
     place = ["order", *keys, "owner"]
     kind = sets.schema["owner"].dataType.simpleString()
     candidates = (
@@ -74,8 +62,9 @@ def _likely_neighbours(sets: DataFrame, orders: int) -> DataFrame:
         .drop(*keys)
         .mapInArrow(_best_in_blocks, f"owner {kind}, neighbour {kind}, estimate float")
     )
-    best = F.max(F.struct("estimate", "neighbour"))["neighbour"]
-    return candidates.groupBy("owner").agg(best.alias("neighbour"))
+    best_first = [F.desc("estimate"), "neighbour"]
+    likeliest = top_n(candidates.distinct(), CANDIDATES, best_first, ["owner"])
+    return likeliest.select("owner", "neighbour")
 
 
 def nearest_sets(
@@ -89,14 +78,13 @@ def nearest_sets(
     """
     pairs = rows.select(F.col(owner).alias("owner"), F.col(item).alias("item")).dropna()
     members = materialize(pairs.distinct(), "members")
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    hashed = members.select("owner", F.xxhash64("item").alias("hash"))
-    sketches = (
-        top_n(hashed, SKETCH_SIZE, ["hash"], ["owner"])
+    minima = ", ".join(f"min(hash(code, {salt}))" for salt in range(SIGNATURE_SIZE))
+    signed = (
+        members.select("owner", F.xxhash64("item").alias("code"))
         .groupBy("owner")
-        .agg(F.sort_array(F.collect_list("hash")).alias("sketch"))
+        .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("signature"))
     )
-    sets = materialize(sizes.where(F.col("size") >= min_size).join(sketches, "owner"), "sets")
+    sets = materialize(signed.where(F.col("size") >= min_size), "sets")
     chosen = materialize(_likely_neighbours(sets, orders), "neighbours")
 
     overlaps = (
@@ -108,9 +96,10 @@ def nearest_sets(
     other_sizes = sets.select("owner", "size").toDF("neighbour", "other_size")
     measured = lookup(overlaps, other_sizes, "neighbour", costly=True)
     similarity = F.col("common") / (F.col("size") + F.col("other_size") - F.col("common"))
-    return sets.join(measured, "owner", "left").select(
-        F.col("owner").alias(owner),
-        "size",
-        "neighbour",
-        F.coalesce(similarity, F.lit(0.0)).alias("similarity"),
+    best = F.max(F.struct(F.zeroifnull(similarity).alias("similarity"), "neighbour")).alias("best")
+    return (
+        sets.join(measured, "owner", "left")
+        .groupBy("owner", "size")
+        .agg(best)
+        .select(F.col("owner").alias(owner), "size", "best.neighbour", "best.similarity")
     )

@@ -10,9 +10,9 @@ from feedmill.functions.times import HOUR, as_instant, epoch_hour, hour_start, i
 from feedmill.models.audiences import find_audiences
 from feedmill.models.classifier import Classifier
 from feedmill.models.forecast import forecast_next_day
-from feedmill.models.profiles import Profiles, build_profiles
+from feedmill.models.profiles import build_profiles
 from feedmill.models.recommender import recommend
-from feedmill.models.topics import TopicModel
+from feedmill.models.topics import TopicModel, telling_words
 from feedmill.operators.joins import lookup
 from feedmill.plans.common import DEFAULT_SEED, hashtag_uses
 from feedmill.sources.tables import read_table, read_tables
@@ -70,7 +70,7 @@ def location_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predict_locations(read_table(spark, sf_dir, "tweets"), model)
 
 
-def _profiles(tweets: DataFrame, subjects: DataFrame) -> Profiles:
+def _profiles(tweets: DataFrame, subjects: DataFrame) -> DataFrame:
     return build_profiles(hashtag_uses(tweets, "actor").toDF("actor", "subject"), subjects)
 
 
@@ -95,11 +95,16 @@ def actor_interest_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def recommend_subjects(
-    tweets: DataFrame, subjects: DataFrame, output: str, n: int = 5, cutoff: datetime = CUTOFF
+    tweets: DataFrame,
+    subjects: DataFrame,
+    output: str,
+    n: int = 5,
+    cutoff: datetime = CUTOFF,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Store for every actor ``n`` subjects that are new to them and popular with similar actors."""
     past = tweets.where(is_before("received_at", cutoff))
-    return save(recommend(_profiles(past, subjects), n), output)
+    return save(recommend(_profiles(past, subjects), n, seed), output)
 
 
 def hashtag_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -136,9 +141,11 @@ def model_topics(
     """Discover topics from the tweets' words, hashtags aside, and give every tweet its mix."""
     distinct_words = F.array_distinct(words("text")).alias("words")
     documents = tweets.select("seq", "text").distinct().select("seq", distinct_words)
-    documents = materialize(documents, "words")
-    TopicModel.train(documents, topics, seed).save(tweets.sparkSession, model)
-    return TopicModel.load(tweets.sparkSession, model).describe(documents)
+    documents = materialize(documents.toDF("document", "words"), "words")
+    postings = documents.select("document", F.explode("words").alias("word"))
+    TopicModel.train(telling_words(postings, documents.count()), topics, seed).save(model)
+    learned = TopicModel.load(tweets.sparkSession, model)
+    return learned.describe(documents.drop("words"), postings).withColumnRenamed("document", "seq")
 
 
 def tweet_topics(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Models beat the obvious guess on held-out rows, and never look at those rows."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from feedmill.functions.text import last_hashtag
-from feedmill.models import profiles
+from feedmill.models import audiences
 from feedmill.plans import learning
 from feedmill.plans.common import HASHTAG_USES_SQL
 from feedmill.sources.tables import read_table, read_tables
@@ -68,8 +70,10 @@ def test_audiences_are_tight_and_their_distances_exact(spark, medium, tmp_path):
     assert members.distance.to_numpy() == pytest.approx(own)
     assert np.mean(own <= distances.min(axis=1)) > 0.97
     assert own.sum() < 0.75 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
-    for cluster, size, mean in spark.read.parquet(f"{tmp_path}/means").collect():
+    stored = spark.read.parquet(f"{tmp_path}/means").toPandas().set_index("subject")
+    for (cluster, size), rows in stored.groupby(["cluster", "size"]):
         assert size == (members.cluster == cluster).sum()
+        mean = rows["mean"].to_dict()
         assert mean == pytest.approx(means.loc[cluster][means.loc[cluster] > 0].to_dict())
 
 
@@ -82,11 +86,32 @@ def test_equal_proportions_share_an_audience(spark, tmp_path):
     assert [row[3] for row in (a, b, c)] == pytest.approx([0, 0, 0])
 
 
-def test_a_catalogue_too_large_for_the_executors_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(profiles, "MAX_SUBJECTS", 2)
-    uses = frame(spark, "actor string, subject string", [])
-    with pytest.raises(ValueError, match="at most 2 subjects"):
-        profiles.build_profiles(uses, frame(spark, "subjects", enumerate("xyz")))
+def many_subjects(spark, chosen) -> tuple:
+    """1,000 actors in two camps. Each uses five subjects alone, and some of the camp's."""
+    rows = []
+    for actor in range(1000):
+        shared = " ".join(f"#camp{actor % 2}_{number}" for number in chosen(actor))
+        texts = [" ".join(f"#own{5 * actor + n}" for n in range(5)), *[shared] * 4]
+        rows += [tweet(5 * actor + n, actor=str(actor), text=text) for n, text in enumerate(texts)]
+    names = [f"camp{camp}_{number}" for camp in range(2) for number in range(20)]
+    names += [f"own{number}" for number in range(210_000)]
+    return frame(spark, "tweets", rows), frame(spark, "subjects", enumerate(names))
+
+
+def test_audiences_are_found_among_more_subjects_than_axes(spark, tmp_path, as_if_large):
+    tables = many_subjects(spark, lambda actor: {0, 1, 2} - {actor % 3})
+    members = rows_of(learning.cluster_actors(*tables, f"{tmp_path}/means", clusters=6))
+    subjects = pq.read_table(tmp_path / "means")["subject"].unique()
+    assert len(members) == 1000 and len(subjects) == 5006 > audiences.SEARCH_AXES
+    assert len({(int(actor) % 6, cluster) for actor, _, cluster, _ in members}) == 6
+    assert [row[3] for row in members] == pytest.approx([5 / 37 * (1 - 6 / 1000)] * 1000, rel=1e-4)
+
+
+def test_recommendations_among_thousands_of_subjects(spark, tmp_path, as_if_large):
+    tables = many_subjects(spark, lambda actor: random.Random(actor).sample(range(20), 4))
+    rows = rows_of(learning.recommend_subjects(*tables, f"{tmp_path}/out"))
+    assert len(rows) == 5000
+    assert np.mean([name.startswith(f"camp{int(actor) % 2}") for actor, _, name in rows]) > 0.95
 
 
 def test_recommendations_beat_popularity(spark, medium):
@@ -169,3 +194,11 @@ def test_texts_without_known_words_have_no_topic(spark, tmp_path):
     tweets = frame(spark, "tweets", [tweet(1, text=None), tweet(2, text="once")] * 2)
     described = learning.model_topics(tweets, f"{tmp_path}/model", topics=2)
     assert rows_of(described) == [(seq, None, None, (0.5, 0.5)) for seq in (1, 2)]
+
+
+def test_texts_of_the_rarest_of_very_many_words_have_a_topic(spark, tmp_path, as_if_large):
+    texts = [" ".join(f"w{start + n}" for n in range(20)) for start in range(0, 40_000, 20)]
+    tweets = frame(spark, "tweets", [tweet(seq, text=text) for seq, text in enumerate(texts * 3)])
+    described = learning.model_topics(tweets, f"{tmp_path}/model", topics=2)
+    assert described.dropna().count() == 6000
+    assert spark.read.parquet(f"{tmp_path}/model").count() == 40_000

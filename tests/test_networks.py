@@ -72,7 +72,7 @@ def test_neighbours_are_nearly_the_best(spark, medium, monkeypatch, block_size):
     assert sum(score for *_, score in found) >= 0.9 * best
 
 
-def test_sets_beyond_the_sketch_get_their_exact_similarity(spark):
+def test_sets_of_thousands_get_their_best_neighbour_and_exact_similarity(spark):
     sets = {"a": range(2000), "b": range(500, 2500), "c": range(1990, 2010), "alone": [-1, -2]}
     rows = [(owner, item) for owner, items in sets.items() for item in items] + [(None, 1)]
     found = similarity.nearest_sets(frame(spark, "name string, tag int", rows), "name", "tag")
