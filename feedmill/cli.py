@@ -24,6 +24,7 @@ from feedmill.plans import (
     ingestion,
     learning,
     live_state,
+    merged_report,
     network,
     places,
     quality,
@@ -31,10 +32,11 @@ from feedmill.plans import (
     tallies,
     trends,
     user_code,
+    user_folds,
 )
 from feedmill.session import build_session
 from feedmill.sources import lines
-from feedmill.sources.feeds import Feed, file_feed
+from feedmill.sources.feeds import Feed, file_feed, replay
 from feedmill.sources.synthetic import Population
 from feedmill.sources.tables import SCHEMAS, read_as
 from feedmill.storage import scratch_scope
@@ -59,6 +61,7 @@ JOBS: tuple[Job, ...] = (
     ingestion.ingest_lines,
     ingestion.drop_redeliveries,
     ingestion.archive_tweets,
+    merged_report.report_merged_feeds,
     live_state.keep_location_totals,
     live_state.count_by_home,
     live_state.count_hashtag_windows,
@@ -66,6 +69,7 @@ JOBS: tuple[Job, ...] = (
     live_state.keep_sessions,
     stores.correct_replayed_batches,
     stores.keep_hashtag_totals,
+    stores.look_up_past_totals,
     stores.update_roster,
     trends.rank_hourly_trends,
     trends.keep_trend_scores,
@@ -79,6 +83,7 @@ JOBS: tuple[Job, ...] = (
     batch_reports.accumulate_locations,
     diagnostics.follow_with_taps,
     diagnostics.watch_feed,
+    diagnostics.count_with_taps,
     diagnostics.export_location_totals,
     diagnostics.profile_partitions,
     tallies.trim_reports,
@@ -124,23 +129,33 @@ JOBS: tuple[Job, ...] = (
     user_code.find_longest_runs,
     user_code.find_runs_per_partition,
     user_code.tag_subjects,
+    user_folds.pack_texts,
+    user_folds.count_reached_watchlists,
+    user_folds.follow_batch_leaders,
 )
 
 # The jobs whose feed isn't one of tweets.
 FEED_TABLES: dict[Job, str] = {ingestion.ingest_lines: "feed_lines"}
 
+# The jobs that follow the feed's clock. For the others, a table is replayed by its first column.
+REPLAY_ORDERS: dict[Job, str] = {trends.publish_trend_changes: "received_at"}
+
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, flag = parameter.annotation, "--" + parameter.name.replace("_", "-")
     is_required = parameter.default is parameter.empty
     if kind is SparkSession:
         return
-    if kind is Feed:
+    if kind is Feed and parameter.name == "lines":
+        command.add_argument(flag, required=True, help="Parquet file or folder of JSON lines")
+    elif kind is Feed:
         command.add_argument("--input", required=True, help="Parquet file or folder to stream")
         limit = command.add_mutually_exclusive_group()
         limit.add_argument("--files-per-delivery", type=int, help="default: all that are waiting")
         limit.add_argument("--bytes-per-delivery", type=int, help="the same limit, by size")
-        command.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
+        pace = command.add_mutually_exclusive_group()
+        pace.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
+        pace.add_argument("--replay", help="play the input back in order, from a copy kept here")
     elif kind is Population:
         command.add_argument(flag, required=True, help="folder of tables to draw tweets from")
     elif parameter.name in SCHEMAS:
@@ -177,18 +192,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _feed(spark: SparkSession, path: str, table: str, options: argparse.Namespace) -> Feed:
+    size = options.bytes_per_delivery
+    if options.replay:
+        log = read_as(spark, path, table)
+        order = REPLAY_ORDERS.get(options.job, log.columns[0])
+        return replay(log, f"{options.replay}/{table}", order, bytes_per_delivery=size)
+    pace = {"files_per_delivery": options.files_per_delivery, "every": options.every}
+    return file_feed(spark, path, table, bytes_per_delivery=size, **pace)
+
+
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace):
     if parameter.annotation is SparkSession:
         return spark
+    if parameter.annotation is Feed and parameter.name == "lines":
+        return _feed(spark, options.lines, "feed_lines", options)
     if parameter.annotation is Feed:
-        return file_feed(
-            spark,
-            options.input,
-            FEED_TABLES.get(options.job, "tweets"),
-            files_per_delivery=options.files_per_delivery,
-            bytes_per_delivery=options.bytes_per_delivery,
-            every=options.every,
-        )
+        return _feed(spark, options.input, FEED_TABLES.get(options.job, "tweets"), options)
     value = getattr(options, parameter.name)
     if parameter.annotation is Population:
         return Population.read(spark, value)

@@ -7,7 +7,9 @@ retried runs its code again.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import Any
@@ -26,6 +28,7 @@ from feedmill.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 RESULTS_PER_BATCH = 10_000
+COPIES = "_copies"
 
 
 def _values(column: pa.Array) -> list:
@@ -55,6 +58,31 @@ def _declared(output: str, taken: Iterable[str]) -> StructType:
     return schema
 
 
+@dataclass(frozen=True)
+class Hooks:
+    """What to open before a partition's rows and close after them.
+
+    ``setup(partition_index)`` returns a context, and ``teardown(context)`` runs last, also when
+    the code in between fails.
+    """
+
+    setup: Callable[[int], Any]
+    teardown: Callable[[Any], None]
+
+
+@contextmanager
+def _opened(hooks: Hooks | None) -> Iterator[dict[str, Any]]:
+    """This partition's ``context`` as a keyword argument; none without hooks."""
+    if hooks is None:
+        yield {}
+        return
+    context = hooks.setup(TaskContext.get().partitionId())
+    try:
+        yield {"context": context}
+    finally:
+        hooks.teardown(context)
+
+
 def keep_if(
     rows: DataFrame, predicate: Callable[..., bool], fields: Sequence[str], /, **parameters: Any
 ) -> DataFrame:
@@ -73,6 +101,22 @@ def keep_if(
     return rows.where(verdicts(*fields))
 
 
+def keep_in_context(
+    rows: DataFrame, predicate: Callable[..., bool], fields: Sequence[str], hooks: Hooks
+) -> DataFrame:
+    """Like `keep_if`, for a ``predicate(*fields, context=...)`` that is set up per partition."""
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _opened(hooks) as extras:
+            for batch in batches:
+                kept = [bool(predicate(*row, **extras)) for row in _rows(batch, fields)]
+                yield batch.filter(pa.array(kept, pa.bool_()))
+
+    for field in fields:
+        rows = rows.where(F.isnotnull(field))
+    return rows.mapInArrow(sift, rows.schema)
+
+
 def emit_rows(
     rows: DataFrame,
     function: Callable[..., Iterable[tuple]],
@@ -107,25 +151,44 @@ class Fold:
     ``start(*key)`` makes the state, ``step(state, *fields)`` returns the next one and
     ``finish(state)`` returns the output. If given, ``repeat(state, times, *fields)`` stands for
     ``times`` steps with the same row, so that a flood of copies costs one call.
+
+    With ``emits``, each of them also gets the keyword ``emit``, a function that takes one output's
+    values. They may call it any number of times, and what ``finish`` returns is ignored. With
+    ``hooks``, each gets its partition's ``context`` as a keyword.
     """
 
     start: Callable[..., Any]
     step: Callable[..., Any]
-    finish: Callable[[Any], tuple]
+    finish: Callable[..., tuple | None]
     output: str
     repeat: Callable[..., Any] | None = None
+    emits: bool = False
+    hooks: Hooks | None = None
+
+    def run(self, rows: Iterable[tuple[tuple, int, tuple]], **extras: Any) -> Iterator[tuple]:
+        """Fold rows of ``(key, copies, fields)``, sorted by key, into each key and its outputs."""
+        outputs: list[tuple] = []
+        if self.emits:
+            extras["emit"] = lambda *values: outputs.append(values)
+        start, step, repeat, finish = (
+            partial(code, **extras) if code and extras else code
+            for code in (self.start, self.step, self.repeat, self.finish)
+        )
+
+        def drained(key: tuple) -> Iterator[tuple]:
+            yield from ((*key, *values) for values in outputs)
+            outputs.clear()
 
-    def run(self, rows: Iterable[tuple[tuple, int, tuple]]) -> Iterator[tuple]:
-        """Fold rows of ``(key, copies, fields)``, sorted by key, into each key and its output."""
         for key, group in groupby(rows, itemgetter(0)):
-            state = self.start(*key)
+            state = start(*key)
             for _, copies, fields in group:
-                if copies > 1 and self.repeat:
-                    state = self.repeat(state, copies, *fields)
-                else:
-                    for _ in range(copies):
-                        state = self.step(state, *fields)
-            yield *key, *self.finish(state)
+                at_once = copies > 1 and repeat
+                for _ in range(1 if at_once else copies):
+                    state = repeat(state, copies, *fields) if at_once else step(state, *fields)
+                    if outputs:
+                        yield from drained(key)
+            result = finish(state)
+            yield from drained(key) if self.emits else [(*key, *result)]
 
 
 def _fold_in_place(
@@ -135,19 +198,33 @@ def _fold_in_place(
     arrow_schema = to_arrow_schema(schema)
 
     def unpack(batch: pa.RecordBatch) -> Iterator[tuple[tuple, int, tuple]]:
-        copies = _values(batch.column("_copies"))
+        copies = _values(batch.column(COPIES))
         return zip(_rows(batch, keys), copies, _rows(batch, fields), strict=True)
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = fold.run(chain.from_iterable(map(unpack, batches)))
-        for chunk in batched(results, RESULTS_PER_BATCH):
-            yield pa.record_batch(_arrays(chunk, arrow_schema), schema=arrow_schema)
+        with _opened(fold.hooks) as extras:
+            results = fold.run(chain.from_iterable(map(unpack, batches)), **extras)
+            for chunk in batched(results, RESULTS_PER_BATCH):
+                yield pa.record_batch(_arrays(chunk, arrow_schema), schema=arrow_schema)
 
-    needed = dict.fromkeys([*keys, "_copies", *fields])
+    needed = dict.fromkeys([*keys, COPIES, *fields])
     ordered = rows.sortWithinPartitions(*keys, *order).select(*needed)
     return ordered.mapInArrow(fold_partition, schema)
 
 
+def count_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct values of ``columns``, with their `COPIES`. Rows may be counted already."""
+    copies = F.sum(COPIES) if COPIES in rows.columns else F.count("*")
+    return rows.groupBy(*dict.fromkeys(columns)).agg(copies.alias(COPIES))
+
+
+def fold_counted(
+    counted: DataFrame, fold: Fold, fields: Sequence[str], keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Fold each group of rows from `count_copies`."""
+    return _fold_in_place(counted.repartition(*keys), fold, fields, keys, order)
+
+
 def fold_batches(
     rows: DataFrame,
     fold: Fold,
@@ -161,16 +238,14 @@ def fold_batches(
     Spark's sort, so none is ever held in memory.
     """
     group = ["batch_id", *keys]
-    distinct = rows.groupBy(*dict.fromkeys([*group, *order, *fields]))
-    counted = distinct.agg(F.count("*").alias("_copies"))
-    return _fold_in_place(counted.repartition(*group), fold, fields, group, order)
+    return fold_counted(count_copies(rows, [*group, *order, *fields]), fold, fields, group, order)
 
 
 def fold_partitions(
     rows: DataFrame, fold: Fold, fields: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Fold each partition's share of each batch where it lies, without a shuffle or a merge."""
-    shares = with_partition_index(rows).withColumn("_copies", F.lit(1))
+    shares = with_partition_index(rows).withColumn(COPIES, F.lit(1))
     return _fold_in_place(shares, fold, fields, ["batch_id", "partition_idx"], order)
 
 
@@ -194,14 +269,10 @@ def with_partition_code(rows: DataFrame, code: PartitionCode, fields: Sequence[s
     arrow_schema = to_arrow_schema(added)
 
     def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        context = code.setup(TaskContext.get().partitionId())
-        try:
+        with _opened(Hooks(code.setup, code.teardown)) as extras:
             for batch in batches:
-                inputs = _rows(batch, fields)
-                outputs = _arrays([code.row(context, *row) for row in inputs], arrow_schema)
+                outputs = [code.row(extras["context"], *row) for row in _rows(batch, fields)]
                 names = batch.schema.names + arrow_schema.names
-                yield pa.record_batch(batch.columns + outputs, names=names)
-        finally:
-            code.teardown(context)
+                yield pa.record_batch(batch.columns + _arrays(outputs, arrow_schema), names=names)
 
     return rows.mapInArrow(run_partition, StructType([*rows.schema, *added]))

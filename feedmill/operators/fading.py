@@ -4,6 +4,8 @@ A key's state is its ``count``, its ``last_seen`` time and its ``score`` at that
 merge in any order, so they can be reduced before a shuffle and updated delivery by delivery.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,30 +19,47 @@ def score_at(moment: Column, half_life_seconds: int) -> Column:
     return F.col("score") * F.pow(0.5, age / (half_life_seconds * 1e6))
 
 
-def fading_scores(events: DataFrame, key: str, time: str, half_life_seconds: int) -> DataFrame:
+def fading_scores(
+    events: DataFrame, keys: Sequence[str], time: str, half_life_seconds: int
+) -> DataFrame:
     """Reduce events to one state per key."""
     if half_life_seconds < 1:
         raise ValueError(f"the half-life must be at least one second, not {half_life_seconds}")
     half_life = half_life_seconds * 1_000_000
     into_era = F.pmod(F.unix_micros(time), F.lit(half_life * HALF_LIVES_PER_ERA))
     weight = F.pow(2.0, into_era / half_life)
-    eras = events.groupBy(key, (F.unix_micros(time) - into_era).alias("_era")).agg(
+    eras = events.groupBy(*keys, (F.unix_micros(time) - into_era).alias("_era")).agg(
         F.count("*").alias("count"),
         F.max(time).alias("last_seen"),
         (F.sum(weight) / F.max(weight)).alias("score"),
     )
-    return merge_scores(eras.drop("_era"), key, half_life_seconds)
+    return merge_scores(eras.drop("_era"), keys, half_life_seconds)
 
 
-def merge_scores(states: DataFrame, key: str, half_life_seconds: int) -> DataFrame:
+def merge_scores(states: DataFrame, keys: Sequence[str], half_life_seconds: int) -> DataFrame:
     """Merge the few states that each key has into one."""
-    latest = F.max("last_seen").over(Window.partitionBy(key))
+    latest = F.max("last_seen").over(Window.partitionBy(*keys))
     return (
         states.withColumn("score", score_at(latest, half_life_seconds))
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(
             F.sum("count").alias("count"),
             F.max("last_seen").alias("last_seen"),
             F.least(F.sum("score"), F.sum("count")).alias("score"),
         )
     )
+
+
+def running_scores(states: DataFrame, key: str, tick: str, half_life_seconds: int) -> DataFrame:
+    """Replace each ``score`` by the sum of its key's states up to its ``tick``, faded to that tick.
+
+    A tick is in epoch seconds, and not before its state's ``last_seen``.
+    """
+    into_era = F.pmod(tick, F.lit(half_life_seconds * HALF_LIVES_PER_ERA))
+    era = F.floor((F.col(tick) - into_era) / (half_life_seconds * HALF_LIVES_PER_ERA))
+    growth = F.pow(2.0, into_era / half_life_seconds)
+    weights = F.sum(score_at(F.timestamp_seconds(tick), half_life_seconds) * growth)
+    this_era = weights.over(Window.partitionBy(key, era).orderBy(tick))
+    era_before = weights.over(Window.partitionBy(key).orderBy(era).rangeBetween(-1, -1))
+    carried = F.zeroifnull(era_before) * 0.5**HALF_LIVES_PER_ERA
+    return states.withColumn("score", (carried + this_era) / growth)

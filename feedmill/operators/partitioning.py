@@ -45,14 +45,13 @@ def place_in_partition() -> Column:
 
 
 def deal(rows: DataFrame, partitions: int) -> DataFrame:
-    """Spread a table evenly and record ``partition_idx``, such that Spark knows the two agree.
+    """Deal rows in turn into even shares, and record each row's share as ``partition_idx``.
 
-    Grouping by that column then needs no further shuffle. Each task sorts its rows before dealing
-    them, so that a retried task deals them the same way.
+    No row is moved, so every task works on all shares and their number doesn't limit the
+    parallelism. Each task sorts its rows first, so that a retried task deals them the same way.
     """
     turn = (place_in_partition() + F.spark_partition_id()) % _checked(partitions)
-    dealt = append_columns(rows.sortWithinPartitions(*rows.columns), partition_idx=turn.cast("int"))
-    return dealt.repartitionById(partitions, "partition_idx")
+    return append_columns(rows.sortWithinPartitions(*rows.columns), partition_idx=turn.cast("int"))
 
 
 def gather(

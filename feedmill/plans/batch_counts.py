@@ -29,12 +29,13 @@ COUNTING_PARTITIONS = 6
 def _store_counts(feed: Feed, rows: DataFrame, key: str, output: str, size: int) -> DataFrame:
     batched = with_batch(rows, size).select("batch_id", key)
     job = JobOutput(feed.spark, output, f"count_{key}s", batch_size=size)
-    table = counts_table(feed.spark, job.path, key, size)
+    table = counts_table(feed.spark, job.path, key)
 
     def store(delivery: DataFrame, number: int) -> None:
         table.write(count_per_batch(delivery, key), number)
 
     feed.run(job.each_delivery(batched, store))
+    table.compact()
     return table.read()
 
 
@@ -83,12 +84,13 @@ def map_locations(
     """Reduce each batch to one stored record: a map from location to its number of tweets."""
     batched = with_batch(feed.rows, batch_size).select("batch_id", "location")
     job = JobOutput(feed.spark, output, "map_locations", batch_size=batch_size, column=column)
-    table = maps_table(feed.spark, job.path, column, batch_size)
+    table = maps_table(feed.spark, job.path, column)
 
     def store(delivery: DataFrame, number: int) -> None:
         table.write(count_map_per_batch(delivery, "location", column), number)
 
     feed.run(job.each_delivery(batched, store))
+    table.compact()
     return table.read()
 
 
@@ -136,12 +138,13 @@ def map_locations_per_partition(
     """Store one unmerged map of location counts for each partition's share of each batch."""
     batched = with_batch(feed.rows, batch_size).select("batch_id", "location")
     job = JobOutput(feed.spark, output, "map_locations_per_partition", batch_size=batch_size)
-    table = maps_table(feed.spark, job.path, "aggregated_result", batch_size, per_partition=True)
+    table = maps_table(feed.spark, job.path, "aggregated_result", per_partition=True)
 
     def store(delivery: DataFrame, number: int) -> None:
         table.write(partial_maps(delivery, partitions), number)
 
     feed.run(job.each_delivery(batched, store))
+    table.compact()
     return table.read()
 
 
@@ -172,8 +175,9 @@ def count_deliveries(feed: Feed, output: str) -> DataFrame:
 
 
 def stream_trigger_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each location's count in every delivery when the log is replayed in three, and in all."""
-    feed = replay(read_table(spark, sf_dir, "tweets").select("seq", "location"), deliveries=3)
+    """Each location's count in every delivery of the replayed log, three or more, and in all."""
+    log = read_table(spark, sf_dir, "tweets").select("seq", "location")
+    feed = replay(log, scratch_folder(spark, "replay"), at_least=3)
     counts = count_deliveries(feed, scratch_folder(spark, "stream_trigger_counts"))
     deliveries = counts.agg(F.sort_array(F.collect_set("delivery"))).scalar()
     by_location = counts.groupBy("location").agg(

@@ -16,6 +16,7 @@ from feedmill.sources.feeds import Feed, table_feed
 from feedmill.storage import scratch_folder
 from feedmill.streaming.batch_tables import counts_table, maps_table
 from feedmill.streaming.branching import Branch, to_branches
+from feedmill.streaming.merge_table import MergeTable
 from feedmill.streaming.outputs import DeliveryLog, JobOutput
 
 BRANCHES = ("filter", "uppercase", "parallel", "keyed", "shuffled", "map", "partial", "grouped")
@@ -33,7 +34,7 @@ def _count_locations(batched: DataFrame) -> DataFrame:
     return count_per_batch(batched, "location")
 
 
-def _branch(spark: SparkSession, name: str, path: str, actor: str, batch_size: int) -> Branch:
+def _branch(spark: SparkSession, name: str, path: str, actor: str) -> Branch:
     match name:
         case "filter":
             compute = partial(keep_equal, column="actor", value=actor)
@@ -43,13 +44,13 @@ def _branch(spark: SparkSession, name: str, path: str, actor: str, batch_size: i
             sink = DeliveryLog(spark, path, "batch_id bigint, text string, uppercased_text string")
         case "map":
             compute = partial(count_map_per_batch, key="location", name=MAP_COLUMN)
-            sink = maps_table(spark, path, MAP_COLUMN, batch_size)
+            sink = maps_table(spark, path, MAP_COLUMN)
         case "partial":
             compute = partial(partial_maps, partitions=COUNTING_PARTITIONS)
-            sink = maps_table(spark, path, MAP_COLUMN, batch_size, per_partition=True)
+            sink = maps_table(spark, path, MAP_COLUMN, per_partition=True)
         case "grouped":
             compute = _count_locations
-            sink = counts_table(spark, path, "location", batch_size)
+            sink = counts_table(spark, path, "location")
         case _:
             keep = PLACED_FILTERS[name]
             compute = partial(keep, actor=actor, partitions=filters.FILTER_PARTITIONS)
@@ -91,10 +92,11 @@ def run_branches(
     job = JobOutput(
         feed.spark, output, "run_branches", branches=names, actor=actor, batch_size=batch_size
     )
-    chosen = {
-        name: _branch(feed.spark, name, f"{job.path}/{name}", actor, batch_size) for name in names
-    }
+    chosen = {name: _branch(feed.spark, name, f"{job.path}/{name}", actor) for name in names}
     feed.run(to_branches(job, batched, list(chosen.values())))
+    for branch in chosen.values():
+        if isinstance(branch.sink, MergeTable):
+            branch.sink.compact()
 
     items = (_items(name, branch.sink.read()) for name, branch in chosen.items())
     return (

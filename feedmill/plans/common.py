@@ -61,7 +61,9 @@ def unpadded_sql(text: str) -> str:
     return rf"regexp_replace({text}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
 
+HASHTAGS_SQL = f"""list_distinct(list_transform(
+    regexp_extract_all(text, '#({RUN_SQL})', 1), lambda tag: {lowercase_sql("tag")}))"""
+
 HASHTAG_USES_SQL = f"""
-SELECT *, unnest(list_distinct(list_transform(
-    regexp_extract_all(text, '#({RUN_SQL})', 1), lambda tag: {lowercase_sql("tag")}))) AS hashtag
+SELECT *, unnest({HASHTAGS_SQL}) AS hashtag
 FROM (SELECT *, row_number() OVER (ORDER BY seq) AS row_id FROM tweets)"""

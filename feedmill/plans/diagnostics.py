@@ -1,19 +1,26 @@
 """Looking inside a job: taps, the load on partitions, and small results as a single file."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.times import as_instant
 from feedmill.operators.partitioning import gather, key_placement, with_partition_index
 from feedmill.operators.rows import keep_equal
 from feedmill.operators.taps import Tap, preview, tap_report
-from feedmill.plans.common import FOLLOWED_ACTOR
+from feedmill.plans.common import FOLLOWED_ACTOR, HASHTAG_USES_SQL, hashtag_uses
 from feedmill.sources.feeds import Feed, table_feed
 from feedmill.sources.tables import TWEET_FIELDS, read_table
-from feedmill.storage import save, scratch_folder
+from feedmill.storage import materialize, save, scratch_folder
+from feedmill.streaming.merge_table import MergeTable, aggregating
 from feedmill.streaming.outputs import DeliveryLog, JobOutput
 
+logger = logging.getLogger(__name__)
+
+TAP_POINTS = ("read", "kept", "emitted")
+
 
 def follow_with_taps(
     tweets: DataFrame,
@@ -72,6 +79,93 @@ def stream_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 STREAM_FIELD_PROFILE_SQL = f"SELECT * EXCLUDE (tap) FROM ({DEBUG_TAP_SQL}) WHERE tap = 'before'"
 
 
+def _point_figures() -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("actor")).alias("null_actors"),
+        F.unix_micros(F.max(as_instant("received_at"))).alias("last_micros"),
+    ]
+
+
+def count_with_taps(
+    feed: Feed, output: str, fields: Sequence[str] = ("actor", "location", "hashtag")
+) -> DataFrame:
+    """Count placed tweets per actor and hashtag, and watch the rows between the job's stages.
+
+    The taps ``read``, ``kept`` and ``emitted`` measure the rows in the job's own pass. For each
+    delivery they print a preview of ``fields`` and add their figures to ``taps``. The result sums
+    those up, beside the same figures for the rows of ``store``.
+    """
+    spark = feed.spark
+    job = JobOutput(spark, output, "count_with_taps")
+    schema = "point string, row_count bigint, null_actors bigint, last_micros bigint"
+    log = DeliveryLog(spark, f"{job.path}/taps", schema)
+    add_up = aggregating("actor", "hashtag", count=F.sum, received_at=F.max)
+    schema = "actor string, hashtag string, count bigint, received_at timestamp_ntz"
+    store = MergeTable(spark, f"{job.path}/store", schema, add_up)
+
+    def figure_rows(figures: dict[str, Sequence]) -> DataFrame:
+        rows = (
+            F.struct(F.lit(point), *(F.lit(figure).cast("long") for figure in figures[point]))
+            for point in figures
+        )
+        listed = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+        return listed.toDF("point", "row_count", "null_actors", "last_micros")
+
+    def count(delivery: DataFrame, number: int) -> None:
+        # The store moves last, so the figures of a delivery that was cut off are taken again.
+        if store.has_applied(number):
+            return
+        taps = {point: Observation() for point in TAP_POINTS}
+        stages = (
+            lambda rows: rows,
+            lambda rows: rows.dropna(subset="location"),
+            lambda rows: hashtag_uses(rows, "*"),
+        )
+        plain = tapped = delivery
+        for tap, stage in zip(taps.values(), stages, strict=True):
+            plain, tapped = stage(plain), stage(tapped).observe(tap, *_point_figures())
+            preview(plain, [field for field in fields if field in plain.columns])
+
+        # Spark drops the figures of a stage that yields nothing, so one blank row joins in.
+        blank = delivery.sparkSession.range(1, numPartitions=1).to(store.schema)
+        uses = tapped.withColumn("count", F.lit(1)).to(store.schema)
+        counts = materialize(add_up(uses.unionByName(blank)), "counts").dropna(subset="hashtag")
+        figures = {point: tuple(tap.get.values()) for point, tap in taps.items()}
+        logger.info("rows, null actors and latest arrival in delivery %d: %s", number, figures)
+        log.write(figure_rows(figures), number)
+        store.write(counts, number)
+
+    unused = set(feed.rows.columns) - {"text", "actor", "location", "received_at", *fields}
+    feed.run(job.each_delivery(feed.rows.drop(*unused), count))
+    stored = store.read().agg(F.lit("stored").alias("point"), *_point_figures())
+    nothing_yet = figure_rows(dict.fromkeys(TAP_POINTS, (0, 0, None)))
+    points = log.read().drop("delivery").unionByName(nothing_yet).unionByName(stored)
+    return points.groupBy("point").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("null_actors").alias("null_actors"),
+        F.timestamp_micros(F.max("last_micros")).alias("last_received_at"),
+    )
+
+
+def stream_stage_taps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows, null actors and the latest arrival at each of the job's four points."""
+    return count_with_taps(table_feed(spark, sf_dir), scratch_folder(spark, "stream_stage_taps"))
+
+
+STREAM_STAGE_TAPS_SQL = f"""
+WITH read AS (FROM tweets), kept AS (FROM tweets WHERE location IS NOT NULL),
+     emitted AS (FROM ({HASHTAG_USES_SQL}) WHERE location IS NOT NULL),
+     stored AS (SELECT actor, max(received_at) AS received_at FROM emitted GROUP BY actor, hashtag)
+""" + " UNION ALL ".join(
+    f"""
+SELECT '{point}' AS point, count(*) AS row_count, count(*) - count(actor) AS null_actors,
+       max(received_at) AS last_received_at
+FROM {point}"""
+    for point in (*TAP_POINTS, "stored")
+)
+
+
 def export_location_totals(tweets: DataFrame, output: str) -> DataFrame:
     """Write the overall counts per location as one file, busiest first."""
     totals = tweets.groupBy("location").count()

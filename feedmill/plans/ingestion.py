@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from feedmill.functions.numbers import parse_counter
 from feedmill.functions.times import as_instant, parse_date, utc_day
 from feedmill.operators.rows import append_columns
+from feedmill.operators.taps import tap_stream
 from feedmill.plans.common import COUNTER_SQL, EVENT_TIME_SQL
-from feedmill.sources.feeds import Feed, table_feed
+from feedmill.sources.feeds import Feed, ordered_table_feed, table_feed
 from feedmill.sources.json_lines import with_string_members
 from feedmill.sources.tables import TWEET_FIELDS
 from feedmill.storage import scratch_folder
@@ -103,7 +104,7 @@ def drop_redeliveries(feed: Feed, output: str) -> DataFrame:
 def stream_drop_redeliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed without replays and without tweets that were sent again."""
     output = scratch_folder(spark, "stream_drop_redeliveries")
-    return drop_redeliveries(table_feed(spark, sf_dir, in_order=True), output).drop("received_at")
+    return drop_redeliveries(ordered_table_feed(spark, sf_dir, "seq"), output).drop("received_at")
 
 
 STREAM_DROP_REDELIVERIES_SQL = f"""
@@ -113,8 +114,12 @@ QUALIFY counter IS NULL OR seq = min(seq) OVER (PARTITION BY source_id, counter)
 
 
 def archive_tweets(feed: Feed, output: str) -> DataFrame:
-    """Archive every row under its day of writing, however late it comes; return the archive."""
-    filed = append_columns(feed.rows, day=utc_day(parse_date("date")))
+    """Archive every row under its day of writing, however late it comes; return the archive.
+
+    On their way, the rows pass the tap ``archived``, which reports in the stream's progress.
+    """
+    tapped = tap_stream(feed.rows, "archived", ["date"])
+    filed = append_columns(tapped, day=utc_day(parse_date("date")))
     feed.run(JobOutput(feed.spark, output, "archive_tweets").append(filed, "day"))
     return feed.spark.read.schema(filed.schema).parquet(output)
 

@@ -1,9 +1,9 @@
 """Streaming jobs whose state reaches across deliveries: totals, windows, marks and sessions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.times import HOUR, as_instant, epoch_hour, hour_start, parse_date, utc_day
+from feedmill.functions.times import HOUR, as_instant, epoch_hour, hour_start, parse_date
 from feedmill.operators.joins import lookup
 from feedmill.operators.running import earlier_max, with_earlier
 from feedmill.operators.sessions import find_sessions, join_sessions
@@ -15,17 +15,12 @@ from feedmill.plans.common import (
     dated,
     hashtag_uses,
 )
-from feedmill.sources.feeds import Feed, table_feed
+from feedmill.sources.feeds import Feed, ordered_table_feed, table_feed
 from feedmill.sources.tables import read_table
-from feedmill.storage import cached, scratch_folder
-from feedmill.streaming.merge_table import (
-    Layout,
-    MergeTable,
-    aggregating,
-    by_day,
-    by_hash,
-    replacing,
-)
+from feedmill.storage import materialize, scratch_folder
+from feedmill.streaming.branching import Branch, to_branches
+from feedmill.streaming.first_sightings import each_first_sighting
+from feedmill.streaming.merge_table import MergeTable, aggregating
 from feedmill.streaming.outputs import DeliveryLog, JobOutput
 
 
@@ -40,9 +35,8 @@ def keep_location_totals(feed: Feed, output: str) -> DataFrame:
         {name: as_instant(name) for name in ("first_received_at", "last_received_at")}
     )
     job = JobOutput(feed.spark, output, "keep_location_totals")
-    table = MergeTable(
-        feed.spark, job.path, totals.schema, by_hash("location", 1), replacing("location")
-    )
+    latest = aggregating("location", total=F.max, first_received_at=F.min, last_received_at=F.max)
+    table = MergeTable(feed.spark, job.path, totals.schema, latest)
     # Spark saves its state only if the changed rows are read, so no repeat may be skipped.
     feed.run(job.each_delivery(totals, lambda changed, _: table.write(changed)))
     return table.read()
@@ -67,10 +61,9 @@ def count_by_home(feed: Feed, actors: DataFrame, output: str) -> DataFrame:
         feed.spark,
         job.path,
         "hour_start timestamp, home string, count bigint, away bigint",
-        by_day("hour_start"),
         aggregating("hour_start", "home", count=F.sum, away=F.sum),
     )
-    homes = current_roster(actors).drop("actor_idx")
+    homes = materialize(current_roster(actors).drop("actor_idx"), "homes")
 
     def add(delivery: DataFrame, number: int) -> None:
         counts = (
@@ -110,54 +103,43 @@ def count_hashtag_windows(
     """Count hashtags in sliding windows by time of writing, and set aside untimely tweets.
 
     A tweet is untimely if it has no valid date or one further than the tolerance from its
-    arrival. Those go to ``set_aside`` and the counts, open windows included, to ``windows``. The
-    feed must come in order of arrival.
+    arrival. Those go to ``set_aside`` and the counts, open windows included, to ``windows``.
+    Each delivery's counts are added to the stored ones, so the feed may come in any order.
     """
-    settings = {
-        "window_minutes": window_minutes,
-        "slide_minutes": slide_minutes,
-        "tolerance_seconds": tolerance_seconds,
-    }
-
-    def is_timely(event_time: Column) -> Column:
-        delay = F.unix_micros(as_instant("received_at")) - F.unix_micros(event_time)
-        return F.coalesce(F.abs(delay) <= tolerance_seconds * 1_000_000, F.lit(False))
-
-    timely = dated(feed.rows).where(is_timely(F.col("event_time"))).select("text", "event_time")
-
-    # One timely tweet can be early and the next late, so the watermark waits for both.
-    watched = timely.withWatermark("event_time", f"{2 * tolerance_seconds + 1} seconds")
-    window = F.window("event_time", f"{window_minutes} minutes", f"{slide_minutes} minutes")
-    counts = (
-        hashtag_uses(watched, "event_time")
-        .groupBy(window, "hashtag")
-        .count()
-        .select(F.col("window.start").alias("window_start"), "hashtag", "count")
+    spark = feed.spark
+    job = JobOutput(
+        spark,
+        output,
+        "count_hashtag_windows",
+        window_minutes=window_minutes,
+        slide_minutes=slide_minutes,
+        tolerance_seconds=tolerance_seconds,
     )
+    delay = F.unix_micros(as_instant("received_at")) - F.unix_micros("event_time")
+    is_timely = F.coalesce(F.abs(delay) <= tolerance_seconds * 1_000_000, F.lit(False))
+    window = F.window("event_time", f"{window_minutes} minutes", f"{slide_minutes} minutes")
 
-    windows = JobOutput(feed.spark, f"{output}/windows", "count_hashtag_windows", **settings)
-    set_aside = JobOutput(feed.spark, f"{output}/set_aside", "set_aside_untimely", **settings)
-    table = MergeTable(
-        feed.spark,
-        windows.path,
-        counts.schema,
-        by_day("window_start"),
-        replacing("window_start", "hashtag"),
-    )
-    counting, _ = feed.run(
-        windows.each_delivery(counts, lambda changed, _: table.write(changed)),
-        set_aside.append(feed.rows.where(~is_timely(parse_date("date")))),
+    def count(tweets: DataFrame) -> DataFrame:
+        uses = hashtag_uses(tweets.where(is_timely), "event_time")
+        counts = uses.groupBy(window, "hashtag").count()
+        return counts.withColumn("window_start", F.col("window.start"))
+
+    windows = MergeTable(
+        spark,
+        f"{job.path}/windows",
+        "window_start timestamp, hashtag string, count bigint",
+        aggregating("window_start", "hashtag", count=F.sum),
     )
-    states = (state for progress in counting.recentProgress for state in progress.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        raise ValueError("some tweets were not counted: the feed is not in order of arrival")
-    return table.read()
+    set_aside = DeliveryLog(spark, f"{job.path}/set_aside", feed.rows.schema)
+    branches = [Branch(count, windows), Branch(lambda tweets: tweets.where(~is_timely), set_aside)]
+    feed.run(to_branches(job, feed.rows.withColumn("event_time", parse_date("date")), branches))
+    return windows.read()
 
 
 def stream_hashtag_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hashtag counts over the last hour, every quarter of an hour."""
     output = scratch_folder(spark, "stream_hashtag_windows")
-    return count_hashtag_windows(table_feed(spark, sf_dir, in_order=True), output)
+    return count_hashtag_windows(table_feed(spark, sf_dir), output)
 
 
 STREAM_HASHTAG_WINDOWS_SQL = f"""
@@ -175,7 +157,8 @@ def find_late_tweets(feed: Feed, output: str, tolerance_seconds: int = 600) -> D
     """Pick out the tweets written long before something that their source had already sent.
 
     Spark's watermark is one for the whole stream and moves only between deliveries. Here each
-    source has a mark of its own that moves with every row. The feed must come in order of ``seq``.
+    source has a mark of its own that moves with every row. Each source must come in order of
+    ``seq``. Copies may come at any time, but a new row out of order fails its delivery.
     """
     job = JobOutput(feed.spark, output, "find_late_tweets", tolerance_seconds=tolerance_seconds)
     late = DeliveryLog(
@@ -187,31 +170,35 @@ def find_late_tweets(feed: Feed, output: str, tolerance_seconds: int = 600) -> D
         feed.spark,
         f"{job.path}/_state/marks",
         "source_id bigint, mark timestamp, last_seq bigint",
-        by_hash("source_id", 1),
         aggregating("source_id", mark=F.max, last_seq=F.max),
     )
 
-    def check(delivery: DataFrame, number: int) -> None:
+    def check(events: DataFrame, number: int) -> None:
         # The marks move last, so a delivery that was cut off is held against the same marks again.
         if marks.has_applied(number):
             return
-        with cached(delivery.distinct()) as events:
-            ordered = with_earlier(events, ["source_id"], ["seq"], ahead=earlier_max("event_time"))
-            behind = F.unix_seconds(F.greatest("mark", "ahead")) - F.unix_seconds("event_time")
-            is_new = F.isnull("last_seq") | (F.col("seq") > F.col("last_seq"))
-            marked = lookup(ordered, marks.read(), "source_id").withColumn("seconds_behind", behind)
-            late.write(marked.where(is_new & (behind > tolerance_seconds)), number)
-            reached = [F.max("event_time").alias("mark"), F.max("seq").alias("last_seq")]
-            marks.write(events.groupBy("source_id").agg(*reached), number)
-
-    feed.run(job.each_delivery(dated(feed.rows).select("seq", "source_id", "event_time"), check))
+        ordered = with_earlier(events, ["source_id"], ["seq"], ahead=earlier_max("event_time"))
+        known = materialize(marks.read(), "marks")
+        marked = lookup(ordered, known, "source_id")
+        behind = F.unix_seconds(F.greatest("mark", "ahead")) - F.unix_seconds("event_time")
+        overtaken = F.concat(F.lit("the feed is not in order of seq at "), F.col("seq"))
+        is_overtaken = F.col("seq") < F.col("last_seq")
+        checked = F.when(is_overtaken, F.raise_error(overtaken)).otherwise(behind)
+        marked = marked.withColumn("seconds_behind", checked)
+        late.write(marked.where(F.col("seconds_behind") > tolerance_seconds), number)
+        reached = [F.max("event_time").alias("mark"), F.max("seq").alias("last_seq")]
+        marks.write(ordered.groupBy("source_id").agg(*reached), number)
+
+    events = dated(feed.rows).select("seq", "source_id", "event_time")
+    feed.run(each_first_sighting(job, events, [], "seq", ["source_id"], check))
     return late.read().drop("delivery")
 
 
 def stream_late_tweets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tweets more than ten minutes behind their source."""
     output = scratch_folder(spark, "stream_late_tweets")
-    return find_late_tweets(table_feed(spark, sf_dir, in_order=True), output)
+    feed = ordered_table_feed(spark, sf_dir, "seq", columns=["seq", "source_id", "date"])
+    return find_late_tweets(feed, output)
 
 
 STREAM_LATE_TWEETS_SQL = f"""
@@ -223,29 +210,6 @@ FROM (SELECT DISTINCT seq, source_id, {EVENT_TIME_SQL} AS event_time FROM tweets
 QUALIFY seconds_behind > 600"""
 
 
-def _by_span(gap_seconds: int) -> Layout:
-    """File each session under its first and last day, counting the gap that follows it.
-
-    Two sessions can join only if those spans overlap, so a delivery leaves other days alone.
-    """
-    last_day = utc_day(F.timestamp_seconds(F.unix_seconds("session_end") + gap_seconds))
-    days = F.format_string("%d_%d", F.unix_date(utc_day("session_start")), F.unix_date(last_day))
-
-    def ends(span: str) -> list[int]:
-        return [int(day) for day in span.split("_")]
-
-    def overlapping(stored: set[str], changed: set[str]) -> set[str]:
-        spans = {name: ends(name) for name in stored}
-        return {
-            name
-            for start, end in map(ends, changed)
-            for name, (first, last) in spans.items()
-            if first <= end and start <= last
-        }
-
-    return Layout("epoch_days", days, overlapping)
-
-
 def keep_sessions(feed: Feed, output: str, gap_seconds: int = 1800) -> DataFrame:
     """Keep a table of each actor's sittings, in which a late tweet can still join two of them."""
     job = JobOutput(feed.spark, output, "keep_sessions", gap_seconds=gap_seconds)
@@ -253,8 +217,7 @@ def keep_sessions(feed: Feed, output: str, gap_seconds: int = 1800) -> DataFrame
         feed.spark,
         job.path,
         "actor string, session_start timestamp, session_end timestamp, count bigint",
-        _by_span(gap_seconds),
-        lambda stored, changes: join_sessions(stored.unionByName(changes), "actor", gap_seconds),
+        lambda pieces: join_sessions(pieces, "actor", gap_seconds),
     )
 
     def add(events: DataFrame, number: int) -> None:

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions.times import as_instant
+from feedmill.functions.numbers import floor_div
+from feedmill.functions.times import HOUR, as_instant
 from feedmill.operators.batching import LARGE_BATCH, with_batch
 from feedmill.operators.counting import aggregate_batches
+from feedmill.operators.joins import lookup
+from feedmill.operators.running import earlier_max, earlier_sum, with_earlier
 from feedmill.plans.common import (
     CURRENT_ROSTER_SQL,
     HASHTAG_USES_SQL,
@@ -15,19 +18,15 @@ from feedmill.plans.common import (
 )
 from feedmill.sources.feeds import Feed, table_feed
 from feedmill.sources.tables import read_table, read_tables
-from feedmill.storage import cached, scratch_folder
-from feedmill.streaming.batch_tables import batch_layout
-from feedmill.streaming.merge_table import DEFAULT_BUCKETS, MergeTable, aggregating, by_hash
+from feedmill.storage import cached, materialize, scratch_folder
+from feedmill.streaming.merge_table import MergeTable, aggregating
 from feedmill.streaming.outputs import JobOutput
 
 
-def _highest_revisions(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each batch's rows of the highest revision; of two equal revisions, the new one."""
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(
-        changes.withColumn("is_new", F.lit(True))
-    )
-    seniority = Window.partitionBy("batch_id").orderBy(F.desc("revision"), F.desc("is_new"))
-    return both.withColumn("place", F.rank().over(seniority)).where(F.col("place") == 1)
+def _highest_revisions(rows: DataFrame) -> DataFrame:
+    """Each batch's rows of the highest revision; of two equal revisions, the later one."""
+    seniority = Window.partitionBy("batch_id").orderBy(F.desc("revision"), F.desc("written"))
+    return rows.withColumn("place", F.rank().over(seniority)).where(F.col("place") == 1)
 
 
 def correct_replayed_batches(
@@ -46,16 +45,21 @@ def correct_replayed_batches(
     table = MergeTable(
         tweets.sparkSession,
         job.path,
-        "batch_id bigint, location string, count bigint, revision int",
-        batch_layout(batch_size),
+        "batch_id bigint, location string, count bigint, revision int, written bigint",
         _highest_revisions,
+        ordered_by="batch_id",
     )
+
+    def store(rows: DataFrame, count: str, revision: int) -> None:
+        stamps = {"revision": F.lit(revision), "written": F.lit(table.version)}
+        table.write(rows.withColumns({"count": F.col(count), **stamps}))
+
     with cached(counts):
-        table.write(counts.withColumns({"count": F.col("rows"), "revision": F.lit(1)}))
+        store(counts, "rows", revision=1)
         replayed = counts.where(F.col("rows") > F.col("tweets")).select("batch_id")
-        corrected = counts.join(replayed, "batch_id", "left_semi")
-        table.write(corrected.withColumns({"count": F.col("tweets"), "revision": F.lit(2)}))
-    return table.read()
+        store(counts.join(replayed, "batch_id", "left_semi"), "tweets", revision=2)
+    table.compact()
+    return table.read().drop("written")
 
 
 def rewrite_replayed_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,22 +76,18 @@ FROM (SELECT *, {batch_sql(100)} AS batch_id FROM tweets) GROUP BY batch_id, loc
 
 
 def keep_hashtag_totals(
-    feed: Feed,
-    output: str,
-    stored_totals: DataFrame | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    feed: Feed, output: str, stored_totals: DataFrame | None = None
 ) -> DataFrame:
     """Add each delivery's hashtag counts to a store of all-time totals, exactly once.
 
     The store starts from a copy of ``stored_totals``, if given. ``added`` is the part of a total
     that came from the feed.
     """
-    job = JobOutput(feed.spark, output, "keep_hashtag_totals", buckets=buckets)
+    job = JobOutput(feed.spark, output, "keep_hashtag_totals")
     store = MergeTable(
         feed.spark,
         job.path,
         "hashtag string, added bigint, total bigint, updated_at timestamp_ntz, inherited boolean",
-        by_hash("hashtag", buckets),
         aggregating("hashtag", added=F.sum, total=F.sum, updated_at=F.max, inherited=F.bool_or),
     )
     if stored_totals is not None:
@@ -130,6 +130,73 @@ FROM stored_totals s FULL JOIN (
 ) USING (hashtag)"""
 
 
+def look_up_past_totals(
+    drafts: DataFrame, subjects: DataFrame, tweets: DataFrame, stored_totals: DataFrame
+) -> DataFrame:
+    """Tell every draft how much its subject had been used at the moment when it was written.
+
+    Drafts are never joined to uses. Both go on one timeline per subject, on which each draft reads
+    the running total at its moment and an hour before. A busy subject's timeline spans many tasks.
+    """
+    named = lookup(drafts, subjects, "subject_idx").select("draft_id", "subject", "epoch_ms")
+    is_complete = F.isnotnull("subject") & F.isnotnull("epoch_ms")
+    hour_before = F.coalesce(F.try_subtract("epoch_ms", F.lit(HOUR * 1000)), "epoch_ms")
+    readings = named.where(is_complete).select(
+        "subject",
+        "draft_id",
+        F.posexplode(F.array(hour_before, "epoch_ms")).alias("step", "moment"),
+    )
+
+    # A use counts from the first whole millisecond that is not before it.
+    uses = hashtag_uses(tweets, as_instant("received_at").alias("time")).toDF("time", "subject")
+    uses = (
+        lookup(uses, subjects.select("subject"), "subject", how="semi")
+        .groupBy("subject", floor_div(F.unix_micros("time") + 999, 1000).alias("moment"))
+        .agg(F.count("*").alias("uses"), F.max("time").alias("time"))
+    )
+    timeline = materialize(uses.unionByName(readings, allowMissingColumns=True), "timeline")
+    seen = with_earlier(
+        timeline,
+        ["subject"],
+        ["moment", "draft_id", "step"],
+        used=earlier_sum("uses"),
+        last_used=earlier_max("time"),
+    )
+    answers = seen.dropna(subset="draft_id").groupBy("draft_id", "subject").agg(
+        F.max("used").alias("used"),
+        (F.max("used") - F.min("used")).alias("last_hour"),
+        F.max("last_used").alias("last_used"),
+    )
+    opening = stored_totals.select(F.col("hashtag").alias("subject"), "total")
+    total = (F.col("used") + F.zeroifnull("total")).alias("total")
+    return (
+        lookup(answers, opening, "subject", costly=True)
+        .select("draft_id", "subject", total, "last_hour", "last_used")
+        .unionByName(named.where(~is_complete).drop("epoch_ms"), allowMissingColumns=True)
+    )
+
+
+def hashtag_totals_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each draft's subject with its total, its last hour's uses and its last use at that time."""
+    tables = read_tables(spark, sf_dir, "drafts", "subjects", "tweets", "stored_totals")
+    return look_up_past_totals(*tables)
+
+
+HASHTAG_TOTALS_AS_OF_SQL = f"""
+WITH asked AS (
+    SELECT draft_id, subject, CAST(epoch_ms AS HUGEINT) * 1000 AS moment,
+           subject IS NOT NULL AND epoch_ms IS NOT NULL AS is_complete
+    FROM drafts LEFT JOIN subjects USING (subject_idx)
+)
+SELECT draft_id, subject, if(is_complete, count(seq) + coalesce(max(s.total), 0), NULL) AS total,
+       if(is_complete, count(seq) FILTER (moment - epoch_us(received_at) < 3600000000), NULL)
+           AS last_hour,
+       max(received_at) AS last_used
+FROM asked LEFT JOIN stored_totals s ON s.hashtag = subject
+LEFT JOIN ({HASHTAG_USES_SQL}) u ON u.hashtag = subject AND epoch_us(received_at) <= moment
+GROUP BY draft_id, subject, is_complete"""
+
+
 def _latest_per_actor(rows: DataFrame) -> DataFrame:
     # A registration has a null time, which sorts before that of any tweet.
     latest = F.max(F.struct("seen_at", "seen_seq", "location")).alias("latest")
@@ -138,22 +205,19 @@ def _latest_per_actor(rows: DataFrame) -> DataFrame:
     return merged.select("actor", "actor_idx", "home", "latest.*")
 
 
-def update_roster(
-    tweets: DataFrame, actors: DataFrame, output: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def update_roster(tweets: DataFrame, actors: DataFrame, output: str) -> DataFrame:
     """Merge each actor's latest reported location into a stored roster, adding unknown actors.
 
     The first run starts the roster from ``actors``. Tweets that were merged before, or are older
     than those, change nothing.
     """
-    job = JobOutput(tweets.sparkSession, output, "update_roster", buckets=buckets)
+    job = JobOutput(tweets.sparkSession, output, "update_roster")
     roster = MergeTable(
         tweets.sparkSession,
         job.path,
         "actor string, actor_idx bigint, home string, "
         "seen_at timestamp_ntz, seen_seq bigint, location string",
-        by_hash("actor", buckets),
-        lambda stored, changes: _latest_per_actor(stored.unionByName(changes)),
+        _latest_per_actor,
     )
     roster.write(current_roster(actors).withColumn("location", F.col("home")), "registrations")
 

@@ -53,7 +53,8 @@ FROM reports LEFT JOIN entries USING (report_id) GROUP BY report_id"""
 
 def read_reported_count(tallies: DataFrame, hashtag: str = WATCHED_HASHTAG) -> DataFrame:
     """Read one hashtag's count from every report, with zero where the report lacks it."""
-    return report_maps(tallies).select(
+    wanted = F.filter("counts", lambda entry: entry["hashtag"] == hashtag)
+    return report_maps(tallies.withColumn("counts", wanted)).select(
         "report_id",
         "batch_id",
         F.map_contains_key("counts", hashtag).alias("present"),

@@ -1,21 +1,23 @@
 """Which hashtags are on the rise: hourly reports, live scores and a live leaderboard."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedmill.functions.numbers import floor_div
 from feedmill.functions.text import hashtags
 from feedmill.functions.times import HOUR, as_instant, epoch_hour, hour_start
-from feedmill.operators.fading import fading_scores, merge_scores, score_at
+from feedmill.operators.fading import fading_scores, merge_scores, running_scores, score_at
+from feedmill.operators.leaderboards import BOARD_SCHEMA, FADED_OUT, leaderboards
 from feedmill.operators.ranking import top_n
 from feedmill.plans.common import EVENT_TIME_SQL, HASHTAG_USES_SQL, dated, hashtag_uses
-from feedmill.sources.feeds import Feed, replay, table_feed
+from feedmill.sources.feeds import Feed, ordered_table_feed, table_feed
 from feedmill.sources.tables import read_table
-from feedmill.storage import scratch_folder
-from feedmill.streaming.merge_table import DEFAULT_BUCKETS, MergeTable, by_hash
+from feedmill.storage import materialize, materialize_measured, scratch_folder
+from feedmill.streaming.merge_table import MergeTable
 from feedmill.streaming.outputs import DeliveryLog, JobOutput
 
 HALF_LIFE = 6 * HOUR
-FADED_OUT = 1e-12
+TICK = HOUR // 4
 
 
 def rank_hourly_trends(
@@ -59,48 +61,29 @@ SELECT hour_start,
 FROM (SELECT *, 24 * count / (24 + baseline) AS score FROM scored) QUALIFY rank <= 5"""
 
 
-class _ScoreStore:
-    """The fading score of every hashtag, in a table.
+def _score_table(spark: SparkSession, path: str, half_life_seconds: int) -> MergeTable:
+    schema = "hashtag string, count bigint, last_seen timestamp, score double"
+    return MergeTable(
+        spark, path, schema, lambda states: merge_scores(states, ["hashtag"], half_life_seconds)
+    )
 
-    Tweets without hashtags are scored under null, so the table also knows the feed's latest time.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, half_life_seconds: int, buckets: int):
-        self._half_life = half_life_seconds
-        self._table = MergeTable(
-            spark,
-            path,
-            "hashtag string, count bigint, last_seen timestamp, score double",
-            by_hash("hashtag", buckets),
-            lambda old, new: merge_scores(old.unionByName(new), "hashtag", half_life_seconds),
-        )
-
-    def add(self, tweets: DataFrame, number: int) -> None:
-        uses = tweets.withColumn("time", as_instant("received_at")).select(
-            "time", F.explode_outer(hashtags("text")).alias("hashtag")
-        )
-        self._table.write(fading_scores(uses, "hashtag", "time", self._half_life), number)
-
-    def current(self) -> DataFrame:
-        """The scores, each also faded to the feed's latest time, ``as_of``."""
-        scores = self._table.read()
-        faded = score_at(F.col("as_of"), self._half_life)
-        return (
-            scores.withColumn("as_of", scores.agg(F.max("last_seen")).scalar())
-            .dropna(subset="hashtag")
-            .withColumn("current_score", F.when(faded < FADED_OUT, 0.0).otherwise(faded))
-        )
-
-
-def keep_trend_scores(
-    feed: Feed, output: str, half_life_seconds: int = HALF_LIFE, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def keep_trend_scores(feed: Feed, output: str, half_life_seconds: int = HALF_LIFE) -> DataFrame:
     """Keep a stored score per hashtag in which every use fades with a half-life."""
-    settings = {"half_life_seconds": half_life_seconds, "buckets": buckets}
-    job = JobOutput(feed.spark, output, "keep_trend_scores", **settings)
-    store = _ScoreStore(feed.spark, job.path, **settings)
-    feed.run(job.each_delivery(feed.rows.select("text", "received_at"), store.add))
-    return store.current().drop("as_of")
+    job = JobOutput(feed.spark, output, "keep_trend_scores", half_life_seconds=half_life_seconds)
+    table = _score_table(feed.spark, job.path, half_life_seconds)
+
+    def add(uses: DataFrame, number: int) -> None:
+        table.write(fading_scores(uses, ["hashtag"], "time", half_life_seconds), number)
+
+    # Tweets without hashtags are scored under null, so the table also knows the feed's latest time.
+    timed = feed.rows.withColumn("time", as_instant("received_at"))
+    uses = timed.select("time", F.explode_outer(hashtags("text")).alias("hashtag"))
+    feed.run(job.each_delivery(uses, add))
+    scores = table.read()
+    faded = score_at(scores.agg(F.max("last_seen")).scalar(), half_life_seconds)
+    current = F.when(faded < FADED_OUT, 0.0).otherwise(faded)
+    return scores.withColumn("current_score", current).dropna(subset="hashtag")
 
 
 def stream_trending_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,19 +107,21 @@ FROM (
 )"""
 
 
-def board_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The hashtags that ``entered``, ``moved`` or ``left`` between two leaderboards."""
-    earlier = before.select("hashtag", F.col("rank").alias("previous_rank"))
+def _board_changes(boards: DataFrame) -> DataFrame:
+    """The rows of leaderboards in which a hashtag ``entered``, ``moved`` or ``left``."""
     change = (
         F.when(F.isnull("previous_rank"), "entered")
         .when(F.isnull("rank"), "left")
         .when(F.col("rank") != F.col("previous_rank"), "moved")
     )
-    return (
-        after.join(earlier, "hashtag", "full")
-        .withColumns({"change": change, "as_of": after.agg(F.max("as_of")).scalar()})
-        .dropna(subset="change")
-    )
+    return boards.select(
+        F.timestamp_seconds("tick").alias("as_of"),
+        F.col("key").alias("hashtag"),
+        change.alias("change"),
+        "rank",
+        "previous_rank",
+        F.col("score").alias("current_score"),
+    ).dropna(subset="change")
 
 
 def publish_trend_changes(
@@ -144,37 +129,60 @@ def publish_trend_changes(
     output: str,
     n: int = 10,
     half_life_seconds: int = HALF_LIFE,
-    buckets: int = DEFAULT_BUCKETS,
+    tick_seconds: int = TICK,
 ) -> DataFrame:
-    """After every delivery, publish how the ``n`` hashtags with the highest live score changed.
+    """Publish how the ``n`` hashtags with the highest live score change from tick to tick.
 
-    ``changes`` gets the hashtags that entered, moved or left, ``boards`` each whole leaderboard
-    and ``scores`` the state behind them.
+    The board at a tick counts the tweets received up to it. Ticks follow the feed's clock, so the
+    changes don't depend on how the feed is split. They go to ``changes`` as soon as a later use
+    arrives, and the result adds those of the tick that is still open. A tweet that comes after its
+    tick was published counts from the open tick on.
     """
-    spark, settings = feed.spark, {"half_life_seconds": half_life_seconds, "buckets": buckets}
-    job = JobOutput(spark, output, "publish_trend_changes", n=n, **settings)
-    store = _ScoreStore(spark, f"{job.path}/scores", **settings)
-    board_schema = "as_of timestamp, hashtag string, rank int, current_score double"
-    boards = DeliveryLog(spark, f"{job.path}/boards", board_schema)
-    changes = DeliveryLog(
-        spark, f"{job.path}/changes", f"{board_schema}, previous_rank int, change string"
-    )
-
-    def publish(tweets: DataFrame, number: int) -> None:
-        store.add(tweets, number)
-        alive = store.current().where(F.col("current_score") > 0)
-        boards.write(top_n(alive, n, [F.desc("current_score"), "hashtag"]), number)
-        before, after = boards.read_delivery(number - 1), boards.read_delivery(number)
-        changes.write(board_changes(before, after), number)
-
-    feed.run(job.each_delivery(feed.rows.select("text", "received_at"), publish))
-    return changes.read().select(
-        "delivery", "as_of", "hashtag", "change", "rank", "previous_rank", "current_score"
-    )
+    if tick_seconds < 1:
+        raise ValueError(f"a tick must last at least one second, not {tick_seconds}")
+    spark, half_life = feed.spark, half_life_seconds
+    settings = {"n": n, "half_life_seconds": half_life, "tick_seconds": tick_seconds}
+    job = JobOutput(spark, output, "publish_trend_changes", **settings)
+    scores = _score_table(spark, f"{job.path}/scores", half_life)
+    state = f"{BOARD_SCHEMA}, is_open boolean"
+    last_boards = DeliveryLog(spark, f"{job.path}/_state/boards", state)
+    changes = DeliveryLog(spark, f"{job.path}/changes", _board_changes(last_boards.read()).schema)
+    tick, is_open = F.col("tick"), F.col("is_open")
+
+    def tick_of(time: str) -> Column:
+        return -floor_div(-F.unix_micros(time), tick_seconds * 1_000_000) * tick_seconds
+
+    def publish(uses: DataFrame, number: int) -> None:
+        # The scores move last, so a delivery that was cut off meets the same scores again.
+        if scores.has_applied(number):
+            return
+        carried = last_boards.read_delivery(number - 1)
+        was_open = F.lit(carried.agg(F.max(tick)).first()[0]).cast("long")
+        ticked = uses.withColumn("tick", F.greatest(tick_of("time"), was_open))
+        gains = materialize(fading_scores(ticked, ["hashtag", "tick"], "time", half_life), "gains")
+        stored = scores.read_matching(gains.select("hashtag").distinct())
+        states = gains.unionByName(stored.withColumn("tick", was_open))
+        running = running_scores(states, "hashtag", "tick", half_life)
+        running = running.select(tick, "hashtag", "score")
+        known = carried.dropna(subset="rank").select(tick, "key", "score").union(running)
+        latest = known.groupBy("tick", "key").agg(F.max("score").alias("score"))
+
+        boards = leaderboards(latest, n, half_life)
+        boards, last = materialize_measured(boards, "boards", tick=F.max(tick))
+        boards = boards.withColumn("is_open", tick == F.lit(last["tick"]))
+        closed = boards.where(~is_open)
+        changes.write(_board_changes(closed.where(tick >= F.coalesce(was_open, tick))), number)
+        is_last_closed = tick == closed.agg(F.max(tick)).scalar()
+        last_boards.write(boards.where(is_open | is_last_closed), number)
+        scores.write(merge_scores(gains.drop("tick"), ["hashtag"], half_life), number)
+
+    uses = hashtag_uses(feed.rows.withColumn("time", as_instant("received_at")), "time")
+    feed.run(job.each_delivery(uses, publish))
+    still_open = last_boards.read_delivery(last_boards.last_delivery()).where(is_open)
+    return changes.read().drop("delivery").unionByName(_board_changes(still_open))
 
 
 def stream_live_trend_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The changes to the top ten that are published when the log is replayed in four parts."""
-    log = read_table(spark, sf_dir, "tweets").select("seq", "text", "received_at")
-    output = scratch_folder(spark, "stream_live_trend_updates")
-    return publish_trend_changes(replay(log, deliveries=4), output)
+    """Every change to the top ten, checked each quarter of an hour, as the log is replayed."""
+    feed = ordered_table_feed(spark, sf_dir, "received_at", columns=["text", "received_at"])
+    return publish_trend_changes(feed, scratch_folder(spark, "stream_live_trend_updates"))

@@ -19,9 +19,9 @@ from feedmill.operators.custom import (
     keep_if,
     with_partition_code,
 )
-from feedmill.operators.joins import lookup
 from feedmill.plans.common import FOLLOWED_ACTOR, batch_sql
 from feedmill.shipping import ship_with_tasks
+from feedmill.sources.shared_tables import share_with_tasks
 from feedmill.sources.tables import read_table, read_tables
 
 ship_with_tasks(__name__)
@@ -31,8 +31,6 @@ logger = logging.getLogger(__name__)
 # A word here is a run of anything but spaces and control characters.
 WORD = re.compile(r"[^\x00-\x20]+")
 
-MAX_SUBJECTS_IN_MEMORY = 100_000
-
 
 def is_short(text: str, max_length: int) -> bool:
     return len(text) <= max_length
@@ -160,9 +158,9 @@ class SubjectTagger:
     subjects: Mapping[str, int]
     position: int = 0
 
-    def tag(self, closing_tag: str | None, subject_idx: int | None = None) -> tuple:
+    def tag(self, closing_tag: str | None) -> tuple:
         self.position += 1
-        return self.subjects.get(closing_tag, subject_idx), self.partition_idx, self.position
+        return self.subjects.get(closing_tag), self.partition_idx, self.position
 
     def close(self) -> None:
         logger.info("partition %d tagged %d tweets", self.partition_idx, self.position)
@@ -171,23 +169,20 @@ class SubjectTagger:
 def tag_subjects(tweets: DataFrame, subjects: DataFrame) -> DataFrame:
     """Run Python with a per-partition setup: look up closing hashtags and number the rows.
 
-    A catalogue too large to hold in every task is joined to the tweets beforehand instead.
+    Each setup loads the subjects from the shared folder by itself.
     """
-    text = F.col("text")
-    closing_tag = F.when(text.contains("#"), F.substring_index(text, "#", -1))
-    rows, fields = tweets.withColumn("_subject", closing_tag), ["_subject"]
-    indexes = subjects.groupBy("subject").agg(F.min("subject_idx")).toDF("_subject", "_index")
-    known = dict(indexes.limit(MAX_SUBJECTS_IN_MEMORY + 1).collect())
-    if len(known) > MAX_SUBJECTS_IN_MEMORY:
-        rows, fields, known = lookup(rows, indexes, "_subject"), indexes.columns, {}
-    shared = tweets.sparkSession.sparkContext.broadcast(known)
-    code = PartitionCode(
-        setup=lambda partition_idx: SubjectTagger(partition_idx, shared.value),
-        row=SubjectTagger.tag,
-        teardown=SubjectTagger.close,
-        output="subject_idx bigint, partition_idx int, position bigint",
-    )
-    return with_partition_code(rows.select("seq", *fields), code, fields).drop(*fields)
+    indexes = subjects.groupBy("subject").agg(F.min("subject_idx").alias("subject_idx"))
+    load_indexes = share_with_tasks(indexes, "subjects")
+
+    def setup(partition_idx: int) -> SubjectTagger:
+        columns = load_indexes().to_pydict()
+        return SubjectTagger(partition_idx, dict(zip(*columns.values(), strict=True)))
+
+    output = "subject_idx bigint, partition_idx int, position bigint"
+    code = PartitionCode(setup, SubjectTagger.tag, SubjectTagger.close, output)
+    closing_tag = F.when(F.col("text").contains("#"), F.substring_index("text", "#", -1))
+    rows = tweets.select("seq", closing_tag.alias("closing_tag"))
+    return with_partition_code(rows, code, ["closing_tag"]).drop("closing_tag")
 
 
 def partition_context(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,18 +4,23 @@ A *delivery* is one Spark micro-batch: whatever rows happened to be waiting. A *
 stretch of log positions. One delivery can hold many batches, and one batch can span deliveries.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain, zip_longest
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from feedmill import storage
-from feedmill.sources.tables import SCHEMAS, table_path
+from feedmill.functions.times import as_instant
+from feedmill.operators.joins import estimated_bytes
+from feedmill.sources.tables import SCHEMAS, read_table, table_path
+from feedmill.streaming.outputs import JobOutput
 
 BYTES_PER_PARTITION = 128 * 2**20
 
@@ -30,23 +35,47 @@ def _started(writers: Sequence[DataStreamWriter]) -> Iterator[list[StreamingQuer
         yield queries
 
 
+def _release_parts(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Move the waiting parts of a `replay` into its inbox, one at each step."""
+    names = storage.child_names(spark, f"{folder}/waiting")
+    for part in sorted(int(name.removeprefix("part=")) for name in names if "=" in name):
+        yield storage.rename(spark, f"{folder}/waiting/part={part}", f"{folder}/inbox/{part}")
+
+
 @dataclass(frozen=True)
 class Feed:
     """A streaming DataFrame from any source.
 
     Jobs work through what is waiting and then return. With ``every``, an interval such as
-    ``"30 seconds"``, they keep running instead.
+    ``"30 seconds"``, they keep running instead. ``replays`` are the folders of any `replay`
+    that the rows come from.
     """
 
     rows: DataFrame
     every: str | None = None
+    replays: tuple[str, ...] = ()
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    def alongside(self, other: "Feed") -> "Feed":
+        """This feed at its own pace, able to run streams that also read ``other``."""
+        return replace(self, replays=self.replays + other.replays)
+
+    def _play_back(self, writers: Sequence[DataStreamWriter]) -> list[StreamingQuery]:
+        steps = zip_longest(*(_release_parts(self.spark, folder) for folder in self.replays))
+        with _started(writers) as queries:
+            # The first turn finishes a part that was released before a stop.
+            for _ in chain([()], steps):
+                for query in queries:
+                    query.processAllAvailable()
+        return queries
+
     def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
         """Run streams made from this feed side by side. If one fails, all are stopped."""
+        if self.replays:
+            return self._play_back(writers)
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         with _started([writer.trigger(**pace) for writer in writers]) as queries:
             running = queries
@@ -97,17 +126,10 @@ def delivery_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions")) * BYTES_PER_PARTITION
 
 
-def table_feed(
-    spark: SparkSession, folder: str, table: str = "tweets", in_order: bool = False
-) -> Feed:
-    """One of a folder's tables as a feed, read in place in deliveries that suit the session.
-
-    A table's files can hold its rows in any order. For a job that needs them ``in_order``, they
-    therefore all come in one delivery.
-    """
-    size = delivery_bytes(spark)
+def table_feed(spark: SparkSession, folder: str, table: str = "tweets") -> Feed:
+    """One of a folder's tables as a feed, read in place in deliveries that suit the session."""
     path = table_path(folder, table)
-    return file_feed(spark, path, table, bytes_per_delivery=None if in_order else size)
+    return file_feed(spark, path, table, bytes_per_delivery=delivery_bytes(spark))
 
 
 def counter_feed(spark: SparkSession, batch_size: int, every: str | None = None) -> Feed:
@@ -119,35 +141,66 @@ def counter_feed(spark: SparkSession, batch_size: int, every: str | None = None)
     return Feed(numbers.select((F.col("value") + 1).alias("seq")), every)
 
 
-@dataclass(frozen=True, kw_only=True)
-class _Replay(Feed):
-    folder: str
-
-    def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
-        waiting = f"{self.folder}/waiting"
-        names = storage.child_names(self.spark, waiting)
-        parts = sorted(int(name.removeprefix("part=")) for name in names if "=" in name)
-        with _started(writers) as queries:
-            for part in parts:
-                storage.rename(self.spark, f"{waiting}/part={part}", f"{self.folder}/inbox/{part}")
-                for query in queries:
-                    query.processAllAvailable()
-        return queries
-
-
-def replay(log: DataFrame, deliveries: int, position: str = "seq") -> Feed:
-    """A feed that plays a stored log back in order, in deliveries of about equal size.
+def _range_ends(log: DataFrame, position: Column, parts: int, at_least: int) -> list[int]:
+    """The last position of each of about ``parts`` ranges that hold equally many rows."""
+    shares = [part / parts for part in range(1, parts + 1)]
+    ends = set(log.agg(F.percentile_approx(position, shares, 100 * parts)).first()[0] or [])
+    # A flood of copies can take up several shares.
+    while 0 < len(ends) < at_least:
+        (spare,) = log.where(~position.isin(ends)).agg(F.min(position)).first()
+        if spare is None:
+            break
+        ends.add(spare)
+    return sorted(ends)
+
+
+def _range_of(position: Column, ends: Sequence[int], first: int = 0) -> Column:
+    if len(ends) <= 1:
+        return F.lit(first)
+    half = len(ends) // 2
+    lower = _range_of(position, ends[:half], first)
+    upper = _range_of(position, ends[half:], first + half)
+    return F.when(position <= ends[half - 1], lower).otherwise(upper)
+
+
+def replay(
+    log: DataFrame,
+    folder: str,
+    order: str = "seq",
+    *,
+    bytes_per_delivery: int | None = None,
+    at_least: int = 1,
+) -> Feed:
+    """A feed that plays a stored log back by ``order``: an integer or a time, and never null.
 
-    Use it to see what a live job would have published along the way. The log is copied once,
-    without a shuffle, and each delivery is as many files as there were tasks holding its rows.
+    Files promise no order, so the log is copied once to ``folder``, without a shuffle, in ranges
+    of about ``bytes_per_delivery``. There are ``at_least`` that many if the log has enough
+    different positions. Each range is one delivery. To resume a job, replay the same folder.
     """
-    if deliveries < 1:
-        raise ValueError(f"a replay needs at least one delivery, not {deliveries}")
+    if at_least < 1:
+        raise ValueError(f"a replay needs at least one delivery, not {at_least}")
     spark = log.sparkSession
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    ends = log.select(position).distinct().agg(F.percentile_approx(position, shares)).first()[0]
-    part = F.size(F.filter(F.lit((ends or [])[:-1]), lambda end: end < F.col(position)))
-    folder = storage.scratch_folder(spark, "replay")
-    log.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/waiting")
-    storage.make_folder(spark, f"{folder}/inbox")
-    return _Replay(spark.readStream.schema(log.schema).parquet(f"{folder}/inbox/*"), folder=folder)
+    folder = JobOutput(spark, folder, "replay", order=order, columns=log.columns).path
+    if not storage.exists(spark, f"{folder}/waiting"):
+        is_time = isinstance(log.schema[order].dataType, TimestampNTZType)
+        position = F.unix_micros(as_instant(order)) if is_time else F.col(order)
+        parts = math.ceil(estimated_bytes(log) / (bytes_per_delivery or delivery_bytes(spark)))
+        ends = _range_ends(log, position, max(parts, at_least), at_least)
+        copy = storage.OwnFolder(spark, folder, "_copy")
+        in_ranges = log.withColumn("part", _range_of(position, ends))
+        in_ranges.write.partitionBy("part").parquet(copy.path)
+        storage.make_folder(spark, f"{folder}/inbox")
+        copy.move(f"{folder}/waiting")
+    return Feed(spark.readStream.schema(log.schema).parquet(f"{folder}/inbox/*"), replays=(folder,))
+
+
+def ordered_table_feed(
+    spark: SparkSession,
+    folder: str,
+    order: str,
+    table: str = "tweets",
+    columns: Sequence[str] = ("*",),
+) -> Feed:
+    """A `replay` of one of a folder's tables, or of some of its columns, for a single run."""
+    log = read_table(spark, folder, table).select(*columns)
+    return replay(log, storage.scratch_folder(spark, "replay"), order)

@@ -1,11 +1,46 @@
 """Strict reading of lines that should each hold one JSON object."""
 
+import json
+import re
 from collections.abc import Sequence
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.rows import append_columns
+from feedmill.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# A string, a run of anything but strings and brackets, or a bracket.
+JSON_PART = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++|.', re.DOTALL)
+
+
+def _strict_value(text: str) -> object:
+    # Numbers are checked but never converted, and int() refuses NaN and Infinity.
+    return json.loads(text, parse_int=len, parse_float=len, parse_constant=int)
+
+
+def _only_members(line: str, names: Sequence[str]) -> str | None:
+    """A valid object cut down to the named string members, or None if it isn't valid.
+
+    Inner values are checked and dropped as they close, so that any depth is accepted.
+    """
+    unclosed: list[list[str]] = [[]]
+    try:
+        for part in JSON_PART.findall(line):
+            if part in ("[", "{"):
+                unclosed.append([])
+            unclosed[-1].append(part)
+            if part in ("]", "}") and len(unclosed) > 2:
+                _strict_value("".join(unclosed.pop()))
+                unclosed[-1].append(" 0 ")
+        members = _strict_value("".join(chain.from_iterable(unclosed)))
+    except (ValueError, RecursionError):
+        return None
+    return json.dumps({name: members[name] for name in names if isinstance(members.get(name), str)})
 
 
 def with_string_members(lines: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
@@ -14,16 +49,29 @@ def with_string_members(lines: DataFrame, column: str, names: Sequence[str]) ->
     ``is_object`` says whether the line is exactly one standard JSON object. Spark's parser ignores
     whatever follows the first value, so the line is parsed as the first element of an array whose
     second is the line's own hash. That hash comes second only if the line was one value.
+
+    Spark also refuses very long numbers, deep nesting and repeated names, wherever they are. Only
+    the lines that it refuses are therefore shown to Python's parser.
     """
-    seal = F.xxhash64(column).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), column, F.lit(',"'), seal, F.lit('"]')))
+    line, seal = F.col(column), F.xxhash64(column).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), seal, F.lit('"]')))
     is_one_value = F.try_variant_get("_sealed", "$[1]", "string").eqNullSafe(seal)
-    is_object = is_one_value & F.col(column).rlike(r"\A\s*\{")
+    opens_object = line.rlike(r"\A\s*\{")
+
+    @F.arrow_udf("string")
+    def second_opinion(refused: pa.Array) -> pa.Array:
+        texts = refused.to_numpy(zero_copy_only=False)
+        return pa.array([text and _only_members(text, names) for text in texts], pa.string())
 
     def member(name: str) -> Column:
-        value = F.try_variant_get("_sealed", f"$[0].{name}", "variant")
-        is_string = F.col("is_object") & (F.schema_of_variant(value) == "STRING")
-        return F.when(is_string, value.cast("string"))
+        value = F.try_variant_get("_object", f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
-    parsed = append_columns(lines.withColumn("_sealed", sealed), is_object=is_object)
-    return append_columns(parsed, **{name: member(name) for name in names}).drop("_sealed")
+    found = F.coalesce(
+        F.when(opens_object & is_one_value, F.try_variant_get("_sealed", "$[0]", "variant")),
+        F.try_parse_json(second_opinion(F.when(opens_object & ~is_one_value, line))),
+    )
+    parsed = lines.withColumn("_sealed", sealed).withColumn("_object", found)
+    members = {name: member(name) for name in names}
+    parsed = append_columns(parsed, is_object=F.isnotnull("_object"), **members)
+    return parsed.drop("_sealed", "_object")

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -92,21 +93,30 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
 
+    def move(self, path: str) -> None:
+        rename(self._spark, self.path, path)
+        self.path = path
+
     def remove(self) -> None:
         files, location = _locate(self._spark, self.path)
         files.delete(location, True)
 
 
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process, which Python removes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="feedmill-", ignore_cleanup_errors=True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedmill-"))
-    return context.getCheckpointDir()
+    return _local_root().name
 
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)

@@ -4,25 +4,18 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.operators.counting import merge_count_maps
-from feedmill.streaming.merge_table import Layout, MergeTable, aggregating, by_range
+from feedmill.streaming.merge_table import MergeTable, aggregating
 
-POSITIONS_PER_SEGMENT = 10_000_000
 
-
-def batch_layout(batch_size: int) -> Layout:
-    """File batches by stretches of the log; a folder per batch would hold a handful of rows."""
-    return by_range("batch_id", max(POSITIONS_PER_SEGMENT // batch_size, 1))
-
-
-def counts_table(spark: SparkSession, path: str, key: str, batch_size: int) -> MergeTable:
+def counts_table(spark: SparkSession, path: str, key: str) -> MergeTable:
     """A table with one ``count`` per batch and value of the text column ``key``."""
     schema = f"batch_id bigint, {key} string, count bigint"
-    combine = aggregating("batch_id", key, count=F.sum)
-    return MergeTable(spark, path, schema, batch_layout(batch_size), combine)
+    add_up = aggregating("batch_id", key, count=F.sum)
+    return MergeTable(spark, path, schema, add_up, ordered_by="batch_id")
 
 
 def maps_table(
-    spark: SparkSession, path: str, name: str, batch_size: int, per_partition: bool = False
+    spark: SparkSession, path: str, name: str, per_partition: bool = False
 ) -> MergeTable:
     """A table with one count map called ``name`` per batch, or per batch and partition."""
     keys = {"batch_id": "bigint", **({"partition_idx": "int"} if per_partition else {})}
@@ -31,6 +24,6 @@ def maps_table(
         spark,
         path,
         ", ".join(f"{column} {kind}" for column, kind in columns.items()),
-        batch_layout(batch_size),
-        lambda stored, changes: merge_count_maps(stored.unionByName(changes), list(keys), name),
+        lambda rows: merge_count_maps(rows, list(keys), name),
+        ordered_by="batch_id",
     )

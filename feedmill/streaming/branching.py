@@ -28,6 +28,8 @@ def write_branches(delivery: DataFrame, number: int, branches: Sequence[Branch])
     delivery can simply be written again.
     """
     with cached(delivery):
+        # Branches that met an empty cache would each read the source for themselves.
+        delivery.count()
         writes = [partial(each.sink.write, each.compute(delivery), number) for each in branches]
         side_by_side(delivery.sparkSession, *writes)
 

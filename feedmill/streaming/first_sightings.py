@@ -9,11 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedmill.operators.bitsets import not_in, pack
 from feedmill.operators.ranking import top_n
 from feedmill.storage import cached
-from feedmill.streaming.merge_table import MergeTable, aggregating, by_range
+from feedmill.streaming.merge_table import MergeTable, aggregating
 from feedmill.streaming.outputs import JobOutput
 
-WORDS_PER_SEGMENT = 2**18
-
 
 def each_first_sighting(
     output: JobOutput,
@@ -26,15 +24,14 @@ def each_first_sighting(
     """A stream that hands ``handle`` the first row, by ``order``, of each ``keys`` and ``number``.
 
     Spark's ``dropDuplicates`` keeps an arbitrary copy and a state entry per row for ever. This
-    keeps one bit per row under the output's ``_state`` and reads only the stretches of bits that
-    a delivery touches. The bits are set after ``handle`` returns, so a delivery that was cut off
-    is handed over again with the same rows. Keys and numbers must not be null.
+    keeps one bit per row under the output's ``_state``. A delivery appends its own bits and looks
+    up only the stretches that it touches. The bits are set after ``handle`` returns, so a delivery
+    that was cut off is handed over again with the same rows. Keys and numbers must not be null.
     """
     seen = MergeTable(
         rows.sparkSession,
         f"{output.path}/_state/seen",
         pack(rows, keys, number).schema,
-        by_range("word", WORDS_PER_SEGMENT),
         aggregating(*keys, "word", bits=F.bit_or),
     )
 
@@ -43,7 +40,10 @@ def each_first_sighting(
             return
         firsts = top_n(delivery, 1, order, [*keys, number], "_copy").drop("_copy")
         with cached(pack(delivery, keys, number)) as arrived:
-            handle(not_in(firsts, seen.read_reached(arrived), keys, number), delivery_number)
+            ends = arrived.agg(F.min("word"), F.max("word")).first()
+            in_range = F.col("word").between(*map(F.lit, ends))
+            known = seen.read_matching(arrived.select(*keys, "word"), in_range)
+            handle(not_in(firsts, known, keys, number), delivery_number)
             seen.write(arrived, delivery_number)
 
     return output.each_delivery(rows, sift)

@@ -1,89 +1,73 @@
-"""Merging changes into a partitioned Parquet table exactly once.
+"""Adding changes to a Parquet table exactly once, at a cost that follows the change.
 
-The table is plain Parquet that any reader can open. It also serves as the job's state, so rows
-that are done with cost no memory, and a change however late still finds them.
+The table also serves as the job's state, so rows that are done with cost no memory, and a change
+however late still finds them.
 """
 
-import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill import storage
-from feedmill.functions.numbers import floor_div
-from feedmill.functions.times import utc_day
-from feedmill.streaming.outputs import replace_folders
 
-# Ranges wrap after this many folders, so that scattered keys cannot make a folder each.
-MAX_SEGMENTS = 4096
+# A table without an order merges its smaller parts when it has this many.
+MAX_PARTS = 12
 
-DEFAULT_BUCKETS = 8
+# Reduces rows with equal keys to one. Reducing in several steps must give the same result.
+Reduce = Callable[[DataFrame], DataFrame]
 
-# The tasks that share the writing of one folder, until Spark finds it large enough for more.
-WRITERS_PER_FOLDER = 8
 
-# The name that Spark gives the folder of a null partition value.
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+def aggregating(*keys: str, **measures: Callable[[str], Column]) -> Reduce:
+    """Reduce rows with equal keys with an aggregate for each column."""
+    named = [aggregate(name).alias(name) for name, aggregate in measures.items()]
+    return lambda rows: rows.groupBy(*keys).agg(*named)
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How rows are filed: the partition column's ``name`` and its ``value`` for a row.
-
-    ``reached(stored, changed)`` picks the stored folders whose rows can be affected by changes
-    filed under ``changed``. Usually those are the same folders.
-    """
+class Part(NamedTuple):
+    """A folder that never changes and holds each of its keys once, all from ``low`` to ``high``."""
 
     name: str
-    value: Column
-    reached: Callable[[set[str], set[str]], set[str]] = set.intersection
-
-
-def by_range(column: str, width: int) -> Layout:
-    """File ``width`` consecutive values together, for keys that grow as the feed advances."""
-    return Layout("segment", F.pmod(floor_div(F.col(column), width), F.lit(MAX_SEGMENTS)))
-
-
-def by_day(column: str) -> Layout:
-    """File rows under the UTC day of a timestamp."""
-    return Layout("day", utc_day(column))
-
-
-def by_hash(column: str, buckets: int) -> Layout:
-    """File rows by the hash of a key that has no useful order. A large change reaches them all."""
-    if buckets < 1:
-        raise ValueError(f"the number of buckets must be at least 1, not {buckets}")
-    return Layout("bucket", F.pmod(F.xxhash64(column), F.lit(buckets)))
+    rows: int
+    low: int = -(2**63)
+    high: int = 2**63 - 1
 
 
-def aggregating(*keys: str, **measures: Callable[[str], Column]) -> Combine:
-    """Reduce stored and new rows with equal keys to one, with an aggregate for each column."""
-    named = [aggregate(name).alias(name) for name, aggregate in measures.items()]
-    return lambda stored, changes: stored.unionByName(changes).groupBy(*keys).agg(*named)
-
+def _overlapping_groups(parts: Iterable[Part]) -> list[list[Part]]:
+    groups, reach = [], -(2**63)
+    for part in sorted(parts, key=lambda part: part.low):
+        if not groups or part.low > reach:
+            groups.append([])
+        groups[-1].append(part)
+        reach = max(reach, part.high)
+    return groups
 
-def replacing(*keys: str) -> Combine:
-    """Let the new rows for a key take the place of all stored rows for it."""
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        replaced = changes.select(F.struct(*keys).alias("_replaced"))
-        same_key = [F.col(key).eqNullSafe(F.col("_replaced")[key]) for key in keys]
-        return stored.join(replaced, same_key, "left_anti").unionByName(changes)
+def _worth_merging(parts: Iterable[Part], rows: int, at_least: int = 0) -> list[Part]:
+    """The smallest parts, up to one that is over twice the size of all before it and ``rows``.
 
-    return combine
+    A row's part therefore grows by a constant factor each time that it is written again.
+    """
+    chosen = []
+    for part in sorted(parts, key=lambda part: part.rows):
+        if part.rows <= 2 * rows or len(chosen) < at_least or part.low == part.high:
+            chosen.append(part)
+            rows += part.rows
+    return chosen
 
 
 class MergeTable:
-    """A table with one writer, in which a change rewrites only the folders that it reaches.
+    """A table with one writer. A change is appended as a part, and `read` reduces the parts.
 
-    The merged folders are first written to ``_staged``, then copied into place, and then the
-    change gets a receipt in ``_applied``. A stop before staging ends leaves the table as it was;
-    after a later stop, the next write finishes the copy.
+    Name as ``ordered_by`` an integer key, never null, that grows as the feed advances. A change
+    then absorbs the small parts that its keys overlap and keeps its last key apart for the next
+    change, so that an ordered feed stores each key once and rewrites one key per change.
+
+    Parts are written to ``_staged``, take effect together through one file in ``_versions``, and
+    are then renamed into place. Parts that are no longer needed are removed if this writer made
+    them, and otherwise set aside in ``_retired``, which nothing reads.
     """
 
     def __init__(
@@ -91,96 +75,125 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        layout: Layout,
-        combine: Combine,
+        reduce: Reduce,
+        ordered_by: str | None = None,
     ):
-        self._spark, self._path, self._layout, self._combine = spark, path, layout, combine
+        self._spark, self._path, self._reduce, self._order = spark, path, reduce, ordered_by
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._staging, self._receipts = f"{path}/_staged", f"{path}/_applied"
+        self._own: dict[str, storage.OwnFolder] = {}
+        self._is_recovered = False
         storage.make_folder(spark, path)
+        names = storage.child_names(spark, f"{path}/_versions")
+        self.version = max((int(name) for name in names if name.isdigit()), default=0)
+        state = storage.read_json(spark, f"{path}/_versions/{self.version}") if self.version else {}
+        self._parts = [Part(*part) for part in state.get("parts", [])]
+        self._last_number, self._names = state.get("last_number", -1), state.get("names", [])
 
     def read(self) -> DataFrame:
-        """All stored rows; none until the first change has been applied in full."""
-        return self._read([] if self._is_new() else [self._path])
+        """All rows as of the last change that took effect, each key once."""
+        groups = _overlapping_groups(self._parts)
+        alone = self._read(group[0] for group in groups if len(group) == 1)
+        mixed = [part for group in groups if len(group) > 1 for part in group]
+        return alone.unionByName(self._reduced(self._read(mixed))) if mixed else alone
+
+    def read_matching(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
+        """The rows that match a row of ``keys`` in all its columns; no others are reduced.
 
-    def read_reached(self, changes: DataFrame) -> DataFrame:
-        """The stored rows in the folders that ``changes`` would reach."""
-        reached = [] if self._is_new() else self._reached(self._changed(changes))
-        return self._read(map(self._folder, reached))
+        ``where`` is a condition on those columns that lets the scan skip stored rows.
+        """
+        stored = self._read(self._parts).where(F.lit(True) if where is None else where)
+        return self._reduced(stored.join(keys, keys.columns, "left_semi"))
 
-    def has_applied(self, change: int | str) -> bool:
-        """Whether a change is in the table, after finishing any that was interrupted."""
-        for name in storage.child_names(self._spark, self._staging):
-            self._publish(f"{self._staging}/{name}")
-        return storage.exists(self._spark, self._receipt(change))
+    def has_applied(self, change: int | str | None) -> bool:
+        """Whether the change of that name or number is in the table. Numbers come in order."""
+        return change <= self._last_number if isinstance(change, int) else change in self._names
 
     def write(self, changes: DataFrame, change: int | str | None = None) -> None:
-        """Merge ``changes`` in, unless a change of that name or number has been applied.
+        """Add ``changes``, unless a change of that name or number has been applied.
 
-        ``changes`` must be fit to store as they are: a table that has no rows yet takes them
-        without combining. Columns that they lack are null.
+        ``changes`` must hold each key once. Columns that they lack are null.
         """
         changes = changes.to(self.schema)
-        change = uuid.uuid4().hex if change is None else change
+        self._recover()
         if self.has_applied(change):
             return
-        if self._is_new():
-            # Nothing can be lost yet, so the first change, often a long backlog, is written once.
-            replace_folders(self._filed(changes), self._path, self._layout.name)
-            storage.make_folder(self._spark, self._receipt(change))
-            return
-
-        staged = storage.OwnFolder(self._spark, self._staging, "change")
-        with storage.cached(changes):
-            if not (changed := self._changed(changes)):
-                return
-            reached = self._reached(changed)
-            merged = self._combine(self._read(map(self._folder, reached)), changes)
-            self._filed(merged).write.partitionBy(self._layout.name).parquet(staged.path)
-        note = {"change": change, "reached": reached}
-        storage.write_json(self._spark, f"{staged.path}/_change.json", note)
-        self._publish(staged.path)
-        staged.remove()
-
-    def _publish(self, staged: str) -> None:
-        if not storage.exists(self._spark, f"{staged}/_change.json"):
-            return
-        note = storage.read_json(self._spark, f"{staged}/_change.json")
-        if storage.exists(self._spark, self._receipt(note["change"])):
-            return
-        if filled := self._values(staged):
-            rows = self._read([staged]).withColumn(self._layout.name, self._layout.value)
-            replace_folders(rows, self._path, self._layout.name)
-        for emptied in set(note["reached"]) - filled:
-            self._read([]).write.mode("overwrite").parquet(self._folder(emptied))
-        storage.make_folder(self._spark, self._receipt(note["change"]))
-
-    def _is_new(self) -> bool:
-        return not any(storage.child_names(self._spark, self._receipts))
-
-    def _receipt(self, change: int | str) -> str:
-        return f"{self._receipts}/{change}"
-
-    def _folder(self, value: str) -> str:
-        return f"{self._path}/{self._layout.name}={value}"
-
-    def _values(self, table: str) -> set[str]:
-        prefix = f"{self._layout.name}="
-        names = storage.child_names(self._spark, table)
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-
-    def _changed(self, changes: DataFrame) -> set[str]:
-        folders = changes.select(self._layout.value.cast("string")).distinct()
-        return {value or NULL_FOLDER for (value,) in folders.collect()}
-
-    def _reached(self, changed: set[str]) -> list[str]:
-        return sorted(self._layout.reached(self._values(self._path), changed))
-
-    def _read(self, paths: Iterable[str]) -> DataFrame:
-        return storage.read_folders(self._spark, self.schema, paths)
-
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        name = self._layout.name
-        writer = (F.spark_partition_id() % WRITERS_PER_FOLDER).alias("_writer")
-        placed = rows.select(*self.schema.names, self._layout.value.alias(name), writer)
-        return placed.hint("REBALANCE", name, "_writer").drop("_writer")
+        if self._order and self._parts:
+            with storage.cached(changes):
+                self._write_in_order(changes, change)
+        else:
+            is_full = len(self._parts) >= MAX_PARTS
+            merged = _worth_merging(self._parts, 0, MAX_PARTS // 2) if is_full else []
+            self._commit(self._stage(self._with(merged, changes)), merged, change)
+
+    def compact(self) -> None:
+        """Merge the parts that overlap, so that any Parquet reader finds each key once."""
+        self._recover()
+        for group in _overlapping_groups(self._parts):
+            if len(group) > 1:
+                last = max(part.high for part in group)
+                self._commit(self._stage(self._reduced(self._read(group)), last), group, None)
+
+    def _write_in_order(self, changes: DataFrame, change: int | str | None) -> None:
+        rows, low, high = changes.agg(F.count("*"), F.min(self._order), F.max(self._order)).first()
+        if rows:
+            reached = (part for part in self._parts if part.low <= high and low <= part.high)
+            merged = _worth_merging(reached, rows)
+            last = max([high, *(part.high for part in merged)])
+            self._commit(self._stage(self._with(merged, changes), last), merged, change)
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return self._reduce(rows).select(*self.schema.names)
+
+    def _with(self, parts: Sequence[Part], changes: DataFrame) -> DataFrame:
+        return self._reduced(self._read(parts).unionByName(changes)) if parts else changes
+
+    def _read(self, parts: Iterable[Part]) -> DataFrame:
+        staged = set(storage.child_names(self._spark, f"{self._path}/_staged"))
+        names = (f"_staged/{part.name}" if part.name in staged else part.name for part in parts)
+        return storage.read_folders(self._spark, self.schema, (f"{self._path}/{n}" for n in names))
+
+    def _stage(self, rows: DataFrame, last_key: int | None = None) -> list[Part]:
+        """Write ``rows`` as one part, or as two if their ``last_key`` is given."""
+        if last_key is not None:
+            is_last = F.col(self._order) == last_key
+            return self._stage(rows.where(~is_last)) + self._stage(rows.where(is_last))
+        folder = storage.OwnFolder(self._spark, f"{self._path}/_staged", "part=p")
+        extent = [F.min(self._order), F.max(self._order)] if self._order else []
+        observed = Observation()
+        rows.observe(observed, F.count("*"), *extent).write.parquet(folder.path)
+        part = Part(folder.path.rpartition("/")[2], *observed.get.values())
+        if not part.rows:
+            folder.remove()
+            return []
+        self._own[part.name] = folder
+        return [part]
+
+    def _commit(self, added: list[Part], replaced: list[Part], change: int | str | None) -> None:
+        parts = [*(part for part in self._parts if part not in replaced), *added]
+        number = change if isinstance(change, int) else self._last_number
+        names = [*self._names, change] if isinstance(change, str) else self._names
+        state = {"parts": parts, "last_number": number, "names": names}
+        storage.write_json(self._spark, f"{self._path}/_versions/{self.version + 1}", state)
+        self._parts, self._last_number, self._names = parts, number, names
+        self.version += 1
+        for part in added:
+            self._own[part.name].move(f"{self._path}/{part.name}")
+        for part in replaced:
+            if part.name in self._own:
+                self._own.pop(part.name).remove()
+            else:
+                self._move(part.name, self._path, f"{self._path}/_retired")
+
+    def _recover(self) -> None:
+        """Before this writer's first change, make the folders agree with the latest version."""
+        live = {part.name for part in self._parts}
+        for parent in () if self._is_recovered else (self._path, f"{self._path}/_staged"):
+            for name in list(storage.child_names(self._spark, parent)):
+                target = self._path if name in live else f"{self._path}/_retired"
+                if name.startswith("part=") and parent != target:
+                    self._move(name, parent, target)
+        self._is_recovered = True
+
+    def _move(self, name: str, parent: str, target: str) -> None:
+        storage.make_folder(self._spark, target)
+        storage.rename(self._spark, f"{parent}/{name}", f"{target}/{name}")

@@ -94,6 +94,12 @@ class DeliveryLog:
         """Whether a delivery has rows here. For logs without ``folders``."""
         return storage.exists(self._spark, f"{self._path}/delivery={number}")
 
+    def last_delivery(self) -> int:
+        """The highest number of a delivery with rows here, or -1. For logs without ``folders``."""
+        names = storage.child_names(self._spark, self._path)
+        numbers = (name.removeprefix("delivery=") for name in names)
+        return max((int(number) for number in numbers if number.isdigit()), default=-1)
+
     def read_delivery(self, number: int) -> DataFrame:
         """One delivery's rows, found without listing the others. For logs without ``folders``."""
         paths = [f"{self._path}/delivery={number}"] if self.has_delivery(number) else []

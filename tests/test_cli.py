@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from feedmill import cli
-from feedmill.plans import batch_counts, batch_reports, ingestion
+from feedmill.plans import batch_counts, batch_reports, ingestion, merged_report
 from feedmill.sources.tables import table_path
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
@@ -24,7 +24,7 @@ def test_every_job_explains_itself(capsys):
 def test_a_streaming_job_leaves_a_plain_table(spark, small, tmp_path):
     run("count-locations", input=table_path(small, "tweets"), output=tmp_path, batch_size=5)
     assert_same_rows(
-        spark.read.parquet(str(tmp_path)).drop("segment"),
+        spark.read.parquet(str(tmp_path)).drop("part"),
         run_sql(batch_counts.SMALL_BATCH_LOCATION_COUNTS_SQL, small),
     )
 
@@ -36,6 +36,16 @@ def test_raw_lines_are_read_with_their_own_schema(spark, small, tmp_path):
     assert_same_rows(spark.read.parquet(str(folders["save"])), expected)
 
 
+def test_two_stored_feeds_are_replayed_and_a_second_run_adds_nothing(spark, small, tmp_path):
+    inputs = {"input": table_path(small, "tweets"), "lines": table_path(small, "feed_lines")}
+    folders = {name: tmp_path / name for name in ("output", "quarantine", "replay")}
+    for save in (tmp_path / "first", tmp_path / "second"):
+        run("report-merged-feeds", **inputs, **folders, bytes_per_delivery=80_000, save=save)
+        expected = run_sql(merged_report.MERGED_FEEDS_REPORT_SQL, small)
+        assert_same_rows(spark.read.parquet(str(save)), expected)
+    assert len(list(tmp_path.glob("output/records/delivery=*"))) > 1
+
+
 def test_a_report_is_saved_and_its_scratch_tables_removed(spark, small, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("feedmill/*"))

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 
 from feedmill.operators import custom
 from feedmill.operators.batching import with_batch
-from feedmill.plans import user_code
+from feedmill.plans import user_code, user_folds
+from feedmill.plans.common import batch_sql
 from feedmill.sources.feeds import table_feed
 from feedmill.streaming.outputs import JobOutput
-from tests.awkward import frame
+from tests.awkward import frame, tweet
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 LARGE = 2**62 + 1
@@ -122,9 +124,101 @@ def test_teardown_runs_when_the_row_code_fails(spark, tmp_path):
     assert (tmp_path / "0").read_text() == "open 0 close"
 
 
-@pytest.mark.parametrize("room", [1000, 10], ids=["in memory", "joined"])
-def test_subjects_are_tagged_and_rows_counted(spark, awkward, monkeypatch, as_if_large, room):
-    monkeypatch.setattr(user_code, "MAX_SUBJECTS_IN_MEMORY", room)
+def diary_hooks(folder: Path, fail_at) -> tuple[custom.Hooks, Callable]:
+    code = diary_code(folder, fail_at)
+    return custom.Hooks(code.setup, code.teardown), code.row
+
+
+def keep_odd_with_diary(rows, folder: Path, fail_at=None):
+    hooks, note = diary_hooks(folder, fail_at)
+    return custom.keep_in_context(rows, lambda n, context: note(context, n)[0] % 2, ["seq"], hooks)
+
+
+def sum_with_diary(rows, folder: Path, fail_at=None):
+    hooks, note = diary_hooks(folder, fail_at)
+    fold = custom.Fold(
+        start=lambda *key, context: 0,
+        step=lambda total, n, context: total - note(context, n)[0],
+        finish=lambda total, context: (total,),
+        output="total bigint",
+        hooks=hooks,
+    )
+    return custom.fold_partitions(with_batch(rows, 2), fold, ["seq"], ["seq"]).select("total")
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"), [(keep_odd_with_diary, [1, 3, 5]), (sum_with_diary, [3, 3, 4, 11])]
+)
+def test_filters_and_folds_are_set_up_once_per_partition(spark, tmp_path, configure, job, expected):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    result = job(spark.range(1, 7, numPartitions=2).toDF("seq"), tmp_path)
+    assert [value for (value,) in rows_of(result)] == expected
+    diaries = {path.name: path.read_text() for path in tmp_path.iterdir()}
+    assert diaries == {"0": "open 1 2 3 close", "1": "open 4 5 6 close"}
+
+
+@pytest.mark.parametrize("job", [keep_odd_with_diary, sum_with_diary])
+def test_filters_and_folds_are_torn_down_when_they_fail(spark, tmp_path, job):
+    with pytest.raises(PythonException, match="row code failed"):
+        job(spark.range(1, 4, numPartitions=1).toDF("seq"), tmp_path, fail_at=2).collect()
+    assert (tmp_path / "0").read_text() == "open 1 close"
+
+
+def test_each_step_of_a_fold_emits_any_number_of_rows(spark):
+    def start(batch, emit):
+        if batch == 0:
+            emit("start")
+
+    def step(state, seq, emit):
+        for _ in range(seq % 3):
+            emit(f"step {seq}")
+        return seq
+
+    def finish(last, emit):
+        for _ in range(last % 3):
+            emit("finish")
+
+    fold = custom.Fold(start, step, finish, "said string", emits=True)
+    batched = with_batch(frame(spark, "seq bigint", [(1,), (1,), (2,), (3,)]), 2)
+    said = ["finish", "finish", "start", "step 1", "step 1", "step 2", "step 2"]
+    assert rows_of(custom.fold_batches(batched, fold, ["seq"], ["seq"])) == [(0, s) for s in said]
+
+
+def test_texts_are_packed_up_to_the_limit(spark):
+    texts = ["ab", "é", "", "c", "too long", None, "d"]
+    rows = [tweet(seq, text=text, location="x") for seq, text in enumerate(texts, 1)]
+    tweets = frame(spark, "tweets", [*rows, rows[-1], tweet(8, text="", location=None)])
+    assert [row[2:] for row in rows_of(user_folds.pack_texts(tweets, max_bytes=4))] == [
+        (1, 1, 2, 2, 4),
+        (2, 4, 4, 1, 1),
+        (3, 5, 5, 1, 8),
+        (4, 7, 7, 2, 2),
+    ]
+
+
+def test_watched_tweets_and_their_lists_are_counted_per_batch(spark, as_if_large):
+    actors = ["ana", "bo", "ana", None, "Ana", "cy", *["bo"] * 60]
+    tweets = frame(spark, "tweets", [tweet(seq, actor=a) for seq, a in enumerate(actors, 1)])
+    entries = [("news", "ana"), ("news", "ana"), ("arts", "ana"), ("arts", "bo"), ("none", None)]
+    result = user_folds.count_reached_watchlists(tweets, frame(spark, "watchlists", entries), 3)
+    rows = rows_of(result)
+    assert [row[:3] for row in rows] == [(0, 3, 2), *((batch, 3, 1) for batch in range(2, 22))]
+    assert all(1 <= len(row[3]) <= 3 and list(row[3]) == sorted(set(row[3])) for row in rows)
+    positions = rows_of(result.groupBy("fold_partition").agg(F.collect_list("position")))
+    assert all(sorted(seen) == list(range(1, len(seen) + 1)) for _, seen in positions)
+
+
+def test_the_standard_watchlists_reach_what_sql_finds(spark, awkward):
+    expected = f"""
+        SELECT {batch_sql(100)} AS batch_id, count(DISTINCT n) AS kept,
+               count(DISTINCT list_name) AS lists
+        FROM (SELECT *, row_number() OVER () AS n FROM tweets) JOIN watchlists USING (actor)
+        GROUP BY ALL"""
+    reached = user_folds.filter_fold_context(spark, awkward).select("batch_id", "kept", "lists")
+    assert_same_rows(reached, run_sql(expected, awkward))
+
+
+def test_subjects_are_tagged_and_rows_counted(spark, awkward, as_if_large):
     tagged = user_code.partition_context(spark, awkward)
     expected = """
         SELECT seq, subject_idx FROM tweets
@@ -136,6 +230,16 @@ def test_subjects_are_tagged_and_rows_counted(spark, awkward, monkeypatch, as_if
     assert all(seen == list(range(1, len(seen) + 1)) for seen in positions.values())
 
 
+def test_partition_folds_find_the_runs_of_each_file_apart(spark, tmp_path):
+    for start, places in ((1, "abbb"), (5, "bbccc")):
+        rows = [tweet(seq, location=place) for seq, place in enumerate(places, start)]
+        writer = frame(spark, "tweets", rows).coalesce(1).write.mode("append")
+        writer.parquet(f"{tmp_path}/tweets.parquet")
+    shares = user_code.custom_partition_fold(spark, str(tmp_path))
+    assert rows_of(shares.drop("partition_idx")) == [(0, 4, "b", 3, 2), (0, 5, "c", 3, 7)]
+    assert rows_of(user_code.custom_batch_fold(spark, str(tmp_path))) == [(0, 9, "b", 5, 2)]
+
+
 def test_partition_folds_cover_every_row_once(spark, awkward):
     shares = user_code.custom_partition_fold(spark, awkward)
     sizes = run_sql(f"SELECT batch_id, row_count FROM ({user_code.CUSTOM_BATCH_FOLD_SQL})", awkward)

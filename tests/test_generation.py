@@ -155,6 +155,8 @@ def test_a_reweighted_feed_keeps_to_the_stated_interests(spark, small):
     actors, interests = read_tables(spark, small, "actors", "interests")
     assert made.select("id").distinct().count() == made.count() == 20 * actors.count()
     assert made.join(interests, ["actor_idx", "subject_idx"], "left_anti").count() == 0
+    idle = actors.where(F.zeroifnull("activity") <= 0)
+    assert made.join(idle, "actor_idx", "left_semi").count() > 0
 
 
 def test_the_live_source_adds_one_whole_batch_per_run(spark, population, tmp_path):

@@ -122,7 +122,7 @@ def test_fading_scores_against_brute_force(spark):
     by_key = defaultdict(list)
     for key, second in events:
         by_key[key].append(second)
-    scores = fading_scores(timed(spark, events), "key", "time", half_life_seconds=2)
+    scores = fading_scores(timed(spark, events), ["key"], "time", half_life_seconds=2)
     assert {row.key: row.score for row in scores.collect()} == pytest.approx(
         {key: sum(0.5 ** ((max(ts) - t) / 2) for t in ts) for key, ts in by_key.items()}
     )

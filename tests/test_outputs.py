@@ -11,8 +11,7 @@ from feedmill import storage
 from feedmill.concurrency import side_by_side
 from feedmill.plans import quality, stores
 from feedmill.sources.tables import read_tables
-from feedmill.streaming import merge_table
-from feedmill.streaming.merge_table import MergeTable, aggregating, by_range, replacing
+from feedmill.streaming.merge_table import MAX_PARTS, MergeTable, aggregating
 from feedmill.streaming.outputs import JobOutput
 from tests.awkward import frame
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -22,9 +21,8 @@ SCHEMA = "key bigint, count bigint"
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    def opened(combine=None) -> MergeTable:
-        combine = combine or aggregating("key", count=F.sum)
-        return MergeTable(spark, str(tmp_path), SCHEMA, by_range("key", 10), combine)
+    def opened(ordered_by=None) -> MergeTable:
+        return MergeTable(spark, str(tmp_path), SCHEMA, aggregating("key", count=F.sum), ordered_by)
 
     return opened
 
@@ -34,34 +32,52 @@ def counts(spark):
     return lambda *rows: frame(spark, SCHEMA, rows)
 
 
-def test_a_change_is_applied_once_and_touches_only_its_folders(open_table, counts, tmp_path):
-    open_table().write(counts((1, 1), (11, 1)), 0)
-    untouched = set((tmp_path / "segment=0").iterdir())
+def plain_rows(folder: Path) -> list[tuple]:
+    return rows_of(pq.read_table(folder, columns=["key", "count"]))
+
+
+def test_an_ordered_change_is_applied_once_and_rewrites_one_key(open_table, counts, tmp_path):
+    table = open_table("key")
+    table.write(counts((1, 1), (2, 1)), 0)
+    table.write(counts((3, 1), (11, 1)), 1)
+    before = set(tmp_path.glob("part=*"))
     for _ in range(2):
-        open_table().write(counts((11, 2), (21, 2)), 1)
-    assert set((tmp_path / "segment=0").iterdir()) == untouched
-    assert not any((tmp_path / "_staged").iterdir())
-    assert rows_of(pq.read_table(tmp_path, columns=["key", "count"])) == [(1, 1), (11, 3), (21, 2)]
+        table.write(counts((11, 2), (21, 2)), 2)
+    assert len(before - set(tmp_path.glob("part=*"))) == 1
+    assert not any(tmp_path.glob("_*/part=*"))
+    assert plain_rows(tmp_path) == [(1, 1), (2, 1), (3, 1), (11, 3), (21, 2)]
 
 
-@pytest.mark.parametrize("failing", [0, 1], ids=["first change", "later change"])
-def test_a_write_that_stops_halfway_is_made_good(open_table, counts, monkeypatch, failing):
-    replace_folders = merge_table.replace_folders
+def test_a_late_change_waits_for_the_compaction(open_table, counts, tmp_path):
+    open_table("key").write(counts((1, 1), (2, 1), (3, 1)), 0)
+    open_table("key").write(counts((2, 5)), 1)
+    assert plain_rows(tmp_path) == [(1, 1), (2, 1), (2, 5), (3, 1)]
+    assert rows_of(open_table("key").read()) == [(1, 1), (2, 6), (3, 1)]
+    open_table("key").compact()
+    assert plain_rows(tmp_path) == [(1, 1), (2, 6), (3, 1)]
+    assert len(list(tmp_path.glob("_retired/*"))) == 2
 
-    def replace_one_and_fail(rows, path, column):
-        replace_folders(rows.where(F.col(column) == 0), path, column)
+
+@pytest.mark.parametrize("ordered_by", [None, "key"])
+@pytest.mark.parametrize("failing", [0, 1], ids=["first change", "later change"])
+def test_a_write_that_stops_halfway_is_made_good(
+    open_table, counts, tmp_path, monkeypatch, failing, ordered_by
+):
+    def fail(*arguments):
         raise OSError("storage went away")
 
     for number in range(3):
         if number == failing:
             with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
-                patch.setattr(merge_table, "replace_folders", replace_one_and_fail)
-                open_table().write(counts((1, 1), (11, 1)), number)
-        open_table().write(counts((1, 1), (11, 1)), number)
-    assert rows_of(open_table().read()) == [(1, 3), (11, 3)]
+                patch.setattr(storage.OwnFolder, "move", fail)
+                open_table(ordered_by).write(counts((1, 1), (11, 1)), number)
+            assert rows_of(open_table(ordered_by).read()) == [(1, number + 1), (11, number + 1)]
+        open_table(ordered_by).write(counts((1, 1), (11, 1)), number)
+        assert not any(tmp_path.glob("_staged/*"))
+    assert rows_of(open_table(ordered_by).read()) == [(1, 3), (11, 3)]
 
 
-def test_a_stop_while_staging_leaves_the_table_as_it_was(open_table, counts, monkeypatch):
+def test_a_stop_while_staging_leaves_the_table_as_it_was(open_table, counts, tmp_path, monkeypatch):
     def fail(*arguments):
         raise OSError("storage went away")
 
@@ -72,13 +88,25 @@ def test_a_stop_while_staging_leaves_the_table_as_it_was(open_table, counts, mon
     assert rows_of(open_table().read()) == [(1, 1)]
     open_table().write(counts((1, 5)), 1)
     assert rows_of(open_table().read()) == [(1, 6)]
+    assert not any(tmp_path.glob("_staged/*"))
+
+
+def test_small_changes_merge_among_themselves_and_leave_the_base(open_table, counts, tmp_path):
+    table = open_table()
+    table.write(counts(*((key, 1) for key in range(100))))
+    (base,) = tmp_path.glob("part=*")
+    for _ in range(MAX_PARTS + 2):
+        table.write(counts((7, 1)))
+    assert base.exists() and len(list(tmp_path.glob("**/part=*"))) == 4
+    assert rows_of(table.read().where("count > 1")) == [(7, MAX_PARTS + 3)]
+    assert rows_of(table.read_matching(counts((8, 0), (200, 0)).select("key"))) == [(8, 1)]
 
 
-def test_new_rows_replace_all_stored_rows_of_their_key(open_table, counts):
-    table = open_table(replacing("key"))
-    for rows in ([], [(1, 1), (1, 2), (2, 1), (None, 1)], [], [(1, 9), (None, 9)]):
-        table.write(counts(*rows))
-    assert rows_of(table.read()) == [(None, 9), (1, 9), (2, 1)]
+@pytest.mark.parametrize("ordered_by", [None, "key"])
+def test_empty_changes_change_nothing(open_table, counts, ordered_by):
+    for number, rows in enumerate([[], [(1, 1)], [], [(1, 9)]]):
+        open_table(ordered_by).write(aggregating("key", count=F.sum)(counts(*rows)), number)
+    assert rows_of(open_table(ordered_by).read()) == [(1, 10)]
 
 
 def test_rows_without_a_key_add_up_too(open_table, counts):
@@ -87,13 +115,6 @@ def test_rows_without_a_key_add_up_too(open_table, counts):
     assert rows_of(open_table().read()) == [(None, 2)]
 
 
-def test_a_folder_can_be_left_without_rows(open_table, counts):
-    table = open_table(lambda stored, changes: stored.join(changes, "key", "left_anti"))
-    table.write(counts((1, 1), (11, 1)))
-    table.write(counts((1, 1)))
-    assert rows_of(table.read()) == [(11, 1)]
-
-
 def test_an_output_belongs_to_one_job_and_its_settings(spark, tmp_path):
     for _ in range(2):
         JobOutput(spark, str(tmp_path), "count", batch_size=5)
@@ -130,7 +151,7 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 def test_older_tweets_leave_the_roster_as_it_is(spark, awkward, tmp_path):
     tweets, actors = read_tables(spark, awkward, "tweets", "actors")
     for part in (tweets.where("seq > 700"), tweets, tweets.where("seq < 300")):
-        roster = stores.update_roster(part, actors, str(tmp_path), buckets=2)
+        roster = stores.update_roster(part, actors, str(tmp_path))
     assert_same_rows(roster, run_sql(stores.UPSERT_ACTOR_LOCATIONS_SQL, awkward))
 
 

@@ -55,6 +55,15 @@ def test_an_even_spread_shares_out_the_busiest_actor(spark, medium):
     assert spread == pytest.approx(dict.fromkeys(range(5), 0.2), abs=0.02)
 
 
+@pytest.mark.parametrize(
+    ("query", "most"), [(filters.parallel_filter, 5), (filters.keyed_filter, 1)]
+)
+def test_the_standard_filters_keep_to_five_partitions(spark, medium, query, most):
+    kept = query(spark, medium)
+    assert_same_rows(kept.drop("partition_idx"), run_sql(filters.ACTOR_TWEETS_SQL, medium))
+    assert len(shares(kept)) <= most and set(shares(kept)) <= set(range(5))
+
+
 def test_the_actor_is_a_parameter(spark, medium):
     assert_same_rows(
         filters.keyed_actor_filter(spark, medium).drop("partition_idx"),

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from feedmill.operators.batching import with_batch
+from feedmill.operators.joins import Lookup
 from feedmill.plans import actors, batch_reports, drafts, filters, places, quality, tallies, trends
 from feedmill.plans.batch_counts import partial_maps
 from feedmill.plans.user_code import custom_word_split
 from feedmill.sources.tables import read_table
+from feedmill.storage import materialize
 
 
 @pytest.fixture
@@ -50,9 +52,22 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(spark, small, plan_of):
     assert "row_number(), 10, Partial" in plan_of(places.top_words_per_location(spark, small))
 
 
-def test_partial_maps_need_no_shuffle_after_the_deal(spark, small, plan_of):
+def test_partial_maps_are_counted_before_any_shuffle(spark, small, plan_of):
     plan = plan_of(partial_maps(with_batch(read_table(spark, small, "tweets"), 5), 6))
-    assert re.findall(r"^\(\d+\) (Sort|Exchange)$", plan, re.MULTILINE) == ["Sort", "Exchange"]
+    steps = re.findall(r"^\(\d+\) (HashAggregate|Exchange)$", plan, re.MULTILINE)
+    assert steps[:2] == ["HashAggregate", "Exchange"]
+    assert not re.search(r"partitioning\(.*, 6\)|passthrough", plan, re.IGNORECASE)
+
+
+@pytest.mark.parametrize("key", ["seq", "location"], ids=["even keys", "hot keys"])
+def test_an_iteration_moves_scores_but_not_pinned_links(spark, medium, as_if_large, plan_of, key):
+    links = read_table(spark, medium, "tweets").select(key, "actor")
+    scores = materialize(links.groupBy(key).count(), "scores")
+    with Lookup(links, [key], like=scores).pinned() as pinned:
+        tree = plan_of(pinned.join(scores, "inner")).partition("\n\n")[0]
+    down_to_links, below = tree.split("InMemoryTableScan")
+    assert "SortMergeJoin" in down_to_links and "Exchange" in below
+    assert not re.search(r"Exchange|Sort \(", down_to_links)
 
 
 def test_python_is_called_once_and_only_with_the_chosen_field(spark, small, plan_of):

@@ -1,13 +1,18 @@
 """Feeds, replays and text files."""
 
+from itertools import chain
+from pathlib import Path
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from feedmill.operators.taps import tap_stream
 from feedmill.plans import batch_counts, branches, filters, ingestion
 from feedmill.sources import feeds
-from feedmill.sources.feeds import file_feed, replay, table_feed
+from feedmill.sources.feeds import file_feed, ordered_table_feed, replay, table_feed
 from feedmill.sources.lines import BYTE_ORDER_MARK, read_sentences, write_lines
-from feedmill.sources.tables import read_table
+from feedmill.sources.tables import read_table, table_path
+from feedmill.streaming.outputs import JobOutput
 from tests.awkward import frame, tweet
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
@@ -35,18 +40,47 @@ def test_one_jobs_output_is_the_next_ones_feed(spark, small, tmp_path):
 @pytest.mark.parametrize(("parts", "numbers"), [(1, [0, 0, 0]), (3, [0, 1, 2]), (9, [0, 1, 2])])
 def test_a_replay_keeps_order_and_fills_every_delivery(spark, tmp_path, parts, numbers):
     log = [tweet(9, location="c")] * 50 + [tweet(5, location="b"), tweet(1, location="a")]
-    feed = replay(frame(spark, "tweets", log), parts)
-    counts = batch_counts.count_deliveries(feed, str(tmp_path))
+    feed = replay(frame(spark, "tweets", log), f"{tmp_path}/replay", at_least=parts)
+    counts = batch_counts.count_deliveries(feed, f"{tmp_path}/out")
     assert rows_of(counts) == list(zip("abc", [1, 1, 50], numbers, strict=True))
 
 
 def test_a_large_table_comes_in_bounded_deliveries(spark, small, tmp_path, monkeypatch):
     read_table(spark, small, "tweets").repartition(3).write.parquet(f"{tmp_path}/tweets.parquet")
     monkeypatch.setattr(feeds, "BYTES_PER_PARTITION", 1)
-    for in_order, deliveries in ((False, 3), (True, 1)):
-        feed = table_feed(spark, str(tmp_path), in_order=in_order)
-        counts = batch_counts.count_deliveries(feed, f"{tmp_path}/{in_order}")
-        assert counts.select("delivery").distinct().count() == deliveries
+    counts = batch_counts.count_deliveries(table_feed(spark, str(tmp_path)), f"{tmp_path}/out")
+    assert counts.select("delivery").distinct().count() == 3
+
+
+@pytest.mark.parametrize("order", ["seq", "received_at"])
+def test_a_large_table_is_replayed_in_many_ordered_deliveries(
+    spark, small, tmp_path, monkeypatch, order
+):
+    size = Path(table_path(small, "tweets")).stat().st_size
+    monkeypatch.setattr(feeds, "BYTES_PER_PARTITION", size // (8 * 7) + 1)
+    feed, seen = ordered_table_feed(spark, small, order), []
+    job = JobOutput(spark, str(tmp_path), "look")
+    feed.run(job.each_delivery(feed.rows.select(order), lambda rows, _: seen.append(rows_of(rows))))
+    assert list(chain(*seen)) == rows_of(read_table(spark, small, "tweets").select(order))
+    assert len(seen) == 7 and max(map(len, seen)) < 1.1 * min(map(len, seen))
+
+
+def test_a_replay_resumes_where_it_was_stopped(spark, tmp_path):
+    seen = []
+
+    def note_or_stop(rows, number):
+        seen.append((number, rows_of(rows)))
+        if len(seen) == 2:
+            raise OSError("the process was lost")
+
+    def play():
+        feed = replay(spark.range(3).toDF("seq"), f"{tmp_path}/replay", at_least=3)
+        feed.run(JobOutput(spark, f"{tmp_path}/out", "look").each_delivery(feed.rows, note_or_stop))
+
+    with pytest.raises(StreamingQueryException, match="was lost"):
+        play()
+    play()
+    assert seen == [(number, [(number,)]) for number in (0, 1, 1, 2)]
 
 
 def test_counts_per_delivery_add_up_to_the_totals(spark, awkward):
