@@ -7,8 +7,9 @@ kept, along with those of its siblings that look like more of the same article.
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -29,6 +30,7 @@ CONTAINERS = set(
     "menu nav section td th".split()
 )
 BLOCKS = PARAGRAPHS | LISTS | CONTAINERS | {"br", "hr"}
+MENU_SHAPES = set("div dl ol section table ul".split())
 
 # For a start tag: the open elements that it ends, and those that shield them from it.
 IMPLIED_ENDS = {
@@ -46,15 +48,17 @@ UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-SURROUNDINGS = set("aside dialog footer form menu nav".split())
+SURROUNDINGS = set("aside dialog footer menu nav".split())
+LANDMARKS = {"article", "main"}
 
-# Words of ids, classes and roles that mark the surroundings of an article, or the article.
+# Words of ids, classes and roles that mark comments, other surroundings, or the article.
+COMMENT_WORDS = set("comment commentlist comments discussion disqus replies reply respond".split())
 CLUTTER_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot "
-    "footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo recommended related replies reply respond share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
+    "complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer foot "
+    "footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo rail recommended related search share sharing side sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 CONTENT_WORDS = set("article body content entry main post story text".split())
 # A class that begins with one of these words describes the layout, as in "has-sidebar".
@@ -62,35 +66,47 @@ LAYOUT_WORDS = set("category has no tag with without".split())
 
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # The share of a paragraph's points that reaches its container, that one's parent, and so on.
 SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-CONTENT_BONUS = 1.5
+# A score is multiplied by this for each hint: a landmark tag, a telling name, a main heading.
+HINT_FACTOR = 1.75
+# A sibling of another kind needs this share of the best score, and this many points, of its own.
 SIBLING_SHARE = 0.2
+SIBLING_POINTS = 10
+# A form with this much text and most of the page's is a wrapper of the whole page.
+PAGE_FORM_CHARS = 500
 CHUNK_BYTES = 4 * 2**20
 
 
+class Mark(IntEnum):
+    """How surely an element's own tag and names say that it is not part of the article."""
+
+    NONE = 0
+    LIKELY = 1
+    CERTAIN = 2
+
+
 @dataclass(eq=False)
 class Element:
-    """An element with the totals of its text. ``clutter`` counts the marked elements around it."""
+    """An element. Of its ``points``, the ``own_points`` come from paragraphs directly in it."""
 
     tag: str
     parent: "Element | None"
     classes: str = ""
-    is_content: bool = False
+    hints: int = 0
     unseen: bool = False
-    clutter: int = 0
+    mark: Mark = Mark.NONE
+    in_marked_span: bool = False
     chars: int = 0
-    link_chars: int = 0
+    link_density: float = 0.0
     points: float = 0.0
-
-    @property
-    def link_density(self) -> float:
-        return self.link_chars / max(self.chars, 1)
+    own_points: float = 0.0
 
     @property
     def score(self) -> float:
-        return self.points * (1 - self.link_density) * (CONTENT_BONUS if self.is_content else 1)
+        return self.points * (1 - self.link_density) * HINT_FACTOR**self.hints
 
 
 class Block(NamedTuple):
@@ -102,8 +118,9 @@ class Block(NamedTuple):
 
     @property
     def points(self) -> float:
-        commas = self.text.count(",") + self.text.count("，") + self.text.count("、")
-        return min(len(self.text) / 25, 1) + min(len(self.text) / 100, 3) + commas
+        length, commas = len(self.text), sum(map(self.text.count, ",，、"))
+        earned = min(length / 25, 1) + min(length / 100, 3) + commas
+        return earned * (1 - self.link_chars / length)
 
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
@@ -124,11 +141,29 @@ class Page(HTMLParser):
         self._depths: dict[str, list[int]] = {}
         self._parts: list[str] = []
         self._link_chars = 0
-        # Browsers read marked sections as comments, while Python's parser may refuse them.
-        self.feed(html.replace("<![", "<!-["))
+        # Python's parser refuses some marked sections and endless numbers; browsers don't.
+        self.feed(OVERLONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-[")))
         self.close()
         self._end_block()
 
+    def totals(self, amounts: Iterable[tuple[Element, int]]) -> Counter[Element]:
+        """For each element, the sum of the amounts in it and below it."""
+        sums = Counter()
+        for element, amount in amounts:
+            sums[element] += amount
+        for element in reversed(self.elements):
+            if element in sums:
+                sums[element.parent] += sums[element]
+        return sums
+
+    def below(self, test: Callable[[Element], object]) -> set[Element]:
+        """The elements that pass a test, and all that lie inside them."""
+        found = set()
+        for element in self.elements:
+            if element.parent in found or test(element):
+                found.add(element)
+        return found
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append(Block(self._owners[-1], text, min(self._link_chars, len(text))))
@@ -147,13 +182,19 @@ class Page(HTMLParser):
                     self._end_block()
                     self._owners.pop()
 
-    def _describe(self, tag: str, attributes: dict[str, str | None]) -> Element:
-        parent, words = self._open[-1], _name_words(attributes)
-        is_landmark = tag in ("article", "main")
+    def _mark(self, tag: str, words: set[str]) -> Mark:
         is_banner = (tag == "header" or "header" in words) and not (
-            self._innermost({"article", "main"}) or words & (CONTENT_WORDS - {"main"})
+            self._innermost(LANDMARKS) or words & (CONTENT_WORDS - {"main"})
         )
-        is_clutter = tag in SURROUNDINGS or is_banner or bool(words & CLUTTER_WORDS)
+        if is_banner or tag in SURROUNDINGS or words & COMMENT_WORDS:
+            return Mark.CERTAIN
+        return Mark.LIKELY if tag == "form" or words & CLUTTER_WORDS else Mark.NONE
+
+    def _describe(self, tag: str, attributes: dict[str, str | None]) -> Element:
+        # The names of headings repeat their text, and those inside code describe its syntax.
+        is_named_for_text = tag in HEADINGS or self._depths.get("pre") or self._depths.get("code")
+        words = _name_words(attributes) if attributes and not is_named_for_text else set()
+        parent, mark = self._open[-1], self._mark(tag, words)
         is_hidden = (
             "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
@@ -163,9 +204,10 @@ class Page(HTMLParser):
             tag,
             parent,
             classes=attributes.get("class") or "",
-            is_content=is_landmark or bool(words & CONTENT_WORDS),
+            hints=(tag in LANDMARKS) + bool(words & CONTENT_WORDS),
             unseen=parent.unseen or tag in UNSEEN or is_hidden,
-            clutter=parent.clutter + is_clutter,
+            mark=mark,
+            in_marked_span=tag not in BLOCKS and (parent.in_marked_span or bool(mark)),
         )
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -193,36 +235,50 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not element.unseen and element.clutter == self._owners[-1].clutter:
+        if not element.unseen and not element.in_marked_span:
             self._parts.append(data)
             if self._depths.get("a"):
                 self._link_chars += len(data.strip())
 
 
-def _uncluttered(blocks: list[Block]) -> list[Block]:
-    """The blocks outside marked surroundings. A mark on a wrapper of the article doesn't count."""
-    inside = Counter(
-        block.owner.clutter for block in blocks if block.link_chars < len(block.text) / 2
-    )
-    return [block for block in blocks if block.owner.clutter == min(inside, default=0)]
+def _surroundings(page: Page) -> set[Element]:
+    """All that lies in marked elements. A likely mark on a wrapper of the article is overruled."""
+    marked = page.below(lambda element: element.mark)
+    certain = page.below(lambda element: element.mark is Mark.CERTAIN)
+    chars = page.totals((b.owner, len(b.text)) for b in page.blocks if b.owner not in certain)
+    signs = [e for e in page.elements if (e.tag in LANDMARKS or e.tag == "h1") and chars[e]]
+    if not marked.issuperset(signs):
+        return marked
+    signs_inside = page.totals((element, 1) for element in signs)
+
+    def is_wrapper(element: Element) -> bool:
+        is_page_form = element.tag == "form" and chars[element] >= PAGE_FORM_CHARS
+        holds_most = 2 * chars[element] > chars[page.elements[0]]
+        return holds_most and (is_page_form or element in signs_inside)
+
+    return page.below(lambda element: element.mark and not is_wrapper(element))
 
 
 def _score(page: Page, blocks: list[Block]) -> None:
-    for block in blocks:
-        block.owner.chars += len(block.text)
-        block.owner.link_chars += block.link_chars
+    chars = page.totals((block.owner, len(block.text)) for block in blocks)
+    link_chars = page.totals((block.owner, block.link_chars) for block in blocks)
     containers: dict[Element | None, Element | None] = {None: None}
     for element in page.elements:
+        element.chars = chars[element]
+        element.link_density = link_chars[element] / max(chars[element], 1)
         containers[element] = element if element.tag in CONTAINERS else containers[element.parent]
+    for titled in {containers[block.owner] for block in blocks if block.owner.tag == "h1"}:
+        titled.hints += 1
     for block in blocks:
         container, points = containers[block.owner], block.points
+        container.own_points += points
         for share in SHARES:
             if container:
                 container.points += share * points
                 container = containers[container.parent]
     for element in reversed(page.elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
+        if element.chars == element.parent.chars:
+            element.parent.own_points = max(element.parent.own_points, element.own_points)
 
 
 def _widened(best: Element) -> Element:
@@ -239,15 +295,16 @@ def _article(page: Page) -> set[Element]:
     """The best container and the siblings that continue it."""
     winner = max(page.elements, key=lambda element: element.score)
     best = _widened(winner)
-    if best.tag == "article":
+    if best.tag in LANDMARKS:
         return {best}
+    enough = max(SIBLING_POINTS, SIBLING_SHARE * winner.score)
 
     def continues(sibling: Element) -> bool:
-        if sibling.link_density > 0.25:
-            return False
-        is_twin = best.classes and (sibling.tag, sibling.classes) == (best.tag, best.classes)
+        is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
+        is_twin = is_alike and bool(best.classes or best.tag == "section")
         is_prose = sibling.tag in PARAGRAPHS or sibling.tag in LISTS
-        return is_twin or is_prose or sibling.score >= SIBLING_SHARE * winner.score
+        is_strong = sibling.own_points >= enough
+        return sibling.link_density <= 0.25 and (is_twin or is_prose or is_strong)
 
     siblings = (element for element in page.elements if element.parent is best.parent)
     return {best, *filter(continues, siblings)}
@@ -256,13 +313,16 @@ def _article(page: Page) -> set[Element]:
 def main_text(html: str) -> str:
     """The article's blocks in page order, one on each line, with single spaces inside."""
     page = Page(html)
-    blocks = _uncluttered(page.blocks)
+    surroundings = _surroundings(page)
+    blocks = [block for block in page.blocks if block.owner not in surroundings]
     _score(page, blocks)
     kept = _article(page)
     for element in page.elements:
-        is_link_list = element.tag in BLOCKS - PARAGRAPHS and element.link_density > 0.5
-        if element.parent in kept and not is_link_list:
+        is_menu = element.link_density > 0.5 and element.tag in MENU_SHAPES
+        if element.parent in kept and not is_menu:
             kept.add(element)
+    if not any(element.score for element in kept):
+        return ""
     return "\n".join(block.text for block in blocks if block.owner in kept)
 
 
