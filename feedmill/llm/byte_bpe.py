@@ -106,13 +106,16 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
 
 
-def cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
-    """Rows of `PIECE_SCHEMA` for encoded documents. Only a document's first piece can be short."""
+def cut(
+    doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int, short_first: bool = False
+) -> pa.RecordBatch:
+    """Rows of `PIECE_SCHEMA` for encoded documents. Only the last piece, or the first, is short."""
     pieces = -(-counts // capacity)
     document = np.repeat(np.arange(len(counts)), pieces)
     piece = ranges(np.zeros_like(pieces), pieces)
-    end = counts[document] - (pieces[document] - 1 - piece) * capacity
-    start = np.maximum(end - capacity, 0)
+    nominal_start = piece * capacity - (-counts[document] % capacity if short_first else 0)
+    start = np.maximum(nominal_start, 0)
+    end = np.minimum(nominal_start + capacity, counts[document])
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),
@@ -131,7 +134,8 @@ def cut_into_pieces(
 
     The result has ``doc_id``, ``piece`` from 0, its ``start`` and ``length`` in ids, and the
     ``ids`` as little-endian 32-bit integers; no other column of ``docs``. A null or empty text is
-    one piece of one id. Null and repeated ids are passed on as they are.
+    one piece of one id, and a long one has its short piece first. Null and repeated ids are passed
+    on as they are.
     """
     if capacity < 1:
         raise ValueError(f"a sequence must hold at least one id, not {capacity}")
@@ -140,6 +144,6 @@ def cut_into_pieces(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches, "text", CHUNK_BYTES):
             ids, counts = encoder().encode_all(rows["text"], end_id)
-            yield cut(rows["doc_id"], ids.astype("<u4", copy=False), counts, capacity)
+            yield cut(rows["doc_id"], np.asarray(ids, "<u4"), counts, capacity, short_first=True)
 
     return id_and_text(docs).mapInArrow(encode, PIECE_SCHEMA)

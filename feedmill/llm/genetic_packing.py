@@ -49,6 +49,8 @@ def _epoch(islands: DataFrame, capacity: int, search: Search, epoch: int, tasks:
         random = np.random.default_rng([search.seed, shard, island, epoch])
         breeder = Island(lengths.astype(np.int64), capacity, random)
         living = [packing.values.to_numpy() for packing in members["packing"].drop_null()]
+        # A retried task must breed the same packings, in whatever order its rows arrive.
+        living.sort(key=np.ndarray.tobytes)
         best = breeder.evolve(
             living or breeder.first_generation(search.population), search.population, search.births
         )
@@ -144,6 +146,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         )
     )

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from feedmill.llm.arrays import bounded_slices, byte_slices
-from feedmill.llm.components import connected_components, spanning_stars
 from feedmill.llm.corpus import document_key, join_facts, keyed_texts
+from feedmill.operators.graphs import connected_components
 from feedmill.operators.joins import Lookup, lookup
 from feedmill.storage import materialize, materialize_measured
 
@@ -80,12 +80,12 @@ def _small_buckets(fingerprints: DataFrame, distance: int, blocks: int, size: in
     masks = F.lit(block_masks(blocks, distance)).cast("array<long>")
     members = fingerprints.withColumn("mask", F.explode(masks))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
-    bucket, settled = ["mask", "bits"], []
+    bucket, finer, settled = ["mask", "bits"], _finer_masks(distance).alias("finer"), []
     while True:
         members = members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = members.groupBy(*bucket).agg(F.count("*").alias("size"), varying)
         crowded, measured = materialize_measured(
-            sizes.where(F.col("size") > size).select(*bucket, _finer_masks(distance).alias("finer")),
+            sizes.where(F.col("size") > size).select(*bucket, finer),
             "crowded",
             count=F.count("*"),
         )
@@ -112,16 +112,30 @@ def _close_pairs(buckets: pa.ListArray, distance: int) -> tuple[np.ndarray, np.n
     return tuple(np.concatenate(pairs, axis=1))
 
 
+def _spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest edges that connect what the given ones do: each node to its component's least."""
+    nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
+    root = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while ((above := root[root]) != root).any():
+            root = above
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    moved = root != np.arange(len(nodes))
+    return nodes[moved], nodes[root[moved]]
+
+
 def link_fingerprints(
     fingerprints: DataFrame, distance: int, blocks: int, bucket_size: int
 ) -> DataFrame:
-    """Edges ``left``, ``right`` that connect distinct fingerprints just as all close pairs would."""
+    """Edges ``left``, ``right`` that connect distinct fingerprints as all close pairs would."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for buckets in (batch["members"] for batch in batches):
             sizes = buckets.value_lengths().to_numpy().astype(np.int64)
             for part in bounded_slices(sizes * sizes // 2, PAIRS_PER_CHUNK):
-                left, right = spanning_stars(*_close_pairs(buckets[part], distance))
+                left, right = _spanning_stars(*_close_pairs(buckets[part], distance))
                 yield pa.record_batch({"left": left, "right": right})
 
     # A bucket above this size varies in more than ``distance`` bits, so splitting shrinks it.
@@ -154,10 +168,13 @@ def find_near_copies(
     printed = texts.withColumn("fingerprint", fingerprint_of(F.col("text"), shingle)).drop("text")
     printed = materialize(printed, "fingerprints")
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min(rank).alias("first")), "distinct")
+    distinct = printed.groupBy("fingerprint").agg(F.min(rank).alias("first"))
+    distinct = materialize(distinct, "distinct")
 
     links = link_fingerprints(distinct.select("fingerprint"), distance, blocks, bucket_size)
-    labels = connected_components(links).withColumnRenamed("node", "fingerprint")
+    # A retried task may connect its buckets by other links, so each task's links are stored whole.
+    labels = connected_components(materialize(links, "links"), "left", "right")
+    labels = materialize(labels.toDF("fingerprint", "label"), "labels")
     linked = labels.join(distinct, "fingerprint")
     firsts = materialize(linked.groupBy("label").agg(F.min("first").alias("first")), "firsts")
     groups = distinct.join(labels, "fingerprint", "anti").unionByName(
@@ -175,4 +192,5 @@ def find_near_copies(
 def drop_near_copies(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """Keep one document of each group of `find_near_copies`, with its columns unchanged."""
     copies = find_near_copies(docs, shingle, distance).where(~F.col("kept"))
-    return join_facts(docs, copies.select("doc_id", "text_key").distinct(), "anti", **document_key())
+    key = document_key()
+    return join_facts(docs, copies.select(*key).distinct(), "anti", **key)

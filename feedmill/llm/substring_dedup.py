@@ -8,6 +8,8 @@ than once for each window. In the bucket, sorting finds equal windows exactly.
 Two things keep a bucket small however common a passage is. Each batch of documents first settles
 its own repeats and sends only the first of equal windows. And a minimiser that occurs in many
 different strings is not used: its windows are filed under their own hashes instead.
+
+Tasks sort their rows before cutting them into batches, so a retried task sends the same parcels.
 """
 
 from collections.abc import Iterator
@@ -100,13 +102,13 @@ def _dispatch(
             repeated = windows.repeats()
             spans = pa.table(windows.spans(repeated))
             yield from _as_parcels(spans.append_column("bucket", spans["doc_id"]))
-            strings = windows.pack(~repeated, buckets)
-            plain = strings["text"].cast(pa.binary())
-            packed = pa.array(map(compress, plain.to_numpy()), pa.binary())
-            sized = strings.append_column("size", pc.binary_length(plain))
-            yield from _as_parcels(sized.append_column("packed", packed))
+            for strings in windows.pack(~repeated, buckets):
+                plain = strings["text"].cast(pa.binary())
+                packed = pa.array(map(compress, plain.to_numpy()), pa.binary())
+                sized = strings.append_column("size", pc.binary_length(plain))
+                yield from _as_parcels(sized.append_column("packed", packed))
 
-    return texts.mapInArrow(send, PARCEL_SCHEMA)
+    return texts.sortWithinPartitions("doc_id", "text_key").mapInArrow(send, PARCEL_SCHEMA)
 
 
 def _settle(parcels: DataFrame, size: int, dictionary: bytes) -> DataFrame:
@@ -131,9 +133,9 @@ def _settle(parcels: DataFrame, size: int, dictionary: bytes) -> DataFrame:
                 repeated, buckets = windows.repeats(), windows.column("bucket")
                 yield windows.spans(repeated)
                 unfinished = buckets == rows["bucket"][-1].as_py()
-                carried = [windows.pack(unfinished & ~repeated, buckets)]
+                carried = list(windows.pack(unfinished & ~repeated, buckets))
 
-    buckets = parcels.repartition("bucket").sortWithinPartitions("bucket")
+    buckets = parcels.repartition("bucket").sortWithinPartitions(*PARCEL.names)
     return buckets.mapInArrow(settle, SPAN_SCHEMA)
 
 
@@ -196,7 +198,8 @@ def remove_repeated_passages(
     """
     found = spare_name()
     repeats = find_repeated_spans(docs, window, **division)
-    joined, spans = join_facts(docs, repeats, "left", found, **document_key()), F.col(found)["spans"]
+    joined = join_facts(docs, repeats, "left", found, **document_key())
+    spans = F.col(found)["spans"]
     columns = {"text": _without(F.col("text"), spans)}
     if removed:
         columns[removed] = F.coalesce(spans, F.array())

@@ -14,14 +14,12 @@ The Parquet table ``index`` says where each piece of each document lies. It is c
 and only the shards that it names count: a failed task may leave others behind.
 """
 
-import re
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +27,11 @@ from feedmill import storage
 from feedmill.llm.arrays import chunks, lists_of, offsets_of
 from feedmill.llm.byte_bpe import CHUNK_BYTES, ByteBpe, cut, id_and_text, to_binary
 from feedmill.llm.tokenizer_files import per_worker
+from feedmill.sources.shared_tables import arrow_location
 
-INDEX_SCHEMA = "doc_id long, piece int, start long, length long, shard string, row long, offset long"
+INDEX_SCHEMA = (
+    "doc_id long, piece int, start long, length long, shard string, row long, offset long"
+)
 SEQUENCE_SCHEMA = (
     "shard string, row long, n_tokens long, ids binary, cu_seqlens array<int>, "
     "position_resets array<int>, doc_ids array<long>, doc_starts array<long>"
@@ -82,10 +83,6 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return rows, offsets
 
 
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
-
-
 class Shard(NamedTuple):
     """The three arrays of a shard."""
 
@@ -96,7 +93,7 @@ class Shard(NamedTuple):
     @classmethod
     def load(cls, folder: str, name: str) -> "Shard":
         """Read one shard of an output ``folder``, given as an absolute path or a URI."""
-        files, root = _file_system(folder)
+        files, root = arrow_location(folder)
         arrays = []
         for part in cls._fields:
             with files.open_input_file(f"{root}/shards/{name}.{part}.npy") as source:
@@ -104,7 +101,7 @@ class Shard(NamedTuple):
         return cls(*arrays)
 
     def save(self, folder: str, name: str) -> None:
-        files, root = _file_system(folder)
+        files, root = arrow_location(folder)
         for part, array in self._asdict().items():
             with files.open_output_stream(f"{root}/shards/{name}.{part}.npy") as target:
                 np.save(target, array)

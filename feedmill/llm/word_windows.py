@@ -4,6 +4,7 @@ A *string* is a stretch of one document: its ``doc_id`` and ``text_key``, the nu
 before it as ``start``, and its ``text``.
 """
 
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -11,12 +12,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from feedmill.llm.arrays import lists_of, ranges, runs
+from feedmill.llm.arrays import bounded_slices, lists_of, ranges, runs
 
 # Odd 64-bit multipliers: the base of the rolling hash, and the two of the SplitMix64 mixer.
 BASE = 0x9E3779B97F4A7C15
 MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+WORDS_PER_TABLE = 2**20
+
 
 def _mixed(values: np.ndarray) -> np.ndarray:
     for multiplier in MIXERS:
@@ -121,10 +124,11 @@ class Windows:
         origins = self._origins(first)
         return pa.record_batch({**origins, "end": origins["start"] + counts + self._size - 1})
 
-    def pack(self, chosen: np.ndarray, buckets: np.ndarray) -> pa.Table:
+    def pack(self, chosen: np.ndarray, buckets: np.ndarray) -> Iterator[pa.Table]:
         """The chosen windows as strings: one for each run of windows with the same ``bucket``."""
-        first, counts = self.stretches(chosen, buckets)
-        lengths = counts + self._size - 1
-        words = lists_of(self._words.take(ranges(self._at[first], lengths)), lengths)
-        texts = pc.binary_join(words, " ")
-        return pa.table({"bucket": buckets[first], **self._origins(first), "text": texts})
+        firsts, counts = self.stretches(chosen, buckets)
+        for part in bounded_slices(counts + self._size - 1, WORDS_PER_TABLE):
+            first, lengths = firsts[part], counts[part] + self._size - 1
+            words = lists_of(self._words.take(ranges(self._at[first], lengths)), lengths)
+            texts = pc.binary_join(words, " ")
+            yield pa.table({"bucket": buckets[first], **self._origins(first), "text": texts})
