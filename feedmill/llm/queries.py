@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm.byte_bpe import cut_into_pieces
-from feedmill.llm.corpus import join_facts, text_of, words_of
+from feedmill.llm.corpus import WORD, join_facts, text_of, words_of
 from feedmill.llm.cross_entropy import cross_entropy_difference
 from feedmill.llm.exact_dedup import find_exact_copies
 from feedmill.llm.genetic_packing import pack_pieces
 from feedmill.llm.html_extraction import extract_main_text
+from feedmill.llm.measures import BULLET_START, STOP_WORDS, SYMBOL
 from feedmill.llm.quality_classifier import QualityModel, fit_quality_model, with_quality_score
 from feedmill.llm.quality_rules import BASE_RULES, apply_rules
 from feedmill.llm.sentence_pieces import encode_texts
@@ -73,6 +74,56 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = f"""
+SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words
+FROM documents"""
+
+RULE_VERDICTS_SQL = f"""
+WITH texts AS (
+    SELECT *,
+           list_filter(string_split(text, chr(10)), lambda l: regexp_matches(l, '{WORD}')) AS lines
+    FROM ({_WORDS_SQL})
+), places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), repeats AS (
+    SELECT doc_id, unnest([place, place + 1, place + 2]) AS place FROM (
+        SELECT doc_id, place,
+               word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS phrase
+        FROM places WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    ) QUALIFY count(phrase) OVER (PARTITION BY doc_id, phrase) > 1
+), stop_words AS (
+    SELECT unnest([word, upper(word), upper(word[1]) || word[2:]])
+    FROM (SELECT unnest(string_split('{" ".join(STOP_WORDS.values())}', ' ')) AS word)
+), counts AS (
+    SELECT doc_id, len(words) AS n_words, len(lines) AS n_lines,
+           coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+           len(regexp_extract_all(text, '{SYMBOL}')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           (SELECT count(DISTINCT place) FROM repeats WHERE doc_id = t.doc_id) AS n_repeat_words,
+           (SELECT count(*) FROM places WHERE doc_id = t.doc_id AND word IN (FROM stop_words))
+               AS stops,
+           len(list_filter(lines, lambda l: regexp_matches(l, '{BULLET_START}'))) AS bullets,
+           len(list_filter(lines, lambda l: regexp_matches(l, '([.]{{3}}|…)[ \\t\\r]*$')))
+               AS ellipses
+    FROM texts t
+), verdicts AS (
+    SELECT *, concat_ws(',',
+        if(n_words < 50, 'too_short', NULL),
+        if(2 * n_repeat_words > n_words, 'repeated_phrases', NULL),
+        if(word_chars NOT BETWEEN 3 * n_words AND 12 * n_words, 'word_length', NULL),
+        if(10 * n_symbols > n_words, 'symbols', NULL),
+        if(100 * stops < 3 * n_words, 'stop_words', NULL),
+        if(2 * n_dup_lines > n_lines, 'repeated_lines', NULL),
+        if(10 * bullets > 9 * n_lines, 'bullet_lines', NULL),
+        if(10 * ellipses > 3 * n_lines, 'ellipsis_lines', NULL)) AS failed_rules
+    FROM counts
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+       failed_rules = '' AS kept, failed_rules
+FROM verdicts"""
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the largest id with the same text and how many have that text."""
     verdicts = find_exact_copies(spark, table_path(sf_dir, "documents"))
@@ -80,13 +131,19 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))"""
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The `packing_plan` of all documents."""
     return packing_plan(_texts(spark, sf_dir))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much more each document resembles the corpus than those labelled as good; lower is better."""
+    """How far each document is from those labelled as good, against the whole corpus."""
     docs, labels = _texts(spark, sf_dir), read_corpus_table(spark, sf_dir, "labels")
     good = labels.where((F.col("quality") == 1) & ~is_held_out()).select("doc_id")
     target = join_facts(docs, good, "semi", doc_id=F.col("doc_id"))
@@ -117,6 +174,29 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM ({_WORDS_SQL})
+), windows AS (
+    SELECT *, if(count(*) OVER w = {PASSAGE_WORDS}, string_agg(word, ' ') OVER w, NULL) AS passage
+    FROM places
+    WINDOW w AS (PARTITION BY doc_id ORDER BY place
+                 ROWS BETWEEN CURRENT ROW AND {PASSAGE_WORDS - 1} FOLLOWING)
+), marked AS (
+    SELECT *, bool_or(repeats) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS {PASSAGE_WORDS - 1} PRECEDING) AS removed
+    FROM (
+        SELECT *,
+               passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats
+        FROM windows
+    )
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
+
+
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = extract_main_text(read_corpus_table(spark, sf_dir, "pages"))
@@ -126,7 +206,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     encoded = encode_texts(_texts(spark, sf_dir), tokenizer_file(PIECE_MODEL))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
+    count = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", count, "ids", "round_trip")
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
