@@ -29,6 +29,9 @@ from feedmill.storage import materialize, materialize_measured
 MODELS = ("target", "background")
 SCORE_SCHEMA = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
+# A document's row takes about as much memory as this many ids.
+IDS_PER_DOCUMENT = 8
+
 
 @dataclass(frozen=True)
 class _Grams:
@@ -68,8 +71,8 @@ def _encode(docs: DataFrame, tokenizer: str | Path, block_ids: int) -> DataFrame
         first_block, seen = TaskContext.get().partitionId() << 32, 0
         for rows in chunks(batches, "text", CHUNK_BYTES):
             ids, counts = encoder().encode_all(rows["text"], encoder().end_id)
-            blocks = first_block + (seen + offsets_of(counts)[:-1]) // block_ids
-            seen += len(ids)
+            before = seen + offsets_of(counts + IDS_PER_DOCUMENT)
+            blocks, seen = first_block + before[:-1] // block_ids, before[-1]
             encoded = to_binary(ids.astype(encoder().id_type), counts)
             yield pa.record_batch({"block": blocks, "doc_id": rows["doc_id"], "ids": encoded})
 

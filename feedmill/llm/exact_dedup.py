@@ -34,8 +34,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
-# A group of copies is compared in parts of about this many bytes, each in a task of its own.
+# A group of copies is compared in parts of this many bytes, until every partition has a few.
 BYTES_PER_COMPARISON = 2**18
+PARTS_PER_PARTITION = 8
 
 SOURCE_SCHEMA = "doc_id long, text string"
 # One document, or with ``copies`` the state of a digest after a delivery.
@@ -136,8 +137,11 @@ class DigestLedger:
         and ``row``. Hits are checked here and not in each delivery, which would read the older
         files again every time. Different texts under one digest are told apart by their bytes.
         """
-        claims = storage.materialize(self._claims(), "claims")
-        hits = storage.materialize(self._with_bytes(claims.where(F.col("copies") > 1)), "hits")
+        is_hit, measured = F.col("copies") > 1, storage.materialize_measured
+        claims, expected = measured(self._claims(), "claims", hits=F.count_if(is_hit))
+        hits, found = measured(self._with_bytes(claims.where(is_hit)), "hits", hits=F.count("*"))
+        if found != expected:
+            raise ValueError(f"files at {self._source} were changed after they had been streamed")
         false_hits = storage.materialize(_digests_of_different_texts(hits), "collisions")
         if not false_hits.isEmpty():
             regrouped = _grouped_by_bytes(lookup(hits, false_hits, "digest", how="semi"))
@@ -159,7 +163,8 @@ def _digests_of_different_texts(hits: DataFrame) -> DataFrame:
     Each group is salted into parts by its exact size, and the holder's text is sent to every part.
     """
     weight = F.col("copies") * (F.octet_length("content") + F.octet_length("digest"))
-    parts = F.least(F.ceil(weight / BYTES_PER_COMPARISON), F.col("copies"))
+    most = PARTS_PER_PARTITION * int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.least(F.ceil(weight / BYTES_PER_COMPARISON), F.col("copies"), F.lit(most))
     every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
     own_part = F.pmod(F.xxhash64("file", "row"), parts).alias("part")
     held = hits.where(_is_holder()).select("digest", every_part, F.col("content").alias("held"))

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -61,7 +62,7 @@ CLUTTER_WORDS = set(
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 CONTENT_WORDS = set("article body content entry main post story text".split())
-# A class that begins with one of these words describes the layout, as in "has-sidebar".
+# From one of these words on, a name describes something else, as in "post-with-sidebar".
 LAYOUT_WORDS = set("category has no tag with without".split())
 
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -75,8 +76,9 @@ HINT_FACTOR = 1.75
 # A sibling of another kind needs this share of the best score, and this many points, of its own.
 SIBLING_SHARE = 0.2
 SIBLING_POINTS = 10
-# A form with this much text and most of the page's is a wrapper of the whole page.
-PAGE_FORM_CHARS = 500
+# An element with this much text, and this share of the page's, holds the article whatever its name.
+WRAPPER_CHARS = 500
+WRAPPER_SHARE = 0.8
 CHUNK_BYTES = 4 * 2**20
 
 
@@ -126,7 +128,7 @@ class Block(NamedTuple):
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
     names = " ".join(attributes.get(key) or "" for key in ("id", "class", "role")).split()
     parts = ([word.lower() for word in NAME_PART.findall(name)] for name in names)
-    return {word for words in parts if LAYOUT_WORDS.isdisjoint(words[:1]) for word in words}
+    return {word for words in parts for word in takewhile(lambda w: w not in LAYOUT_WORDS, words)}
 
 
 class Page(HTMLParser):
@@ -245,16 +247,18 @@ def _surroundings(page: Page) -> set[Element]:
     """All that lies in marked elements. A likely mark on a wrapper of the article is overruled."""
     marked = page.below(lambda element: element.mark)
     certain = page.below(lambda element: element.mark is Mark.CERTAIN)
-    chars = page.totals((b.owner, len(b.text)) for b in page.blocks if b.owner not in certain)
+    possible = (block for block in page.blocks if block.owner not in certain)
+    chars = page.totals((block.owner, len(block.text) - block.link_chars) for block in possible)
     signs = [e for e in page.elements if (e.tag in LANDMARKS or e.tag == "h1") and chars[e]]
     if not marked.issuperset(signs):
         return marked
     signs_inside = page.totals((element, 1) for element in signs)
 
     def is_wrapper(element: Element) -> bool:
-        is_page_form = element.tag == "form" and chars[element] >= PAGE_FORM_CHARS
-        holds_most = 2 * chars[element] > chars[page.elements[0]]
-        return holds_most and (is_page_form or element in signs_inside)
+        share = chars[element] / max(chars[page.elements[0]], 1)
+        if element in signs_inside:
+            return share > 0.5
+        return share >= WRAPPER_SHARE and chars[element] >= WRAPPER_CHARS
 
     return page.below(lambda element: element.mark and not is_wrapper(element))
 

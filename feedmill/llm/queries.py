@@ -46,10 +46,10 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def standard_quality_model(docs: DataFrame, folder: str) -> QualityModel:
-    """The classifier of ``docs``, learned from the folder's labels that are not held out."""
-    labels = read_corpus_table(docs.sparkSession, folder, "labels")
-    return fit_quality_model(docs, labels.where(~is_held_out()))
+def standard_quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The classifier that the folder's documents teach, by their labels that are not held out."""
+    labels = read_corpus_table(spark, folder, "labels")
+    return fit_quality_model(_texts(spark, folder), labels.where(~is_held_out()))
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
@@ -152,8 +152,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of being of good quality, and whether its label was held out."""
-    docs = _texts(spark, sf_dir)
-    return with_quality_score(docs, standard_quality_model(docs, sf_dir)).select(
+    return with_quality_score(_texts(spark, sf_dir), standard_quality_model(spark, sf_dir)).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",

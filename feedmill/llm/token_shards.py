@@ -3,7 +3,7 @@
 Each task encodes its documents and packs them, a bounded shard at a time, by best-fit decreasing
 (Ding et al. 2024, "Fewer Truncations Improve Language Modeling"). No token is ever shuffled.
 
-An output folder holds, in ``shards``, three NumPy files for each shard:
+An output folder holds, below ``shards``, three NumPy files for each shard:
 
 - ``NAME.ids.npy``: one row of ids for each sequence, padded at its end;
 - ``NAME.cu_seqlens.npy``: cumulative segment lengths over the flattened matrix, from 0, where a
@@ -38,6 +38,9 @@ SEQUENCE_SCHEMA = (
 )
 IDS_PER_READ = 2**21
 
+# Keeping track of a piece takes about as much memory as this many ids.
+IDS_PER_PIECE = 32
+
 
 class CapacityTree:
     """The open bins by their free room. A segment tree finds the least room that suffices."""
@@ -102,6 +105,7 @@ class Shard(NamedTuple):
 
     def save(self, folder: str, name: str) -> None:
         files, root = arrow_location(folder)
+        files.create_dir(f"{root}/shards/{name}".rpartition("/")[0])
         for part, array in self._asdict().items():
             with files.open_output_stream(f"{root}/shards/{name}.{part}.npy") as target:
                 np.save(target, array)
@@ -129,11 +133,11 @@ def _pack(pieces: pa.Table, capacity: int, padding: np.integer) -> tuple[Shard,
 
 
 def _shard_loads(pieces: Iterable[pa.RecordBatch], shard_ids: int) -> Iterator[pa.Table]:
-    """Gather pieces into tables that end as soon as they hold ``shard_ids`` ids."""
+    """Gather pieces into tables that end as soon as they weigh as much as ``shard_ids`` ids."""
     waiting, held = [], 0
     for batch in pieces:
         while len(batch):
-            totals = held + np.cumsum(batch["length"].to_numpy())
+            totals = held + np.cumsum(batch["length"].to_numpy() + IDS_PER_PIECE)
             count = min(int(np.searchsorted(totals, shard_ids)) + 1, len(batch))
             waiting, held, batch = [*waiting, batch[:count]], totals[count - 1], batch[count:]
             if held >= shard_ids:
@@ -175,7 +179,8 @@ def write_token_shards(
         loads = _shard_loads(map(encode, chunks(batches, "text", CHUNK_BYTES)), shard_ids)
         for number, pieces in enumerate(loads):
             # Every attempt at a task writes its own files, so a retry never meets a partial one.
-            name = f"{task.partitionId():06d}-{number:04d}-{task.taskAttemptId()}"
+            group, partition = divmod(task.partitionId(), 1000)
+            name = f"{group:04d}/{partition:03d}-{number:03d}-{task.taskAttemptId()}"
             shard, places = _pack(pieces, capacity, padding)
             shard.save(target, name)
             located = {key: pieces[key] for key in ("doc_id", "piece", "start", "length")}

@@ -76,6 +76,14 @@ def test_state_is_on_disk_and_outlives_a_stop(spark, land, open_ledger, tmp_path
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_a_hit_whose_text_is_gone_is_not_taken_on_trust(land, open_ledger, tmp_path):
+    land([(1, "a"), (2, "a"), (3, "a")])
+    open_ledger().update()
+    next(Path(tmp_path, "in").glob("*.parquet")).rename(tmp_path / "in/renamed.parquet")
+    with pytest.raises(ValueError, match="were changed"):
+        open_ledger().verdicts()
+
+
 def test_one_row_of_each_text_stays_with_all_its_columns(spark, any_size):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (9, prose(1))]))
     kept = drop_exact_copies(docs)

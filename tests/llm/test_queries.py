@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedmill.llm import queries
+from feedmill.llm.__main__ import main
 from feedmill.llm.queries import read_corpus_table
 from tests.awkward import frame
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -31,6 +32,11 @@ def test_query_matches_sql(spark, medium, query, sql):
     assert_same_rows(query(spark, medium), expected)
 
 
+def test_the_command_line_saves_a_result(spark, small, tmp_path):
+    main(["page-texts", "--tables", small, "--save", f"{tmp_path}/out"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), queries.page_texts(spark, small))
+
+
 def test_held_out_labels_are_predicted_and_never_learned(spark, medium, tmp_path):
     labels = read_corpus_table(spark, medium, "labels")
     scores = queries.quality_scores(spark, medium)
@@ -111,6 +117,7 @@ def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, tmp_path, stage,
     frame(spark, "doc_id long, quality int", [(7, 1)]).write.parquet(f"{tmp_path}/labels.parquet")
     extra = {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
     docs = with_clashing_columns(documents(spark, ODD_ROWS).withColumns(extra))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     result = stage(spark, docs, str(tmp_path))
     rows = result.collect()
     assert (result.dtypes, len(rows)) == (docs.dtypes, count)
