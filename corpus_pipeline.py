@@ -18,7 +18,7 @@ from feedmill.storage import materialize
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the folder's labels, and drop the documents that score too low."""
-    model = queries.standard_quality_model(docs, sf_dir)
+    model = queries.standard_quality_model(spark, sf_dir)
     return drop_low_quality(docs, model, queries.QUALITY_THRESHOLD)
 
 
