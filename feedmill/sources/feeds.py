@@ -24,6 +24,12 @@ from feedmill.streaming.outputs import JobOutput
 
 BYTES_PER_PARTITION = 128 * 2**20
 
+# Spark would pass over a new file whose time stamp is a week older than the newest it has read.
+ANY_AGE = "36500d"
+
+# Spark gives rows of unknown size an estimate far beyond this.
+KNOWN_BYTES = 2**54
+
 
 @contextmanager
 def _started(writers: Sequence[DataStreamWriter]) -> Iterator[list[StreamingQuery]]:
@@ -102,7 +108,7 @@ def parquet_feed(
 
     Files come oldest first. A delivery takes all that are waiting, unless one limit is given.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if files_per_delivery is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
     if bytes_per_delivery is not None:
@@ -184,7 +190,9 @@ def replay(
     if not storage.exists(spark, f"{folder}/waiting"):
         is_time = isinstance(log.schema[order].dataType, TimestampNTZType)
         position = F.unix_micros(as_instant(order)) if is_time else F.col(order)
-        parts = math.ceil(estimated_bytes(log) / (bytes_per_delivery or delivery_bytes(spark)))
+        if (size := estimated_bytes(log)) > KNOWN_BYTES:
+            raise ValueError("the size of the log is unknown; store it before replaying it")
+        parts = math.ceil(size / (bytes_per_delivery or delivery_bytes(spark)))
         ends = _range_ends(log, position, max(parts, at_least), at_least)
         copy = storage.OwnFolder(spark, folder, "_copy")
         in_ranges = log.withColumn("part", _range_of(position, ends))

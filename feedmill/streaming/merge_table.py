@@ -99,7 +99,7 @@ class MergeTable:
     def read_matching(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
         """The rows that match a row of ``keys`` in all its columns; no others are reduced.
 
-        ``where`` is a condition on those columns that lets the scan skip stored rows.
+        Null matches nothing. ``where``, a condition on those columns, lets the scan skip rows.
         """
         stored = self._read(self._parts).where(F.lit(True) if where is None else where)
         return self._reduced(stored.join(keys, keys.columns, "left_semi"))

@@ -1,8 +1,10 @@
 """Feeds, replays and text files."""
 
+import os
 from itertools import chain
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -30,6 +32,15 @@ def test_a_feed_without_files_gives_no_rows(spark, tmp_path, job):
     assert job(file_feed(spark, f"{tmp_path}/in"), f"{tmp_path}/out").count() == 0
 
 
+def test_a_file_that_lands_with_an_old_time_stamp_is_read(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for seq, stamp in ((1, 2e9), (2, 1e9)):
+        pq.write_table(frame(spark, "tweets", [tweet(seq)]).toArrow(), tmp_path / f"in/{seq}")
+        os.utime(tmp_path / f"in/{seq}", (stamp, stamp))
+        copied = filters.copy_tweets(file_feed(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
+    assert copied.count() == 2
+
+
 def test_one_jobs_output_is_the_next_ones_feed(spark, small, tmp_path):
     once = ingestion.drop_redeliveries(table_feed(spark, small), f"{tmp_path}/once")
     ingestion.archive_tweets(file_feed(spark, f"{tmp_path}/once"), f"{tmp_path}/archive")
