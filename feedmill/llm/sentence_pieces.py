@@ -4,7 +4,6 @@ The ``sentencepiece`` library supplies the file format and the normaliser. The s
 `feedmill.llm.viterbi`, and it gives the same ids as that library. Nothing is shuffled.
 """
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from feedmill.llm.arrays import bounded_slices, byte_slices, lists_of
+from feedmill.llm.arrays import bounded_slices, byte_slices, lists_of, offsets_of
 from feedmill.llm.corpus import text_of, with_fields
 from feedmill.llm.tokenizer_files import per_worker
 from feedmill.llm.viterbi import Viterbi, merge_steps, unigram_steps
@@ -25,8 +24,8 @@ from feedmill.llm.viterbi import Viterbi, merge_steps, unigram_steps
 SPACE_MARK = "▁"
 ID_BYTES = 4
 CHUNK_BYTES = 2**20
-REMEMBERED_WORDS = 2**18
-LONGEST_REMEMBERED_WORD = 64
+REMEMBERED_STRETCHES = 2**18
+LONGEST_REMEMBERED = 64
 
 
 class PieceCodec:
@@ -36,7 +35,7 @@ class PieceCodec:
         model = sentencepiece_model_pb2.ModelProto.FromString(definition)
         kinds, trainer = model.SentencePiece, model.trainer_spec
         steps = {trainer.UNIGRAM: unigram_steps, trainer.BPE: merge_steps}.get(trainer.model_type)
-        if not steps or any(each.type in (kinds.USER_DEFINED, kinds.UNUSED) for each in model.pieces):
+        if not steps or {each.type for each in model.pieces} & {kinds.USER_DEFINED, kinds.UNUSED}:
             raise ValueError("only unigram and BPE models without special pieces are supported")
         scores = {each.piece: each.score for each in model.pieces if each.type == kinds.NORMAL}
         self.search = Viterbi(scores, *steps(scores))
@@ -55,37 +54,48 @@ class PieceCodec:
                 self._unknown_id, surface = number, trainer.unk_surface.encode()
             surfaces.append(surface)
         self._surfaces = pa.array(surfaces)
-
-        # Where no piece reaches over the start of a word, all paths converge there. A word's ids
-        # then don't depend on its neighbours and can be remembered.
-        joins_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in scores)
-        word = f"{SPACE_MARK}+[^{SPACE_MARK}]*|[^{SPACE_MARK}]+"
-        self._words = re.compile(".+" if joins_words else word, re.DOTALL).findall
-        self._remembered = lru_cache(REMEMBERED_WORDS)(self._search)
+        self._remembered = lru_cache(REMEMBERED_STRETCHES)(self._search)
 
     def _spell_out(self, character: str) -> bytes:
         if self._byte_ids:
             return b"".join(self._byte_ids[byte] for byte in character.encode())
         return self._unknown_id.to_bytes(ID_BYTES, "little")
 
-    def _search(self, word: str) -> bytes:
-        pieces = chain.from_iterable(self.search.commits(word))
+    def _search(self, stretch: str) -> bytes:
+        pieces = chain.from_iterable(self.search.commits(stretch))
         return b"".join([self._ids.get(piece) or self._spell_out(piece) for piece in pieces])
 
-    def _encode(self, text: str) -> np.ndarray:
-        search, remembered, longest = self._search, self._remembered, LONGEST_REMEMBERED_WORD
-        words = self._words(self._normalize(text))
-        packed = [search(word) if len(word) > longest else remembered(word) for word in words]
-        ids = np.frombuffer(b"".join(packed), "<i4")
-        if self._byte_ids:
-            return ids
-        # Unknown characters in a row share one id.
-        return ids[(ids != self._unknown_id) | (np.diff(ids, prepend=-1) != 0)]
+    def _stretches(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """Cut texts where all paths are sure to meet; also give each text's first stretch."""
+        whole, text_starts = "".join(texts), offsets_of([len(text) for text in texts])
+        is_start = np.append(self.search.sure_starts(whole), True)
+        is_start[text_starts] = True
+        starts, data = np.flatnonzero(is_start), f"{whole} ".encode()
+        first_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 != 0b10)
+        buffers = [None, pa.py_buffer(first_bytes[starts]), pa.py_buffer(data)]
+        stretches = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers)
+        return stretches, np.searchsorted(starts, text_starts)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of one or more texts that are not null."""
-        encoded = [self._encode(text) for text in texts.to_pylist()]
-        return lists_of(np.concatenate(encoded), [len(ids) for ids in encoded])
+        """The ids of texts that are not null.
+
+        A stretch's ids don't depend on its neighbours, so a repeated one is searched only once.
+        """
+        stretches, first_stretch = self._stretches(list(map(self._normalize, texts.to_pylist())))
+        coded = stretches.dictionary_encode()
+        packed = [
+            (self._search if len(stretch) > LONGEST_REMEMBERED else self._remembered)(stretch)
+            for stretch in coded.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_BYTES
+        by_stretch = lists_of(np.frombuffer(b"".join(packed), "<i4"), sizes).take(coded.indices)
+        ids, offsets = by_stretch.flatten().to_numpy(), by_stretch.offsets.to_numpy()[first_stretch]
+        if not self._byte_ids:
+            # Unknown characters in a row share one id.
+            kept = (ids != self._unknown_id) | (np.diff(ids, prepend=-1) != 0)
+            kept[offsets[offsets < len(ids)]] = True
+            ids, offsets = ids[kept], offsets_of(kept)[offsets]
+        return lists_of(ids, np.diff(offsets))
 
     def decode(self, encoded: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

@@ -12,12 +12,15 @@ from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 
 # A character that no piece covers is a step of its own, under this name.
 UNKNOWN = ""
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_PAIRS = 2**19
+NEIGHBOUR_SLOTS = 2**20
 
+# The score, at most 0, of a piece that follows another.
 StepScore = Callable[[str, str], float]
 
 
@@ -43,6 +46,12 @@ def merge_steps(scores: Mapping[str, float]) -> tuple[StepScore, float]:
     return step, -UNKNOWN_PENALTY
 
 
+def _neighbour_slots(text: str) -> np.ndarray:
+    """A small hash of each two neighbouring characters."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return (points[:-1] * 1021 + points[1:]) & (NEIGHBOUR_SLOTS - 1)
+
+
 class Viterbi:
     """Finds the best path of pieces through a text in one pass from left to right."""
 
@@ -53,6 +62,14 @@ class Viterbi:
         for piece in pieces:
             self._matcher.add_word(piece, piece)
         self._matcher.make_automaton()
+        self._spanned = np.zeros(NEIGHBOUR_SLOTS, bool)
+        self._spanned[np.concatenate([_neighbour_slots(piece) for piece in pieces])] = True
+
+    def sure_starts(self, text: str) -> np.ndarray:
+        """Marks characters that no piece joins to the one before, so that all paths meet there."""
+        starts = np.ones(len(text), bool)
+        starts[1:] = ~self._spanned[_neighbour_slots(text)]
+        return starts
 
     def _converged(self, last_piece: list[str]) -> int:
         """The latest boundary on the paths to all boundaries at which a later piece can start."""
@@ -93,8 +110,9 @@ class Viterbi:
                 best.append(best[-1] + unknown)
                 last_piece.append(UNKNOWN)
             start = -1 - len(piece)
-            score = best[start] + step(last_piece[start], piece)
-            if score > best[-1]:
-                best[-1], last_piece[-1] = score, piece
+            if best[start] > best[-1]:
+                score = best[start] + step(last_piece[start], piece)
+                if score > best[-1]:
+                    best[-1], last_piece[-1] = score, piece
         last_piece += [UNKNOWN] * (len(text) - base + 1 - len(best))
         yield self._path(text, base, last_piece, len(last_piece) - 1)
