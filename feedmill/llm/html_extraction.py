@@ -7,12 +7,9 @@ kept, along with those of its siblings that look like more of the same article.
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from enum import IntEnum
-from html.parser import HTMLParser
 from itertools import takewhile
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,37 +17,12 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.arrays import byte_slices
 from feedmill.llm.corpus import text_of
+from feedmill.llm.html_tree import CONTAINERS, HEADINGS, LISTS, PARAGRAPHS, Block, Element, Page
 
-# Elements of the HTML standard: without content, starting a new block, and holding running text.
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | set("address caption dd dt figcaption li p pre summary".split())
-LISTS = set("blockquote dl figure ol table tbody tfoot thead tr ul".split())
-CONTAINERS = set(
-    "article aside body center details dialog div fieldset footer form header hgroup html main "
-    "menu nav section td th".split()
-)
-BLOCKS = PARAGRAPHS | LISTS | CONTAINERS | {"br", "hr"}
-MENU_SHAPES = set("div dl ol section table ul".split())
-
-# For a start tag: the open elements that it ends, and those that shield them from it.
-IMPLIED_ENDS = {
-    "li": ({"li"}, {"ul", "ol", "menu"}),
-    "dd": ({"dd", "dt"}, {"dl"}),
-    "dt": ({"dd", "dt"}, {"dl"}),
-    "td": ({"td", "th"}, {"table"}),
-    "th": ({"td", "th"}, {"table"}),
-    "tr": ({"tr"}, {"table"}),
-    "a": ({"a"}, set()),
-}
-
-# Elements whose text is never shown as prose, and elements that surround an article.
-UNSEEN = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
+# Elements of the HTML standard that surround an article, that hold one, and that can be a menu.
 SURROUNDINGS = set("aside dialog footer menu nav".split())
 LANDMARKS = {"article", "main"}
+MENU_SHAPES = set("div dl ol section table ul".split())
 
 # Words of ids, classes and roles that mark comments, other surroundings, or the article.
 COMMENT_WORDS = set("comment commentlist comments discussion disqus replies reply respond".split())
@@ -66,8 +38,6 @@ CONTENT_WORDS = set("article body content entry main post story text".split())
 LAYOUT_WORDS = set("category has no tag with without".split())
 
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # The share of a paragraph's points that reaches its container, that one's parent, and so on.
 SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -90,243 +60,128 @@ class Mark(IntEnum):
     CERTAIN = 2
 
 
-@dataclass(eq=False)
-class Element:
-    """An element. Of its ``points``, the ``own_points`` come from paragraphs directly in it."""
-
-    tag: str
-    parent: "Element | None"
-    classes: str = ""
-    hints: int = 0
-    unseen: bool = False
-    mark: Mark = Mark.NONE
-    in_marked_span: bool = False
-    chars: int = 0
-    link_density: float = 0.0
-    points: float = 0.0
-    own_points: float = 0.0
-
-    @property
-    def score(self) -> float:
-        return self.points * (1 - self.link_density) * HINT_FACTOR**self.hints
-
-
-class Block(NamedTuple):
-    """A stretch of running text directly inside ``owner``."""
-
-    owner: Element
-    text: str
-    link_chars: int
-
-    @property
-    def points(self) -> float:
-        length, commas = len(self.text), sum(map(self.text.count, ",，、"))
-        earned = min(length / 25, 1) + min(length / 100, 3) + commas
-        return earned * (1 - self.link_chars / length)
-
-
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(attributes.get(key) or "" for key in ("id", "class", "role")).split()
+def _name_words(element: Element) -> set[str]:
+    """The words of an element's names. A heading's id repeats its text, so it doesn't count."""
+    keys = ("class",) if element.tag in HEADINGS else ("id", "class", "role")
+    if element.tag == "body" or element.attributes.keys().isdisjoint(keys):
+        return set()
+    names = " ".join(element.attributes.get(key, "") for key in keys).split()
     parts = ([word.lower() for word in NAME_PART.findall(name)] for name in names)
     return {word for words in parts for word in takewhile(lambda w: w not in LAYOUT_WORDS, words)}
 
 
-class Page(HTMLParser):
-    """A page's elements, parents first, and its blocks in order. Any markup is accepted."""
-
-    def __init__(self, html: str):
-        super().__init__()
-        self.elements = [Element("html", None)]
-        self.blocks: list[Block] = []
-        self._open = self.elements[:]
-        self._owners = self.elements[:]
-        self._depths: dict[str, list[int]] = {}
-        self._parts: list[str] = []
-        self._link_chars = 0
-        # Python's parser refuses some marked sections and endless numbers; browsers don't.
-        self.feed(OVERLONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-[")))
-        self.close()
-        self._end_block()
-
-    def totals(self, amounts: Iterable[tuple[Element, int]]) -> Counter[Element]:
-        """For each element, the sum of the amounts in it and below it."""
-        sums = Counter()
-        for element, amount in amounts:
-            sums[element] += amount
-        for element in reversed(self.elements):
-            if element in sums:
-                sums[element.parent] += sums[element]
-        return sums
-
-    def below(self, test: Callable[[Element], object]) -> set[Element]:
-        """The elements that pass a test, and all that lie inside them."""
-        found = set()
-        for element in self.elements:
-            if element.parent in found or test(element):
-                found.add(element)
-        return found
-
-    def _end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(self._owners[-1], text, min(self._link_chars, len(text))))
-        self._parts, self._link_chars = [], 0
-
-    def _innermost(self, tags: set[str]) -> int:
-        return max((self._depths[tag][-1] for tag in tags if self._depths.get(tag)), default=0)
-
-    def _end_open(self, tags: set[str], shields: set[str]) -> None:
-        depth = self._innermost(tags)
-        if depth and depth > self._innermost(shields):
-            while len(self._open) > depth:
-                element = self._open.pop()
-                self._depths[element.tag].pop()
-                if element.tag in BLOCKS:
-                    self._end_block()
-                    self._owners.pop()
-
-    def _mark(self, tag: str, words: set[str]) -> Mark:
-        is_banner = (tag == "header" or "header" in words) and not (
-            self._innermost(LANDMARKS) or words & (CONTENT_WORDS - {"main"})
-        )
-        if is_banner or tag in SURROUNDINGS or words & COMMENT_WORDS:
-            return Mark.CERTAIN
-        return Mark.LIKELY if tag == "form" or words & CLUTTER_WORDS else Mark.NONE
-
-    def _describe(self, tag: str, attributes: dict[str, str | None]) -> Element:
-        # The names of headings repeat their text, and those inside code describe its syntax.
-        is_named_for_text = tag in HEADINGS or self._depths.get("pre") or self._depths.get("code")
-        words = _name_words(attributes) if attributes and not is_named_for_text else set()
-        parent, mark = self._open[-1], self._mark(tag, words)
-        is_hidden = (
-            "hidden" in attributes
-            or attributes.get("aria-hidden") == "true"
-            or bool(HIDING_STYLE.search(attributes.get("style") or ""))
-        )
-        return Element(
-            tag,
-            parent,
-            classes=attributes.get("class") or "",
-            hints=(tag in LANDMARKS) + bool(words & CONTENT_WORDS),
-            unseen=parent.unseen or tag in UNSEEN or is_hidden,
-            mark=mark,
-            in_marked_span=tag not in BLOCKS and (parent.in_marked_span or bool(mark)),
-        )
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            self._end_block()
-            if tag != "br":
-                self._end_open({"p", *HEADINGS} if tag in PARAGRAPHS else {"p"}, UNSEEN)
-        if tag in IMPLIED_ENDS:
-            self._end_open(*IMPLIED_ENDS[tag])
-        if tag in VOID or tag in ("html", "head"):
-            return
-        element = self._describe(tag, {} if tag == "body" else dict(attrs))
-        self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append(element)
-        self.elements.append(element)
-        if tag in BLOCKS:
-            self._owners.append(element)
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
-            self._end_block()
-        # The end of an emphasis must not end the blocks that were opened inside it.
-        reaches_out = tag in BLOCKS or tag in UNSEEN or tag == "a" or "-" in tag
-        self._end_open(HEADINGS if tag in HEADINGS else {tag}, set() if reaches_out else BLOCKS)
-
-    def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if not element.unseen and not element.in_marked_span:
-            self._parts.append(data)
-            if self._depths.get("a"):
-                self._link_chars += len(data.strip())
+def _mark(element: Element) -> Mark:
+    words = _name_words(element)
+    if element.tag in SURROUNDINGS or words & COMMENT_WORDS:
+        return Mark.CERTAIN
+    return Mark.LIKELY if element.tag == "form" or words & CLUTTER_WORDS else Mark.NONE
+
+
+def _hints(element: Element) -> int:
+    return (element.tag in LANDMARKS) + bool(_name_words(element) & CONTENT_WORDS)
 
 
 def _surroundings(page: Page) -> set[Element]:
     """All that lies in marked elements. A likely mark on a wrapper of the article is overruled."""
-    marked = page.below(lambda element: element.mark)
-    certain = page.below(lambda element: element.mark is Mark.CERTAIN)
+    marks, in_content = {element: _mark(element) for element in page.elements}, page.below(_hints)
+    for element in page.elements:
+        if element not in in_content and "header" in {element.tag, *_name_words(element)}:
+            marks[element] = Mark.CERTAIN
+    marked, certain = page.below(marks.get), page.below(lambda e: marks[e] is Mark.CERTAIN)
     possible = (block for block in page.blocks if block.owner not in certain)
     chars = page.totals((block.owner, len(block.text) - block.link_chars) for block in possible)
-    signs = [e for e in page.elements if (e.tag in LANDMARKS or e.tag == "h1") and chars[e]]
+    signs = [element for element in +chars if element.tag in LANDMARKS or element.tag == "h1"]
     if not marked.issuperset(signs):
         return marked
     signs_inside = page.totals((element, 1) for element in signs)
 
     def is_wrapper(element: Element) -> bool:
-        share = chars[element] / max(chars[page.elements[0]], 1)
+        share = chars[element] / max(chars[page.root], 1)
         if element in signs_inside:
             return share > 0.5
         return share >= WRAPPER_SHARE and chars[element] >= WRAPPER_CHARS
 
-    return page.below(lambda element: element.mark and not is_wrapper(element))
-
-
-def _score(page: Page, blocks: list[Block]) -> None:
-    chars = page.totals((block.owner, len(block.text)) for block in blocks)
-    link_chars = page.totals((block.owner, block.link_chars) for block in blocks)
-    containers: dict[Element | None, Element | None] = {None: None}
-    for element in page.elements:
-        element.chars = chars[element]
-        element.link_density = link_chars[element] / max(chars[element], 1)
-        containers[element] = element if element.tag in CONTAINERS else containers[element.parent]
-    for titled in {containers[block.owner] for block in blocks if block.owner.tag == "h1"}:
-        titled.hints += 1
-    for block in blocks:
-        container, points = containers[block.owner], block.points
-        container.own_points += points
-        for share in SHARES:
-            if container:
-                container.points += share * points
-                container = containers[container.parent]
-    for element in reversed(page.elements[1:]):
-        if element.chars == element.parent.chars:
-            element.parent.own_points = max(element.parent.own_points, element.own_points)
-
-
-def _widened(best: Element) -> Element:
-    """The ``<article>`` around an element, or else its outermost wrapper without further text."""
-    ancestor = best
-    while ancestor and ancestor.tag != "article":
-        ancestor = ancestor.parent
-    while not ancestor and best.parent and best.parent.chars == best.chars:
-        best = best.parent
-    return ancestor or best
-
-
-def _article(page: Page) -> set[Element]:
-    """The best container and the siblings that continue it."""
-    winner = max(page.elements, key=lambda element: element.score)
-    best = _widened(winner)
-    if best.tag in LANDMARKS:
-        return {best}
-    enough = max(SIBLING_POINTS, SIBLING_SHARE * winner.score)
-
-    def continues(sibling: Element) -> bool:
-        is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
-        is_twin = is_alike and bool(best.classes or best.tag == "section")
-        is_prose = sibling.tag in PARAGRAPHS or sibling.tag in LISTS
-        is_strong = sibling.own_points >= enough
-        return sibling.link_density <= 0.25 and (is_twin or is_prose or is_strong)
-
-    siblings = (element for element in page.elements if element.parent is best.parent)
-    return {best, *filter(continues, siblings)}
+    return page.below(lambda element: marks[element] and not is_wrapper(element))
+
+
+def _points(block: Block) -> float:
+    length, commas = len(block.text), sum(map(block.text.count, ",，、"))
+    earned = min(length / 25, 1) + min(length / 100, 3) + commas
+    return earned * (1 - block.link_chars / length)
+
+
+class _Scores:
+    """The points that a page's containers get from some of its blocks."""
+
+    def __init__(self, page: Page, blocks: list[Block]):
+        self._page = page
+        self._chars = page.totals((block.owner, len(block.text)) for block in blocks)
+        self._link_chars = page.totals((block.owner, block.link_chars) for block in blocks)
+        holder: dict[Element | None, Element | None] = {None: None}
+        for element in page.elements:
+            holder[element] = element if element.tag in CONTAINERS else holder[element.parent]
+        self._titled = {holder[block.owner] for block in blocks if block.owner.tag == "h1"}
+
+        self._points, self._own_points = Counter(), Counter()
+        for block in blocks:
+            self._own_points[holder[block.owner]] += _points(block)
+        for container, points in self._own_points.items():
+            for share in SHARES:
+                if container:
+                    self._points[container] += share * points
+                    container = holder[container.parent]
+
+    def link_density(self, element: Element) -> float:
+        return self._link_chars[element] / max(self._chars[element], 1)
+
+    def _score(self, element: Element) -> float:
+        hints = _hints(element) + (element in self._titled)
+        return self._points[element] * (1 - self.link_density(element)) * HINT_FACTOR**hints
+
+    def _outermost_wrappers(self) -> dict[Element, Element]:
+        """For each element, its furthest ancestor that holds no further text, or else itself."""
+        wrappers = {}
+        for element in self._page.elements:
+            is_alone = element.parent and self._chars[element.parent] == self._chars[element]
+            wrappers[element] = wrappers[element.parent] if is_alone else element
+        return wrappers
+
+    def article(self) -> set[Element]:
+        """The best container, or the ``<article>`` around it, and the siblings that continue it."""
+        winner = max(+self._points, key=self._score, default=None)
+        if winner is None:
+            return set()
+        around = winner
+        while around and around.tag != "article":
+            around = around.parent
+        if around or winner.tag in LANDMARKS:
+            return {around or winner}
+        wrappers = self._outermost_wrappers()
+        best, enough = wrappers[winner], max(SIBLING_POINTS, SIBLING_SHARE * self._score(winner))
+        strong = {wrappers[each] for each, points in self._own_points.items() if points >= enough}
+        kind = best.tag, best.attributes.get("class")
+
+        def continues(sibling: Element) -> bool:
+            is_alike = (sibling.tag, sibling.attributes.get("class")) == kind
+            is_twin = is_alike and (best.tag == "section" or "class" in best.attributes)
+            is_prose = sibling.tag in PARAGRAPHS or sibling.tag in LISTS
+            return self.link_density(sibling) <= 0.25 and (is_twin or is_prose or sibling in strong)
+
+        siblings = (element for element in self._page.elements if element.parent is best.parent)
+        return {best, *filter(continues, siblings)}
 
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, one on each line, with single spaces inside."""
-    page = Page(html)
+    page = Page(html, is_noise=_mark)
     surroundings = _surroundings(page)
     blocks = [block for block in page.blocks if block.owner not in surroundings]
-    _score(page, blocks)
-    kept = _article(page)
+    scores = _Scores(page, blocks)
+    kept = scores.article()
     for element in page.elements:
-        is_menu = element.link_density > 0.5 and element.tag in MENU_SHAPES
+        is_menu = element.tag in MENU_SHAPES and scores.link_density(element) > 0.5
         if element.parent in kept and not is_menu:
             kept.add(element)
-    if not any(element.score for element in kept):
-        return ""
     return "\n".join(block.text for block in blocks if block.owner in kept)
 
 

@@ -27,6 +27,8 @@ LAYOUTS = {
         <div class="x2">{STORY}</div><div class="x3">{f"<div><b>ana</b>{NOISE}</div>" * 4}</div>""",
     "sections": f"""<div><section><h1 id="related-ads">Title</h1><p>{A}<p>{B}</section>
         <section><pre><span class="comment">{C}</span></pre></section></div>""",
+    "two headers": f"""<header><h1>Site</h1></header><div class="story">
+        <header><h1>Title</h1></header><p>{A}<p>{B}<p>{C}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>© a site</table>",
     "split in parts": f"""<div><h1>Title</h1><div class="part"><p>{A}<p>{B}</div>
         <div class="ad-slot">{OTHER}</div><div class="part"><p>{C}</div>{LINKS}</div>""",
@@ -73,6 +75,11 @@ def test_a_short_article_beats_long_surroundings():
     assert main_text(f"<div class=ad>{OTHER}</div><article><p>Hi.</article><footer>{A}") == "Hi."
 
 
+@pytest.mark.parametrize("rest", ['<a id="x', "<!-- b <p>c", "<script>b", "<a " * 300_000], ids=len)
+def test_a_page_that_is_cut_off_shows_no_markup(rest):
+    assert main_text(f"<p title='>'>1 < 2 {rest}") == "1 < 2"
+
+
 MARKUP = "< > </ <p> </p> <div> </div> <a> <li> <td> <![ <!-- --> <? &# &#x110000; x , <script>"
 
 
