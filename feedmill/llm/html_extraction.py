@@ -110,6 +110,18 @@ def _points(block: Block) -> float:
     return earned * (1 - block.link_chars / length)
 
 
+def _holders(page: Page, blocks: list[Block]) -> dict[Element | None, Element | None]:
+    """Each element's container. A ``<div>`` of bare text among its like counts as a paragraph."""
+    counts, owners = page.totals((block.owner, 1) for block in blocks), {b.owner for b in blocks}
+    bare = {each for each in owners if each.tag == "div" and counts[each] == 1}
+    layouts = {each.parent for each in counts if each.tag in CONTAINERS and each not in bare}
+    holder = {None: None}
+    for element in page.elements:
+        is_holder = element.tag in CONTAINERS and (element not in bare or element.parent in layouts)
+        holder[element] = element if is_holder else holder[element.parent]
+    return holder
+
+
 class _Scores:
     """The points that a page's containers get from some of its blocks."""
 
@@ -117,9 +129,7 @@ class _Scores:
         self._page = page
         self._chars = page.totals((block.owner, len(block.text)) for block in blocks)
         self._link_chars = page.totals((block.owner, block.link_chars) for block in blocks)
-        holder: dict[Element | None, Element | None] = {None: None}
-        for element in page.elements:
-            holder[element] = element if element.tag in CONTAINERS else holder[element.parent]
+        holder = _holders(page, blocks)
         self._titled = {holder[block.owner] for block in blocks if block.owner.tag == "h1"}
 
         self._points, self._own_points = Counter(), Counter()
