@@ -64,6 +64,25 @@ def tap_stream(rows: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:
     return rows.observe(name, *_measures(fields))
 
 
+class StageTap:
+    """Takes any aggregates, and the first task's first rows, at one point of a job's own pass."""
+
+    def __init__(self, measures: Sequence[Column], fields: Sequence[str], n: int = PREVIEW_ROWS):
+        self._measures, self._fields, self._n = measures, fields, n
+        self._observation = Observation()
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        shown = F.to_json(F.struct([field for field in self._fields if field in rows.columns]))
+        first_rows = F.collect_list(F.when(F.col("_place") < self._n, shown))
+        numbered = rows.withColumn("_place", F.monotonically_increasing_id())
+        return numbered.observe(self._observation, *self._measures, first_rows).drop("_place")
+
+    def seen(self) -> tuple[list, list[str]]:
+        """The aggregates, and the rows as JSON. This waits until the job has run."""
+        *figures, first_rows = self._observation.get.values()
+        return figures, list(first_rows)
+
+
 def preview(rows: DataFrame, fields: Sequence[str], n: int = PREVIEW_ROWS) -> None:
     """Print the chosen fields of at most ``n`` rows."""
     rows.select(*fields).show(n, truncate=60)

@@ -35,8 +35,7 @@ def _store_counts(feed: Feed, rows: DataFrame, key: str, output: str, size: int)
         table.write(count_per_batch(delivery, key), number)
 
     feed.run(job.each_delivery(batched, store))
-    table.compact()
-    return table.read()
+    return table.finish()
 
 
 def count_locations(feed: Feed, output: str, batch_size: int = LARGE_BATCH) -> DataFrame:
@@ -90,8 +89,7 @@ def map_locations(
         table.write(count_map_per_batch(delivery, "location", column), number)
 
     feed.run(job.each_delivery(batched, store))
-    table.compact()
-    return table.read()
+    return table.finish()
 
 
 def _listed_maps(spark: SparkSession, sf_dir: str, batch_size: int, column: str) -> DataFrame:
@@ -144,8 +142,7 @@ def map_locations_per_partition(
         table.write(partial_maps(delivery, partitions), number)
 
     feed.run(job.each_delivery(batched, store))
-    table.compact()
-    return table.read()
+    return table.finish()
 
 
 def partial_location_maps(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,15 +1,14 @@
 """Looking inside a job: taps, the load on partitions, and small results as a single file."""
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import as_instant
 from feedmill.operators.partitioning import gather, key_placement, with_partition_index
 from feedmill.operators.rows import keep_equal
-from feedmill.operators.taps import Tap, preview, tap_report
+from feedmill.operators.taps import StageTap, Tap, preview, tap_report
 from feedmill.plans.common import FOLLOWED_ACTOR, HASHTAG_USES_SQL, hashtag_uses
 from feedmill.sources.feeds import Feed, table_feed
 from feedmill.sources.tables import TWEET_FIELDS, read_table
@@ -17,8 +16,6 @@ from feedmill.storage import materialize, save, scratch_folder
 from feedmill.streaming.merge_table import MergeTable, aggregating
 from feedmill.streaming.outputs import DeliveryLog, JobOutput
 
-logger = logging.getLogger(__name__)
-
 TAP_POINTS = ("read", "kept", "emitted")
 
 
@@ -116,23 +113,17 @@ def count_with_taps(
         # The store moves last, so the figures of a delivery that was cut off are taken again.
         if store.has_applied(number):
             return
-        taps = {point: Observation() for point in TAP_POINTS}
-        stages = (
-            lambda rows: rows,
-            lambda rows: rows.dropna(subset="location"),
-            lambda rows: hashtag_uses(rows, "*"),
-        )
-        plain = tapped = delivery
-        for tap, stage in zip(taps.values(), stages, strict=True):
-            plain, tapped = stage(plain), stage(tapped).observe(tap, *_point_figures())
-            preview(plain, [field for field in fields if field in plain.columns])
+        read, kept, emitted = taps = [StageTap(_point_figures(), fields) for _ in TAP_POINTS]
+        tapped = emitted(hashtag_uses(kept(read(delivery).dropna(subset="location")), "*"))
 
         # Spark drops the figures of a stage that yields nothing, so one blank row joins in.
         blank = delivery.sparkSession.range(1, numPartitions=1).to(store.schema)
         uses = tapped.withColumn("count", F.lit(1)).to(store.schema)
         counts = materialize(add_up(uses.unionByName(blank)), "counts").dropna(subset="hashtag")
-        figures = {point: tuple(tap.get.values()) for point, tap in taps.items()}
-        logger.info("rows, null actors and latest arrival in delivery %d: %s", number, figures)
+        figures = {}
+        for point, tap in zip(TAP_POINTS, taps, strict=True):
+            figures[point], first_rows = tap.seen()
+            print(f"delivery {number}, {point}: {figures[point][0]} rows", *first_rows, sep="\n")
         log.write(figure_rows(figures), number)
         store.write(counts, number)
 

@@ -39,7 +39,7 @@ def keep_location_totals(feed: Feed, output: str) -> DataFrame:
     table = MergeTable(feed.spark, job.path, totals.schema, latest)
     # Spark saves its state only if the changed rows are read, so no repeat may be skipped.
     feed.run(job.each_delivery(totals, lambda changed, _: table.write(changed)))
-    return table.read()
+    return table.finish()
 
 
 def stream_location_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def count_by_home(feed: Feed, actors: DataFrame, output: str) -> DataFrame:
 
     hour = hour_start(epoch_hour(as_instant("received_at"))).alias("hour_start")
     feed.run(job.each_delivery(feed.rows.select(hour, "actor", "location"), add))
-    return table.read()
+    return table.finish()
 
 
 def stream_roster_location_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def count_hashtag_windows(
     set_aside = DeliveryLog(spark, f"{job.path}/set_aside", feed.rows.schema)
     branches = [Branch(count, windows), Branch(lambda tweets: tweets.where(~is_timely), set_aside)]
     feed.run(to_branches(job, feed.rows.withColumn("event_time", parse_date("date")), branches))
-    return windows.read()
+    return windows.finish()
 
 
 def stream_hashtag_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -224,7 +224,7 @@ def keep_sessions(feed: Feed, output: str, gap_seconds: int = 1800) -> DataFrame
         table.write(find_sessions(events, "actor", "event_time", gap_seconds), number)
 
     feed.run(job.each_delivery(dated(feed.rows).select("actor", "event_time").dropna(), add))
-    return table.read()
+    return table.finish()
 
 
 def stream_actor_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:

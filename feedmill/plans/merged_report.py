@@ -106,7 +106,7 @@ def report_merged_feeds(
     keys = ["table", "source_id", "valid"]
     stream = each_first_sighting(job, identified, keys, "number", ["position"], store)
     feed.alongside(lines).run(stream)
-    return report.read()
+    return report.finish()
 
 
 def merged_feeds_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,8 +58,7 @@ def correct_replayed_batches(
         store(counts, "rows", revision=1)
         replayed = counts.where(F.col("rows") > F.col("tweets")).select("batch_id")
         store(counts.join(replayed, "batch_id", "left_semi"), "tweets", revision=2)
-    table.compact()
-    return table.read().drop("written")
+    return table.finish().drop("written")
 
 
 def rewrite_replayed_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,7 +108,7 @@ def keep_hashtag_totals(
         .otherwise("kept")
     )
     updated_at = as_instant("updated_at").alias("updated_at")
-    return store.read().select("hashtag", "added", "total", updated_at, outcome.alias("outcome"))
+    return store.finish().select("hashtag", "added", "total", updated_at, outcome.alias("outcome"))
 
 
 def upsert_hashtag_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -232,7 +231,8 @@ def update_roster(tweets: DataFrame, actors: DataFrame, output: str) -> DataFram
         .otherwise("updated")
     )
     seen_at = as_instant("seen_at").alias("seen_at")
-    return roster.read().select("actor", "actor_idx", "location", seen_at, outcome.alias("outcome"))
+    current = roster.finish()
+    return current.select("actor", "actor_idx", "location", seen_at, outcome.alias("outcome"))
 
 
 def upsert_actor_locations(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def keep_trend_scores(feed: Feed, output: str, half_life_seconds: int = HALF_LIF
     timed = feed.rows.withColumn("time", as_instant("received_at"))
     uses = timed.select("time", F.explode_outer(hashtags("text")).alias("hashtag"))
     feed.run(job.each_delivery(uses, add))
-    scores = table.read()
+    scores = table.finish()
     faded = score_at(scores.agg(F.max("last_seen")).scalar(), half_life_seconds)
     current = F.when(faded < FADED_OUT, 0.0).otherwise(faded)
     return scores.withColumn("current_score", current).dropna(subset="hashtag")

@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 
 from feedmill import storage
 
-# A table without an order merges its smaller parts when it has this many.
+# A table without an order merges its smaller parts when it has this many. After a run it merges
+# all of them, unless the largest is over so many times the size of the rest.
 MAX_PARTS = 12
+BASE_PER_CHANGE = 3
 
 # Reduces rows with equal keys to one. Reducing in several steps must give the same result.
 Reduce = Callable[[DataFrame], DataFrame]
@@ -133,6 +135,13 @@ class MergeTable:
                 last = max(part.high for part in group)
                 self._commit(self._stage(self._reduced(self._read(group)), last), group, None)
 
+    def finish(self) -> DataFrame:
+        """End a run: `compact` and `read`. Without an order, a far larger base is left as it is."""
+        *changes, base = sorted([0, *(part.rows for part in self._parts)])
+        if self._order or base <= BASE_PER_CHANGE * sum(changes):
+            self.compact()
+        return self.read()
+
     def _write_in_order(self, changes: DataFrame, change: int | str | None) -> None:
         rows, low, high = changes.agg(F.count("*"), F.min(self._order), F.max(self._order)).first()
         if rows:
@@ -154,7 +163,7 @@ class MergeTable:
 
     def _stage(self, rows: DataFrame, last_key: int | None = None) -> list[Part]:
         """Write ``rows`` as one part, or as two if their ``last_key`` is given."""
-        if last_key is not None:
+        if self._order and last_key is not None:
             is_last = F.col(self._order) == last_key
             return self._stage(rows.where(~is_last)) + self._stage(rows.where(is_last))
         folder = storage.OwnFolder(self._spark, f"{self._path}/_staged", "part=p")

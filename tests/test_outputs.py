@@ -97,8 +97,8 @@ def test_small_changes_merge_among_themselves_and_leave_the_base(open_table, cou
     (base,) = tmp_path.glob("part=*")
     for _ in range(MAX_PARTS + 2):
         table.write(counts((7, 1)))
+    assert rows_of(table.finish().where("count > 1")) == [(7, MAX_PARTS + 3)]
     assert base.exists() and len(list(tmp_path.glob("**/part=*"))) == 4
-    assert rows_of(table.read().where("count > 1")) == [(7, MAX_PARTS + 3)]
     assert rows_of(table.read_matching(counts((8, 0), (200, 0)).select("key"))) == [(8, 1)]
 
 

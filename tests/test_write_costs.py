@@ -62,5 +62,6 @@ def test_batch_counts_are_written_about_once(spark, medium, ordered_feed, commit
 )
 def test_stores_write_only_what_changed(ordered_feed, commits, tmp_path, job):
     job(ordered_feed(4), f"{tmp_path}/out")
-    written, replaced = zip(*commits, strict=True)
+    written, replaced = zip(*commits[:4], strict=True)
     assert replaced == (0, 0, 0, 0) and max(written) < 1.5 * written[0]
+    assert sum(rows for rows, _ in commits[4:]) <= sum(written)
