@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedmill.llm.arrays import chunks, offsets_of, ranges
-from feedmill.llm.corpus import text_of
+from feedmill.llm.corpus import decodable_text_of
 from feedmill.llm.tokenizer_files import per_worker
 
 # How byte-level tokenizers cut a text into words before merging.
@@ -103,7 +103,7 @@ def from_binary(rows: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarr
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), decodable_text_of()).toDF("doc_id", "text")
 
 
 def cut(

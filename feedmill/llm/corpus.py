@@ -19,6 +19,11 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def decodable_text_of(column: str = "text") -> Column:
+    """Like `text_of`, with U+FFFD for any bytes that are not UTF-8, which Spark lets through."""
+    return F.make_valid_utf8(text_of(column))
+
+
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 

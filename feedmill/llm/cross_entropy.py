@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.arrays import chunks, offsets_of, ranges, runs
 from feedmill.llm.byte_bpe import CHUNK_BYTES, ByteBpe, from_binary, id_and_text, to_binary
-from feedmill.llm.corpus import text_of
+from feedmill.llm.corpus import decodable_text_of
 from feedmill.llm.tokenizer_files import per_worker
 from feedmill.storage import materialize, materialize_measured
 
@@ -101,7 +101,8 @@ def _count_texts(docs: DataFrame, tokenizer: str | Path, grams: _Grams) -> DataF
             distinct, counts = np.unique(found, return_counts=True)
             yield pa.record_batch({"gram": distinct, "count": counts})
 
-    return docs.select(text_of().alias("text")).mapInArrow(count, "gram long, count long")
+    texts = docs.select(decodable_text_of().alias("text"))
+    return texts.mapInArrow(count, "gram long, count long")
 
 
 def _losses(target: DataFrame, background: DataFrame, grams: _Grams, prior: float) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.arrays import byte_slices
-from feedmill.llm.corpus import text_of
+from feedmill.llm.corpus import decodable_text_of
 from feedmill.llm.html_tree import CONTAINERS, HEADINGS, LISTS, PARAGRAPHS, Block, Element, Page
 
 # Elements of the HTML standard that surround an article, that hold one, and that can be a menu.
@@ -208,4 +208,4 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
             for part in byte_slices(batch, CHUNK_BYTES):
                 yield pa.array(map(main_text, batch[part].to_pylist()), pa.string())
 
-    return pages.withColumn("text", extract(text_of(html)))
+    return pages.withColumn("text", extract(decodable_text_of(html)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from feedmill.llm.arrays import bounded_slices, byte_slices, lists_of, offsets_of
-from feedmill.llm.corpus import text_of, with_fields
+from feedmill.llm.corpus import decodable_text_of, with_fields
 from feedmill.llm.tokenizer_files import per_worker
 from feedmill.llm.viterbi import Viterbi, merge_steps, unigram_steps
 
@@ -126,7 +126,7 @@ def encode_texts(docs: DataFrame, model: str | Path) -> DataFrame:
             restored = pc.equal(codec().decode(ids), texts)
             yield pa.StructArray.from_arrays([ids, restored], ["ids", "round_trip"])
 
-    return with_fields(docs, encode(text_of()))
+    return with_fields(docs, encode(decodable_text_of()))
 
 
 def decode_ids(encoded: DataFrame, model: str | Path) -> DataFrame:

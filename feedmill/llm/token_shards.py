@@ -14,14 +14,17 @@ The Parquet table ``index`` says where each piece of each document lies. It is c
 and only the shards that it names count: a failed task may leave others behind.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from xxhash import xxh3_64
 
 from feedmill import storage
 from feedmill.llm.arrays import chunks, lists_of, offsets_of
@@ -103,12 +106,22 @@ class Shard(NamedTuple):
                 arrays.append(np.load(source))
         return cls(*arrays)
 
+    def digest(self) -> str:
+        summary = xxh3_64()
+        for array in self:
+            summary.update(array)
+        return summary.hexdigest()
+
     def save(self, folder: str, name: str) -> None:
+        """Write the files that aren't there yet. Each appears whole or not at all."""
         files, root = arrow_location(folder)
         files.create_dir(f"{root}/shards/{name}".rpartition("/")[0])
         for part, array in self._asdict().items():
-            with files.open_output_stream(f"{root}/shards/{name}.{part}.npy") as target:
-                np.save(target, array)
+            path = f"{root}/shards/{name}.{part}.npy"
+            if files.get_file_info(path).type == FileType.NotFound:
+                with files.open_output_stream(draft := f"{path}.{uuid.uuid4().hex}") as target:
+                    np.save(target, array)
+                files.move(draft, path)
 
     def reset_flags(self, rows: slice) -> np.ndarray:
         return np.unpackbits(self.resets[rows], axis=1, count=self.ids.shape[1]).view(bool)
@@ -175,13 +188,13 @@ def write_token_shards(
         return cut(rows["doc_id"], ids.astype(encoder().id_type), counts, capacity)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, padding = TaskContext.get(), encoder().id_type.type(encoder().end_id)
+        group, partition = divmod(TaskContext.get().partitionId(), 1000)
+        padding = encoder().id_type.type(encoder().end_id)
         loads = _shard_loads(map(encode, chunks(batches, "text", CHUNK_BYTES)), shard_ids)
         for number, pieces in enumerate(loads):
-            # Every attempt at a task writes its own files, so a retry never meets a partial one.
-            group, partition = divmod(task.partitionId(), 1000)
-            name = f"{group:04d}/{partition:03d}-{number:03d}-{task.taskAttemptId()}"
             shard, places = _pack(pieces, capacity, padding)
+            # With the content in the name, two attempts at a task cannot spoil each other's files.
+            name = f"{group:04d}/{partition:03d}-{number:03d}-{shard.digest()}"
             shard.save(target, name)
             located = {key: pieces[key] for key in ("doc_id", "piece", "start", "length")}
             yield from pa.table({**located, "shard": [name] * len(pieces), **places}).to_batches()

@@ -85,7 +85,7 @@ class Windows:
         """Which windows also occur, word for word, in a string with a smaller ``doc_id``.
 
         Sorting by hash brings equal windows together, and each is compared with the first of its
-        run. Those that only shared the hash go round again, so the result is exact.
+        run. Those that only shared the hash are compared anew, so the result is exact.
         """
         words, doc_ids = self._coded.indices.to_numpy(), self.column("doc_id")
         keys = rolling_hashes(_mixed(words.astype(np.uint64)), self._size)[self._at]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedmill.llm import queries
-from feedmill.llm.__main__ import main
+from feedmill.llm.__main__ import QUERIES, main
 from feedmill.llm.queries import read_corpus_table
 from tests.awkward import frame
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -32,6 +32,24 @@ def test_query_matches_sql(spark, medium, query, sql):
     assert_same_rows(query(spark, medium), expected)
 
 
+@pytest.fixture(scope="module")
+def garbled(spark, tmp_path_factory):
+    """Made-up tables in which every text holds bytes that are not UTF-8."""
+    folder = tmp_path_factory.mktemp("garbled")
+    text = F.concat(F.lit(b"cut\xc3 off\xff ").cast("string"), "text").alias("text")
+    docs = documents(spark, [(n, prose(n // 2)) for n in range(4)], 1).select("doc_id", text)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{folder}/labels.parquet")
+    pages = docs.toDF("page_id", "html").withColumn("url", F.lit(None).cast("string"))
+    pages.write.parquet(f"{folder}/pages.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_broken_encodings_stop_no_query(spark, garbled, name):
+    assert len(QUERIES[name](spark, garbled).collect()) == (1 if name == "token-sequences" else 4)
+
+
 def test_the_command_line_saves_a_result(spark, small, tmp_path):
     main(["page-texts", "--tables", small, "--save", f"{tmp_path}/out"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), queries.page_texts(spark, small))
