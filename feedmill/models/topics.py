@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.randomness import uniform
@@ -38,9 +38,9 @@ def telling_words(postings: DataFrame, documents: int) -> DataFrame:
     return lookup(postings, materialize(usable.select("word"), "words"), "word", how="semi")
 
 
-def _each(topics: Iterable[str], template: str) -> list[Column]:
+def _each(topics: Iterable[str], template: str) -> list[str]:
     """One column per topic, from SQL in which ``{0}`` stands for that topic's present column."""
-    return [F.expr(f"{template.format(topic)} AS {topic}") for topic in topics]
+    return [f"{template.format(topic)} AS {topic}" for topic in topics]
 
 
 def _mixes(weighed: DataFrame, topics: list[str]) -> DataFrame:
@@ -48,21 +48,18 @@ def _mixes(weighed: DataFrame, topics: list[str]) -> DataFrame:
     tempered = f"sum({{0}}) * {EVIDENCE_WORDS} / greatest(count(*), {EVIDENCE_WORDS})"
     return (
         weighed.groupBy("document")
-        .agg(*_each(topics, tempered))
-        .withColumn("best", F.array_max(F.array(topics)))
-        .select("document", *_each(topics, "exp({0} - best)"))
-        .withColumn("total", F.expr(" + ".join(topics)))
-        .select("document", *_each(topics, "{0} / total"))
+        .agg(*map(F.expr, _each(topics, tempered)))
+        .selectExpr("*", f"array_max(array({', '.join(topics)})) AS best")
+        .selectExpr("document", *_each(topics, "exp({0} - best)"))
+        .selectExpr("*", f"{' + '.join(topics)} AS total")
+        .selectExpr("document", *_each(topics, "{0} / total"))
     )
 
 
 def _log_chances(counts: DataFrame, topics: list[str]) -> DataFrame:
-    totals = {topic: F.expr(f"sum({topic} + {SMOOTHING}D)") for topic in topics}
-    stored, totals = materialize_measured(counts, "topics", **totals)
-    # In an array the totals are data, so every pass runs the same compiled code.
-    stored = stored.withColumn("totals", F.lit([totals[topic] or 1.0 for topic in topics]))
-    shares = (f"ln(({t} + {SMOOTHING}D) / totals[{at}]) AS {t}" for at, t in enumerate(topics))
-    return stored.selectExpr("word", *shares)
+    smoothed = counts.selectExpr("word", *_each(topics, f"{{0}} + {SMOOTHING}D"))
+    stored, totals = materialize_measured(smoothed, "topics", **{t: F.sum(t) for t in topics})
+    return stored.selectExpr("word", *(f"ln({t} / {totals[t] or 1}D) AS {t}" for t in topics))
 
 
 @dataclass(frozen=True)
@@ -91,7 +88,7 @@ class TopicModel:
                 for _ in range(PASSES):
                     mixes = _mixes(by_word.join(model, "inner"), names)
                     shared_out = by_document.hint("merge").join(mixes, "document")
-                    counts = shared_out.groupBy("word").agg(*_each(names, "sum({0})"))
+                    counts = shared_out.groupBy("word").sum(*names).toDF("word", *names)
                     model = _log_chances(counts, names)
         return cls(model)
 

@@ -1,4 +1,4 @@
-"""Tables that Python code in a task reads by itself, without the driver in between."""
+"""Tables that Python code in a task reads by itself, straight from shared storage."""
 
 import re
 from collections.abc import Callable

@@ -74,7 +74,7 @@ def test_a_timely_tweet_lies_in_four_windows(feed_of, tmp_path):
 
 
 @pytest.mark.parametrize("size", ["as it is", "as_if_large"])
-def test_one_round_of_ranks_and_of_hub_scores(request, tweets_of, size):
+def test_one_iteration_of_ranks_and_of_hub_scores(request, tweets_of, size):
     if size == "as_if_large":
         request.getfixturevalue(size)
     posts = [("ana", "#a #b")] * 3 + [("bo", "#a #c"), ("bo", "#alone")]
