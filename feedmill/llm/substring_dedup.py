@@ -28,7 +28,8 @@ from feedmill.llm.word_windows import Windows
 
 CHUNK_BYTES = 2 * 2**20
 MOST_COMMON_MINIMISERS = 2**24
-DICTIONARY_BYTES = 2**16
+COMPRESSION_LEVEL = 6
+DICTIONARY_BYTES = 2**17
 DICTIONARY_SAMPLES = 2000
 DICTIONARY_SAMPLE_CHARS = 500
 
@@ -49,7 +50,8 @@ def _packing_dictionary(texts: DataFrame) -> bytes:
     openings = texts.select(F.left("text", F.lit(DICTIONARY_SAMPLE_CHARS)))
     samples = [row[0].encode() for row in openings.take(DICTIONARY_SAMPLES)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=8).as_bytes()
+        settings = {"k": 200, "d": 8, "level": COMPRESSION_LEVEL}
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, **settings).as_bytes()
     except zstandard.ZstdError:
         # There is too little text to learn from.
         return b""
@@ -93,7 +95,7 @@ def _dispatch(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shape = zstandard.ZstdCompressionDict(dictionary)
-        compress = zstandard.ZstdCompressor(dict_data=shape, write_dict_id=False).compress
+        compress = zstandard.ZstdCompressor(COMPRESSION_LEVEL, shape, write_dict_id=False).compress
         for windows in _document_windows(batches, size):
             buckets, avoided = windows.minimisers(width), shared.value
             if len(avoided):
