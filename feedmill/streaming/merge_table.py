@@ -18,6 +18,9 @@ from feedmill import storage
 MAX_PARTS = 12
 BASE_PER_CHANGE = 3
 
+# An ordered change keeps the last of so many stretches of its keys apart for the next change.
+STRETCHES_PER_CHANGE = 10
+
 # Reduces rows with equal keys to one. Reducing in several steps must give the same result.
 Reduce = Callable[[DataFrame], DataFrame]
 
@@ -64,8 +67,8 @@ class MergeTable:
     """A table with one writer. A change is appended as a part, and `read` reduces the parts.
 
     Name as ``ordered_by`` an integer key, never null, that grows as the feed advances. A change
-    then absorbs the small parts that its keys overlap and keeps its last key apart for the next
-    change, so that an ordered feed stores each key once and rewrites one key per change.
+    then absorbs the small parts that its keys overlap and keeps its last keys apart for the next
+    change, so that a feed in roughly that order stores each key once and rewrites few.
 
     Parts are written to ``_staged``, take effect together through one file in ``_versions``, and
     are then renamed into place. Parts that are no longer needed are removed if this writer made
@@ -147,8 +150,8 @@ class MergeTable:
         if rows:
             reached = (part for part in self._parts if part.low <= high and low <= part.high)
             merged = _worth_merging(reached, rows)
-            last = max([high, *(part.high for part in merged)])
-            self._commit(self._stage(self._with(merged, changes), last), merged, change)
+            tail = high - (high - low) // STRETCHES_PER_CHANGE
+            self._commit(self._stage(self._with(merged, changes), tail), merged, change)
 
     def _reduced(self, rows: DataFrame) -> DataFrame:
         return self._reduce(rows).select(*self.schema.names)
@@ -161,11 +164,11 @@ class MergeTable:
         names = (f"_staged/{part.name}" if part.name in staged else part.name for part in parts)
         return storage.read_folders(self._spark, self.schema, (f"{self._path}/{n}" for n in names))
 
-    def _stage(self, rows: DataFrame, last_key: int | None = None) -> list[Part]:
-        """Write ``rows`` as one part, or as two if their ``last_key`` is given."""
-        if self._order and last_key is not None:
-            is_last = F.col(self._order) == last_key
-            return self._stage(rows.where(~is_last)) + self._stage(rows.where(is_last))
+    def _stage(self, rows: DataFrame, tail: int | None = None) -> list[Part]:
+        """Write ``rows`` as a part; in an ordered table, the keys from ``tail`` on as another."""
+        if self._order and tail is not None:
+            in_tail = F.col(self._order) >= tail
+            return self._stage(rows.where(~in_tail)) + self._stage(rows.where(in_tail))
         folder = storage.OwnFolder(self._spark, f"{self._path}/_staged", "part=p")
         extent = [F.min(self._order), F.max(self._order)] if self._order else []
         observed = Observation()

@@ -36,7 +36,7 @@ def plain_rows(folder: Path) -> list[tuple]:
     return rows_of(pq.read_table(folder, columns=["key", "count"]))
 
 
-def test_an_ordered_change_is_applied_once_and_rewrites_one_key(open_table, counts, tmp_path):
+def test_an_ordered_change_is_applied_once_and_rewrites_the_tail(open_table, counts, tmp_path):
     table = open_table("key")
     table.write(counts((1, 1), (2, 1)), 0)
     table.write(counts((3, 1), (11, 1)), 1)

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -18,8 +19,10 @@ DELIVERIES = 10
 def ordered_feed(spark, medium, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", 2)
 
-    def land(deliveries: int):
+    def land(deliveries: int, jitter: int = 0):
         rows = pq.read_table(table_path(medium, "tweets")).sort_by("seq")
+        delays = np.random.default_rng(0).uniform(0, jitter, len(rows))
+        rows = rows.take(np.argsort(np.arange(len(rows)) + delays))
         (tmp_path / "inbox").mkdir()
         for part in range(deliveries):
             start, end = (len(rows) * edge // deliveries for edge in (part, part + 1))
@@ -43,10 +46,13 @@ def commits(monkeypatch):
     return seen
 
 
-def test_batch_counts_are_written_about_once(spark, medium, ordered_feed, commits, tmp_path):
-    counts = batch_counts.count_locations(ordered_feed(DELIVERIES), f"{tmp_path}/out")
+@pytest.mark.parametrize(("jitter", "most"), [(0, 1.25), (120, 1.5)], ids=["ordered", "nearly"])
+def test_counts_are_written_about_once(
+    spark, medium, ordered_feed, commits, tmp_path, jitter, most
+):
+    counts = batch_counts.count_locations(ordered_feed(DELIVERIES, jitter), f"{tmp_path}/out")
     assert len(commits) == DELIVERIES
-    assert sum(written for written, _ in commits) < 1.25 * counts.count()
+    assert sum(written for written, _ in commits) < most * counts.count()
     plain = spark.read.parquet(f"{tmp_path}/out").drop("part")
     assert_same_rows(plain, run_sql(batch_counts.LOCATION_COUNTS_SQL, medium))
 
