@@ -6,6 +6,8 @@ only scores and partial sums move. Progress is stored every few iterations, whic
 that a lost executor can undo.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from feedmill.storage import materialize, materialize_measured
 
 JOINS_PER_CUT = 4
 
+# A graph that has shrunk gets no more tasks, and files, than it has edges for.
+EDGES_PER_TASK = 100_000
+
 
 def pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of items, where two items' weight is their number of common rows.
@@ -94,11 +99,14 @@ def hubs_and_authorities(
         return _stored_shares(hubs), authorities
 
 
-def _stored_edges(edges: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
+def _stored_edges(
+    edges: DataFrame, one: str, other: str, tasks: int | None = None
+) -> tuple[DataFrame, int]:
     ends = edges.where(F.col(one) != F.col(other)).select(
         F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
     )
-    stored, measured = materialize_measured(ends.distinct(), "edges", count=F.count("*"))
+    ends = ends.distinct().coalesce(tasks) if tasks else ends.distinct()
+    stored, measured = materialize_measured(ends, "edges", count=F.count("*"))
     return stored, measured["count"]
 
 
@@ -112,7 +120,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.explode(F.array("low", "high")).alias("node"),
         F.least(ticket("low"), ticket("high")).alias("first"),
     )
-    return materialize(ends.groupBy("node").agg(F.min("first")["name"].alias("leader")), "leaders")
+    return ends.groupBy("node").agg(F.min("first")["name"].alias("leader"))
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -125,11 +133,12 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     edges, remaining = _stored_edges(edges, one, other)
     passes = []
     while remaining:
-        leaders = _leaders(edges, seed=len(passes))
+        tasks = math.ceil(remaining / EDGES_PER_TASK)
+        leaders = materialize(_leaders(edges, seed=len(passes)).coalesce(tasks), "leaders")
         passes.append(leaders)
         for end in ("low", "high"):
             edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), end, costly=end == "high")
-        edges, remaining = _stored_edges(edges, "low_leader", "high_leader")
+        edges, remaining = _stored_edges(edges, "low_leader", "high_leader", tasks)
 
     final = passes.pop() if passes else edges.toDF("node", "leader")
     for leaders in reversed(passes):
