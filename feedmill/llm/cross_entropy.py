@@ -154,7 +154,8 @@ def cross_entropy_difference(
     The result has ``doc_id``, ``n_tokens``, the mean ``target_loss`` and ``background_loss`` in
     bits per token, and their difference ``score``; no other column of ``docs``. Every text ends
     with an end token, so a null or empty one has one token. Repeated rows count as often as they
-    occur and score alike, and ids may be null. With an empty target all scores are 0.
+    occur and score alike, and ids may be null. A long text is scored whole. With an empty target
+    all scores are 0, and empty ``docs`` give no rows.
     """
     vocabulary = ByteBpe(Path(tokenizer).read_bytes())
     grams = _Grams(order, vocabulary.size, vocabulary.end_id, vocabulary.id_type)

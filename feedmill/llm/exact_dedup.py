@@ -77,9 +77,10 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 class DigestLedger:
     """Remembers, in ``folder``, every text of the Parquet files at ``source``.
 
-    Files may be added to the source but not changed. Texts are equal if their bytes are; null
-    equals empty. Of equal texts the largest ``doc_id`` stays. A null id is the smallest, and of
-    repeated rows exactly one stays. Columns other than ``doc_id`` and ``text`` are not read.
+    Files may be added to the source but not changed. Texts of any length are equal if all their
+    bytes are; null equals empty. Of equal texts the largest ``doc_id`` stays. A null id is the
+    smallest, and of repeated rows exactly one stays. An empty source gives no verdicts. Columns
+    other than ``doc_id`` and ``text`` are not read, whatever their names.
     """
 
     def __init__(

@@ -115,8 +115,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search | None = None)
 
     Only ``length`` is read, and it must be from 1 to ``capacity``, as it is after
     `feedmill.llm.byte_bpe.cut_into_pieces`. Other columns may hold anything, and repeated rows
-    are placed apart. A sequence's pieces lie without gaps from offset 0. No shard takes more
-    sequences than best-fit decreasing would.
+    are placed apart; pieces of equal length are interchangeable. A sequence's pieces lie without
+    gaps from offset 0, and no pieces give no rows. No shard takes more sequences than best-fit
+    decreasing would.
     """
     item, place, length = spare_name(), spare_name(), F.col("length")
     stored, measured = materialize_measured(

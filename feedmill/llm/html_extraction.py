@@ -198,8 +198,9 @@ def main_text(html: str) -> str:
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add or replace ``text``: each page's `main_text`, or an empty string if it has none.
 
-    Pages are handled one by one without a shuffle, so any column may be null or repeated. Null
-    markup counts as empty. Long, deeply nested and broken markup is read whole.
+    Pages are handled one by one without a shuffle, so any column may be null or repeated, other
+    columns pass through, and an empty table stays empty. Null markup counts as empty. Long, deeply
+    nested and broken markup is read whole. Of containers that tie, the earlier one wins.
     """
 
     @F.arrow_udf("string")

@@ -205,7 +205,11 @@ def fit_quality_model(
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add or replace ``score``. It depends on the whole text alone; null counts as empty."""
+    """Add or replace ``score``. All rows, if there are any, and all other columns pass through.
+
+    The score depends on the whole text alone, so repeated texts tie and ids may be null. A null
+    text scores like an empty one.
+    """
     return docs.withColumn("score", model.score(text_of()))
 
 

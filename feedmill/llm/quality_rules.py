@@ -70,7 +70,8 @@ def compile_rules(rules: Sequence[Rule], text: Column) -> Column:
 def apply_rules(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES) -> DataFrame:
     """Add the counts that the rules use, the names of the ``failed_rules``, and ``kept``.
 
-    Rows are judged one by one, so ids may be null or repeated. A null or empty text counts 0
-    everywhere, and a long one is measured whole. Input columns of these names are replaced.
+    Rows are judged one by one, so ids may be null or repeated, and an empty table stays empty. A
+    null or empty text counts 0 everywhere, and a long one is measured whole. A value that ties
+    with its bound passes. Input columns of these names are replaced, and others pass through.
     """
     return with_fields(docs, compile_rules(rules, text_of()))

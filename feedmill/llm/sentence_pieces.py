@@ -114,8 +114,9 @@ def encode_texts(docs: DataFrame, model: str | Path) -> DataFrame:
     """Add or replace ``ids``, and ``round_trip``: whether decoding them gives the text back.
 
     A null or empty text has no ids, and a long one is encoded whole. Rows are encoded one by one,
-    so ids may be null or repeated. A round trip fails only through the model: its normaliser, a
-    character that it cannot spell, or a literal U+2581, which it reads as a space.
+    so they may repeat or lack an id, other columns pass through, and an empty table stays empty.
+    A round trip fails only through the model: its normaliser, a character that it cannot spell, or
+    a literal U+2581, which it reads as a space.
     """
     codec = per_worker(docs.sparkSession, PieceCodec, model)
 

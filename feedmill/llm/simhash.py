@@ -155,8 +155,9 @@ def find_near_copies(
 
     Every row gives ``doc_id``, ``text_key``, the signed ``fingerprint``, the group's smallest id
     as ``component_id``, and ``kept``, which marks that document; no other column of ``docs``.
-    Null and empty texts have the fingerprint 0. A null id comes after all others, and rows that
-    are equal in id and text are one document.
+    Null and empty texts have the fingerprint 0, long ones are hashed whole, and a tied bit is 0.
+    A null id comes after all others, and rows that are equal in id and text are one document. An
+    empty table gives no rows.
 
     ``blocks`` and ``bucket_size`` change only the work. With three more blocks than ``distance``,
     a distance of 3 joins 20 times on about 32 bits, which suits billions of documents.

@@ -194,9 +194,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut from each ``text`` the words that `find_repeated_spans` finds; the first copy stays.
 
-    Every row is returned. A text without repeats is unchanged, even a null one, and one made only
-    of repeats becomes empty. Windows are judged on the input, and repeated rows fare alike. The
-    spans are added as, or replace, the column ``removed`` unless that is None.
+    Every row is returned, so an empty table stays empty. A text without repeats is unchanged, even
+    a null one, and one made only of repeats becomes empty. Windows are judged on the whole input
+    texts, and repeated rows fare alike. The spans are added as, or replace, the column ``removed``
+    unless that is None; other columns pass through.
     """
     found = spare_name()
     repeats = find_repeated_spans(docs, window, **division)

@@ -173,7 +173,8 @@ def write_token_shards(
     Each text is followed by the tokenizer's end id, which also pads the rows. Ids take 16 bits
     where the vocabulary allows. A document is cut only if it exceeds ``capacity``, and no id is
     lost. A null or empty text is one end id. Every row of ``docs`` is written, whether its
-    ``doc_id`` is null or repeated, and other columns are not read.
+    ``doc_id`` is null or repeated, and other columns are not read. Pieces of equal length are
+    placed in input order. An empty table gives an empty index and no shard.
     """
     spark = docs.sparkSession
     if min(capacity, shard_ids) < 1:

@@ -91,11 +91,12 @@ class Viterbi:
         return path[::-1]
 
     def commits(self, text: str) -> Iterator[list[str]]:
-        """The best path's pieces and unknown characters, in lists, each as soon as it is certain.
+        """The best path's pieces and unknown characters, in lists, as they become certain.
 
-        A new piece can start only within the longest piece's length of the latest boundary. Once
-        the backpointers from that window all lead through one boundary, the path up to it is
-        given out and forgotten. Memory therefore doesn't grow with the text.
+        A new piece can start only within the longest piece's length of the latest boundary. Each
+        time that window has moved on, its backpointers are followed. If they all lead through one
+        boundary, the path up to it is given out and forgotten. Of paths that tie, the one with the
+        longer last piece wins.
         """
         step, unknown = self._step, self._unknown_score
         base, best, last_piece, next_check = 0, [0.0], [UNKNOWN], 2 * self._longest

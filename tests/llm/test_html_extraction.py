@@ -57,6 +57,10 @@ def test_links_discount_a_longer_container():
     assert main_text(f"{teasers}<div><div>{STORY}</div></div>") == TEXT
 
 
+def test_of_two_equal_articles_the_first_wins():
+    assert main_text("<article>one, two</article><article>six, ten</article>") == "one, two"
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<p> a &amp;lt; b&#33;\n\t<em>un</em>broken <!-- no --><a href=x>link</a> &copy;</p>"
     assert main_text(page) == "a &lt; b! unbroken link ©"

@@ -73,6 +73,11 @@ def test_committing_early_loses_no_better_path(text):
     assert "".join(pieces) == text and sum(map(SCORES.get, pieces)) == best(text)
 
 
+def test_a_tie_goes_to_the_longer_last_piece():
+    scores = {"a": -1, "aa": -2}
+    assert list(Viterbi(scores, *unigram_steps(scores)).commits("aaa")) == [["a", "aa"]]
+
+
 def test_pieces_are_committed_as_a_text_without_spaces_goes_by(bpe):
     text = "".join(prose(0, 5000).split())
     commits = ["".join(pieces) for pieces in bpe[0].search.commits(text)]
