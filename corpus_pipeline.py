@@ -1,8 +1,8 @@
 """From raw documents to a plan of packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return their input's columns. Null texts count as empty, and an empty table stays
-empty; the operators of `feedmill.llm` say what becomes of null ids and repeated rows.
+All but the last return their input's columns. In every stage a null text counts as empty, a long
+one is handled whole, an empty table stays empty, and further columns may have any name and value.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +17,32 @@ from feedmill.storage import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the folder's labels, and drop the documents that score too low."""
+    """Learn quality from the folder's labels, and drop the documents that score too low.
+
+    Only the text decides, so repeated rows fare alike. A score on the threshold stays.
+    """
     model = queries.standard_quality_model(spark, sf_dir)
     return drop_low_quality(docs, model, queries.QUALITY_THRESHOLD)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep one row: that with the largest id, a null id being the smallest."""
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with linked fingerprints, keep the one with the smallest id."""
+    """Of documents with linked fingerprints, keep the one with the smallest id.
+
+    A null id comes last. Rows that are equal in id and text stay or go together.
+    """
     return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document holds, and bring ``n_chars`` up to date."""
+    """Cut out the passages that an earlier document holds, and bring ``n_chars`` up to date.
+
+    Every row stays, even if no word is left. Rows with equal or null ids don't cut each other.
+    """
     cleaned = remove_repeated_passages(docs, queries.PASSAGE_WORDS, removed=None)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -41,7 +50,7 @@ def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
+    """Place every piece of every row, repeated or without an id, in a training sequence."""
     return queries.packing_plan(docs)
 
 
