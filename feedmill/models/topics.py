@@ -103,7 +103,7 @@ class TopicModel:
 
     def chances(self) -> DataFrame:
         """One row per ``word`` and ``topic``, with the word's ``chance`` in that topic."""
-        chances = F.array(_each(self._topics, "exp({0})"))
+        chances = F.array(*map(F.exp, self._topics))
         return self.log_chances.select("word", F.posexplode(chances).alias("topic", "chance"))
 
     def mixes(self, postings: DataFrame) -> DataFrame:
