@@ -196,6 +196,6 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     source = storage.scratch_folder(spark, "landing")
     names = [name.lower() for name in docs.columns]
     plain = [name if name in ("doc_id", "text") else f"_{at}" for at, name in enumerate(names)]
-    stored = storage.save(docs.toDF(*plain), source)
+    stored = storage.save(docs.toDF(*plain), source, compression="zstd")
     copies = find_exact_copies(spark, source).where(~F.col("kept")).select("file", "row")
     return join_facts(stored, copies, "anti", **_locator(stored)).toDF(*docs.columns)
