@@ -144,6 +144,30 @@ def emit_rows(
     return rows.select("*", F.inline(emissions(*fields)))
 
 
+def emit_in_context(
+    rows: DataFrame,
+    function: Callable[..., Iterable[tuple]],
+    fields: Sequence[str],
+    output: str,
+    hooks: Hooks,
+) -> DataFrame:
+    """Like `emit_rows`, for a ``function(*fields, context=...)`` that is set up per partition."""
+    added = _declared(output, rows.columns)
+    arrow_schema = to_arrow_schema(added)
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _opened(hooks) as extras:
+            for batch in batches:
+                numbered = enumerate(_rows(batch, fields))
+                emitted = ((at, made) for at, row in numbered for made in function(*row, **extras))
+                for chunk in batched(emitted, RESULTS_PER_BATCH):
+                    places, outputs = zip(*chunk, strict=True)
+                    columns = batch.take(pa.array(places)).columns + _arrays(outputs, arrow_schema)
+                    yield pa.record_batch(columns, names=batch.schema.names + arrow_schema.names)
+
+    return rows.mapInArrow(expand, StructType([*rows.schema, *added]))
+
+
 @dataclass(frozen=True)
 class Fold:
     """A reduction that sees a group's rows one by one and needs no way to merge two states.
@@ -265,14 +289,8 @@ class PartitionCode:
 
 def with_partition_code(rows: DataFrame, code: PartitionCode, fields: Sequence[str]) -> DataFrame:
     """Append the output of ``code`` to every row, setting it up once per partition."""
-    added = _declared(code.output, rows.columns)
-    arrow_schema = to_arrow_schema(added)
 
-    def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _opened(Hooks(code.setup, code.teardown)) as extras:
-            for batch in batches:
-                outputs = [code.row(extras["context"], *row) for row in _rows(batch, fields)]
-                names = batch.schema.names + arrow_schema.names
-                yield pa.record_batch(batch.columns + _arrays(outputs, arrow_schema), names=names)
+    def one_output(*row: Any, context: Any) -> list[tuple]:
+        return [code.row(context, *row)]
 
-    return rows.mapInArrow(run_partition, StructType([*rows.schema, *added]))
+    return emit_in_context(rows, one_output, fields, code.output, Hooks(code.setup, code.teardown))

@@ -134,6 +134,15 @@ def keep_odd_with_diary(rows, folder: Path, fail_at=None):
     return custom.keep_in_context(rows, lambda n, context: note(context, n)[0] % 2, ["seq"], hooks)
 
 
+def repeat_with_diary(rows, folder: Path, fail_at=None):
+    hooks, note = diary_hooks(folder, fail_at)
+
+    def repeat(n, context):
+        return [note(context, n)] * (n % 3)
+
+    return custom.emit_in_context(rows, repeat, ["seq"], "negated bigint", hooks).select("seq")
+
+
 def sum_with_diary(rows, folder: Path, fail_at=None):
     hooks, note = diary_hooks(folder, fail_at)
     fold = custom.Fold(
@@ -147,7 +156,12 @@ def sum_with_diary(rows, folder: Path, fail_at=None):
 
 
 @pytest.mark.parametrize(
-    ("job", "expected"), [(keep_odd_with_diary, [1, 3, 5]), (sum_with_diary, [3, 3, 4, 11])]
+    ("job", "expected"),
+    [
+        (keep_odd_with_diary, [1, 3, 5]),
+        (repeat_with_diary, [1, 2, 2, 4, 5, 5]),
+        (sum_with_diary, [3, 3, 4, 11]),
+    ],
 )
 def test_filters_and_folds_are_set_up_once_per_partition(spark, tmp_path, configure, job, expected):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
@@ -157,7 +171,7 @@ def test_filters_and_folds_are_set_up_once_per_partition(spark, tmp_path, config
     assert diaries == {"0": "open 1 2 3 close", "1": "open 4 5 6 close"}
 
 
-@pytest.mark.parametrize("job", [keep_odd_with_diary, sum_with_diary])
+@pytest.mark.parametrize("job", [keep_odd_with_diary, repeat_with_diary, sum_with_diary])
 def test_filters_and_folds_are_torn_down_when_they_fail(spark, tmp_path, job):
     with pytest.raises(PythonException, match="row code failed"):
         job(spark.range(1, 4, numPartitions=1).toDF("seq"), tmp_path, fail_at=2).collect()
