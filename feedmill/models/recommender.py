@@ -13,7 +13,7 @@ from feedmill.operators.ranking import top_n
 from feedmill.operators.running import number_rows
 from feedmill.storage import materialize
 
-TASTES = 32
+TASTES = 28
 
 # Candidates come from this many of an actor's strongest tastes.
 TASTES_PER_ACTOR = 3

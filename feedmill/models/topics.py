@@ -45,14 +45,15 @@ def _each(topics: Iterable[str], template: str) -> list[str]:
 
 def _mixes(weighed: DataFrame, topics: list[str]) -> DataFrame:
     """Each document's probability of every topic, given its words with their log chances."""
-    tempered = f"sum({{0}}) * {EVIDENCE_WORDS} / greatest(count(*), {EVIDENCE_WORDS})"
+    # Each step is kept short, or its generated code grows too long for the JVM to compile.
+    weight = f"{EVIDENCE_WORDS} / greatest(count(*), {EVIDENCE_WORDS}) AS weight"
     return (
         weighed.groupBy("document")
-        .agg(*map(F.expr, _each(topics, tempered)))
+        .agg(*map(F.expr, [weight, *_each(topics, "sum({0})")]))
         .selectExpr("*", f"array_max(array({', '.join(topics)})) AS best")
-        .selectExpr("document", *_each(topics, "exp({0} - best)"))
-        .selectExpr("*", f"{' + '.join(topics)} AS total")
-        .selectExpr("document", *_each(topics, "{0} / total"))
+        .selectExpr("document", *_each(topics, "exp(({0} - best) * weight)"))
+        .selectExpr("*", f"1 / ({' + '.join(topics)}) AS scale")
+        .selectExpr("document", *_each(topics, "{0} * scale"))
     )
 
 
