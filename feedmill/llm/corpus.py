@@ -1,18 +1,13 @@
-"""Column expressions on documents, and joins that leave their texts in place where they can."""
+"""Column expressions on documents."""
 
 import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.storage import materialize_measured
-
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
-BROADCAST_SETTING = "feedmill.llm.broadcastBytes"
-BROADCAST_BYTES = 32 * 2**20
-
 
 def text_of(column: str = "text") -> Column:
     """A text column in which null counts as empty."""
@@ -54,24 +49,3 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     rows = rows.withColumn(name, F.explode_outer(F.array(record)))
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
-def join_facts(
-    docs: DataFrame, facts: DataFrame, how: str, name: str | None = None, /, **keys: Column
-) -> DataFrame:
-    """A left, inner, semi or anti join of wide ``docs`` with a narrow table of ``facts``.
-
-    ``keys`` maps columns of the facts to expressions on the documents; null matches null. The
-    facts arrive as one struct column ``name``. They are stored and measured first: up to the
-    session's ``feedmill.llm.broadcastBytes`` they are broadcast, and beyond that both sides are
-    shuffled. That limit is above Spark's own, because the shuffle would move every text.
-    """
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    stored, measured = materialize_measured(facts, "facts", size=size)
-    name = name or spare_name()
-    table = stored.select(F.struct("*").alias(name))
-    limit = int(docs.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    if (measured["size"] or 0) <= limit:
-        table = F.broadcast(table)
-    same = [column.eqNullSafe(F.col(name)[key]) for key, column in keys.items()]
-    return docs.join(table, same, how)

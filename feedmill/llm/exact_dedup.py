@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedmill import storage
-from feedmill.llm.corpus import join_facts, text_of
+from feedmill.llm.corpus import text_of
+from feedmill.llm.facts import join_facts
 from feedmill.operators.joins import lookup
 from feedmill.sources.feeds import delivery_bytes, parquet_feed
 from feedmill.streaming.outputs import DeliveryLog, JobOutput

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.arrays import lists_of
-from feedmill.llm.corpus import join_facts, text_of
+from feedmill.llm.corpus import text_of
+from feedmill.llm.facts import join_facts
 from feedmill.llm.measures import let, measure
 from feedmill.storage import materialize_measured, scratch_scope
 

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm.byte_bpe import cut_into_pieces
-from feedmill.llm.corpus import WORD, join_facts, text_of, words_of
+from feedmill.llm.corpus import WORD, text_of, words_of
 from feedmill.llm.cross_entropy import cross_entropy_difference
 from feedmill.llm.exact_dedup import find_exact_copies
+from feedmill.llm.facts import join_facts
 from feedmill.llm.genetic_packing import pack_pieces
 from feedmill.llm.html_extraction import extract_main_text
 from feedmill.llm.measures import BULLET_START, STOP_WORDS, SYMBOL

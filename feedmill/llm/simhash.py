@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from feedmill.llm.arrays import bounded_slices, byte_slices
-from feedmill.llm.corpus import document_key, join_facts, keyed_texts
+from feedmill.llm.corpus import document_key, keyed_texts
+from feedmill.llm.facts import join_facts
 from feedmill.operators.graphs import connected_components
 from feedmill.operators.joins import Lookup, lookup
 from feedmill.storage import materialize, materialize_measured

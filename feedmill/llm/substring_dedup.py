@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.llm.arrays import bounded_slices, chunks
-from feedmill.llm.corpus import SPACE, WORD, document_key, join_facts, keyed_texts, spare_name
+from feedmill.llm.corpus import SPACE, WORD, document_key, keyed_texts, spare_name
+from feedmill.llm.facts import join_facts
 from feedmill.llm.measures import let
 from feedmill.llm.word_windows import Windows
 
