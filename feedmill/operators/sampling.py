@@ -35,6 +35,12 @@ class UniformChoice:
         return lookup(numbered, self._pool, "_number", costly=True).drop("_number")
 
 
+def _weighed(candidates: DataFrame, weight: str) -> DataFrame:
+    """The candidates that can be drawn, with a ``_weight`` whose sums don't overflow."""
+    exact = F.col(weight).cast("decimal(28,0)")
+    return candidates.where(F.col(weight) > 0).withColumn("_weight", exact).drop(weight)
+
+
 def _cell(point: str) -> Column:
     return F.floor(F.col(point) / F.pow(2.0, "_scale"))
 
@@ -57,9 +63,7 @@ class WeightedChoice:
     def __init__(self, candidates: DataFrame, index: str, weight: str, keys: Sequence[str] = ()):
         self._keys, self._address = list(keys), [*keys, "_scale", "_cell"]
         self._chosen = [name for name in candidates.columns if name not in (*keys, weight)]
-        usable = candidates.where(F.col(weight) > 0).select(
-            *keys, *self._chosen, F.col(weight).cast("decimal(28,0)").alias("_weight")
-        )
+        usable = _weighed(candidates, weight)
         total = F.sum("_weight").cast("double")
         sizes = [total.alias("_total"), F.ceil(F.log2(total / F.count("*"))).alias("_scale")]
         if keys:
@@ -123,6 +127,54 @@ class WeightedChoice:
         )
 
 
+def _count_below(ascending: Column, target: Column) -> Column:
+    """How many values of an ascending array are below ``target``, by binary search."""
+    powers = F.sequence(F.length(F.bin(F.size(ascending))) - 1, F.lit(0))
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ascending, further - 1) < target, further).otherwise(count)
+
+    return F.aggregate(powers, F.lit(0), advance)
+
+
+class ListChoice:
+    """Picks what `WeightedChoice` picks per group, where a catalogue bounds every group's size.
+
+    A group is stored as one row with its running totals, so a draw takes one join instead of two.
+    """
+
+    def __init__(self, candidates: DataFrame, index: str, weight: str, keys: Sequence[str]):
+        self._keys = list(keys)
+        chosen = F.struct(*(name for name in candidates.columns if name not in (*keys, weight)))
+        so_far = Window.partitionBy(*keys).orderBy(index).rowsBetween(Window.unboundedPreceding, 0)
+        entries = F.sort_array(F.collect_list(F.struct("_high", chosen.alias("_chosen"))))
+        lists = (
+            _weighed(candidates, weight)
+            .withColumn("_high", F.sum("_weight").over(so_far))
+            .groupBy(*keys)
+            .agg(entries.alias("_entries"))
+            .select(*keys, "_entries._high", "_entries._chosen")
+            .withColumn("_high", F.col("_high").cast("array<double>"))
+        )
+        self._lists = materialize(lists, "lists")
+
+    def groups(self) -> DataFrame:
+        """The keys of each group that has a candidate."""
+        return self._lists.select(*self._keys)
+
+    def pick(self, draws: DataFrame, u: Column) -> DataFrame:
+        """Add to each draw its group's candidate; see `WeightedChoice.pick`."""
+        total = F.element_at("_high", -1)
+        chosen = F.get("_chosen", _count_below(F.col("_high"), F.col("_target")))
+        return (
+            lookup(draws, self._lists, *self._keys, costly=True)
+            .withColumn("_target", _clamped(u, total, 1.0, total))
+            .withColumn("_chosen", F.when(F.isnotnull("_target"), chosen))
+            .select(*draws.columns, "_chosen.*")
+        )
+
+
 def with_random_shares(
     rows: DataFrame, item: str, seed: int, keys: Sequence[str] = (), name: str = "weight"
 ) -> DataFrame:

@@ -12,9 +12,8 @@ from feedmill.functions.randomness import exponential, uniform
 from feedmill.functions.text import with_hashtag
 from feedmill.functions.times import clock_at, date_text, in_utc
 from feedmill.operators.joins import lookup
-from feedmill.operators.sampling import UniformChoice, WeightedChoice
+from feedmill.operators.sampling import ListChoice, UniformChoice, WeightedChoice
 from feedmill.sources.tables import read_tables
-from feedmill.storage import materialize
 
 FEED_START = datetime(2024, 3, 4, tzinfo=UTC)
 
@@ -65,6 +64,15 @@ class Population:
         )
 
 
+def _author_choices(population: Population) -> tuple[WeightedChoice, ListChoice]:
+    """A choice among the actors who follow a known subject, and one among each actor's subjects."""
+    weights = summed_interests(population.interests)
+    usable = lookup(weights, population.subjects, "subject_idx", how="inner")
+    subjects = ListChoice(usable, "subject_idx", "weight", keys=["actor_idx"])
+    authors = population.actors.join(subjects.groups(), "actor_idx", "left_semi")
+    return WeightedChoice(authors, "actor_idx", "activity"), subjects
+
+
 class TweetGenerator:
     """Draws an actor by activity, a subject by that actor's interests and a sentence uniformly.
 
@@ -73,16 +81,9 @@ class TweetGenerator:
 
     def __init__(self, population: Population, seed: int, start: datetime = FEED_START):
         self._seed, self._start_second = seed, int(in_utc(start).timestamp())
-        weights = summed_interests(population.interests)
-        usable = lookup(weights, population.subjects, "subject_idx", how="inner")
-        usable = materialize(usable, "interests")
-        authors = population.actors.join(
-            usable.select("actor_idx").distinct(), "actor_idx", "left_semi"
-        )
-        self._actors, self._subjects, self._sentences = side_by_side(
-            usable.sparkSession,
-            lambda: WeightedChoice(authors, "actor_idx", "activity"),
-            lambda: WeightedChoice(usable, "subject_idx", "weight", keys=["actor_idx"]),
+        (self._actors, self._subjects), self._sentences = side_by_side(
+            population.actors.sparkSession,
+            lambda: _author_choices(population),
             lambda: sentence_choice(population.sentences),
         )
 

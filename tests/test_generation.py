@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from feedmill.operators.sampling import UniformChoice, WeightedChoice
+from feedmill.operators.sampling import ListChoice, UniformChoice, WeightedChoice
 from feedmill.plans import batch_counts, generation, quality
 from feedmill.plans.common import unpadded_sql
 from feedmill.sources.feeds import file_feed
@@ -37,13 +37,16 @@ def picks(spark, choice, numbers) -> list:
 def test_the_first_candidate_to_reach_the_draw_is_chosen(spark, weights, numbers, chosen):
     candidates = frame(spark, "index int, weight bigint", enumerate(weights))
     assert picks(spark, WeightedChoice(candidates, "index", "weight"), numbers) == chosen
+    per_draw = candidates.withColumn("place", F.explode(F.lit(list(range(len(numbers))))))
+    assert picks(spark, ListChoice(per_draw, "index", "weight", ["place"]), numbers) == chosen
 
 
-def test_choices_stay_exact_where_giant_weights_crowd_the_others(spark):
-    weights = {"a": [1] * 300 + [10**7] + [2] * 300 + [10**13, 3], "b": [5, 1]}
+@pytest.mark.parametrize("kind", [WeightedChoice, ListChoice])
+def test_choices_stay_exact_where_giant_weights_crowd_the_others(spark, kind):
+    weights = {"a": [1] * 300 + [10**7] + [2] * 300 + [10**13, 3], "b": [5, 1], "c": [1] * 8}
     running = {group: list(accumulate(own)) for group, own in weights.items()}
     candidates = [(group, *pair) for group, own in weights.items() for pair in enumerate(own)]
-    choice = WeightedChoice(
+    choice = kind(
         frame(spark, "group string, index int, weight bigint", candidates),
         "index",
         "weight",
