@@ -46,8 +46,8 @@ HINT_FACTOR = 1.75
 # A sibling of another kind needs this share of the best score, and this many points, of its own.
 SIBLING_SHARE = 0.2
 SIBLING_POINTS = 10
-# An element with this much text, and this share of the page's, holds the article whatever its name.
-WRAPPER_CHARS = 500
+# This much text can be an article. With this share of the page's, it is one whatever its name.
+ARTICLE_CHARS = 500
 WRAPPER_SHARE = 0.8
 CHUNK_BYTES = 4 * 2**20
 
@@ -81,12 +81,30 @@ def _hints(element: Element) -> int:
     return (element.tag in LANDMARKS) + bool(_name_words(element) & CONTENT_WORDS)
 
 
+def _replies(page: Page, marks: dict[Element, Mark]) -> list[Element]:
+    """Untitled articles in one with a text of its own: the HTML standard's form for comments."""
+    nearest = {None: None}
+    for element in page.elements:
+        nearest[element] = element if element.tag == "article" else nearest[element.parent]
+    inner = [each for each in page.elements if each.tag == "article" and nearest[each.parent]]
+    if not inner:
+        return []
+    marked, chars = page.below(marks.get), Counter()
+    for block in page.blocks:
+        if block.owner not in marked:
+            chars[nearest[block.owner]] += len(block.text) - block.link_chars
+    titled = page.totals((block.owner, 1) for block in page.blocks if block.owner.tag == "h1")
+    untitled = (each for each in inner if each not in titled)
+    return [each for each in untitled if chars[nearest[each.parent]] >= ARTICLE_CHARS]
+
+
 def _surroundings(page: Page) -> set[Element]:
     """All that lies in marked elements. A likely mark on a wrapper of the article is overruled."""
     marks, in_content = {element: _mark(element) for element in page.elements}, page.below(_hints)
     for element in page.elements:
         if element not in in_content and "header" in {element.tag, *_name_words(element)}:
             marks[element] = Mark.CERTAIN
+    marks |= dict.fromkeys(_replies(page, marks), Mark.CERTAIN)
     marked, certain = page.below(marks.get), page.below(lambda e: marks[e] is Mark.CERTAIN)
     possible = (block for block in page.blocks if block.owner not in certain)
     chars = page.totals((block.owner, len(block.text) - block.link_chars) for block in possible)
@@ -99,7 +117,7 @@ def _surroundings(page: Page) -> set[Element]:
         share = chars[element] / max(chars[page.root], 1)
         if element in signs_inside:
             return share > 0.5
-        return share >= WRAPPER_SHARE and chars[element] >= WRAPPER_CHARS
+        return share >= WRAPPER_SHARE and chars[element] >= ARTICLE_CHARS
 
     return page.below(lambda element: marks[element] and not is_wrapper(element))
 

@@ -25,6 +25,11 @@ LAYOUTS = {
         <div class="x3"><div>{STORY}</div></div><div class="x4">© 2020, a site</div>""",
     "nameless comments": f"""<div class="x1">We use biscuits, as all do, to serve you.</div>
         <div class="x2">{STORY}</div><div class="x3">{f"<div><b>ana</b>{NOISE}</div>" * 4}</div>""",
+    "comments as inner articles": f"""<article>{STORY}<section><article>{NOISE}</article>
+        <article>{NOISE * 9}<article>{NOISE}</article></article></section></article>""",
+    "an article around the page": f"""<article><aside>{NOISE * 9}</aside>
+        <article><h2>Title</h2><p>{A}<p>{B}<p>{C}</article></article>""",
+    "a titled inner article": f"""<article><div>{NOISE * 3}</div><article>{STORY}</article>""",
     "sections": f"""<div><section><h1 id="related-ads">Title</h1><p>{A}<p>{B}</section>
         <section><pre><span class="comment">{C}</span></pre></section></div>""",
     "two headers": f"""<header><h1>Site</h1></header><div class="story">
