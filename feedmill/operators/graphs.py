@@ -2,8 +2,8 @@
 
 Sums are reduced before every shuffle and joins go through `Lookup`, so a node may have any
 number of neighbours. The links are partitioned once for each side that is joined, and after that
-only scores and partial sums move. Progress is stored every few iterations, which bounds the work
-that a lost executor can undo.
+only scores and partial sums move, from executor to executor. Progress is stored every few
+iterations, which bounds the work that a lost executor can undo.
 """
 
 import math
@@ -82,14 +82,11 @@ def hubs_and_authorities(
     if iterations < 1:
         raise ValueError(f"at least one iteration is needed, not {iterations}")
     links = materialize(links.select(hub, authority).distinct(), "links")
-    hubs, authorities = (
-        materialize(links.select(side).distinct().withColumn("score", F.lit(1.0)), "nodes")
-        for side in (hub, authority)
-    )
+    hubs = materialize(links.select(hub).distinct().withColumn("score", F.lit(1.0)), "nodes")
     total = F.sum("score").alias("score")
     with (
-        Lookup(links, [hub], like=hubs).pinned() as by_hub,
-        Lookup(links, [authority], like=authorities).pinned() as by_authority,
+        Lookup(links, [hub]).pinned() as by_hub,
+        Lookup(links, [authority]).pinned() as by_authority,
     ):
         for iteration in range(1, iterations + 1):
             authorities = by_hub.join(hubs, "inner").groupBy(authority).agg(total)

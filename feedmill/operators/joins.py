@@ -46,15 +46,21 @@ def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 class Lookup:
     """Joins ``rows`` to any number of tables that are about as large as ``like``.
 
-    Small tables are broadcast. Otherwise both sides are shuffled, the rows of hot keys are salted
-    into pieces and the table's rows for those keys are repeated once per piece. Finding the hot
-    keys reads ``rows`` one more time; pass ``costly`` to have them stored first. On a stream,
-    use it delivery by delivery.
+    Small tables are broadcast. Otherwise, or without ``like``, both sides are shuffled, the rows
+    of hot keys are salted into pieces and the table's rows for those keys are repeated once per
+    piece. Finding the hot keys reads ``rows`` one more time; pass ``costly`` to have them stored
+    first. On a stream, use it delivery by delivery.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], like: DataFrame, costly: bool = False):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        like: DataFrame | None = None,
+        costly: bool = False,
+    ):
         self._keys = list(keys)
-        self._is_small = fits_broadcast(like)
+        self._is_small = like is not None and fits_broadcast(like)
         self._rows = materialize(rows, "lookup") if costly and not self._is_small else rows
         self._pieces = None if self._is_small else _pieces_per_key(self._rows, keys)
         if self._pieces is not None:
@@ -67,15 +73,20 @@ class Lookup:
 
     @contextmanager
     def pinned(self) -> Iterator[Self]:
-        """Keep the rows partitioned and sorted for the block, so that joins move only tables."""
+        """Keep the rows partitioned and sorted for the block, so that joins move only tables.
+
+        No table is broadcast, however small: a loop would collect a new one for every join.
+        """
         loose, keys = self._rows, self._join_keys
         if self._is_small:
-            yield self
+            with type(self)(loose, keys).pinned() as shuffled:
+                yield shuffled
             return
         partitions = int(loose.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        with cached(loose.repartition(partitions, *keys).sortWithinPartitions(*keys)) as self._rows:
+        with cached(loose.repartition(partitions, *keys).sortWithinPartitions(*keys)) as kept:
             # Spark relies on a cache's partitioning only once the cache is filled.
-            self._rows.count()
+            kept.count()
+            self._rows = kept.hint("merge")
             yield self
         self._rows = loose
 
