@@ -13,7 +13,7 @@ from feedmill.plans import filters
 from feedmill.plans.batch_counts import COUNTING_PARTITIONS, partial_maps
 from feedmill.plans.common import FOLLOWED_ACTOR, batch_sql
 from feedmill.sources.feeds import Feed, table_feed
-from feedmill.storage import scratch_folder
+from feedmill.storage import materialize, scratch_folder
 from feedmill.streaming.batch_tables import counts_table, maps_table
 from feedmill.streaming.branching import Branch, to_branches
 from feedmill.streaming.merge_table import MergeTable
@@ -23,8 +23,16 @@ BRANCHES = ("filter", "uppercase", "parallel", "keyed", "shuffled", "map", "part
 
 MAP_COLUMN = "aggregated_result"
 KEPT_SCHEMA = "batch_id bigint, text string, actor string"
+
+
+def _kept_as_read(delivery: DataFrame, actor: str, partitions: int) -> DataFrame:
+    """Let all tasks pick out the matches, or the few partitions would read the whole delivery."""
+    matches = materialize(keep_equal(delivery, "actor", actor), "matches")
+    return filters.kept_as_read(matches, actor, partitions)
+
+
 PLACED_FILTERS = {
-    "parallel": filters.kept_as_read,
+    "parallel": _kept_as_read,
     "keyed": filters.kept_by_actor,
     "shuffled": filters.kept_evenly,
 }

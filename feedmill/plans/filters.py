@@ -23,6 +23,7 @@ from feedmill.storage import scratch_folder
 from feedmill.streaming.outputs import DeliveryLog, JobOutput
 
 FILTER_PARTITIONS = 5
+READERS = 2
 
 
 def kept_as_read(tweets: DataFrame, actor: str, partitions: int) -> DataFrame:
@@ -106,7 +107,8 @@ def follow_in_parallel(
 
 def parallel_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The followed actor's tweets, and which of five readers kept each."""
-    return follow_in_parallel(table_feed(spark, sf_dir), scratch_folder(spark, "parallel_filter"))
+    feed = table_feed(spark, sf_dir, readers=FILTER_PARTITIONS)
+    return follow_in_parallel(feed, scratch_folder(spark, "parallel_filter"))
 
 
 def follow_by_key(
@@ -136,7 +138,7 @@ def shuffled_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def follow_in_stages(
-    feed: Feed, output: str, actor: str, readers: int = 2, partitions: int = FILTER_PARTITIONS
+    feed: Feed, output: str, actor: str, readers: int = READERS, partitions: int = FILTER_PARTITIONS
 ) -> DataFrame:
     """Follow an actor with one number of reading tasks and another of partitions by actor."""
     matches = keep_equal(feed.rows.select("actor", "text"), "actor", actor)
@@ -148,8 +150,9 @@ def follow_in_stages(
 
 def keyed_actor_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The second busiest actor's tweets, read by two tasks and routed by actor among five."""
+    feed = table_feed(spark, sf_dir, readers=READERS)
     output = scratch_folder(spark, "keyed_actor_filter")
-    return follow_in_stages(table_feed(spark, sf_dir), output, "zhumbrel").drop("reader_idx")
+    return follow_in_stages(feed, output, "zhumbrel").drop("reader_idx")
 
 
 def route_to_watchlists(feed: Feed, watchlists: DataFrame, output: str) -> DataFrame:

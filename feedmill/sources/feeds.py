@@ -132,10 +132,18 @@ def delivery_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions")) * BYTES_PER_PARTITION
 
 
-def table_feed(spark: SparkSession, folder: str, table: str = "tweets") -> Feed:
-    """One of a folder's tables as a feed, read in place in deliveries that suit the session."""
-    path = table_path(folder, table)
-    return file_feed(spark, path, table, bytes_per_delivery=delivery_bytes(spark))
+def table_feed(
+    spark: SparkSession, folder: str, table: str = "tweets", readers: int | None = None
+) -> Feed:
+    """One of a folder's tables as a feed, read in place in deliveries that suit the session.
+
+    A job that reads with only a few tasks gives their number as ``readers``, and gets deliveries
+    small enough for them. A file is never split between deliveries.
+    """
+    size = delivery_bytes(spark)
+    if readers is not None:
+        size = min(size, readers * BYTES_PER_PARTITION)
+    return file_feed(spark, table_path(folder, table), table, bytes_per_delivery=size)
 
 
 def counter_feed(spark: SparkSession, batch_size: int, every: str | None = None) -> Feed:
