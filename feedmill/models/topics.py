@@ -1,22 +1,30 @@
 """Topics behind the words of short texts: a mixture of unigrams, fitted by tempered EM.
 
 A text of ten words is mostly about one thing, which this model assumes (Nigam et al., 2000) and
-latent Dirichlet allocation doesn't. The model is a table with one row per word. Every pass joins
-it to the documents' words and sums, so the vocabulary may be of any size.
+latent Dirichlet allocation doesn't. The model is a table with one row per word. Documents are
+packed once into blocks of limited size. Every pass joins the model to each block's distinct words,
+counts within the blocks and sums by word, so the vocabulary may be of any size.
 """
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.randomness import uniform
 from feedmill.operators.joins import Lookup, lookup
 from feedmill.operators.ranking import top_n
+from feedmill.shipping import ship_with_tasks
 from feedmill.storage import cached, materialize, materialize_measured
 
+ship_with_tasks(__name__)
+
 # Words in fewer documents show no pattern.
 MIN_DOCUMENTS = 3
 
@@ -30,6 +38,10 @@ SMOOTHING = 0.1
 PASSES = 10
 LEADING_WORDS = 5
 
+# These bound a task's memory and don't affect the model.
+POSTINGS_PER_BLOCK = 4_000_000
+DOCUMENTS_AT_ONCE = 8192
+
 
 def telling_words(postings: DataFrame, documents: int) -> DataFrame:
     """The rows of ``document`` and ``word`` whose word is neither too rare nor too common."""
@@ -57,6 +69,58 @@ def _mixes(weighed: DataFrame, topics: list[str]) -> DataFrame:
     )
 
 
+def _pack(documents: pa.Table) -> pa.Table:
+    """A block as one row: its distinct ``words``, and its documents as ``places`` among them."""
+    lists = documents["words"].combine_chunks()
+    words = lists.flatten().dictionary_encode()
+    return pa.table(
+        {
+            "block": documents["block"][:1],
+            "words": pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary),
+            "places": [words.indices.to_numpy().tobytes()],
+            "sizes": [lists.value_lengths().to_numpy().tobytes()],
+        }
+    )
+
+
+def _in_blocks(postings: DataFrame, blocks: int) -> DataFrame:
+    """Deal whole documents out to blocks, each packed and in a partition of its own."""
+    block = F.pmod(F.hash("document"), F.lit(blocks)).alias("block")
+    word_type = postings.schema["word"].dataType.simpleString()
+    documents = postings.select("document", "word").dropna().groupBy("document")
+    return (
+        documents.agg(F.collect_list("word").alias("words"))
+        .select(block, "words")
+        .repartitionById(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(_pack, f"block int, words array<{word_type}>, places binary, sizes binary")
+        .repartitionById(blocks, "block")
+        .sortWithinPartitions("block")
+    )
+
+
+def _share_out(block: pa.Table, log_chances: pa.Table) -> pa.Table:
+    """For each word of a block, the sum of the `_mixes` of the documents that have it."""
+    words = block["words"][0].values
+    known = log_chances.take(pc.index_in(words, log_chances["word"].combine_chunks()))
+    topics = known.drop_columns(["block", "word"])
+    chances = [topic.to_numpy() for topic in topics.columns]
+    unread, all_sizes = (
+        np.frombuffer(block[name][0].as_buffer(), np.int32) for name in ("places", "sizes")
+    )
+    counts = np.zeros((len(chances), len(words)))
+    for first in range(0, len(all_sizes), DOCUMENTS_AT_ONCE):
+        sizes = all_sizes[first : first + DOCUMENTS_AT_ONCE]
+        starts, owners = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+        places, unread = unread[: len(owners)].astype(np.intp), unread[len(owners) :]
+        sums = np.stack([np.add.reduceat(chance[places], starts) for chance in chances])
+        weights = EVIDENCE_WORDS / np.maximum(sizes, EVIDENCE_WORDS)
+        mixes = np.exp((sums - sums.max(axis=0)) * weights)
+        for count, mix in zip(counts, mixes / mixes.sum(axis=0), strict=True):
+            np.add.at(count, places, mix[owners])
+    return pa.table([words, *counts], ["word", *topics.column_names])
+
+
 def _log_chances(counts: DataFrame, topics: list[str]) -> DataFrame:
     smoothed = counts.selectExpr("word", *_each(topics, f"{{0}} + {SMOOTHING}D"))
     stored, totals = materialize_measured(smoothed, "topics", **{t: F.sum(t) for t in topics})
@@ -79,16 +143,22 @@ class TopicModel:
         if topics < 1:
             raise ValueError(f"at least one topic is needed, not {topics}")
         names = [f"topic_{topic}" for topic in range(topics)]
-        partitions = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        together = postings.select("document", "word").repartition(partitions, "document")
-        with cached(together.sortWithinPartitions("document")) as by_document:
-            noise = {name: (0.25 + 1.5 * uniform(seed, name, "word")) / topics for name in names}
-            guess = ((F.count("*") * share).alias(name) for name, share in noise.items())
-            model = _log_chances(by_document.groupBy("word").agg(*guess), names)
-            with Lookup(by_document, ["word"], like=model).pinned() as by_word:
+        uses, measured = materialize_measured(
+            postings.groupBy("word").count(), "uses", postings=F.sum("count")
+        )
+        noise = {name: (0.25 + 1.5 * uniform(seed, name, "word")) / topics for name in names}
+        guess = ((F.col("count") * share).alias(name) for name, share in noise.items())
+        model = _log_chances(uses.select("word", *guess), names)
+
+        cores = postings.sparkSession.sparkContext.defaultParallelism
+        blocks = max(math.ceil((measured["postings"] or 0) / POSTINGS_PER_BLOCK), cores)
+        with cached(_in_blocks(postings, blocks)) as packed:
+            needs = materialize(packed.select("block", F.explode("words").alias("word")), "needs")
+            with Lookup(needs, ["word"]).pinned() as by_word:
                 for _ in range(PASSES):
-                    mixes = _mixes(by_word.join(model, "inner"), names)
-                    shared_out = by_document.hint("merge").join(mixes, "document")
+                    sent = by_word.join(model, "inner").repartitionById(blocks, "block")
+                    together = packed.groupBy("block").cogroup(sent.groupBy("block"))
+                    shared_out = together.applyInArrow(_share_out, model.schema)
                     counts = shared_out.groupBy("word").sum(*names).toDF("word", *names)
                     model = _log_chances(counts, names)
         return cls(model)
