@@ -45,8 +45,8 @@ def pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -> Data
     paid = F.col("score") / F.col("strength")
     linked = members.where(others > 0).select("item", "set_id", "weight")
     with (
-        Lookup(linked.drop("weight"), ["item"], like=nodes).pinned() as by_item,
-        Lookup(linked, ["set_id"], like=linked).pinned() as by_set,
+        Lookup(linked.drop("weight"), ["item"]).pinned() as by_item,
+        Lookup(linked, ["set_id"]).pinned() as by_set,
     ):
         for iteration in range(1, iterations + 1):
             floor = (1 - damping + damping * measured["isolated"] * floor) / count

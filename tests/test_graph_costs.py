@@ -3,6 +3,7 @@
 import pytest
 
 from feedmill import storage
+from feedmill.operators.joins import Lookup
 from feedmill.plans import network
 from tests.awkward import frame, tweet
 from tests.comparison import rows_of
@@ -34,3 +35,19 @@ def test_hub_scores_are_never_broadcast(tweets, stored_plans):
     assert scores == pytest.approx({"a": 0.5, "b": 0.5, "x": 0.5, "y": 0.25, "z": 0.25})
     assert any("Join" in plan for plan in stored_plans)
     assert not any("Broadcast" in plan for plan in stored_plans)
+
+
+def test_hashtag_ranks_are_never_broadcast(tweets, stored_plans):
+    scores = dict(rows_of(network.rank_hashtags(tweets, iterations=1)))
+    outer = 0.05 + 0.85 / 6
+    assert scores == pytest.approx({"x": 1 - 2 * outer, "y": outer, "z": outer})
+    assert any("Join" in plan for plan in stored_plans)
+    assert not any("Broadcast" in plan for plan in stored_plans)
+
+
+def test_a_pinned_lookup_shuffles_even_small_tables(spark, stored_plans):
+    table = spark.range(3)
+    with Lookup(spark.range(10), ["id"], like=table).pinned() as pinned:
+        joined = storage.materialize(pinned.join(table, "inner"), "joined")
+    assert rows_of(joined) == [(0,), (1,), (2,)]
+    assert "Broadcast" not in stored_plans[0]
