@@ -46,9 +46,9 @@ def _records(tweets: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _counts(records: DataFrame) -> DataFrame:
-    """The valid records of each day and location: per hashtag, and in all under a null hashtag."""
+    """The records of each day and location: per hashtag, and in all under a null hashtag."""
     hashtag = F.explode(F.array_append(hashtags("text"), F.lit(None))).alias("hashtag")
-    uses = records.where(F.isnull("reason")).select(*PLACE, "table", hashtag)
+    uses = records.select(*PLACE, "table", hashtag)
     return uses.groupBy(*PLACE, "hashtag").agg(
         F.count("*").alias("count"), F.count_if(F.col("table") == "feed_lines").alias("from_lines")
     )
@@ -92,19 +92,23 @@ def report_merged_feeds(
     branches = [
         Branch(lambda rows: rows.where(is_valid), counted),
         Branch(lambda rows: rows.where(~is_valid), refused),
-        Branch(_counts, counts),
     ]
 
     def store(firsts: DataFrame, number: int) -> None:
-        write_branches(firsts, number, branches)
-        with cached(counted.read_delivery(number).select(*PLACE).distinct()) as touched:
+        write_branches(firsts, number, branches, cache=False)
+        with cached(_counts(counted.read_delivery(number))) as added:
+            counts.write(added, number)
+            touched = added.where(F.isnull("hashtag")).select(*PLACE)
             report.write(_report(counts.read_matching(touched), n), number)
 
     # A valid record is known by its source's counter, and an invalid one by its position.
     number = F.when(is_valid, F.col("counter")).otherwise(F.col("position"))
     identified = records.withColumns({"valid": is_valid, "number": number})
+    # Only what a record's own output holds is shuffled and cached.
+    if_refused = {name: F.when(~is_valid, F.col(name)) for name in ("received_at", "line")}
+    needed = identified.withColumns(if_refused).drop("is_object", "counter")
     keys = ["table", "source_id", "valid"]
-    stream = each_first_sighting(job, identified, keys, "number", ["position"], store)
+    stream = each_first_sighting(job, needed, keys, "number", ["position"], store, cache=True)
     feed.alongside(lines).run(stream)
     return report.finish()
 

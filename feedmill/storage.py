@@ -182,3 +182,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def cached_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, but filled before the block starts, so Spark plans with the true size."""
+    with cached(rows):
+        rows.count()
+        yield rows

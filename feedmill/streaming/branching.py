@@ -1,6 +1,7 @@
 """Feeding several outputs from one reading of a stream."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedmill.concurrency import side_by_side
-from feedmill.storage import cached
+from feedmill.storage import cached_now
 from feedmill.streaming.merge_table import MergeTable
 from feedmill.streaming.outputs import DeliveryLog, JobOutput
 
@@ -21,15 +22,16 @@ class Branch:
     sink: DeliveryLog | MergeTable
 
 
-def write_branches(delivery: DataFrame, number: int, branches: Sequence[Branch]) -> None:
+def write_branches(
+    delivery: DataFrame, number: int, branches: Sequence[Branch], *, cache: bool = True
+) -> None:
     """Write one delivery to all branches side by side, computing it only once.
 
     Each sink takes a delivery at most once, so after a stop between two of them the whole
-    delivery can simply be written again.
+    delivery can simply be written again. Turn ``cache`` off if the rows already come from one.
     """
-    with cached(delivery):
-        # Branches that met an empty cache would each read the source for themselves.
-        delivery.count()
+    # Branches that met an empty cache would each read the source for themselves.
+    with cached_now(delivery) if cache else nullcontext():
         writes = [partial(each.sink.write, each.compute(delivery), number) for each in branches]
         side_by_side(delivery.sparkSession, *writes)
 

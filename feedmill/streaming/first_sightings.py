@@ -1,6 +1,7 @@
 """Letting each numbered row through once, however late its copies come."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedmill.operators.bitsets import not_in, pack
 from feedmill.operators.ranking import top_n
-from feedmill.storage import cached
+from feedmill.storage import cached, cached_now
 from feedmill.streaming.merge_table import MergeTable, aggregating
 from feedmill.streaming.outputs import JobOutput
 
@@ -20,6 +21,8 @@ def each_first_sighting(
     number: str,
     order: Sequence[str],
     handle: Callable[[DataFrame, int], None],
+    *,
+    cache: bool = False,
 ) -> DataStreamWriter:
     """A stream that hands ``handle`` the first row, by ``order``, of each ``keys`` and ``number``.
 
@@ -27,6 +30,9 @@ def each_first_sighting(
     keeps one bit per row under the output's ``_state``. A delivery appends its own bits and looks
     up only the stretches that it touches. The bits are set after ``handle`` returns, so a delivery
     that was cut off is handed over again with the same rows. Keys and numbers must not be null.
+
+    A delivery is read twice, for its bits and for its rows. With ``cache`` it is read once, and
+    both come from its cached first rows. That pays if ``handle`` would have to cache them anyway.
     """
     seen = MergeTable(
         rows.sparkSession,
@@ -39,10 +45,15 @@ def each_first_sighting(
         if seen.has_applied(delivery_number):
             return
         firsts = top_n(delivery, 1, order, [*keys, number], "_copy").drop("_copy")
-        with cached(pack(delivery, keys, number)) as arrived:
+        with ExitStack() as caches:
+            numbered = caches.enter_context(cached(firsts)) if cache else delivery
+            arrived = caches.enter_context(cached(pack(numbered, keys, number)))
             ends = arrived.agg(F.min("word"), F.max("word")).first()
             in_range = F.col("word").between(*map(F.lit, ends))
             known = seen.read_matching(arrived.select(*keys, "word"), in_range)
+            if cache and seen.version:
+                # Spark would shuffle the cached rows before it saw how few stored bits match.
+                caches.enter_context(cached_now(known))
             handle(not_in(firsts, known, keys, number), delivery_number)
             seen.write(arrived, delivery_number)
 
