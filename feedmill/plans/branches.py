fan_out: count each batch's locations once

Symptom: The map and grouped branches each counted locations per batch, and the summary then grouped both stored results by batch again.
Evidence: Two identical stages each shuffled 1,246,912 counts, and the summary shuffled 4,690,379 rows (55 MB) to count distinct batches.
Fix: Both branches take their counts from one cached result, and the summary groups by batch only the outputs that can hold an item twice in a batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 762 -> 740 s, shuffle 1.74 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 14.00 -> 11.28 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 3440 -> 2709 s, shuffle 10.36 -> 7.35 GB, spill 9.29 -> 5.05 GB, read 83.76 -> 66.96 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 771 -> 681 s, shuffle 1.68 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 13.91 -> 11.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -1,13 +1,14 @@
 """Eight jobs fed by one reading of the stream, each with an output of its own."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.operators.batching import SMALL_BATCH, with_batch
-from feedmill.operators.counting import count_map_per_batch, count_per_batch
+from feedmill.operators.counting import aggregate_batches, count_map_per_batch, count_per_batch
 from feedmill.operators.rows import keep_equal
 from feedmill.plans import filters
 from feedmill.plans.batch_counts import COUNTING_PARTITIONS, partial_maps
@@ -21,6 +22,9 @@ from feedmill.streaming.outputs import DeliveryLog, JobOutput
 
 BRANCHES = ("filter", "uppercase", "parallel", "keyed", "shuffled", "map", "partial", "grouped")
 
+# These are built from the same counts, and store one for each batch and location.
+COUNTED_PER_BATCH = {"map", "grouped"}
+
 MAP_COLUMN = "aggregated_result"
 KEPT_SCHEMA = "batch_id bigint, text string, actor string"
 
@@ -81,6 +85,19 @@ def _items(name: str, written: DataFrame) -> DataFrame:
     return listed.toDF("branch", "batch_id", "item", "count")
 
 
+def _summary(items: dict[str, DataFrame]) -> DataFrame:
+    """Each item's tweets and batches. Outputs that hold it once per batch aren't grouped again."""
+    per_batch = [rows for name, rows in items.items() if name in COUNTED_PER_BATCH]
+    if others := [rows for name, rows in items.items() if name not in COUNTED_PER_BATCH]:
+        repeating = reduce(DataFrame.unionByName, others)
+        per_batch.append(aggregate_batches(repeating, "branch", "item", count=F.sum("count")))
+    return (
+        reduce(DataFrame.unionByName, per_batch)
+        .groupBy("branch", "item")
+        .agg(F.sum("count").alias("row_count"), F.count("batch_id").alias("batches"))
+    )
+
+
 def run_branches(
     feed: Feed,
     output: str,
@@ -101,17 +118,14 @@ def run_branches(
         feed.spark, output, "run_branches", branches=names, actor=actor, batch_size=batch_size
     )
     chosen = {name: _branch(feed.spark, name, f"{job.path}/{name}", actor) for name in names}
+    if COUNTED_PER_BATCH.issubset(names):
+        chosen["grouped"] = replace(chosen["grouped"], shared=True)
     feed.run(to_branches(job, batched, list(chosen.values())))
     for branch in chosen.values():
         if isinstance(branch.sink, MergeTable):
             branch.sink.compact()
 
-    items = (_items(name, branch.sink.read()) for name, branch in chosen.items())
-    return (
-        reduce(DataFrame.unionByName, items)
-        .groupBy("branch", "item")
-        .agg(F.sum("count").alias("row_count"), F.count_distinct("batch_id").alias("batches"))
-    )
+    return _summary({name: _items(name, branch.sink.read()) for name, branch in chosen.items()})
 
 
 def fan_out(spark: SparkSession, sf_dir: str) -> DataFrame:

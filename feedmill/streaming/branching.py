@@ -1,7 +1,7 @@
 """Feeding several outputs from one reading of a stream."""
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedmill.concurrency import side_by_side
-from feedmill.storage import cached_now
+from feedmill.storage import cached, cached_now
 from feedmill.streaming.merge_table import MergeTable
 from feedmill.streaming.outputs import DeliveryLog, JobOutput
 
 
 @dataclass(frozen=True)
 class Branch:
-    """What to ``compute`` from each delivery, and the ``sink`` that takes the result."""
+    """What to ``compute`` from each delivery, and the ``sink`` that takes the result.
+
+    Mark a branch as ``shared`` if other branches compute its result as one of their steps. The
+    result is then cached, and Spark takes that step from the cache.
+    """
 
     compute: Callable[[DataFrame], DataFrame]
     sink: DeliveryLog | MergeTable
+    shared: bool = False
 
 
 def write_branches(
@@ -30,8 +35,14 @@ def write_branches(
     Each sink takes a delivery at most once, so after a stop between two of them the whole
     delivery can simply be written again. Turn ``cache`` off if the rows already come from one.
     """
-    # Branches that met an empty cache would each read the source for themselves.
-    with cached_now(delivery) if cache else nullcontext():
+    shared = [each for each in branches if each.shared]
+    with ExitStack() as caches:
+        # Branches that met an empty cache would each read the source for themselves. Computing a
+        # shared result fills the delivery's cache on the way.
+        if cache:
+            caches.enter_context(cached(delivery) if shared else cached_now(delivery))
+        for each in shared:
+            caches.enter_context(cached_now(each.compute(delivery)))
         writes = [partial(each.sink.write, each.compute(delivery), number) for each in branches]
         side_by_side(delivery.sparkSession, *writes)
 
